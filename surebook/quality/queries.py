@@ -10,11 +10,13 @@ from surebook.policy.queries import dq_gate
 from surebook.policy.rules import POLICY_GATE
 from surebook.policy.schema import CATEGORY_COLUMNS, POLICY_COLUMNS
 from surebook.quality import consistency, mappings, summaries
+from surebook.quality.anomalies import score_anomalies
 from surebook.quality.order_lines import grade_order_lines
 from surebook.quality.profiling import profile_columns
 from surebook.quality.quarantine import Quarantine
 from surebook.quality.reconciliation import reconcile
 from surebook.quality.rule_table import change_impact, load_rules, rule_hits
+from surebook.quality.suggestions import try_suggestions
 from surebook.sources.stores import Folder
 from surebook.sources.tables import read_table, read_tables
 from surebook.sources.workspace import new_folder
@@ -120,3 +122,13 @@ def customer_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def premium_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Premiums far out of line with those of comparable policies."""
     return consistency.outlying_premiums(read_table(spark, data_dir, "policyholders"))
+
+
+def record_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that pass the gate, ranked by how unusual their combination of values is."""
+    return score_anomalies(read_table(spark, data_dir, "policyholders"))
+
+
+def rule_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate rules learned from the prior extract, with what each would flag in the current one."""
+    return try_suggestions(*read_tables(spark, data_dir, "prior_policyholders", "policyholders"))
