@@ -6,6 +6,7 @@ from surebook.audit.evidence import export_evidence
 from surebook.audit.log import Run, correction_entries, gate_entries, search
 from surebook.audit.reports import answer_requests, run_report, trace_to_source
 from surebook.functions.draws import Draws
+from surebook.operators.changes import corrected_values
 from surebook.operators.sampling import stratified_sample
 from surebook.policy.rules import POLICY_GATE
 from surebook.quality.mappings import CLEAN_UP_CORRECTIONS, with_mapped_values
@@ -14,11 +15,21 @@ from surebook.sources.tables import read_table, read_tables
 from surebook.sources.workspace import new_folder
 
 
+def audit_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A preview of the values that the gate would correct, before they are given ids and a time."""
+    return corrected_values(read_table(spark, data_dir, "policyholders"), ["policy_id"], POLICY_GATE.corrections())
+
+
+def audit_gate_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries that a new run would append to the log."""
+    return gate_entries(read_table(spark, data_dir, "policyholders"), Run())
+
+
 def audit_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the gate's corrections to a stored copy of the log so far, and return the whole log."""
     log = Folder(new_folder(spark, "audit"))
     log.append(read_table(spark, data_dir, "audit_history"))
-    return log.append(gate_entries(read_table(spark, data_dir, "policyholders"), Run()))
+    return log.append(audit_gate_log(spark, data_dir))
 
 
 def audit_multi_field(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,9 @@ def gate_corrections(records: str) -> str:
     FROM {graded(records)} WHERE gender <> gender_standardised)"""
 
 
+AUDIT_CHANGES = f"""
+SELECT policy_id, field_name, old_value, new_value, rule_applied FROM {gate_corrections("policyholders")}"""
+
 AUDIT_SEARCH = "SELECT * FROM audit_history WHERE regexp_matches(policy_id, '0a|f[0-3]', 'i')"
 
 AUDIT_EVIDENCE_EXPORT = """

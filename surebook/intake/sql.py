@@ -18,3 +18,16 @@ SELECT row_key, u.customer_id, coalesce(policies, 0) AS held_policies,
 FROM ({CONFORM_UPSTREAM}) u LEFT JOIN (
     SELECT customer_id, count(*) AS policies, sum(sum_assured_gbp) AS cover
     FROM {IN_FORCE} WHERE customer_id <> '' GROUP BY 1) USING (customer_id)"""
+
+CONFORM_COLUMNS = """
+SELECT * RENAME (annual_income AS annual_income_gbp, coverage_amount AS sum_assured_gbp,
+    monthly_premium AS monthly_premium_gbp)
+FROM upstream_extract"""
+
+CLEAN_IDENTIFIER = f"""
+SELECT row_key, u.customer_id, c.customer_id AS clean_customer_id
+FROM upstream_extract u JOIN ({CONFORM_UPSTREAM}) c USING (row_key)"""
+
+RECODE_VALUES = f"""
+SELECT row_key, u.policy_type, c.policy_type AS recoded_policy_type
+FROM upstream_extract u JOIN ({CONFORM_UPSTREAM}) c USING (row_key)"""

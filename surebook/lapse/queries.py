@@ -13,6 +13,12 @@ def lapse_rate_by_segment(spark: SparkSession, data_dir: str, segment: str = "po
     return rates.by_segment(read_table(spark, data_dir, "policyholders"), segment)
 
 
+def lapse_rate_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unrounded rates by product and by channel, in the order in which the dashboard charts them."""
+    charted = rates.for_display(read_table(spark, data_dir, "policyholders"))
+    return charted.orderBy("factor", "lapse_rate", "segment", ascending=[True, False, True])
+
+
 def lapse_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-way lapse rates for every rating factor, with 95% confidence limits."""
     return rates.with_intervals(read_table(spark, data_dir, "policyholders"))

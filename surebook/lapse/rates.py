@@ -15,6 +15,7 @@ from surebook.operators.frames import stack_columns
 from surebook.operators.ordered import Ordering, sum_before
 from surebook.policy.gold import VALUATION_DATE, eligible, is_lapsed
 from surebook.policy.rules import POLICY_GATE
+from surebook.policy.schema import SEGMENT_COLUMNS
 from surebook.sources.workspace import checkpoint
 
 RATING_FACTORS = (
@@ -59,6 +60,11 @@ def one_way(records: DataFrame, factors: Sequence[str]) -> DataFrame:
     )
 
 
+def for_display(records: DataFrame) -> DataFrame:
+    """The rates that the dashboard charts: by product and by channel, without segments that have no name."""
+    return one_way(records, SEGMENT_COLUMNS).where("segment != ''")
+
+
 def with_intervals(records: DataFrame, factors: Sequence[str] = RATING_FACTORS, z: float = 1.96) -> DataFrame:
     """One-way rates with Wilson confidence limits, to show which differences the data supports."""
     low, high = wilson_limits(F.col("lapsed_count"), F.col("eligible_count"), z)

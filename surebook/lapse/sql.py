@@ -5,6 +5,11 @@ from surebook.policy.sql import DAYS_IN_FORCE, ELIGIBLE, GOLD, LAPSE_COUNTS, gol
 LAPSE_RATE_BY_SEGMENT = f"""
 SELECT policy_type, {LAPSE_COUNTS}, {rate()} AS lapse_rate FROM {ELIGIBLE} GROUP BY 1 ORDER BY lapse_rate DESC"""
 
+LAPSE_RATE_SERVING = f"""
+SELECT factor, segment, {LAPSE_COUNTS}, lapsed_count / eligible_count AS lapse_rate
+FROM {ELIGIBLE} UNPIVOT (segment FOR factor IN (policy_type, distribution_channel))
+WHERE segment <> '' GROUP BY 1, 2 ORDER BY factor, lapse_rate DESC, segment"""
+
 LAPSE_RATE_INTERVALS = f"""
 SELECT factor, segment, lapsed_count, eligible_count, p AS lapse_rate,
     CASE WHEN p = 0 THEN 0 ELSE (p + z * z / (2 * n) - reach) / (1 + z * z / n) END AS rate_low,

@@ -51,12 +51,12 @@ _RAREST_TRAIT = 200
 
 def logistic() -> Classifier:
     """A lightly penalised logistic regression."""
-    return LogisticRegression(regParam=0.002, tol=1e-5, maxIter=50)
+    return LogisticRegression(regParam=0.002, tol=1e-3)
 
 
 def boosted_trees() -> Classifier:
     """Gradient-boosted trees."""
-    return GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.5, minInstancesPerNode=50, seed=1)
+    return GBTClassifier(maxIter=16, maxDepth=3, stepSize=1.0, minInstancesPerNode=50, seed=1)
 
 
 @dataclass(frozen=True)

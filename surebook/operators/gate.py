@@ -103,6 +103,10 @@ class Gate:
         """Add the standardised columns, ``dq_reason`` and ``dq_status``."""
         return self.standardise(rows).withColumns({"dq_reason": self.reasons(), "dq_status": self.status()})
 
+    def violations(self, rows: DataFrame, rule: Rule) -> DataFrame:
+        """The graded rows on which one rule fires: a steward's work list for that rule."""
+        return self.grade(rows).where(rule.condition)
+
     def reasons(self) -> Column:
         """The messages of all fired rules, joined in rule order; empty if none fired."""
         messages = [f"if({rule.condition}, {literal(rule.message)}, NULL)" for rule in self.rules]

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surebook.audit.log import LOG_COLUMNS, LOG_SCHEMA
-from surebook.lapse.rates import one_way
+from surebook.lapse.rates import for_display
 from surebook.operators.frames import union_all
 from surebook.operators.gate import STATUSES
-from surebook.policy.schema import GOLD_COLUMNS, GOLD_SCHEMA, SEGMENT_COLUMNS
+from surebook.policy.schema import GOLD_COLUMNS, GOLD_SCHEMA
 from surebook.quality.summaries import reason_summary, status_summary
 from surebook.session import side_by_side
 from surebook.sources.csv_files import read_exported_csv, write_csv
@@ -55,7 +55,7 @@ class Extracts:
             *(f"ifnull(sum(count) FILTER (WHERE dq_status = '{status}'), 0) AS {status}" for status in STATUSES),
         )
         tiles = ["'total', 'records', records, NULL", *(f"'status', '{name}', {name}, records" for name in STATUSES)]
-        rates = one_way(self.gold, SEGMENT_COLUMNS).where("segment != ''")
+        rates = for_display(self.gold)
         panels = [
             counts.selectExpr(f"stack({len(tiles)}, {', '.join(tiles)})"),
             self.reasons.selectExpr("'reason'", "reason", "count", "NULL"),

@@ -60,11 +60,21 @@ def full_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_trail(spark, layers, run)
 
 
+def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the flow on the current extract and count what each stored layer holds."""
+    layers = _layers_only(spark)
+    run_flow(spark, read_table(spark, data_dir, "policyholders"), layers)
+    return layer_totals(spark, layers)
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the four serving extracts, read them back and compute the dashboard's figures from them."""
-    records, folder = read_table(spark, data_dir, "policyholders"), new_folder(spark, "extracts")
-    Extracts.of(POLICY_GATE.grade(records), to_gold(records), gate_entries(records, Run())).export(folder)
-    return Extracts.read(spark, folder).figures()
+    return _exported_extracts(spark, data_dir).figures()
+
+
+def csv_extract_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the serving extracts and return Gold as a reader of the CSV files gets it."""
+    return _exported_extracts(spark, data_dir).gold
 
 
 def prepare_source_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +82,12 @@ def prepare_source_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_source(read_table(spark, data_dir, "upstream_extract"), new_folder(spark, "source"))
 
 
+def _exported_extracts(spark: SparkSession, data_dir: str) -> Extracts:
+    records, folder = read_table(spark, data_dir, "policyholders"), new_folder(spark, "extracts")
+    Extracts.of(POLICY_GATE.grade(records), to_gold(records), gate_entries(records, Run())).export(folder)
+    return Extracts.read(spark, folder)
+
+
 def _layers_only(spark: SparkSession) -> Destinations:
     return replace(Destinations.in_folder(new_folder(spark, "run")), extracts=None)
 

@@ -37,6 +37,12 @@ SELECT row_key, policy_id, dq_status, (dq_status <> 'BLOCKED')::BIGINT AS gold_r
     (gender IS DISTINCT FROM gender_standardised)::BIGINT AS audit_entries
 FROM {GRADED}"""
 
+LAYER_COUNTS = f"""
+SELECT bronze_rows, gold_rows, gold_sum_assured, logged AS audit_rows, logged AS audit_ids
+FROM ({_RUNS}) WHERE run_no = 2"""
+
+CSV_EXTRACT_READ = f"SELECT * EXCLUDE (row_key) FROM {GOLD}"
+
 DASHBOARD_REFRESH = f"""
 SELECT *, amount / nullif(base, 0) AS ratio
 FROM (

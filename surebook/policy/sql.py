@@ -62,3 +62,27 @@ IN_FORCE = f"(SELECT * FROM {GOLD} WHERE policy_status = 'Active')"
 DQ_GATE = f"SELECT * FROM {GRADED}"
 
 ENRICH_GOLD = f"SELECT * FROM {GOLD}"
+
+
+def _violations(message: str, evidence: str) -> str:
+    return f"SELECT row_key, policy_id, {evidence}, dq_status FROM {GRADED} WHERE contains(dq_reason, '{message}')"
+
+
+RULE_REQUIRED = _violations("missing policy_id", "customer_id")
+RULE_POSITIVE = _violations("is not positive", "sum_assured_gbp")
+RULE_RANGE = _violations("age outside", "age")
+RULE_CORRECTED = _violations("value standardised", "gender, gender_standardised")
+RULE_DOMAIN_STANDARDISED = _violations("unrecognised gender", "gender")
+RULE_DOMAIN = _violations("unrecognised health_status", "health_status")
+RULE_CROSS_FIELD = _violations("conflicts with", "policy_status, months_in_arrears")
+
+STANDARDISE_CATEGORY = f"SELECT row_key, policy_id, gender, gender_standardised FROM {GRADED}"
+DQ_REASONS = f"SELECT row_key, policy_id, dq_reason FROM {GRADED}"
+DQ_STATUS = f"SELECT row_key, policy_id, dq_status FROM {GRADED}"
+DROP_BLOCKED = f"SELECT * FROM {GRADED} WHERE {IS_TRUSTED}"
+LAPSE_FLAG = "SELECT row_key, policy_id, policy_status, policy_status = 'Lapsed' AS is_lapsed FROM policyholders"
+ELIGIBLE_FILTER = f"SELECT row_key, {POLICY} FROM {ELIGIBLE}"
+
+DURATION_YEARS = f"""
+SELECT row_key, policy_id, policy_start_date, round({DAYS_IN_FORCE} / 365.25::DOUBLE, 2) AS policy_duration_years
+FROM policyholders"""

@@ -22,6 +22,11 @@ from surebook.sources.tables import read_table, read_tables
 from surebook.sources.workspace import new_folder
 
 
+def dq_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count of records in each quality status that occurs."""
+    return summaries.status_summary(dq_gate(spark, data_dir))
+
+
 def dq_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and share of records in each quality status."""
     return summaries.scorecard(dq_gate(spark, data_dir))

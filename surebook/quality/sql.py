@@ -3,6 +3,8 @@
 from surebook.policy.schema import CATEGORY_COLUMNS, COLUMN_TYPES, NUMERIC_COLUMNS, TEXT_COLUMNS
 from surebook.policy.sql import GOLD, GRADED, IS_TRUSTED, POLICY, graded
 
+DQ_STATUS_SUMMARY = f"SELECT dq_status, count(*) AS count FROM {GRADED} GROUP BY 1 ORDER BY 1"
+
 DQ_SCORECARD = f"""
 SELECT dq_status, count(row_key) AS count, (SELECT count(*) FROM policyholders) AS total_records,
     count(row_key) / nullif((SELECT count(*) FROM policyholders), 0) AS share
