@@ -63,8 +63,8 @@ def link_groups(tables: Sequence[DataFrame]) -> DataFrame:
     )
     links = Lookup(checkpoint(shared), ["policy_id"]).join(holdings, "inner")
     members = checkpoint(connected_components(links.selectExpr("first_holder AS a", "customer_id AS b")))
-    groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    linked = Lookup(groups, ["component"]).join(members).withColumnRenamed("node", "customer_id")
+    groups = members.groupBy("leader").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
+    linked = Lookup(groups, ["leader"]).join(members).withColumnRenamed("node", "customer_id")
     return (
         rows.select("customer_id")
         .distinct()

@@ -1,7 +1,8 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node joins the neighbour with the lowest random ticket, and the graph is rebuilt on the
-merged nodes. It shrinks by a constant factor each time, so even a long chain takes few passes.
+In each pass every node follows the neighbour with the lowest ticket, and the graph is rebuilt on the
+leaders. It shrinks by a constant factor each time, so even a long chain takes few passes and all of them
+together cost little more than the first.
 """
 
 from itertools import count
@@ -10,44 +11,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surebook.operators.joins import Lookup
-from surebook.sources.workspace import checkpoint
-
-# Following a broadcast table of leaders costs no shuffle, and each further hop merges more per pass.
-_BROADCAST_HOPS = 2
+from surebook.sources.workspace import checkpoint, written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of an undirected graph with its ``component``, which is one of the members.
+    """Label each ``node`` of an undirected graph with a ``leader`` that all of its component shares.
 
     ``edges`` has the non-null columns ``a`` and ``b``. Nodes linked to no other node are left out.
     """
     edges = _simplified(edges)
-    labels = edges.selectExpr("explode(array(a, b)) AS node").distinct().selectExpr("node", "node AS component")
-    for seed in count():
-        leaders = Lookup(checkpoint(_leaders(edges, seed)), ["follower"])
+    levels: list[DataFrame] = []
+    for number in count():
+        table = checkpoint(_leaders(edges, number))
+        leaders = Lookup(table, ["node"])
         if leaders.is_empty:
-            return labels
-        for _ in range(_BROADCAST_HOPS if leaders.is_broadcast else 1):
-            edges = _follow(_follow(edges, "a", leaders), "b", leaders)
-            labels = _follow(labels, "component", leaders)
+            break
+        # A small table is folded into the level before it for free. A large one waits for the way back.
+        if levels and leaders.is_broadcast:
+            levels[-1] = _follow(levels[-1], ["leader"], leaders)
+        else:
+            levels.append(table)
+        edges = _follow(edges, ["a", "b"], leaders)
+        if leaders.is_broadcast:
+            # A second hop costs no shuffle either, and merges more nodes per pass.
+            levels[-1] = _follow(levels[-1], ["leader"], leaders)
+            edges = _follow(edges, ["a", "b"], leaders)
         edges = _simplified(edges)
-        if not leaders.is_broadcast:
-            labels = checkpoint(labels)
+    labels = levels.pop() if levels else table
+    for level in reversed(levels):
+        labels = _follow(level, ["leader"], Lookup(written(labels), ["node"]))
+    return labels
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    return checkpoint(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    return written(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+
 
+def _leaders(edges: DataFrame, number: int) -> DataFrame:
+    """For each node, the one with the lowest ticket among itself and its neighbours.
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest ticket among itself and its neighbours."""
-    winner = f"if(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b)"
-    offers = edges.selectExpr("explode(array(a, b)) AS follower", f"{winner} AS leader")
-    return offers.groupBy("follower").agg(F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS leader"))
+    The first tickets are the nodes themselves. Each draw of tickets serves two passes, because a hub takes its
+    lowest neighbour's ticket in one pass and so wins all the others in the next.
+    """
+    ticket = "{}" if number < 2 else f"xxhash64({number // 2}, {{}})"
+    winner = f"if({ticket.format('a')} <= {ticket.format('b')}, a, b)"
+    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{winner} AS leader")
+    return offers.groupBy("node").agg(F.expr(f"min_by(leader, {ticket.format('leader')}) AS leader"))
 
 
-def _follow(rows: DataFrame, column: str, leaders: Lookup) -> DataFrame:
-    joined = leaders.join(rows.withColumnRenamed(column, "follower"))
-    return joined.selectExpr(
-        *(f"coalesce(leader, follower) AS {name}" if name == column else name for name in rows.columns)
-    )
+def _follow(rows: DataFrame, columns: list[str], leaders: Lookup) -> DataFrame:
+    """Replace the nodes in ``columns`` by their leaders; a node without one stays."""
+    followed = rows.toDF(*(f"_{name}" for name in rows.columns))
+    for name in columns:
+        joined = leaders.join(followed.withColumn("node", F.col(f"_{name}")), like=rows.selectExpr(f"{name} AS node"))
+        followed = joined.withColumn(f"_{name}", F.coalesce("leader", "node")).drop("node", "leader")
+    return followed.toDF(*rows.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from surebook.functions.quoting import literal
 from surebook.operators.frames import literal_rows, stack_columns
 from surebook.operators.joins import Lookup, broadcast_limit, measured_bytes
-from surebook.sources.workspace import checkpoint
+from surebook.sources.workspace import checkpoint, written
 
 _NEWTON_STEPS = 200
 _NEWTON_TOLERANCE = 1e-6
@@ -107,7 +107,7 @@ def _sweep_on_spark(cells: DataFrame, factors: Sequence[str], events: str, expos
         for factor in factors:
             joined = Lookup(cells.groupBy(factor).agg(*margins), [factor], match_nulls=True).join(cells)
             scaled = joined.withColumn("fitted_rate", F.expr("if(wanted > 0, fitted_rate * wanted / found, 0)"))
-            cells = checkpoint(scaled.select(*cells.columns))
+            cells = written(scaled.select(*cells.columns))
         levels = stack_columns(cells, factors, keep=[events, exposure, "fitted_rate"]).groupBy("column_name", "value")
         if levels.agg(*margins).where(f"abs(found - wanted) > {_EVENTS_OFF} + {_SHARE_OFF} * wanted").isEmpty():
             return cells

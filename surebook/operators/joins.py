@@ -67,11 +67,14 @@ class Lookup:
         self.is_empty = size == 0
         self.is_broadcast = size <= broadcast_limit(table.sparkSession)
 
-    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Join ``rows`` to the table on its key columns; ``how`` is left, inner, left_semi or left_anti."""
+    def join(self, rows: DataFrame, how: str = "left", like: DataFrame | None = None) -> DataFrame:
+        """Join ``rows`` to the table on its key columns; ``how`` is left, inner, left_semi or left_anti.
+
+        Common keys are found in a sample of ``rows``, or of ``like``, a cheaper table with the same keys.
+        """
         if self.is_broadcast:
             return join_on(rows, F.broadcast(self._table), self._key, how, self._match_nulls)
-        salts = self._salts_of_common_keys(rows)
+        salts = self._salts_of_common_keys(rows if like is None else like)
         hashed = F.expr(key_hash(self._key))
         salt_count = F.coalesce("_salts", F.lit(1))
         salted_rows = (

@@ -29,10 +29,12 @@ def with_mapped_values(
         F.expr("min_by(standard_value, mapping_id) AS _standard")
     )
     lookup = Lookup(synonyms, ["_field", "_spelling"])
+    mapped = rows
     for name in columns:
-        keyed = rows.selectExpr("*", f"{literal(name)} AS _field", f"lower(trim({name})) AS _spelling")
-        rows = lookup.join(keyed).selectExpr(*rows.columns, f"coalesce(_standard, {name}) AS {name}_mapped")
-    return rows
+        key = [f"{literal(name)} AS _field", f"lower(trim({name})) AS _spelling"]
+        joined = lookup.join(mapped.selectExpr("*", *key), like=rows.selectExpr(*key))
+        mapped = joined.selectExpr(*mapped.columns, f"coalesce(_standard, {name}) AS {name}_mapped")
+    return mapped
 
 
 def standardise(rows: DataFrame, mappings: DataFrame, columns: Sequence[str] = tuple(CATEGORY_COLUMNS)) -> DataFrame:

@@ -32,3 +32,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
+
+
+def written(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to a scratch table and read them back: the way to cut lineage inside a loop.
+
+    A checkpoint keeps its plan's size estimate. Joins multiply estimates, so after a dozen iterations the
+    number has millions of digits and planning stalls. A table's estimate is simply the size of its files.
+    """
+    folder = new_folder(rows.sparkSession, "iteration")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
