@@ -76,10 +76,11 @@ def field_changes(extract: DataFrame, changes: DataFrame) -> DataFrame:
     starts = one_record_per_policy(extract).join(changed.select("policy_id").distinct(), "policy_id", "left_semi")
     states = changed.distinct().unionByName(starts.withColumn("is_delete", F.lit(False)), allowMissingColumns=True)
     ordering = Ordering(changed, [_moment(), F.zeroifnull("change_id")], ["policy_id"])
+    record = F.struct(*ATTRIBUTE_COLUMNS)
     steps = (
-        ordering.annotate(states.withColumn("new", F.struct(*ATTRIBUTE_COLUMNS)), before=previous(F.struct("is_delete", "new")))
+        ordering.annotate(states, before=previous(F.struct("is_delete", record.alias("record"))))
         .where("NOT is_delete AND NOT before.is_delete")
-        .withColumn("old", F.col("before.new"))
+        .withColumns({"old": F.col("before.record"), "new": record})
     )
     altered = differing_fields(steps, ["change_id", "policy_id", "changed_at"], "old", "new")
     return altered.select("change_id", "field_name", "policy_id", "changed_at", "old_value", "new_value")

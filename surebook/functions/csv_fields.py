@@ -19,16 +19,19 @@ _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
 def raw_fields(line: str) -> Column:
-    """The fields of a line, however many there are, still in their quotes."""
+    """The fields of a line, however many there are, still in their quotes.
+
+    ``from_csv`` cannot stand in for this. It does not tell how many fields it found, it fails the job on a very
+    wide line, and a U+FFFF character in one line garbles the next.
+    """
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
     return F.when(F.contains(line, F.lit('"')), quoted).otherwise(F.split(line, ","))
 
 
-def unquoted(raw_field: str) -> Column:
-    """The text of one of ``raw_fields``; null if it is empty."""
-    field = identifier(raw_field)
-    inside = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return F.expr(f"""nullif(if({field} LIKE '"%"', {inside}, {field}), '')""")
+def unquoted(raw: str) -> str:
+    """SQL for the text of one of ``raw_fields``, itself given as SQL; null if the field is empty."""
+    inside = f"""replace(substring({raw}, 2, length({raw}) - 2), '""', '"')"""
+    return f"""CASE WHEN {raw} IN ('', '""') THEN NULL WHEN {raw} LIKE '"%"' THEN {inside} ELSE {raw} END"""
 
 
 def strict_cast(column: str, type_name: str) -> str:

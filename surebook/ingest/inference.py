@@ -18,7 +18,7 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
     fields = (
         lines.where("trim(line) != ''")
         .select("file_name", F.expr(IS_HEADER).alias("is_header"), F.posexplode(raw_fields("line")))
-        .select("file_name", "is_header", (F.col("pos") + 1).alias("position"), unquoted("col").alias("text"))
+        .selectExpr("file_name", "is_header", "pos + 1 AS position", f"{unquoted('col')} AS text")
         .selectExpr("*", "if(is_header, NULL, text) AS value")
     )
     columns = fields.groupBy("file_name", "position").agg(

@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surebook.functions.csv_fields import raw_fields, strict_cast
+from surebook.functions.csv_fields import raw_fields, strict_cast, unquoted
 from surebook.policy.schema import COLUMN_TYPES, POLICY_COLUMNS, TEXT_COLUMNS
-from surebook.sources.csv_files import DOUBLED_QUOTES, read_csv
+from surebook.sources.csv_files import read_csv
 
 IS_HEADER = "line_no = 1"
 IS_RECORD = "line_no != 1 AND trim(line) != ''"
@@ -33,9 +33,13 @@ def parse_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     ``problem`` is too_few_fields, too_many_fields or bad_value, and null for a well-formed record.
     ``bad_column`` is the first column with a bad value.
     """
-    # As the output of a generator the fields are parsed once; filters on them cannot copy the parser call.
-    fields = F.inline(F.array(F.from_csv("line", _TEXT_SCHEMA, DOUBLED_QUOTES)))
-    texts = lines.where(IS_RECORD).select(*keep, F.size(raw_fields("line")).alias("field_count"), fields)
+    # As the output of a generator a line is split once; filters on its fields cannot copy the split.
+    split = lines.where(IS_RECORD).select(*keep, F.explode(F.array(raw_fields("line"))).alias("fields"))
+    texts = split.selectExpr(
+        *keep,
+        "size(fields) AS field_count",
+        *(f"{unquoted(f'get(fields, {position})')} AS {name}_text" for position, name in enumerate(POLICY_COLUMNS)),
+    )
     misfits = " ".join(
         f"WHEN {name}_text IS NOT NULL AND {name} IS NULL THEN '{name}'"
         for name in POLICY_COLUMNS

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -23,23 +24,19 @@ def cluster_book(
     Age, duration and the logarithm of cover count equally, each in its own standard deviations. The centre
     is given in the original units, and ``distance`` is the record's squared distance to it.
     """
-    points = (
-        in_force(records)
-        .withColumns({"duration": years_since("policy_start_date", valuation_date), "log_cover": F.log("sum_assured_gbp")})
-        .select("row_key", "sum_assured_gbp", *COORDINATES)
-        .dropna()
-    )
+    duration = years_since("policy_start_date", valuation_date).alias("duration")
+    log_cover = F.log("sum_assured_gbp").alias("log_cover")
+    points = in_force(records).select("row_key", "sum_assured_gbp", "age", duration, log_cover).dropna()
     scales = _scales(points)
     if scales is None:
         unassigned = {name: F.lit(None).cast("double") for name in [*CENTRE_COLUMNS, "distance"]}
         return points.withColumns({"cluster_id": F.lit(None).cast("int"), **unassigned})
     standardised = [(F.col(name) - mean) / spread for name, (mean, spread) in scales.items()]
     vectors = points.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(vectors)
-    centres = [
-        {column: mean + spread * value for column, (mean, spread), value in zip(CENTRE_COLUMNS, scales.values(), centre)}
-        for centre in model.clusterCenters()
-    ]
+    # The block solver fails where there are fewer distinct points than clusters.
+    model = KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster_id").fit(vectors)
+    means, spreads = np.array(list(scales.values())).T
+    centres = [dict(zip(CENTRE_COLUMNS, means + spreads * centre)) for centre in model.clusterCenters()]
     centre = F.get(literal_array(centres, ", ".join(f"{name} double" for name in CENTRE_COLUMNS)), "cluster_id")
     distance = sum(((F.col(name) - F.col(f"centre_{name}")) / spread) ** 2 for name, (_, spread) in scales.items())
     assigned = model.transform(vectors).withColumn("centre", centre)

@@ -102,7 +102,8 @@ def _describer() -> SQLTransformer:
         f"least(greatest(ifnull(nanvl({measure}, 0), 0), -{_REACH}), {_REACH}) AS {name}"
         for name, measure in _MEASURES.items()
     ]
-    return SQLTransformer(statement=f"SELECT *, {', '.join(measures)}, array({', '.join(_TRAITS)}) AS traits FROM __THIS__")
+    traits = f"array({', '.join(_TRAITS)}) AS traits"
+    return SQLTransformer(statement=f"SELECT *, {', '.join(measures)}, {traits} FROM __THIS__")
 
 
 def _common_traits(rows: DataFrame, row_count: int) -> list[str]:

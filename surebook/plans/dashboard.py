@@ -10,6 +10,7 @@ from surebook.audit.log import LOG_COLUMNS, LOG_SCHEMA
 from surebook.lapse.rates import for_display
 from surebook.operators.frames import union_all
 from surebook.operators.gate import STATUSES
+from surebook.operators.grouping import histogram
 from surebook.policy.schema import GOLD_COLUMNS, GOLD_SCHEMA
 from surebook.quality.summaries import reason_summary, status_summary
 from surebook.session import side_by_side
@@ -48,6 +49,10 @@ class Extracts:
         writes = [partial(write_csv, getattr(self, each.name), f"{folder}/{each.name}") for each in fields(self)]
         side_by_side(self.gold.sparkSession, writes)
 
+    def duration_profile(self, bins: int = 30) -> DataFrame:
+        """The histogram of years in force."""
+        return histogram(self.gold, "policy_duration_years", bins, decimals=2)
+
     def figures(self) -> DataFrame:
         """One row per ``panel`` and ``label``: an ``amount`` and, where it is a share, its ``base`` and ``ratio``."""
         counts = self.statuses.selectExpr(

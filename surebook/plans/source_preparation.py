@@ -2,17 +2,33 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from surebook.intake.conforming import DRAW_SEED, to_policy_records
 from surebook.intake.fault_drill import FAULT_SHARE, with_faults
 from surebook.operators.grouping import value_counts
 from surebook.policy.schema import POLICY_COLUMNS
-from surebook.sources.csv_files import write_csv
+from surebook.sources.csv_files import read_csv, write_csv
+from surebook.sources.tables import SCHEMAS
+from surebook.sources.workspace import written
 
 logger = logging.getLogger(__name__)
 
 
+def read_upstream_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """An upstream extract from CSV files, its columns found by name and typed. Other columns are ignored.
+
+    Records without a ``row_key`` are numbered as they are read and then stored, so that every pass agrees.
+    """
+    rows = read_csv(spark, path, multi_line=multi_line, infer_types=False)
+    if "row_key" not in rows.columns:
+        rows = rows.withColumn("row_key", F.monotonically_increasing_id())
+    fields = StructType.fromDDL(SCHEMAS["upstream_extract"])
+    return written(rows.select(*(F.col(each.name).try_cast(each.dataType) for each in fields)))
+
+
 def prepare_source(
     upstream: DataFrame, folder: str, seed: int = DRAW_SEED, fault_share: float = FAULT_SHARE
 ) -> DataFrame:

@@ -148,7 +148,8 @@ FROM (
 def _profile(name: str, kind: str) -> str:
     number = {"string": "NULL", "date": f"{name} - DATE '1970-01-01'"}.get(kind, name)
     comparable = f"nullif(({number})::DOUBLE, 'NaN'::DOUBLE)"
-    empty, longest = (f"count(*) FILTER ({name} = '')", f"max(length({name}))") if kind == "string" else ("NULL", "NULL")
+    empty = f"count(*) FILTER ({name} = '')" if kind == "string" else "NULL"
+    longest = f"max(length({name}))" if kind == "string" else "NULL"
     return f"""
     SELECT '{name}' AS column_name, count(*) - count({name}) AS null_count,
         count(*) FILTER ({name} IS NULL AND dq_status = 'PASS') AS passed_nulls,

@@ -21,7 +21,9 @@ RAREST_MEMBER = 200
 
 def suggest_rules(extract: DataFrame) -> DataFrame:
     """A rule table of the required, range and domain rules that nearly all of ``extract`` obeys."""
-    found = [*_required_rules(extract), *_range_rules(extract), *_domain_rules(extract)]
+    records, *counts = extract.select(F.count("*"), *map(F.count, POLICY_COLUMNS)).collect()[0]
+    filled = dict(zip(POLICY_COLUMNS, counts))
+    found = [*_required_rules(filled, records), *_range_rules(extract), *_domain_rules(extract, filled)]
     rules = [{"rule_id": number, "severity": DEGRADED, **rule} for number, rule in enumerate(found, start=1)]
     return literal_rows(extract.sparkSession, rules, SCHEMAS["gate_rules"])
 
@@ -37,13 +39,12 @@ def try_suggestions(prior: DataFrame, current: DataFrame) -> DataFrame:
     return suggested.join(before, "rule_id").join(now, "rule_id").orderBy("rule_id")
 
 
-def _required_rules(extract: DataFrame) -> list[dict]:
-    records, *filled = extract.select(F.count("*"), *map(F.count, POLICY_COLUMNS)).collect()[0]
-    return [
-        {"kind": "required", "column_name": name, "message": f"{name} is absent"}
-        for name, count in zip(POLICY_COLUMNS, filled)
-        if _is_habit(count, records)
-    ]
+def _rule(kind: str, column: str, complaint: str, **details: object) -> dict:
+    return {"kind": kind, "column_name": column, "message": f"{column} {complaint}", **details}
+
+
+def _required_rules(filled: dict[str, int], records: int) -> list[dict]:
+    return [_rule("required", name, "is absent") for name, count in filled.items() if _is_habit(count, records)]
 
 
 def _range_rules(extract: DataFrame) -> list[dict]:
@@ -53,8 +54,8 @@ def _range_rules(extract: DataFrame) -> list[dict]:
     for name in NUMERIC_COLUMNS:
         if quantiles := sorted(row.approx_value for row in found if row.measure == name):
             least, greatest = _fences(*quantiles)
-            message = f"{name} is outside {least:.12g} to {greatest:.12g}"
-            rules.append({"kind": "range", "column_name": name, "min_value": least, "max_value": greatest, "message": message})
+            complaint = f"is outside {least:.12g} to {greatest:.12g}"
+            rules.append(_rule("range", name, complaint, min_value=least, max_value=greatest))
     return rules
 
 
@@ -71,14 +72,13 @@ def _fences(low: float, median: float, high: float) -> tuple[float, float]:
     return min(least, low), max(greatest, high)
 
 
-def _domain_rules(extract: DataFrame) -> list[dict]:
+def _domain_rules(extract: DataFrame, filled: dict[str, int]) -> list[dict]:
     found = sketches.frequent_values(extract, TEXT_COLUMNS, RAREST_MEMBER).collect()
     rules = []
     for name in TEXT_COLUMNS:
         members = [row for row in found if row.column_name == name]
-        if members and _is_habit(sum(row.approx_count for row in members), members[0].table_rows):
-            allowed = sorted(row.value for row in members)
-            rules.append({"kind": "domain", "column_name": name, "allowed": allowed, "message": f"{name} is not a known value"})
+        if _is_habit(sum(row.approx_count for row in members), filled[name]):
+            rules.append(_rule("domain", name, "is not a known value", allowed=sorted(row.value for row in members)))
     return rules
 
 

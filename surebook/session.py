@@ -14,6 +14,8 @@ SETTINGS = {
     # The default, INT96, has no usable statistics, so filters on time could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The default of 100 is fewer classes than one incremental batch generates, so each batch would compile anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every Column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-DOUBLED_QUOTES = {"quote": '"', "escape": '"'}
+# Without the last option the reader takes a NUL character for an escape and drops it.
+_DOUBLED_QUOTES = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 _DIALECT = {
-    **DOUBLED_QUOTES,
+    **_DOUBLED_QUOTES,
     "header": "true",
     "lineSep": "\n",
     "timeZone": "UTC",
@@ -40,12 +41,12 @@ def read_exported_csv(spark: SparkSession, folder: str, schema: StructType | str
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = False
+    spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = False, infer_types: bool = True
 ) -> DataFrame:
     """Read another system's CSV files with headers, where any empty field is a null.
 
-    Without a schema the types are inferred, which costs an extra pass. ``multi_line`` allows line breaks
-    inside quotes, at the price that a file can no longer be split between tasks.
+    Without a schema the types are inferred, which costs an extra pass, or else left as text. ``multi_line``
+    allows line breaks inside quotes, at the price that a file can no longer be split between tasks.
     """
-    reader = spark.read.options(**DOUBLED_QUOTES, header=True, multiLine=multi_line)
-    return reader.csv(path, schema, inferSchema=schema is None)
+    reader = spark.read.options(**_DOUBLED_QUOTES, header=True, multiLine=multi_line)
+    return reader.csv(path, schema, inferSchema=infer_types)

@@ -25,8 +25,8 @@ class BronzeStream(StreamJob):
     """Appends each delivered line to Bronze as a typed record. Spark's file sink stores it exactly once."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        origin = ["file_name", "line_no"]
-        records = parse_lines(stream, origin).selectExpr(*origin, *POLICY_COLUMNS, "problem IS NOT NULL AS is_malformed")
+        origin, malformed = ["file_name", "line_no"], "problem IS NOT NULL AS is_malformed"
+        records = parse_lines(stream, origin).selectExpr(*origin, *POLICY_COLUMNS, malformed)
         return records.writeStream.format("parquet").option("path", f"{self.folder}/bronze")
 
     def result(self) -> DataFrame:

@@ -13,6 +13,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from surebook.intake.conforming import PRODUCT_NAMES
 from surebook.policy.schema import POLICY_COLUMNS
 from surebook.sources.tables import SCHEMAS
 
@@ -43,7 +44,7 @@ TRICKY_TEXT = [
     "#hash",
     "it's ${spark.app.name}",
     "Séparé",
-    "Séparé",
+    "Se\u0301pare\u0301",
     "😀%_.*",
 ]
 
@@ -156,10 +157,11 @@ def _changes(rng: random.Random) -> list[dict]:
     return changes + rng.sample(changes, 40) + [changes[5]] * 200
 
 
-def _csv_line(values: list, quoting: int = csv.QUOTE_MINIMAL) -> str:
+def csv_line(values: list, quoting: int = csv.QUOTE_MINIMAL) -> str:
+    """Values as one line of CSV, without any line feeds that they hold."""
     line = io.StringIO()
     csv.writer(line, quoting=quoting).writerow("" if value is None else value for value in values)
-    return line.getvalue().replace("\r", "").replace("\n", "")
+    return line.getvalue().removesuffix("\r\n").replace("\n", "")
 
 
 def _source_lines(rng: random.Random) -> list[dict]:
@@ -175,10 +177,10 @@ def _source_lines(rng: random.Random) -> list[dict]:
         if rng.random() < 0.5:
             values[rng.choice([2, 5, 6, 10, 11, 13, 14])] = rng.choice(misfits)
         values = rng.choice([values] * 8 + [values[:15], values[:1], [*values, None], [*values, "x", "y,z"]])
-        return _csv_line(values, rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+        return csv_line(values, rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
 
-    good = [_csv_line(sound()) for _ in range(94)]
-    no_id = _csv_line([None, *sound()[1:]])
+    good = [csv_line(sound()) for _ in range(94)]
+    no_id = csv_line([None, *sound()[1:]])
     files = {
         "dirty.csv": [header, *(dirty() for _ in range(400)), "", "   ", "\t", ",", header, "#not a comment"],
         "at the limits.csv": [header, *good, *[no_id] * 5, "too short"],
@@ -201,7 +203,7 @@ def _upstream(rng: random.Random) -> list[dict]:
             {
                 **row,
                 "customer_id": None if row["customer_id"] is None else marker + row["customer_id"],
-                "policy_type": _pick(rng, ["Term Life", "Whole Life", "Universal Life", "Variable Life"], ["term life"]),
+                "policy_type": _pick(rng, list(PRODUCT_NAMES), ["term life", "Term Life "]),
                 "annual_income": row["annual_income_gbp"],
                 "coverage_amount": row["sum_assured_gbp"],
                 "monthly_premium": row["monthly_premium_gbp"],

@@ -10,8 +10,6 @@ from surebook.session import start_session
 from tests.awkward import awkward_tables, write_tables
 from tests.support import settings
 
-pytest.register_assert_rewrite("tests.comparing")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
