@@ -73,7 +73,7 @@ class PolicyBook:
         """Each policy's last change, if it is later than the one that the book already reflects."""
         needed = changes.select("policy_id", "change_type", *CHANGE_ORDER, *self.read_columns)
         latest = latest_per_key(needed.where("policy_id IS NOT NULL"), ["policy_id"], CHANGE_ORDER)
-        stored = self.table.entries_for(latest, ["last_changed_at", "last_change_id", *self.remembered_columns])
+        stored = self.table.entries_for(needed, ["last_changed_at", "last_change_id", *self.remembered_columns])
         replaced = F.when(~F.col(DELETED), F.struct(*self.remembered_columns)).alias("replaced")
         return latest.join(
             stored.select("policy_id", "last_changed_at", "last_change_id", replaced), "policy_id", "left"

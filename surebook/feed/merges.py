@@ -60,7 +60,7 @@ class MonthlyGoldRefresh:
         self.gold.start_from(extract)
         for month in sorted(months):
             batch = month.year * 100 + month.month
-            if batch in self.movements.batches():
+            if self.movements.has(batch):
                 continue
             if self.gold.table.last_batch() > batch:
                 raise ValueError(f"Gold has already moved past {month:%Y-%m}; months must be merged in order.")

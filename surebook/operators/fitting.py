@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from surebook.functions.quoting import literal
 from surebook.operators.frames import literal_rows, stack_columns
-from surebook.operators.joins import Lookup, broadcast_limit, measured_bytes
+from surebook.operators.joins import Lookup, fits_broadcast
 from surebook.sources.workspace import checkpoint, written
 
 _NEWTON_STEPS = 200
@@ -74,7 +74,7 @@ def multiplicative_rates(cells: DataFrame, factors: Sequence[str], events: str,
     and a larger one by Spark.
     """
     cells = checkpoint(cells.withColumn("_cell", F.monotonically_increasing_id()))
-    fit = _sweep_in_memory if measured_bytes(cells) <= broadcast_limit(cells.sparkSession) else _sweep_on_spark
+    fit = _sweep_in_memory if fits_broadcast(cells) else _sweep_on_spark
     return fit(cells, factors, events, exposure).drop("_cell")
 
 

@@ -32,19 +32,25 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table for broadcasting if its measured size is within the session's threshold."""
-    return F.broadcast(table) if measured_bytes(table) <= broadcast_limit(table.sparkSession) else table
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table's measured size is within the session's broadcast threshold."""
+    return measured_bytes(table) <= broadcast_limit(table.sparkSession)
+
+
+def key_set(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The keys of ``rows`` as the right side of a semi- or anti-join: broadcast if few, else without repeats."""
+    keys = rows.select(*key)
+    return F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
 
 
 def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` is not in ``stored``; the key is unique on both sides.
+    """The rows whose ``key`` is not in ``stored``, where no key is common on either side.
 
     An anti-join can only broadcast its right side. So where the rows are few, ``stored`` is first
     narrowed to their keys, and is scanned but never shuffled.
     """
     keys, known = rows.select(key), stored.select(key)
-    if measured_bytes(keys) <= broadcast_limit(rows.sparkSession):
+    if fits_broadcast(keys):
         known = F.broadcast(known.join(F.broadcast(keys), key, "left_semi"))
     return rows.join(known, key, "left_anti").select(*rows.columns)
 

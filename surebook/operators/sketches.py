@@ -10,8 +10,8 @@ from surebook.operators.frames import stack_columns
 
 # 2**14 registers: 8 kB per sketch and a standard error of 0.8%.
 _REGISTER_BITS = 14
-# A quantile's position is off by about one part in this many.
-_QUANTILE_ACCURACY = 10_000
+# A quantile's position is off by at most one part in this many. A sketch's size grows in proportion.
+_QUANTILE_ACCURACY = 4_000
 
 
 def distinct_sketches(rows: DataFrame, cell: Sequence[str], column: str) -> DataFrame:

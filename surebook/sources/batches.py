@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from surebook.operators.frames import literal_rows
 from surebook.operators.grouping import latest_per_key
-from surebook.operators.joins import broadcast_if_small
+from surebook.operators.joins import key_set
 from surebook.sources import files
 
 BATCH = "batch"
@@ -30,16 +30,17 @@ class BatchedTable:
         self._typed = [f"CAST({each.name} AS {each.dataType.simpleString()}) AS {each.name}" for each in fields]
         self._finished: set[int] = set()
 
+    def has(self, batch: int) -> bool:
+        """Whether a batch is finished."""
+        if batch not in self._finished and files.exists(self.spark, f"{self.path(batch)}/_SUCCESS"):
+            self._finished.add(batch)
+        return batch in self._finished
+
     def batches(self) -> list[int]:
         """The numbers of the finished batches, in order."""
         names = files.names_in(self.spark, self.folder)
-        begun = {int(name.removeprefix(f"{BATCH}=")) for name in names if name.startswith(f"{BATCH}=")}
-        self._finished = {
-            batch
-            for batch in begun
-            if batch in self._finished or files.exists(self.spark, f"{self.path(batch)}/_SUCCESS")
-        }
-        return sorted(self._finished)
+        begun = [int(name.removeprefix(f"{BATCH}=")) for name in names if name.startswith(f"{BATCH}=")]
+        return sorted(filter(self.has, begun))
 
     def path(self, batch: int) -> str:
         """The folder of one batch."""
@@ -47,7 +48,7 @@ class BatchedTable:
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store a batch, unless it is already finished. An unfinished attempt at it is written over."""
-        if batch not in self.batches():
+        if not self.has(batch):
             rows.selectExpr(*self._typed).write.mode("overwrite").parquet(self.path(batch))
             # Some clusters switch Spark's own marker off.
             files.touch(self.spark, f"{self.path(batch)}/_SUCCESS")
@@ -118,16 +119,15 @@ class KeyedTable:
         if not upserts:
             return snapshot
         recent = self._upserts.read_batches(upserts)
-        untouched = snapshot.join(broadcast_if_small(recent.select(*self.key)), self.key, "left_anti")
+        untouched = snapshot.join(key_set(recent, self.key), self.key, "left_anti")
         return untouched.unionByName(latest_per_key(recent, self.key, [BATCH]))
 
     def entries_for(self, keys: DataFrame, columns: list[str]) -> DataFrame:
         """Some columns of the newest entries of ``keys``. Few keys are found without shuffling the table."""
         snapshots, upserts = self._current_batches()
         stored = self._snapshots.read_batches(snapshots).unionByName(self._upserts.read_batches(upserts))
-        wanted = stored.join(broadcast_if_small(keys.select(*self.key)), self.key, "left_semi")
-        narrow = wanted.select(*self.key, *columns, DELETED, BATCH)
-        return latest_per_key(narrow, self.key, [BATCH]).drop(BATCH)
+        wanted = stored.join(key_set(keys, self.key), self.key, "left_semi").select(*self.key, *columns, DELETED, BATCH)
+        return latest_per_key(wanted, self.key, [BATCH]).drop(BATCH)
 
     def upserted(self, batch: int) -> DataFrame:
         """The entries that one batch wrote."""

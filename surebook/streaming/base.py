@@ -63,7 +63,7 @@ class ChangeLedger(BatchedTable):
         A redelivery is an exact copy, time of first arrival included. So only the days named in the batch
         are searched, and Parquet's statistics skip the rest of the table's history.
         """
-        if batch in self.batches():
+        if self.has(batch):
             return
         arrived = changes.withColumn("received_on", utc_date("received_at")).select(*self.columns).distinct()
         if self.batches():
