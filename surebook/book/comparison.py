@@ -29,13 +29,13 @@ def _paired(prior: DataFrame, current: DataFrame, columns: Sequence[str]) -> Dat
 
 def field_differences(prior: DataFrame, current: DataFrame) -> DataFrame:
     """One row per policy added or removed, and one per changed value of the policies in both extracts."""
-    # A policy in one extract only is compared with itself without an id, so that just the id is listed.
     pairs = _paired(prior, current, ATTRIBUTE_COLUMNS).selectExpr(
         "policy_id",
         "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change_kind",
         "old",
         "new",
     )
+    # A policy in one extract only is compared with itself without an id, so that just the id is listed.
     no_id = F.lit(None).cast("string")
     filled = pairs.withColumns(
         {
@@ -89,6 +89,24 @@ def movements(prior: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+def arrears_rolls(prior: DataFrame, current: DataFrame) -> DataFrame:
+    """Where active policies went from each arrears band: to another band, to a lapse or off the book otherwise.
+
+    ``roll_rate`` is the share of the opening band, and shows how early arrears warn of a lapse.
+    """
+    bands = """CASE WHEN {0} <= 0 THEN 'up to date' WHEN {0} <= 2 THEN '1-2 months'
+        WHEN {0} > 2 THEN '3+ months' ELSE 'unknown' END"""
+    outcome = f"""CASE new.policy_status WHEN 'Active' THEN {bands.format("new.months_in_arrears")}
+        WHEN 'Lapsed' THEN 'lapsed' ELSE 'other exit' END"""
+    return (
+        _paired(trusted(prior), trusted(current), ["policy_status", "months_in_arrears"])
+        .where("old.policy_status = 'Active'")
+        .groupBy(F.expr(bands.format("old.months_in_arrears")).alias("opening_band"), F.expr(outcome).alias("outcome"))
+        .agg(F.count("*").alias("policies"))
+        .withColumn("roll_rate", F.expr("policies / sum(policies) OVER (PARTITION BY opening_band)"))
+    )
+
+
 def category_drift(prior: DataFrame, current: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS) -> DataFrame:
     """The population stability index of each column, with half a record added to every category.
 

@@ -11,30 +11,33 @@ from surebook.operators.grouping import histogram
 from surebook.policy.gold import enrich, trusted
 from surebook.policy.schema import SEGMENT_COLUMNS
 from surebook.sources.stores import Folder
-from surebook.sources.tables import read_table, read_tables
+from surebook.sources.tables import EXTRACTS, read_table, read_tables
 from surebook.sources.workspace import new_folder
 
-_EXTRACTS = ("prior_policyholders", "policyholders")
-
 
 def extract_field_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every policy added or removed and every value changed since the prior extract."""
-    return comparison.field_differences(*read_tables(spark, data_dir, *_EXTRACTS))
+    return comparison.field_differences(*read_tables(spark, data_dir, *EXTRACTS))
 
 
 def dq_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How policies moved between quality statuses since the prior extract."""
-    return comparison.status_transitions(*read_tables(spark, data_dir, *_EXTRACTS))
+    return comparison.status_transitions(*read_tables(spark, data_dir, *EXTRACTS))
 
 
 def book_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The in-force book rolled forward from the prior extract, by product and cause of movement."""
-    return comparison.movements(*read_tables(spark, data_dir, *_EXTRACTS))
+    return comparison.movements(*read_tables(spark, data_dir, *EXTRACTS))
+
+
+def arrears_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How last year's active policies moved between arrears bands and into lapse."""
+    return comparison.arrears_rolls(*read_tables(spark, data_dir, *EXTRACTS))
 
 
 def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the mix of each category column has shifted since the prior extract."""
-    return comparison.category_drift(*read_tables(spark, data_dir, *_EXTRACTS))
+    return comparison.category_drift(*read_tables(spark, data_dir, *EXTRACTS))
 
 
 def duration_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
@@ -55,7 +58,7 @@ def customer_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_link_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of customers tied together by a policy in either extract or the change feed."""
-    return customers.link_groups(read_tables(spark, data_dir, *_EXTRACTS, "policy_changes"))
+    return customers.link_groups(read_tables(spark, data_dir, *EXTRACTS, "policy_changes"))
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:

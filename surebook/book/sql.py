@@ -42,6 +42,17 @@ SELECT CASE WHEN c.row_key IS NULL THEN p.policy_type ELSE c.policy_type END AS
 FROM {last_records(gold("prior_policyholders"))} p FULL JOIN {last_records(GOLD)} c USING (policy_id)
 WHERE 'Active' IN (p.policy_status, c.policy_status) GROUP BY 1, 2"""
 
+_ARREARS_BAND = """CASE WHEN months_in_arrears IS NULL THEN 'unknown' WHEN months_in_arrears >= 3 THEN '3+ months'
+    WHEN months_in_arrears >= 1 THEN '1-2 months' ELSE 'up to date' END"""
+
+ARREARS_ROLL_RATES = f"""
+SELECT p.band AS opening_band,
+    CASE WHEN c.policy_status = 'Active' THEN c.band WHEN c.is_lapsed THEN 'lapsed' ELSE 'other exit' END AS outcome,
+    count(*) AS policies, count(*) / sum(count(*)) OVER (PARTITION BY p.band) AS roll_rate
+FROM (SELECT *, {_ARREARS_BAND} AS band FROM {last_records(gold("prior_policyholders"))}) p
+LEFT JOIN (SELECT *, {_ARREARS_BAND} AS band FROM {last_records(GOLD)}) c USING (policy_id)
+WHERE p.policy_status = 'Active' GROUP BY 1, 2"""
+
 _DRIFT_COUNTS = " UNION ALL ".join(
     f"""SELECT '{name}' AS column_name, count(*) FILTER (NOT is_current) AS a, count(*) FILTER (is_current) AS b
         FROM extracts GROUP BY {name}"""

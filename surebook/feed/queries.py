@@ -8,7 +8,7 @@ from surebook.feed.history import field_changes, version_history
 from surebook.feed.merges import ExtractMerge, MonthlyGoldRefresh, merge_changes, received_months, start_book
 from surebook.feed.month_end import month_end_rates
 from surebook.sources.stores import Folder
-from surebook.sources.tables import read_tables
+from surebook.sources.tables import EXTRACTS, read_tables
 from surebook.sources.workspace import new_folder
 
 _EXTRACT_AND_FEED = ("policyholders", "policy_changes")
@@ -27,7 +27,7 @@ def bronze_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_merge_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Gold from the prior extract, merge the current one into it and show what happened to each policy."""
     gold = ExtractMerge(spark, new_folder(spark, "gold"))
-    for extract in read_tables(spark, data_dir, "prior_policyholders", "policyholders"):
+    for extract in read_tables(spark, data_dir, *EXTRACTS):
         gold.merge(extract)
     gold.report()
     values = ["policy_status", "sum_assured_gbp", "dq_status", "policy_duration_years"]

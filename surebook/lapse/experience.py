@@ -1,13 +1,18 @@
 """A year's lapses among the policies that were active at its start."""
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from surebook.policy.gold import could_lapse, is_lapsed, one_record_per_policy, trusted
+from surebook.functions.dates import completed_years
+from surebook.policy.gold import PRIOR_VALUATION_DATE, could_lapse, is_lapsed, one_record_per_policy, trusted
 from surebook.policy.schema import SEGMENT_COLUMNS
 
+# The lapses needed for a rate to lie within 5% of the truth with 90% probability: the usual standard.
+FULL_CREDIBILITY = 1082
+
 
 def exposed_policies(prior: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Policies active in the prior extract and active or lapsed now: their prior ``columns`` and ``is_lapsed``."""
@@ -24,8 +29,45 @@ def actual_against_expected(prior: DataFrame, current: DataFrame) -> DataFrame:
     return (
         exposed_policies(prior, current, SEGMENT_COLUMNS)
         .groupBy(*SEGMENT_COLUMNS)
-        .agg(F.count("*").alias("exposed"), F.count_if("is_lapsed").alias("actual_lapses"))
+        .agg(*_exposure_counts())
         .withColumn("annual_lapse_rate", F.expr("actual_lapses / exposed"))
         .withColumn("expected_lapses", F.col("exposed") * product_rate)
         .withColumn("actual_to_expected", F.try_divide("actual_lapses", "expected_lapses"))
     )
+
+
+def credible_assumptions(prior: DataFrame, current: DataFrame, full_credibility: int = FULL_CREDIBILITY) -> DataFrame:
+    """A proposed annual rate per product and channel, by limited-fluctuation credibility.
+
+    A segment's own rate counts in proportion to the root of its lapses; the rest is its product's rate.
+    """
+    return (
+        actual_against_expected(prior, current)
+        .selectExpr(
+            *SEGMENT_COLUMNS,
+            "exposed",
+            "annual_lapse_rate AS own_rate",
+            "expected_lapses / exposed AS product_rate",
+            f"least(sqrt(actual_lapses / {full_credibility}), 1) AS credibility",
+        )
+        .withColumn("assumed_rate", F.expr("credibility * own_rate + (1 - credibility) * product_rate"))
+    )
+
+
+def persistency(prior: DataFrame, current: DataFrame, prior_date: date = PRIOR_VALUATION_DATE) -> DataFrame:
+    """Per product and year in force, the share of new policies that this year's lapse rates would leave by its end.
+
+    A year in force without exposed policies has no row and is taken to lose none.
+    """
+    years = Window.partitionBy("policy_type").orderBy("duration_year")
+    return (
+        exposed_policies(prior, current, ["policy_type", "policy_start_date"])
+        .where(F.col("policy_start_date") <= prior_date)
+        .groupBy("policy_type", completed_years("policy_start_date", prior_date).alias("duration_year"))
+        .agg(*_exposure_counts())
+        .withColumn("persistency", F.product(F.expr("1 - actual_lapses / exposed")).over(years))
+    )
+
+
+def _exposure_counts() -> list[Column]:
+    return [F.count("*").alias("exposed"), F.count_if("is_lapsed").alias("actual_lapses")]

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from surebook.lapse import rates
-from surebook.lapse.experience import actual_against_expected
+from surebook.lapse import experience, rates
 from surebook.policy.schema import SEGMENT_COLUMNS
-from surebook.sources.tables import read_table, read_tables
+from surebook.sources.tables import EXTRACTS, read_table, read_tables
 
 
 def lapse_rate_by_segment(spark: SparkSession, data_dir: str, segment: str = "policy_type") -> DataFrame:
@@ -41,4 +40,14 @@ def lapse_rate_by_premium_decile(spark: SparkSession, data_dir: str) -> DataFram
 
 def annual_lapse_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year's actual and expected lapses by product and channel."""
-    return actual_against_expected(*read_tables(spark, data_dir, "prior_policyholders", "policyholders"))
+    return experience.actual_against_expected(*read_tables(spark, data_dir, *EXTRACTS))
+
+
+def lapse_assumptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proposed annual lapse rates by product and channel, each weighted by the credibility of its data."""
+    return experience.credible_assumptions(*read_tables(spark, data_dir, *EXTRACTS))
+
+
+def persistency_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each product's policies that would survive each year in force at this year's lapse rates."""
+    return experience.persistency(*read_tables(spark, data_dir, *EXTRACTS))

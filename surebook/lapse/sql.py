@@ -49,14 +49,31 @@ FROM (
         FROM {ELIGIBLE}))
 GROUP BY 1"""
 
+_EXPOSED = f"""(
+    SELECT p.policy_type, p.distribution_channel, p.policy_start_date, c.is_lapsed
+    FROM {last_records(gold("prior_policyholders"))} p JOIN {last_records(GOLD)} c USING (policy_id)
+    WHERE p.policy_status = 'Active' AND c.policy_status IN ('Active', 'Lapsed'))"""
+_EXPOSURE_COUNTS = "count(*) AS exposed, count(*) FILTER (is_lapsed) AS actual_lapses"
+
 ANNUAL_LAPSE_EXPERIENCE = f"""
 SELECT *, actual_lapses / nullif(expected_lapses, 0) AS actual_to_expected
 FROM (
     SELECT *, actual_lapses / exposed AS annual_lapse_rate,
         exposed * sum(actual_lapses) OVER product / sum(exposed) OVER product AS expected_lapses
-    FROM (
-        SELECT p.policy_type, p.distribution_channel, count(*) AS exposed,
-            count(*) FILTER (c.is_lapsed) AS actual_lapses
-        FROM {last_records(gold("prior_policyholders"))} p JOIN {last_records(GOLD)} c USING (policy_id)
-        WHERE p.policy_status = 'Active' AND c.policy_status IN ('Active', 'Lapsed') GROUP BY 1, 2)
+    FROM (SELECT policy_type, distribution_channel, {_EXPOSURE_COUNTS} FROM {_EXPOSED} GROUP BY 1, 2)
     WINDOW product AS (PARTITION BY policy_type))"""
+
+LAPSE_ASSUMPTIONS = f"""
+SELECT policy_type, distribution_channel, exposed, actual_lapses / exposed AS own_rate,
+    sum(actual_lapses) OVER product / sum(exposed) OVER product AS product_rate,
+    sqrt(least(actual_lapses, 1082) / 1082) AS credibility,
+    product_rate + credibility * (own_rate - product_rate) AS assumed_rate
+FROM ({ANNUAL_LAPSE_EXPERIENCE}) WINDOW product AS (PARTITION BY policy_type)"""
+
+PERSISTENCY_CURVE = f"""
+SELECT *, product((exposed - actual_lapses) / exposed) OVER (PARTITION BY policy_type ORDER BY duration_year)
+    AS persistency
+FROM (
+    SELECT policy_type, ((DATE '2024-01-01' - policy_start_date) * 4 // 1461)::INT AS duration_year,
+        {_EXPOSURE_COUNTS}
+    FROM {_EXPOSED} WHERE policy_start_date <= DATE '2024-01-01' GROUP BY 1, 2)"""

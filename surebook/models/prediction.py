@@ -96,6 +96,9 @@ def cross_validate(records: DataFrame, classifier: Classifier, valuation_date: d
 def calibration_by_decile(scored: DataFrame) -> DataFrame:
     """Predicted and actual lapses in ten equal groups, riskiest first, with each group's ``lift``."""
     records, overall_rate = (scored.selectExpr(each).scalar() for each in ("count(*)", "avg(int(is_lapsed))"))
+    # Rounding can carry the mean of tied scores just outside their range, and so above the decile before.
+    score = F.col("lapse_probability")
+    mean_score = F.least(F.greatest(F.avg(score), F.min(score)), F.max(score))
     return (
         _ranked(scored)
         .withColumn("decile", (1 + quotient((F.col("risk_rank") - 1) * 10, records)).cast("int"))
@@ -103,7 +106,7 @@ def calibration_by_decile(scored: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("records"),
             F.count_if("is_lapsed").alias("lapses"),
-            F.avg("lapse_probability").alias("mean_score"),
+            mean_score.alias("mean_score"),
         )
         .withColumn("lift", F.try_divide(F.expr("lapses / records"), overall_rate))
         .orderBy("decile")

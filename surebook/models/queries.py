@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from surebook.models import clusters, factors, prediction
 from surebook.models.lapse_model import boosted_trees, logistic
 from surebook.sources.stores import Folder
-from surebook.sources.tables import read_table, read_tables
+from surebook.sources.tables import EXTRACTS, read_table, read_tables
 from surebook.sources.workspace import new_folder
 
 
@@ -39,7 +39,7 @@ def lapse_model_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lapse_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active book ranked by the chance of lapsing next year, as learned from last year's lapses."""
-    prior, current = read_tables(spark, data_dir, "prior_policyholders", "policyholders")
+    prior, current = read_tables(spark, data_dir, *EXTRACTS)
     root = new_folder(spark, "retention")
     prediction.train_on_last_year(prior, current, f"{root}/model")
     return prediction.rank_for_retention(current, f"{root}/model", Folder(f"{root}/scores"))

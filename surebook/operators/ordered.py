@@ -87,18 +87,16 @@ class Ordering:
         self._place = F.struct(*named_terms)
         self._place_schema = ", ".join(f"{name} {kind}" for name, kind in places.dtypes)
         self._cuts = cut_points(places)
+        on_a_cut = is_in(key_hash(self._key), sorted({cut[0] for cut in self._cuts})) if key else "true"
+        self._may_span_slices = F.expr(on_a_cut)
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """``rows`` with their slice number, which never falls along a key's order."""
         if self.slice_column in rows.columns:
             return rows
-        cuts = literal_array((cut.asDict() for cut in self._cuts), self._place_schema)
-        strides = [2**power for power in range(len(self._cuts).bit_length(), -1, -1)]
-
-        def binary_search_step(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(cuts, passed + stride - 1) <= self._place, passed + stride).otherwise(passed)
-
-        return rows.withColumn(self.slice_column, F.aggregate(F.lit(strides), F.lit(0), binary_search_step))
+        # Passing the place through transform computes it once, not at every step of the search.
+        searched = F.transform(F.array(self._place), self._cuts_passed)[0]
+        return rows.withColumn(self.slice_column, F.when(self._may_span_slices, searched).otherwise(0))
 
     def annotate(self, rows: DataFrame, **analytics: Analytic) -> DataFrame:
         """Add one column per analytic. The slice column stays, so a further call needs no new shuffle."""
@@ -110,11 +108,20 @@ class Ordering:
         whole = {name: each.combine(F.col(name), F.col(f"_carried_{name}")) for name, each in analytics.items()}
         return joined.withColumns(whole).drop(*(f"_carried_{name}" for name in analytics))
 
+    def _cuts_passed(self, place: Column) -> Column:
+        """The number of cuts at or before a place, by binary search."""
+        cuts = literal_array((cut.asDict() for cut in self._cuts), self._place_schema)
+        strides = [2**power for power in reversed(range(len(self._cuts).bit_length() or 1))]
+
+        def step(passed: Column, stride: Column) -> Column:
+            return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
+
+        return F.aggregate(F.lit(strides), F.lit(0), step)
+
     def _carried(self, rows: DataFrame, analytics: dict[str, Analytic]) -> DataFrame:
         """What each slice of a key on a cut receives from that key's other slices."""
-        if self._key:
-            rows = rows.where(is_in(key_hash(self._key), sorted({cut[0] for cut in self._cuts})))
-        summaries = rows.groupBy(*self._key, self.slice_column).agg(
+        pieces = rows.where(self._may_span_slices).groupBy(*self._key, self.slice_column)
+        summaries = pieces.agg(
             *(each.summarise(each.value, self._place).alias(name) for name, each in analytics.items())
         )
         slices = Window.partitionBy(*self._key).orderBy(self.slice_column)

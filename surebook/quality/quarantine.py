@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from surebook.audit.log import LOG_COLUMNS, stamp
 from surebook.functions.quoting import literal
 from surebook.operators.changes import Correction, corrected_values
-from surebook.operators.gate import BLOCKED
-from surebook.policy.gold import VALUATION_DATE, enrich
+from surebook.operators.gate import BLOCKED, REASON_SEPARATOR
+from surebook.policy.gold import VALUATION_DATE, enrich, is_lapsed
 from surebook.policy.rules import POLICY_GATE
 from surebook.policy.schema import COLUMN_TYPES, GOLD_COLUMNS, POLICY_COLUMNS, POLICY_SCHEMA
 from surebook.sources.batches import DELETED, KeyedTable
@@ -40,7 +40,7 @@ class Quarantine:
 
     def replace(self, records: DataFrame, reviews: DataFrame) -> None:
         """Fill the quarantine with exactly the records that Gold leaves out."""
-        self._table.replace(_with_reviews(POLICY_GATE.grade(records.where(~POLICY_GATE.admits())), reviews))
+        self._table.replace(under_review(records, reviews))
 
     def release(
         self, reviews: DataFrame, gold: Store, log: Store, valuation_date: date = VALUATION_DATE
@@ -58,6 +58,29 @@ class Quarantine:
         return fixed.select("row_key", *FIXABLE_FIELDS, "dq_status", "outcome", "fields_changed")
 
 
+def under_review(records: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The blocked records, graded, with the state of their review."""
+    return _with_reviews(POLICY_GATE.grade(records.where(~POLICY_GATE.admits())), reviews)
+
+
+def backlog(quarantined: DataFrame) -> DataFrame:
+    """Quarantined records by blocking ``reason`` and last decision, with the lapses that the rates are missing.
+
+    A record blocked for several reasons counts under each.
+    """
+    blocking = [rule.message for rule in POLICY_GATE.rules if rule.severity == BLOCKED]
+    return (
+        quarantined.withColumn("reason", F.explode(F.split("dq_reason", REASON_SEPARATOR)))
+        .where(F.col("reason").isin(blocking))
+        .groupBy("reason", F.expr("ifnull(last_decision, 'unreviewed') AS review_state"))
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(is_lapsed()).alias("lapsed_count"),
+            F.min("last_reviewed_at").alias("waiting_since"),
+        )
+    )
+
+
 def _with_reviews(records: DataFrame, reviews: DataFrame) -> DataFrame:
     """Add the state of each record's review and, as ``<field>_fix``, each field's last usable fix."""
     state = reviews.groupBy("row_key").agg(

@@ -13,12 +13,12 @@ from surebook.quality import consistency, mappings, summaries
 from surebook.quality.anomalies import score_anomalies
 from surebook.quality.order_lines import grade_order_lines
 from surebook.quality.profiling import profile_columns
-from surebook.quality.quarantine import Quarantine
+from surebook.quality.quarantine import Quarantine, backlog, under_review
 from surebook.quality.reconciliation import reconcile
 from surebook.quality.rule_table import change_impact, load_rules, rule_hits
 from surebook.quality.suggestions import try_suggestions
 from surebook.sources.stores import Folder
-from surebook.sources.tables import read_table, read_tables
+from surebook.sources.tables import EXTRACTS, read_table, read_tables
 from surebook.sources.workspace import new_folder
 
 
@@ -96,6 +96,11 @@ def blocked_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read()
 
 
+def quarantine_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stewards' backlog: blocked records by reason and by the state of their review."""
+    return backlog(under_review(*read_tables(spark, data_dir, "policyholders", "steward_reviews")))
+
+
 def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the extract into Gold and quarantine, release what stewards have mended and list the outcomes."""
     records, reviews = read_tables(spark, data_dir, "policyholders", "steward_reviews")
@@ -136,4 +141,4 @@ def record_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate rules learned from the prior extract, with what each would flag in the current one."""
-    return try_suggestions(*read_tables(spark, data_dir, "prior_policyholders", "policyholders"))
+    return try_suggestions(*read_tables(spark, data_dir, *EXTRACTS))

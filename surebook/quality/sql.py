@@ -106,6 +106,13 @@ FROM {GRADED} LEFT JOIN (
     FROM steward_reviews GROUP BY 1) USING (row_key)
 WHERE dq_status = 'BLOCKED'"""
 
+QUARANTINE_BACKLOG = f"""
+SELECT reason, coalesce(last_decision, 'unreviewed') AS review_state, count(*) AS records,
+    count(*) FILTER (policy_status = 'Lapsed') AS lapsed_count, min(last_reviewed_at) AS waiting_since
+FROM (SELECT *, unnest(string_split(dq_reason, ';')) AS reason FROM ({BLOCKED_QUARANTINE}))
+WHERE reason IN ('missing policy_id', 'sum_assured_gbp is not positive', 'age outside plausible human range')
+GROUP BY 1, 2"""
+
 
 def _fixed(field: str, usable: str, kind: str) -> str:
     return f"""CASE WHEN last_decision = 'reject' THEN {field} ELSE coalesce((

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from surebook.sources.files import check_replaceable
+
 # Without the last option the reader takes a NUL character for an escape and drops it.
 _DOUBLED_QUOTES = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
@@ -29,6 +31,7 @@ _RECORDS_PER_FILE = 1_000_000
 
 def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Export ``rows`` as CSV files with headers, in place of any earlier export to ``folder``."""
+    check_replaceable(rows.sparkSession, folder)
     writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE)
     writer.save(folder, "csv", "overwrite", list(partition_by), partitionOverwriteMode="static")
 

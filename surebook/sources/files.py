@@ -26,6 +26,15 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def check_replaceable(spark: SparkSession, folder: str) -> None:
+    """Raise unless a folder is new or holds only Spark's own output, so that a mistyped path wipes nothing."""
+    if exists(spark, f"{folder}/_SUCCESS"):
+        return
+    for name in names_in(spark, folder):
+        if not name.startswith(("part-", ".part-", "_temporary", "._SUCCESS")) and "=" not in name:
+            raise FileExistsError(f"Refusing to replace {folder}: {name} was not written by Spark.")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and the folders above it, unless it is already there."""
     file_system, location = _locate(spark, path)

@@ -77,6 +77,10 @@ class Folder(Store):
     def read(self, spark: SparkSession, schema: StructType | str | None = None) -> DataFrame:
         return spark.read.load(self.path, format=self.format, schema=schema)
 
+    def replace(self, rows: DataFrame) -> DataFrame:
+        files.check_replaceable(rows.sparkSession, self.path)
+        return super().replace(rows)
+
     def _save(self, writer: DataFrameWriter) -> None:
         writer.save(self.path)
 

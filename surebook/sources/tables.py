@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from surebook.policy.schema import POLICY_SCHEMA
 
-_EXTRACT = f"row_key bigint, {POLICY_SCHEMA}"
+# The two full extracts, oldest first.
+EXTRACTS = ("prior_policyholders", "policyholders")
 
 SCHEMAS = {
-    "policyholders": _EXTRACT,
-    "prior_policyholders": _EXTRACT,
+    **dict.fromkeys(EXTRACTS, f"row_key bigint, {POLICY_SCHEMA}"),
     "source_lines": "line_id bigint, file_name string, line_no bigint, line string",
     "upstream_extract": (
         "row_key bigint, customer_id string, age int, gender string, marital_status string, "

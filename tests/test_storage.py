@@ -65,6 +65,15 @@ def test_stores_replace_append_and_skip_known_rows(spark, tmp_path, kind):
     assert tuples(store.append_new(numbers(2, 4), "id"), "id") == [(0,), (1,), (1,), (2,), (3,)]
 
 
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        Folder(str(tmp_path)).replace(spark.range(1))
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path / "notes.txt"))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_clustered_gold_keeps_segments_together_and_splits_large_ones(spark, medium_data):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         layout = gold_clustered_write(spark, medium_data)
