@@ -18,20 +18,19 @@ _SPELLINGS = {
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
-def raw_fields(line: str) -> Column:
-    """The fields of a line, however many there are, still in their quotes.
+def split_fields(line: str) -> Column:
+    """The texts of a line's fields, however many there are.
 
     ``from_csv`` cannot stand in for this. It does not tell how many fields it found, it fails the job on a very
     wide line, and a U+FFFF character in one line garbles the next.
     """
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
-    return F.when(F.contains(line, F.lit('"')), quoted).otherwise(F.split(line, ","))
+    in_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
+    return F.when(F.contains(line, F.lit('"')), F.transform(in_quotes, _unquoted)).otherwise(F.split(line, ","))
 
 
-def unquoted(raw: str) -> str:
-    """SQL for the text of one of ``raw_fields``, itself given as SQL; null if the field is empty."""
-    inside = f"""replace(substring({raw}, 2, length({raw}) - 2), '""', '"')"""
-    return f"""CASE WHEN {raw} IN ('', '""') THEN NULL WHEN {raw} LIKE '"%"' THEN {inside} ELSE {raw} END"""
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inside).otherwise(field)
 
 
 def strict_cast(column: str, type_name: str) -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from surebook.functions.csv_fields import raw_fields, strict_cast, unquoted
+from surebook.functions.csv_fields import split_fields, strict_cast
 from surebook.ingest.parsing import IS_HEADER
 
 # From narrowest to widest. A column gets the first type that fits all its values, else string.
@@ -17,8 +17,8 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
     """
     fields = (
         lines.where("trim(line) != ''")
-        .select("file_name", F.expr(IS_HEADER).alias("is_header"), F.posexplode(raw_fields("line")))
-        .selectExpr("file_name", "is_header", "pos + 1 AS position", f"{unquoted('col')} AS text")
+        .select("file_name", F.expr(IS_HEADER).alias("is_header"), F.posexplode(split_fields("line")))
+        .selectExpr("file_name", "is_header", "pos + 1 AS position", "nullif(col, '') AS text")
         .selectExpr("*", "if(is_header, NULL, text) AS value")
     )
     columns = fields.groupBy("file_name", "position").agg(

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surebook.functions.csv_fields import raw_fields, strict_cast, unquoted
+from surebook.functions.csv_fields import split_fields, strict_cast
 from surebook.policy.schema import COLUMN_TYPES, POLICY_COLUMNS, TEXT_COLUMNS
 from surebook.sources.csv_files import read_csv
 
@@ -34,11 +34,11 @@ def parse_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     ``bad_column`` is the first column with a bad value.
     """
     # As the output of a generator a line is split once; filters on its fields cannot copy the split.
-    split = lines.where(IS_RECORD).select(*keep, F.explode(F.array(raw_fields("line"))).alias("fields"))
+    split = lines.where(IS_RECORD).select(*keep, F.explode(F.array(split_fields("line"))).alias("fields"))
     texts = split.selectExpr(
         *keep,
         "size(fields) AS field_count",
-        *(f"{unquoted(f'get(fields, {position})')} AS {name}_text" for position, name in enumerate(POLICY_COLUMNS)),
+        *(f"nullif(get(fields, {position}), '') AS {name}_text" for position, name in enumerate(POLICY_COLUMNS)),
     )
     misfits = " ".join(
         f"WHEN {name}_text IS NOT NULL AND {name} IS NULL THEN '{name}'"
