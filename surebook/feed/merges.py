@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from surebook.feed.books import GoldBook, PolicyBook
 from surebook.functions.dates import utc_midnight, utc_month
 from surebook.policy.gold import VALUATION_DATE, one_record_per_policy, to_gold
-from surebook.policy.schema import GOLD_SCHEMA, POLICY_COLUMNS
+from surebook.policy.schema import GOLD_COLUMNS, GOLD_SCHEMA, POLICY_COLUMNS
 from surebook.sources.batches import DELETED, BatchedTable, KeyedTable
 from surebook.sources.stores import Store
 
@@ -92,7 +92,7 @@ class ExtractMerge:
         if number == 0:
             self._table.replace(incoming.selectExpr("*", "'inserted' AS action", "0 AS merge_no"))
             return
-        record = F.struct(*POLICY_COLUMNS)
+        record = F.struct(*GOLD_COLUMNS)
         stored = self.read().select("policy_id", record.alias("old"))
         differing = incoming.withColumn("new", record).join(stored, "policy_id", "full").where("NOT old <=> new")
         action = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated' END"

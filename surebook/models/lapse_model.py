@@ -13,8 +13,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surebook.operators.frames import cached
 from surebook.policy.schema import CATEGORY_COLUMNS
+from surebook.sources.workspace import checkpoint
 
 # What the model needs of a record, besides policy_duration_years.
 INPUT_COLUMNS = [
@@ -68,17 +68,19 @@ class LapseModel:
     @classmethod
     def fit(cls, training: DataFrame, classifier: Classifier) -> "LapseModel":
         """Learn ``is_lapsed`` from ``training`` alone. Without both outcomes the score is a constant."""
+        count, lapses = training.selectExpr("count(*)", "count_if(is_lapsed)").collect()[0]
+        if lapses in (0, count):
+            constant = f"SELECT *, {min(lapses, 1)}D AS lapse_probability FROM __THIS__"
+            return cls(PipelineModel([SQLTransformer(statement=constant)]))
         describe = _describer()
-        described = describe.transform(training).selectExpr(*_MEASURES, "traits", "double(is_lapsed) AS label")
-        with cached(described) as rows:
-            count, lapses = rows.selectExpr("count(*)", "count_if(label = 1)").collect()[0]
-            if lapses in (0, count):
-                constant = f"SELECT *, {min(lapses, 1)}D AS lapse_probability FROM __THIS__"
-                return cls(PipelineModel([SQLTransformer(statement=constant)]))
-            encode = CountVectorizerModel.from_vocabulary(_common_traits(rows, count), "traits", "trait_flags")
-            assemble = VectorAssembler(inputCols=[*_MEASURES, "trait_flags"], outputCol="features")
-            fitted = classifier.fit(assemble.transform(encode.transform(rows)))
-        return cls(PipelineModel([describe, encode, assemble, fitted]))
+        vocabulary = _common_traits(describe.transform(training), count)
+        preparation = [
+            describe,
+            CountVectorizerModel.from_vocabulary(vocabulary, "traits", "trait_flags"),
+            VectorAssembler(inputCols=[*_MEASURES, "trait_flags"], outputCol="features"),
+        ]
+        prepared = PipelineModel(preparation).transform(training).selectExpr("features", "double(is_lapsed) AS label")
+        return cls(PipelineModel([*preparation, classifier.fit(checkpoint(prepared))]))
 
     @classmethod
     def load(cls, path: str) -> "LapseModel":

@@ -31,7 +31,7 @@ def check_replaceable(spark: SparkSession, folder: str) -> None:
     if exists(spark, f"{folder}/_SUCCESS"):
         return
     for name in names_in(spark, folder):
-        if not name.startswith(("part-", ".part-", "_temporary", "._SUCCESS")) and "=" not in name:
+        if not name.startswith(("part-", ".part-", "_", "._")) and "=" not in name:
             raise FileExistsError(f"Refusing to replace {folder}: {name} was not written by Spark.")
 
 
