@@ -31,7 +31,7 @@ def merge_changes(book: PolicyBook, changes: DataFrame, rejects: Store) -> None:
 
 def _reject_unidentified(rows: DataFrame, row_id: str, rejects: Store) -> None:
     origin = f"concat('{row_id} ', {row_id}) AS origin"
-    rejects.append_new(rows.where("policy_id IS NULL").selectExpr(origin, *POLICY_COLUMNS).distinct(), "origin")
+    rejects.append_new(rows.where("policy_id IS NULL").selectExpr(origin, *POLICY_COLUMNS), "origin")
 
 
 def received_months(changes: DataFrame) -> list[date]:

@@ -44,7 +44,7 @@ def key_set(rows: DataFrame, key: list[str]) -> DataFrame:
 
 
 def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` is not in ``stored``, where no key is common on either side.
+    """The distinct rows whose ``key`` is not in ``stored``.
 
     An anti-join can only broadcast its right side. So where the rows are few, ``stored`` is first
     narrowed to their keys, and is scanned but never shuffled.
@@ -52,7 +52,7 @@ def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     keys, known = rows.select(key), stored.select(key)
     if fits_broadcast(keys):
         known = F.broadcast(known.join(F.broadcast(keys), key, "left_semi"))
-    return rows.join(known, key, "left_anti").select(*rows.columns)
+    return rows.distinct().join(known, key, "left_anti").select(*rows.columns)
 
 
 class Lookup:

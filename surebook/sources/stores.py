@@ -45,7 +45,7 @@ class Store(ABC):
         return self._write(rows, "append")
 
     def append_new(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add only the rows whose ``key`` is not stored yet, which makes an append safe to repeat."""
+        """Add only the distinct rows whose ``key`` is not stored yet, which makes an append safe to repeat."""
         spark = rows.sparkSession
         return self.append(unseen(rows, self.read(spark, rows.schema), key) if self.exists(spark) else rows)
 

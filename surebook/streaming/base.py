@@ -65,8 +65,9 @@ class ChangeLedger(BatchedTable):
         """
         if self.has(batch):
             return
-        arrived = changes.withColumn("received_on", utc_date("received_at")).select(*self.columns).distinct()
-        if self.batches():
-            days = [row.received_on for row in arrived.select("received_on").distinct().collect()]
-            arrived = unseen(arrived, self.read().where(is_in("received_on", days)), "change_id")
-        self.append(arrived, batch)
+        arrived = changes.withColumn("received_on", utc_date("received_at")).select(*self.columns)
+        if not self.batches():
+            self.append(arrived.distinct(), batch)
+            return
+        days = [row.received_on for row in arrived.select("received_on").distinct().collect()]
+        self.append(unseen(arrived, self.read().where(is_in("received_on", days)), "change_id"), batch)
