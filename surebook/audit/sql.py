@@ -1,7 +1,8 @@
 """This package's queries in DuckDB SQL, for the tests to compare with."""
 
-from surebook.policy.schema import TEXT_COLUMNS
-from surebook.policy.sql import graded, last_records
+from surebook.policy.schema import CATEGORY_COLUMNS, TEXT_COLUMNS
+from surebook.policy.sql import GRADED, graded, last_records
+from surebook.quality.sql import STANDARDISE_BY_MAPPING
 
 
 def gate_corrections(records: str) -> str:
@@ -15,6 +16,21 @@ def gate_corrections(records: str) -> str:
 AUDIT_CHANGES = f"""
 SELECT policy_id, field_name, old_value, new_value, rule_applied FROM {gate_corrections("policyholders")}"""
 
+_MAPPED_VALUES = " UNION ALL ".join(
+    f"""SELECT row_key, p.policy_id, '{name}' AS field_name, p.{name} AS old_value, m.{name} AS new_value,
+            'Mapped to standard value' AS rule_applied
+        FROM policyholders p JOIN mapped m USING (row_key) WHERE p.{name} <> m.{name}"""
+    for name in CATEGORY_COLUMNS
+)
+
+CLEANED_VALUES = f"""
+WITH mapped AS ({STANDARDISE_BY_MAPPING}) {_MAPPED_VALUES}
+UNION ALL
+SELECT row_key, policy_id, 'months_in_arrears', months_in_arrears::VARCHAR, '0', 'Negative arrears set to zero'
+FROM policyholders WHERE months_in_arrears < 0"""
+
+STRATUM_SIZES = f"SELECT dq_status, policy_type, count(*) AS n FROM {GRADED} GROUP BY 1, 2"
+
 AUDIT_SEARCH = "SELECT * FROM audit_history WHERE regexp_matches(policy_id, '0a|f[0-3]', 'i')"
 
 AUDIT_EVIDENCE_EXPORT = """

@@ -1,4 +1,4 @@
-"""This package's queries in DuckDB SQL, for the tests to compare with. Estimates have none."""
+"""This package's queries in DuckDB SQL, for the tests to compare with. Estimates have exact counterparts."""
 
 from surebook.policy.schema import ATTRIBUTE_COLUMNS, CATEGORY_COLUMNS
 from surebook.policy.sql import DAYS_IN_FORCE, GOLD, GRADED, IN_FORCE, gold, graded, last_records
@@ -124,3 +124,14 @@ APPROX_FREQUENT_KEYS = " UNION ALL ".join(
     for table in ("policyholders", "policy_changes")
     for column in ("policy_id", "customer_id")
 )
+
+EXACT_DISTINCT_CUSTOMERS = f"""
+SELECT grouping(policy_type, distribution_channel) AS rolled_up, policy_type, distribution_channel,
+    count(*) AS records, count(DISTINCT customer_id) AS customers
+FROM {GOLD} GROUP BY CUBE (policy_type, distribution_channel) HAVING count(*) > 0"""
+
+ORDERED_MEASURES = f"""
+SELECT policy_type, measure, list(value ORDER BY value) AS ordered
+FROM (SELECT policy_type, COLUMNS('^age$|_gbp$')::DOUBLE FROM {GOLD})
+UNPIVOT (value FOR measure IN (age, annual_income_gbp, sum_assured_gbp, monthly_premium_gbp))
+WHERE isfinite(value) GROUP BY 1, 2"""

@@ -1,6 +1,6 @@
 """This package's queries in DuckDB SQL, for the tests to compare with. Random draws have none."""
 
-from surebook.policy.sql import IN_FORCE
+from surebook.policy.sql import GRADED, IN_FORCE
 
 CONFORM_UPSTREAM = """
 SELECT row_key, trim(replace(customer_id, 'mostly', ''), '-') AS customer_id, age, gender, marital_status,
@@ -31,3 +31,6 @@ FROM upstream_extract u JOIN ({CONFORM_UPSTREAM}) c USING (row_key)"""
 RECODE_VALUES = f"""
 SELECT row_key, u.policy_type, c.policy_type AS recoded_policy_type
 FROM upstream_extract u JOIN ({CONFORM_UPSTREAM}) c USING (row_key)"""
+
+CORRUPTIBLE_RECORD_COUNT = f"""
+SELECT count(*) AS n FROM {GRADED} WHERE dq_status = 'PASS' AND sum_assured_gbp IS NOT NULL AND gender IS NOT NULL"""

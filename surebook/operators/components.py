@@ -1,4 +1,4 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by merging nodes at random (after Bögeholz, Brand and Todor, ICDE 2020).
 
 In each pass every node follows the neighbour with the lowest ticket, and the graph is rebuilt on the
 leaders. It shrinks by a constant factor each time, so even a long chain takes few passes and all of them

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from surebook.functions.quoting import literal
 from surebook.operators.frames import literal_rows, stack_columns
-from surebook.operators.joins import Lookup, fits_broadcast
+from surebook.operators.joins import Lookup, measured_bytes
 from surebook.sources.workspace import checkpoint, written
 
 _NEWTON_STEPS = 200
 _NEWTON_TOLERANCE = 1e-6
 _SWEEPS = 100_000
+_IN_MEMORY_BYTES = 16 * 2**20
 # A level's fitted events may miss its actual events by this many, plus this share of them.
 _EVENTS_OFF, _SHARE_OFF = 0.005, 0.00005
 
@@ -67,14 +68,16 @@ def _logistic_derivatives(
     return sums[0], sums[1 : len(terms) + 1], hessian
 
 
-def multiplicative_rates(cells: DataFrame, factors: Sequence[str], events: str, exposure: str) -> DataFrame:
+def multiplicative_rates(
+    cells: DataFrame, factors: Sequence[str], events: str, exposure: str, in_memory_bytes: int = _IN_MEMORY_BYTES
+) -> DataFrame:
     """Add ``fitted_rate``, a product of one number per factor level that reproduces every level's events.
 
-    This is iterative proportional fitting. A table of cells small enough to broadcast is swept in memory,
-    and a larger one by Spark.
+    This is iterative proportional fitting, which can take hundreds of sweeps. A table of cells measured to be
+    within ``in_memory_bytes`` is swept in memory, and a larger one by Spark.
     """
     cells = checkpoint(cells.withColumn("_cell", F.monotonically_increasing_id()))
-    fit = _sweep_in_memory if fits_broadcast(cells) else _sweep_on_spark
+    fit = _sweep_in_memory if measured_bytes(cells) <= in_memory_bytes else _sweep_on_spark
     return fit(cells, factors, events, exposure).drop("_cell")
 
 

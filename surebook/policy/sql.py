@@ -63,6 +63,11 @@ DQ_GATE = f"SELECT * FROM {GRADED}"
 
 ENRICH_GOLD = f"SELECT * FROM {GOLD}"
 
+GOLD_SEGMENT_TOTALS = f"""
+SELECT policy_type, distribution_channel, count(*) AS row_count, count(*) FILTER (is_lapsed) AS lapsed_count,
+    coalesce(sum(sum_assured_gbp), 0)::BIGINT AS total_sum_assured
+FROM {GOLD} GROUP BY 1, 2"""
+
 
 def _violations(message: str, evidence: str) -> str:
     return f"SELECT row_key, policy_id, {evidence}, dq_status FROM {GRADED} WHERE contains(dq_reason, '{message}')"

@@ -1,10 +1,11 @@
 """The final result of each stream, stated over the whole input in DuckDB SQL, for the tests to compare with."""
 
+from surebook.audit.sql import gate_corrections
 from surebook.feed.sql import FINAL_BOOK
 from surebook.ingest.sql import PARSED_LINES
 from surebook.policy.sql import IS_TRUSTED, LAPSE_COUNTS, POLICY, gold, graded, rate
 
-CHANGED_RECORDS = "(SELECT DISTINCT * FROM policy_changes WHERE change_type <> 'delete')"
+_CHANGED_RECORDS = "(SELECT DISTINCT * FROM policy_changes WHERE change_type <> 'delete')"
 
 STREAM_BRONZE_INGEST = f"SELECT file_name, line_no, {POLICY}, problem IS NOT NULL AS is_malformed FROM {PARSED_LINES}"
 
@@ -12,7 +13,11 @@ STREAM_GATE_ROUTING = f"""
 SELECT change_id, c.policy_id, c.gender_standardised, c.dq_reason, c.dq_status,
     CASE WHEN c.dq_status = 'BLOCKED' THEN 'quarantine' ELSE 'accepted' END AS destination,
     policy_duration_years, is_lapsed
-FROM {graded(CHANGED_RECORDS)} c LEFT JOIN {gold(CHANGED_RECORDS)} USING (change_id)"""
+FROM {graded(_CHANGED_RECORDS)} c LEFT JOIN {gold(_CHANGED_RECORDS)} USING (change_id)"""
+
+LOGGED_CHANGES = f"""
+SELECT change_id, policy_id, field_name, old_value, new_value, rule_applied
+FROM {gate_corrections(_CHANGED_RECORDS)}"""
 
 STREAM_GOLD_UPSERT = f"""
 SELECT {POLICY}, gender_standardised, dq_reason, dq_status, policy_duration_years, is_lapsed,
@@ -27,7 +32,7 @@ SELECT timezone('UTC', first_day::TIMESTAMP) AS window_start, distribution_chann
     blocked * 20 > count(*) AS alert
 FROM (
     SELECT *, timezone('UTC', changed_at)::DATE - unnest([0, 1, 2, 3, 4, 5, 6]) AS first_day
-    FROM {graded(CHANGED_RECORDS)})
+    FROM {graded(_CHANGED_RECORDS)})
 GROUP BY 1, 2, 3"""
 
 STREAM_LAPSE_RATES = f"""

@@ -5,10 +5,8 @@ import pytest
 from surebook.audit import queries
 from surebook.audit.evidence import ExportMismatch, export_evidence, verified_manifest
 from surebook.audit.log import Run, gate_entries, search
-from surebook.audit.sql import AUDIT_CHANGES
+from surebook.audit.sql import AUDIT_CHANGES, CLEANED_VALUES
 from surebook.operators.changes import Correction, corrected_values
-from surebook.policy.schema import CATEGORY_COLUMNS
-from surebook.quality.sql import STANDARDISE_BY_MAPPING
 from surebook.sources.tables import read_table
 from tests.comparing import assert_matches_sql
 from tests.support import extract, frame, tuples
@@ -67,18 +65,8 @@ def test_appending_keeps_the_history_and_adds_one_run(spark, awkward_data):
 
 def test_the_multi_field_log_lists_every_change(spark, awkward_data):
     entries = queries.audit_multi_field(spark, awkward_data)
-    mapped = [
-        f"""SELECT row_key, p.policy_id, '{name}' AS field_name, p.{name} AS old_value, m.{name} AS new_value,
-                'Mapped to standard value' AS rule_applied
-            FROM policyholders p JOIN mapped m USING (row_key) WHERE p.{name} <> m.{name}"""
-        for name in CATEGORY_COLUMNS
-    ]
-    arrears = """
-        SELECT row_key, policy_id, 'months_in_arrears', months_in_arrears::VARCHAR, '0', 'Negative arrears set to zero'
-        FROM policyholders WHERE months_in_arrears < 0"""
-    expected = f"WITH mapped AS ({STANDARDISE_BY_MAPPING}) " + " UNION ALL ".join([*mapped, arrears])
     assert_stamped_as_one_run(entries)
-    assert_matches_sql(entries.drop(*STAMPS), expected, awkward_data)
+    assert_matches_sql(entries.drop(*STAMPS), CLEANED_VALUES, awkward_data)
 
 
 def test_an_export_replaces_the_last_and_tampering_is_noticed(spark, awkward_data, tmp_path):

@@ -5,7 +5,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from surebook.book import queries
-from surebook.policy.sql import GOLD
+from surebook.book.sql import EXACT_DISTINCT_CUSTOMERS, ORDERED_MEASURES
 from tests.comparing import sql_rows
 
 
@@ -15,22 +15,13 @@ def data(request) -> str:
 
 
 def test_distinct_customers_are_within_five_percent(spark, data):
-    exact = f"""
-        SELECT grouping(policy_type, distribution_channel) AS rolled_up, policy_type, distribution_channel,
-            count(*) AS records, count(DISTINCT customer_id) AS customers
-        FROM {GOLD} GROUP BY CUBE (policy_type, distribution_channel) HAVING count(*) > 0"""
-    expected = {tuple(row.values())[:4]: row["customers"] for row in sql_rows(exact, data)}
+    expected = {tuple(row.values())[:4]: row["customers"] for row in sql_rows(EXACT_DISTINCT_CUSTOMERS, data)}
     found = {row[:4]: row.approx_customers for row in queries.approx_distinct_customers(spark, data).collect()}
     assert found == pytest.approx(expected, rel=0.05)
 
 
 def test_quantiles_are_real_values_within_a_thousandth_of_their_position(spark, data):
-    exact = f"""
-        SELECT policy_type, measure, list(value ORDER BY value) AS ordered
-        FROM (SELECT policy_type, COLUMNS('^age$|_gbp$')::DOUBLE FROM {GOLD})
-        UNPIVOT (value FOR measure IN (age, annual_income_gbp, sum_assured_gbp, monthly_premium_gbp))
-        WHERE isfinite(value) GROUP BY 1, 2"""
-    groups = {(row["policy_type"], row["measure"]): row["ordered"] for row in sql_rows(exact, data)}
+    groups = {(row["policy_type"], row["measure"]): row["ordered"] for row in sql_rows(ORDERED_MEASURES, data)}
     found = queries.approx_quantiles(spark, data).collect()
     assert {row[:3] for row in found} == {(*group, level) for group in groups for level in (1, 25, 50, 75, 99)}
     for row in found:

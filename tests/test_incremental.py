@@ -6,7 +6,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from surebook.audit.sql import gate_corrections
 from surebook.feed.books import GoldBook, PolicyBook
 from surebook.feed.history import version_history, versions_at
 from surebook.feed.merges import ExtractMerge, MonthlyGoldRefresh, merge_changes, start_book
@@ -22,10 +21,6 @@ from surebook.streaming.spells import BlockedSpells
 from tests.comparing import assert_matches_sql
 from tests.support import change, day, extract, feed, tuples
 
-LOGGED_CHANGES = f"""
-    SELECT change_id, policy_id, field_name, old_value, new_value, rule_applied
-    FROM {gate_corrections(sql.CHANGED_RECORDS)}"""
-
 
 @pytest.mark.parametrize("last", [change(2, 5, "delete"), change(2, 5, age=130)])
 def test_a_late_older_change_does_not_bring_a_policy_back(spark, tmp_path, last):
@@ -84,7 +79,7 @@ def test_a_past_state_can_be_looked_up(spark):
     ("job_class", "expected"),
     [
         (GateRouter, sql.STREAM_GATE_ROUTING),
-        (AuditStream, LOGGED_CHANGES),
+        (AuditStream, sql.LOGGED_CHANGES),
         (GoldStream, sql.STREAM_GOLD_UPSERT),
         (QualityWindows, sql.STREAM_DQ_WINDOWS),
         (LiveLapseRates, sql.STREAM_LAPSE_RATES),
@@ -121,4 +116,4 @@ def test_streamed_log_entries_have_ids_of_their_own(spark, medium_data):
     log = stream_audit_append(spark, medium_data)
     stamps = ["transformation_id", "transformed_at"]
     assert log.dropna(subset=stamps).select("transformation_id").distinct().count() == log.count()
-    assert_matches_sql(log.drop(*stamps), LOGGED_CHANGES, medium_data)
+    assert_matches_sql(log.drop(*stamps), sql.LOGGED_CHANGES, medium_data)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from surebook.lapse.experience import exposed_policies
 from surebook.models import clusters, factors, prediction, queries
 from surebook.models.lapse_model import LapseModel, boosted_trees, logistic
+from surebook.models.sql import CLUSTERED_POINTS, OUTCOMES_AND_TERMS, POPULATION_SIZES
 from surebook.operators.fitting import multiplicative_rates
 from surebook.policy.gold import enrich
-from surebook.policy.sql import DAYS_IN_FORCE, ELIGIBLE, IN_FORCE
 from surebook.sources.tables import read_table, read_tables
 from tests.comparing import run_sql, sql_rows
 from tests.support import extract, frame, is_plausible, tuples
@@ -36,25 +36,17 @@ def test_the_factor_table_is_multiplicative_and_reproduces_every_level(spark, re
     assert design[rates > 0] @ np.linalg.lstsq(design[rates > 0], logs)[0] == pytest.approx(logs, abs=1e-8)
 
 
-@pytest.mark.usefixtures("without_broadcasts")
 def test_a_table_too_large_for_memory_is_fitted_on_spark(spark):
     counts = [("a", 1, 10, 100), ("a", 2, 40, 200), (None, 1, 60, 300), (None, 2, 200, 500), ("z", 1, 0, 9)]
     cells = frame(spark, "product string, band int, events int, exposure int", counts)
-    fitted = multiplicative_rates(cells, ["product", "band"], "events", "exposure")
+    fitted = multiplicative_rates(cells, ["product", "band"], "events", "exposure", in_memory_bytes=0)
     assert [row[-1] for row in tuples(fitted)] == pytest.approx([0.2, 0.4, 0.1, 0.2, 0.0], abs=1e-3)
 
 
 @pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
 def test_odds_ratios_minimise_the_penalised_loss(spark, request, data):
     folder = request.getfixturevalue(data)
-    table = matrix(
-        f"""SELECT is_lapsed::INT, 1, (age - 50) / 10, {DAYS_IN_FORCE} / 3652.5::DOUBLE,
-                if(smoking_status = 'Smoker', 1, 0), if(policy_type = 'Term Assurance', 1, 0),
-                if(distribution_channel = 'IFA', 1, 0), if(distribution_channel = 'Bancassurance', 1, 0),
-                if(distribution_channel = 'Online', 1, 0)
-            FROM {ELIGIBLE} WHERE age IS NOT NULL AND policy_start_date IS NOT NULL""",
-        folder,
-    )
+    table = matrix(OUTCOMES_AND_TERMS, folder)
     found = queries.lapse_odds_ratios(spark, folder).collect()
     lapsed, terms, coefficients = table[:, 0], table[:, 1:], np.log([row.odds_ratio for row in found])
     gradient = terms.T @ (1 / (1 + np.exp(-terms @ coefficients)) - lapsed) + [0, *coefficients[1:]]
@@ -66,14 +58,14 @@ def test_there_are_no_odds_ratios_without_both_outcomes(spark):
     assert factors.odds_ratios(extract(spark, {}, {"age": 30})).isEmpty()
 
 
-@pytest.mark.parametrize(("query", "floor"), [(queries.lapse_model_logistic, 0.8), (queries.lapse_model_boosted, 0.8)])
-def test_held_out_accuracy(spark, large_data, query, floor):
+@pytest.mark.parametrize("query", [queries.lapse_model_logistic, queries.lapse_model_boosted])
+def test_held_out_accuracy(spark, large_data, query):
     scored = query(spark, large_data).collect()
     splits = Counter(split for _, split in {(row.policy_id, row.split) for row in scored})
-    assert len(scored) == sql_rows(f"SELECT count(*) AS n FROM {ELIGIBLE}", large_data)[0]["n"]
+    assert len(scored) == sql_rows(POPULATION_SIZES, large_data)[0]["eligible"]
     assert splits.total() == len({row.policy_id for row in scored})
     assert is_plausible(splits["test"], splits.total(), 0.2)
-    assert auc([row for row in scored if row.split == "test"]) >= floor
+    assert auc([row for row in scored if row.split == "test"]) >= 0.8
 
 
 def test_test_labels_and_arrears_influence_no_score(spark, awkward_data, tmp_path):
@@ -112,7 +104,7 @@ def test_reported_accuracy_and_deciles(spark):
 
 def test_the_cross_validated_model_is_calibrated_and_finds_the_risky(spark, medium_data):
     deciles = queries.lapse_model_validation(spark, medium_data).collect()
-    records, lapses = matrix(f"SELECT count(*), count(*) FILTER (is_lapsed) FROM {ELIGIBLE}", medium_data)[0]
+    records, lapses, _ = matrix(POPULATION_SIZES, medium_data)[0]
     assert (sum(row.records for row in deciles), sum(row.lapses for row in deciles)) == (records, lapses)
     assert sum(row.records * row.mean_score for row in deciles) == pytest.approx(lapses, rel=0.15)
     assert deciles[0].lift >= 2.8
@@ -122,7 +114,7 @@ def test_retention_ranks(spark, medium_data):
     prior, current = read_tables(spark, medium_data, "prior_policyholders", "policyholders")
     scores = queries.lapse_risk_scoring(spark, medium_data).join(current.drop("policy_id"), "row_key")
     ranked = sorted(scores.collect(), key=lambda row: (-row.lapse_probability, row.row_key))
-    active = sql_rows(f"SELECT count(*) AS n FROM {IN_FORCE}", medium_data)[0]["n"]
+    active = sql_rows(POPULATION_SIZES, medium_data)[0]["active"]
     assert [row.risk_rank for row in ranked] == list(range(1, active + 1))
 
     def mean_score(condition: str) -> float:
@@ -137,11 +129,7 @@ def test_retention_ranks(spark, medium_data):
 @pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
 def test_every_record_lies_close_to_its_nearest_centre(spark, request, data):
     folder = request.getfixturevalue(data)
-    points = matrix(
-        f"""SELECT age, {DAYS_IN_FORCE} / 365.25::DOUBLE AS duration, ln(sum_assured_gbp) AS cover FROM {IN_FORCE}
-            WHERE age + duration + cover IS NOT NULL ORDER BY row_key""",
-        folder,
-    )
+    points = matrix(CLUSTERED_POINTS, folder)
     assigned = tuples(queries.model_point_clusters(spark, folder))
     own = np.array([row[2:] for row in assigned])
     centres = np.unique(own, axis=0)

@@ -1,7 +1,6 @@
 """Every query that has a SQL statement returns what that statement does."""
 
 import importlib
-import importlib.util
 import re
 
 import pytest
@@ -15,7 +14,7 @@ QUERIES = all_queries()
 
 def _statement(name: str) -> str | None:
     module = QUERIES[name].__module__.rpartition(".")[0] + ".sql"
-    return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
+    return getattr(importlib.import_module(module), name.upper(), None)
 
 
 STATEMENTS = {name: statement for name in QUERIES if (statement := _statement(name))}

@@ -8,14 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from surebook.audit.queries import stratified_audit_sample
+from surebook.audit.sql import STRATUM_SIZES
 from surebook.functions.draws import Draws
 from surebook.intake import queries, steps
 from surebook.intake.conforming import to_policy_records
 from surebook.intake.fault_drill import with_faults
+from surebook.intake.sql import CORRUPTIBLE_RECORD_COUNT
 from surebook.operators.sampling import group_sizes, sample_group, stratified_sample
 from surebook.plans.source_preparation import prepare_source
 from surebook.policy.schema import POLICY_COLUMNS, POLICY_SCHEMA
-from surebook.policy.sql import GRADED
 from surebook.sources.csv_files import read_exported_csv
 from surebook.sources.tables import read_table
 from tests.comparing import sql_rows
@@ -156,8 +157,7 @@ def test_results_depend_on_the_seed_but_not_on_the_partitioning(spark, small_dat
 
 def test_the_gate_catches_every_fault_but_an_age_of_zero(spark, medium_data):
     groups = {row.fault_group: row for row in queries.gate_fault_recall(spark, medium_data).collect()}
-    sound = f"SELECT count(*) AS n FROM {GRADED} WHERE dq_status = 'PASS' AND sum_assured_gbp > 0 AND gender > ''"
-    total = sql_rows(sound, medium_data)[0]["n"]
+    total = sql_rows(CORRUPTIBLE_RECORD_COUNT, medium_data)[0]["n"]
     assert [groups[group].records for group in range(1, 6)] == group_sizes(total, 0.04, 5)
     assert groups[0].passed == groups[0].records == total - total * 4 // 100
     assert all(groups[group].blocked == groups[group].records for group in (1, 2))
@@ -188,7 +188,7 @@ def test_a_stratified_sample_is_each_stratums_lowest_tickets(spark):
 
 def test_the_audit_sample_covers_every_stratum_with_weights(spark, awkward_data):
     picks = stratified_audit_sample(spark, awkward_data).collect()
-    strata = sql_rows(f"SELECT dq_status, policy_type, count(*) AS n FROM {GRADED} GROUP BY ALL", awkward_data)
+    strata = sql_rows(STRATUM_SIZES, awkward_data)
     found = Counter((pick.dq_status, pick.policy_type, pick.stratum_size) for pick in picks)
     assert found == {tuple(stratum.values()): min(stratum["n"], 25) for stratum in strata}
     assert sum(pick.weight for pick in picks) == pytest.approx(sum(stratum["n"] for stratum in strata))

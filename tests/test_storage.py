@@ -7,7 +7,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from surebook.policy.queries import gold_clustered_write
-from surebook.policy.sql import GOLD
+from surebook.policy.sql import GOLD_SEGMENT_TOTALS
 from surebook.sources.batches import BatchedTable, KeyedTable
 from surebook.sources.csv_files import read_csv, read_exported_csv, write_csv
 from surebook.sources.stores import CatalogTable, Folder, create_schema
@@ -81,11 +81,7 @@ def test_clustered_gold_keeps_segments_together_and_splits_large_ones(spark, med
     assert segments[0].total_files == 8
     assert max(segment.file_count for segment in segments) > 1
     assert sum(segment.file_count for segment in segments) < 8 + len(segments)
-    totals = f"""
-        SELECT policy_type, distribution_channel, count(*) AS row_count, count(*) FILTER (is_lapsed) AS lapsed_count,
-            coalesce(sum(sum_assured_gbp), 0)::BIGINT AS total_sum_assured
-        FROM {GOLD} GROUP BY 1, 2"""
-    assert_matches_sql(layout.drop("file_count", "total_files"), totals, medium_data)
+    assert_matches_sql(layout.drop("file_count", "total_files"), GOLD_SEGMENT_TOTALS, medium_data)
 
 
 def test_a_batch_is_stored_once_and_only_when_complete(spark, tmp_path):
