@@ -57,9 +57,13 @@ class BatchedTable:
         """The rows of all finished batches."""
         return self.read_batches(self.batches()).drop(BATCH)
 
-    def read_last(self) -> DataFrame:
-        """The rows of the last finished batch, for a small table whose batches are each a whole version."""
-        return self.read_batches(self.batches()[-1:]).drop(BATCH)
+    def read_last(self, expected: int | None = None) -> DataFrame:
+        """The rows of the last finished batch, for a small table whose batches are each a whole version.
+
+        A writer that knows which batch to expect spares a listing of them all.
+        """
+        last = [expected] if expected is not None and self.has(expected) else self.batches()[-1:]
+        return self.read_batches(last).drop(BATCH)
 
     def read_batches(self, batches: list[int]) -> DataFrame:
         """The rows of the given batches, each with its batch number."""

@@ -5,6 +5,7 @@ the executors, where it could never be evicted. What they need to remember is in
 """
 
 from abc import ABC, abstractmethod
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from surebook.functions.dates import utc_date
 from surebook.functions.quoting import is_in
 from surebook.operators.joins import unseen
+from surebook.sources import files
 from surebook.sources.batches import BatchedTable
 
 
@@ -60,14 +62,24 @@ class ChangeLedger(BatchedTable):
     def add(self, changes: DataFrame, batch: int) -> None:
         """Store the changes not seen before. They need ``received_at`` besides the table's own columns.
 
-        A redelivery is an exact copy, time of first arrival included. So only the days named in the batch
-        are searched, and Parquet's statistics skip the rest of the table's history.
+        A redelivery is an exact copy, time of first arrival included. So only the batches that hold the same
+        months are opened, and within them only the same days are read; the cost does not grow with history.
         """
         if self.has(batch):
             return
         arrived = changes.withColumn("received_on", utc_date("received_at")).select(*self.columns)
-        if not self.batches():
-            self.append(arrived.distinct(), batch)
-            return
         days = [row.received_on for row in arrived.select("received_on").distinct().collect()]
-        self.append(unseen(arrived, self.read().where(is_in("received_on", days)), "change_id"), batch)
+        earlier = self._enter_in_month_index(days, batch)
+        if earlier:
+            fresh = unseen(arrived, self.read_batches(earlier).where(is_in("received_on", days)), "change_id")
+        else:
+            fresh = arrived.distinct()
+        self.append(fresh, batch)
+
+    def _enter_in_month_index(self, days: list[date], batch: int) -> list[int]:
+        """Leave a marker for this batch under each of its months, and return the finished batches found there."""
+        found = set()
+        for month in {f"{self.folder}/_months/{day:%Y-%m}" for day in days}:
+            found.update(map(int, files.names_in(self.spark, month)))
+            files.touch(self.spark, f"{month}/{batch}")
+        return sorted(filter(self.has, found))

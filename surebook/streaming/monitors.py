@@ -49,7 +49,7 @@ class QualityWindows(MicroBatchJob):
             .selectExpr("week.start AS window_start", "distribution_channel", "week.end AS window_end", *counts)
         )
         revised = (
-            added.unionByName(self.result().select(*added.columns))
+            added.unionByName(self.windows.read_last(batch - 1).select(*added.columns))
             .groupBy("window_start", "distribution_channel", "window_end")
             .agg(*(F.sum(name).alias(name) for name in counts))
             .withColumn("blocked_share", F.expr("blocked / (passed + degraded + blocked)"))
@@ -95,8 +95,9 @@ class LiveLapseRates(MicroBatchJob):
         entered = entries.where(f"NOT {DELETED}").selectExpr(*self.book.stored_columns, "1 AS eligible_count")
         left = entries.where("replaced IS NOT NULL").selectExpr("replaced.*", "-1 AS eligible_count")
         moves = entered.unionByName(left).withColumn("lapsed_count", is_lapsed().cast("int") * F.col("eligible_count"))
-        counts = moves.unionByName(self.result(), allowMissingColumns=True).groupBy(*SEGMENT_COLUMNS)
-        self.rates.append(with_lapse_rate(counts.agg(*summed_counts()).where("eligible_count > 0")), batch)
+        counts = moves.unionByName(self.rates.read_last(batch - 1), allowMissingColumns=True)
+        revised = counts.groupBy(*SEGMENT_COLUMNS).agg(*summed_counts()).where("eligible_count > 0")
+        self.rates.append(with_lapse_rate(revised), batch)
 
     def result(self) -> DataFrame:
         return self.rates.read_last()

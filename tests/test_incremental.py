@@ -14,6 +14,7 @@ from surebook.sources.stores import Folder
 from surebook.sources.tables import read_table
 from surebook.streaming import sql
 from surebook.streaming.appends import AuditStream, GateRouter
+from surebook.streaming.base import ChangeLedger
 from surebook.streaming.gold import GoldStream
 from surebook.streaming.monitors import LiveLapseRates, QualityWindows
 from surebook.streaming.queries import stream_audit_append
@@ -98,6 +99,17 @@ def test_scrambled_overlapping_and_replayed_batches(spark, awkward_data, tmp_pat
     assert_matches_sql(job.result().drop("transformation_id", "transformed_at"), expected, awkward_data)
 
 
+def test_a_ledger_finds_old_redeliveries_without_opening_other_months(spark, tmp_path):
+    ledger = ChangeLedger(spark, str(tmp_path), "change_id bigint")
+    ledger.add(feed(spark, change(1, 3)), 1)
+    ledger.add(feed(spark, change(2, 40)), 2)
+    # Deliberately corrupted for the test, so that opening the second batch would fail.
+    for file in (tmp_path / "batch=2").glob("*.parquet"):
+        file.write_text("not Parquet")
+    ledger.add(feed(spark, change(1, 3), change(3, 400), change(3, 400)), 3)
+    assert tuples(ledger.read_batches([1, 3]), "change_id", "batch") == [(1, 1), (3, 3)]
+
+
 def test_a_stream_that_fails_between_two_tables_counts_nothing_twice(spark, tmp_path, monkeypatch):
     changes = feed(spark, change(1, 3), change(2, 3, age=130))
     changes.write.parquet(str(tmp_path / "inbox"))
