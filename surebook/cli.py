@@ -4,12 +4,14 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from surebook.audit.evidence import export_evidence
 from surebook.audit.log import search
 from surebook.catalogue import all_queries
+from surebook.feed.merges import MonthlyGoldRefresh, received_months
 from surebook.ingest.loading import Tolerance, load_accepted_files, load_bronze
 from surebook.ingest.parsing import read_policy_files
 from surebook.intake.conforming import DRAW_SEED
@@ -20,10 +22,25 @@ from surebook.plans.source_preparation import prepare_source, read_upstream_csv
 from surebook.policy.gold import VALUATION_DATE
 from surebook.session import start_session
 from surebook.sources.stores import Folder, create_schema
+from surebook.sources.tables import SCHEMAS
 from surebook.sources.text_lines import read_lines
+from surebook.streaming.appends import AuditStream, BronzeStream, GateRouter
+from surebook.streaming.gold import GoldStream
+from surebook.streaming.monitors import LiveLapseRates, QualityWindows
+from surebook.streaming.spells import BlockedSpells
 
 _SHOWN_ROWS = 50
 
+_STREAM_JOBS = {
+    "bronze": BronzeStream,
+    "routing": GateRouter,
+    "audit": AuditStream,
+    "gold": GoldStream,
+    "quality": QualityWindows,
+    "lapse-rates": LiveLapseRates,
+    "blocked-spells": BlockedSpells,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command in the session that ``spark-submit`` or the environment configures."""
@@ -63,6 +80,31 @@ def _prepare(options: argparse.Namespace) -> None:
     prepare_source(upstream, options.folder, options.seed, options.fault_share)
 
 
+def _refresh(options: argparse.Namespace) -> None:
+    """Merge each finished month of a Parquet change feed into Gold, once."""
+    spark = start_session()
+    extract, changes = spark.read.parquet(options.extract), spark.read.parquet(options.source)
+    this_month = datetime.now(UTC).date().replace(day=1)
+    finished = [month for month in received_months(changes) if month < this_month]
+    MonthlyGoldRefresh(spark, options.folder).run(extract, changes, finished)
+
+
+def _stream(options: argparse.Namespace) -> None:
+    """Run a streaming job on the Parquet files that arrive in a folder."""
+    spark = start_session()
+    job = _STREAM_JOBS[options.job](spark, options.folder)
+    if options.extract:
+        job.start_from(spark.read.parquet(options.extract))
+    arrivals = spark.readStream.schema(SCHEMAS[job.source_table]).parquet(options.source)
+    job.start(arrivals, options.every).awaitTermination()
+    _show(job.result())
+
+
+def _evidence(options: argparse.Namespace) -> None:
+    """Export a Parquet audit log as monthly CSV folders, and verify them."""
+    _show(export_evidence(start_session().read.parquet(options.source), options.folder).orderBy("log_month"))
+
+
 def _dashboard(options: argparse.Namespace) -> None:
     """Print the dashboard from the extracts of a run."""
     extracts = Extracts.read(start_session(), f"{options.folder}/extracts")
@@ -104,11 +146,13 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(perform=perform)
         return subparser
 
-    run, ingest = command("run", _run), command("ingest", _ingest)
-    validate, prepare = command("validate", _validate), command("prepare", _prepare)
-    for each in (run, ingest, validate, prepare):
-        each.add_argument("source", help="a file, folder or glob to read")
-        each.add_argument("folder", help="the folder to write to")
+    def job(name: str, perform: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
+        subparser = command(name, perform)
+        subparser.add_argument("source", help="a file, folder or glob to read")
+        subparser.add_argument("folder", help="the folder to write to")
+        return subparser
+
+    run, ingest, prepare = job("run", _run), job("ingest", _ingest), job("prepare", _prepare)
     for each in (run, ingest, prepare):
         each.add_argument("--multi-line", action="store_true", help="quoted values may hold line breaks")
     for each in (run, ingest):
@@ -117,11 +161,21 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--schema", help="store the layers as tables in this catalog schema, not in the folder")
     run.add_argument("--valuation-date", type=date.fromisoformat, default=VALUATION_DATE)
     run.add_argument("--run-id", help="a name for the run; use it again to resume after a failure")
-    validate.add_argument("--most-malformed", type=float, default=Tolerance.malformed, metavar="SHARE")
-    validate.add_argument("--most-blocked", type=float, default=Tolerance.blocked, metavar="SHARE")
     prepare.add_argument("--seed", type=int, default=DRAW_SEED)
     prepare.add_argument("--fault-share", type=float, default=FAULT_SHARE, metavar="SHARE")
 
+    validate = job("validate", _validate)
+    validate.add_argument("--most-malformed", type=float, default=Tolerance.malformed, metavar="SHARE")
+    validate.add_argument("--most-blocked", type=float, default=Tolerance.blocked, metavar="SHARE")
+
+    refresh, stream = job("refresh", _refresh), job("stream", _stream)
+    refresh.add_argument("--extract", required=True, help="the Parquet extract from which the feed starts")
+    stream.add_argument("--extract", help="the Parquet extract from which the gold and lapse-rates jobs start")
+    stream.add_argument("--job", required=True, choices=_STREAM_JOBS)
+    stream.add_argument("--every", help="an interval such as '5 minutes'; without one, stop when caught up")
+
+    job("evidence", _evidence)
+
     dashboard = command("dashboard", _dashboard)
     dashboard.add_argument("folder", help="the folder that a run wrote to")
     dashboard.add_argument("--search", default="", help="show only corrections whose policy id matches this pattern")
@@ -130,5 +184,6 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(all_queries()), metavar="name")
     query.add_argument("data", help="the folder of input tables")
     query.add_argument("--output", help="write the result as Parquet to this new folder instead of printing it")
+
     command("list", _list)
     return parser

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from surebook.feed.books import GoldBook, PolicyBook
 from surebook.functions.dates import utc_midnight, utc_month
 from surebook.policy.gold import VALUATION_DATE, one_record_per_policy, to_gold
 from surebook.policy.schema import GOLD_COLUMNS, GOLD_SCHEMA, POLICY_COLUMNS
+from surebook.session import side_by_side
 from surebook.sources.batches import DELETED, BatchedTable, KeyedTable
 from surebook.sources.stores import Store
 
@@ -19,14 +21,14 @@ logger = logging.getLogger(__name__)
 
 def start_book(book: PolicyBook, extract: DataFrame, rejects: Store) -> None:
     """Store the starting book, and set aside the extract's records that have no policy id."""
-    _reject_unidentified(extract, "row_key", rejects)
-    book.start_from(extract)
+    set_aside = partial(_reject_unidentified, extract, "row_key", rejects)
+    side_by_side(extract.sparkSession, [set_aside, partial(book.start_from, extract)])
 
 
 def merge_changes(book: PolicyBook, changes: DataFrame, rejects: Store) -> None:
     """Merge any part of the change feed into the book, and set aside the changes that have no policy id."""
-    _reject_unidentified(changes, "change_id", rejects)
-    book.merge(changes, book.table.next_batch())
+    set_aside = partial(_reject_unidentified, changes, "change_id", rejects)
+    side_by_side(changes.sparkSession, [set_aside, partial(book.merge, changes, book.table.next_batch())])
 
 
 def _reject_unidentified(rows: DataFrame, row_id: str, rejects: Store) -> None:

@@ -67,14 +67,20 @@ def _report_accuracy(held_out: DataFrame) -> None:
         logger.info("Held-out fold %d: %d records, AUC %s, log loss %s", *fold)
 
 
+def _train(labelled: DataFrame, classifier: Classifier, model_path: str) -> LapseModel:
+    """Fit without the test fold, then save the model and report its accuracy on that fold."""
+    model = LapseModel.fit(labelled.where(f"NOT {_IS_TEST}"), classifier)
+    report = partial(_report_accuracy, model.score(labelled.where(_IS_TEST)))
+    side_by_side(labelled.sparkSession, [partial(model.save, model_path), report])
+    return model
+
+
 def train_and_score(
     records: DataFrame, classifier: Classifier, model_path: str, valuation_date: date = VALUATION_DATE
 ) -> DataFrame:
     """Train on four fifths of the eligible policies, save the model, report on the rest and score them all."""
     labelled = _labelled(records, valuation_date)
-    model = LapseModel.fit(labelled.where(f"NOT {_IS_TEST}"), classifier)
-    model.save(model_path)
-    _report_accuracy(model.score(labelled.where(_IS_TEST)))
+    model = _train(labelled, classifier, model_path)
     split = f"if({_IS_TEST}, 'test', 'train') AS split"
     return model.score(labelled).selectExpr("row_key", "policy_id", "is_lapsed", split, "lapse_probability")
 
@@ -119,10 +125,7 @@ def train_on_last_year(
     """Learn from the prior extract which of its active policies have lapsed since, and save the model."""
     exposed = exposed_policies(prior, current, [*INPUT_COLUMNS, "policy_start_date"])
     then = exposed.withColumn("policy_duration_years", rounded_years("policy_start_date", prior_date))
-    labelled = checkpoint(_with_fold(then))
-    model = LapseModel.fit(labelled.where(f"NOT {_IS_TEST}"), logistic())
-    model.save(model_path)
-    _report_accuracy(model.score(labelled.where(_IS_TEST)))
+    _train(checkpoint(_with_fold(then)), logistic(), model_path)
 
 
 def rank_for_retention(

@@ -68,13 +68,14 @@ def run_flow(
     destinations: Destinations,
     valuation_date: date | None = VALUATION_DATE,
     run_id: str | None = None,
-    on_written: Callable[[str], None] | None = None,
+    on_progress: Callable[[str], None] = logger.info,
 ) -> RunReport:
     """Replace Bronze and Gold, append the gate's corrections to the log and export the extracts.
 
     ``source`` is a path to CSV files, a table of their lines or a typed extract. Calling again with the same
-    ``run_id`` resumes that run: finished steps are skipped and no log entry is added twice. ``on_written``
-    hears of each step (bronze, gold, audit, extracts) once its data is stored, before it is marked done.
+    ``run_id`` resumes that run: finished steps are skipped and no log entry is added twice. ``on_progress``
+    is told "<step> stored" when the data of a step (bronze, gold, audit, extracts) has been written, and
+    "<step> done" when the journal has recorded that.
     """
     journal = Journal(spark, destinations.journal, run_id)
     flow = _Flow(spark, policy_records(spark, source), destinations, valuation_date, journal)
@@ -85,9 +86,9 @@ def run_flow(
         if journal.is_done(step):
             continue
         perform()
-        if on_written:
-            on_written(step)
+        on_progress(f"{step} stored")
         journal.mark_done(step)
+        on_progress(f"{step} done")
     report = RunReport(journal.run.id, *side_by_side(spark, [flow.bronze.count, flow.gold.count, flow.log.count]))
     logger.info("Finished %s", report)
     return report

@@ -54,9 +54,9 @@ def full_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: break one run off twice, finish it, repeat it, then trace each record through the layers."""
     layers, run = _layers_only(spark), Run()
     extract = read_table(spark, data_dir, "policyholders")
-    for last_step in ("bronze", "audit", None, None):
+    for last_event in ("bronze done", "audit stored", None, None):
         with suppress(_BreakOff):
-            run_flow(spark, extract, layers, run_id=run.id, on_written=partial(_break_off_after, last_step))
+            run_flow(spark, extract, layers, run_id=run.id, on_progress=partial(_break_off_at, last_event))
     return record_trail(spark, layers, run)
 
 
@@ -93,9 +93,9 @@ def _layers_only(spark: SparkSession) -> Destinations:
 
 
 class _BreakOff(Exception):
-    """Ends an attempt of the restart drill between a step's write and its entry in the journal."""
+    """Ends an attempt of the restart drill as abruptly as a failure would."""
 
 
-def _break_off_after(last_step: str | None, written_step: str) -> None:
-    if written_step == last_step:
-        raise _BreakOff(written_step)
+def _break_off_at(last_event: str | None, event: str) -> None:
+    if event == last_event:
+        raise _BreakOff(event)

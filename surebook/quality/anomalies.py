@@ -12,8 +12,8 @@ from surebook.sources.workspace import checkpoint
 
 
 def _magnitude(amount: str) -> str:
-    """SQL that bins an amount by doubling. Zero, negative and missing amounts share the bin null."""
-    return f"floor(log2({amount}))"
+    """SQL that bins an amount by doubling. Zero, negative and missing amounts each have a bin of their own."""
+    return f"struct(sign({amount}), floor(log2({amount})))"
 
 
 _AGE_BAND = "age div 10"

@@ -17,6 +17,7 @@ from surebook.quality.quarantine import Quarantine, backlog, under_review
 from surebook.quality.reconciliation import reconcile
 from surebook.quality.rule_table import change_impact, load_rules, rule_hits
 from surebook.quality.suggestions import try_suggestions
+from surebook.session import side_by_side
 from surebook.sources.stores import Folder
 from surebook.sources.tables import EXTRACTS, read_table, read_tables
 from surebook.sources.workspace import new_folder
@@ -106,8 +107,7 @@ def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
     records, reviews = read_tables(spark, data_dir, "policyholders", "steward_reviews")
     root = new_folder(spark, "release")
     gold, quarantine = Folder(f"{root}/gold"), Quarantine(spark, f"{root}/quarantine")
-    gold.replace(to_gold(records))
-    quarantine.replace(records, reviews)
+    side_by_side(spark, [lambda: gold.replace(to_gold(records)), lambda: quarantine.replace(records, reviews)])
     return quarantine.release(reviews, gold, Folder(f"{root}/audit"))
 
 

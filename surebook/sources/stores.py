@@ -47,7 +47,8 @@ class Store(ABC):
     def append_new(self, rows: DataFrame, key: str) -> DataFrame:
         """Add only the distinct rows whose ``key`` is not stored yet, which makes an append safe to repeat."""
         spark = rows.sparkSession
-        return self.append(unseen(rows, self.read(spark, rows.schema), key) if self.exists(spark) else rows)
+        fresh = unseen(rows, self.read(spark, rows.schema), key) if self.exists(spark) else rows.distinct()
+        return self.append(fresh)
 
     def _write(self, rows: DataFrame, mode: str) -> DataFrame:
         writer = self._clustered(rows).write.format(self.format).mode(mode)

@@ -24,6 +24,8 @@ _VERDICT_COLUMNS = ["gender_standardised", "dq_reason", "dq_status"]
 class BronzeStream(StreamJob):
     """Appends each delivered line to Bronze as a typed record. Spark's file sink stores it exactly once."""
 
+    source_table = "source_lines"
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         origin, malformed = ["file_name", "line_no"], "problem IS NOT NULL AS is_malformed"
         records = parse_lines(stream, origin).selectExpr(*origin, *POLICY_COLUMNS, malformed)

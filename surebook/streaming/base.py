@@ -20,6 +20,9 @@ from surebook.sources.batches import BatchedTable
 class StreamJob(ABC):
     """A streaming job that keeps its tables and its saved progress together in one folder."""
 
+    # The input table whose rows the job takes.
+    source_table = "policy_changes"
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -32,6 +35,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def start_from(self, extract: DataFrame) -> None:
+        """Store the state before the first change, for a job that builds on an extract. Safe to repeat."""
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Go on from the saved progress: at an interval such as "1 minute", or else until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}

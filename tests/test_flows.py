@@ -9,6 +9,7 @@ import pytest
 
 from surebook.catalogue import all_queries
 from surebook.cli import main
+from surebook.feed.books import GoldBook
 from surebook.ingest.parsing import parse_lines, read_policy_files
 from surebook.ingest.sql import BRONZE_INGEST, DELIVERY_VALIDATION
 from surebook.plans.dashboard import Extracts
@@ -17,7 +18,7 @@ from surebook.plans.journal import Journal
 from surebook.sources.tables import SCHEMAS, read_table
 from tests.awkward import csv_line
 from tests.comparing import assert_matches_sql
-from tests.support import SOUND_RECORD, extract, frame, tuples
+from tests.support import SOUND_RECORD, change, extract, feed, frame, tuples
 
 
 @pytest.fixture
@@ -79,16 +80,18 @@ def test_the_layers_and_extracts_of_a_run_agree(spark, delivered_files, tmp_path
 def test_a_run_stopped_after_every_step_ends_like_an_undisturbed_one(spark, file_with_copies, tmp_path):
     folders, written = Destinations.in_folder(str(tmp_path / "out")), []
 
-    def stop_on_first_sight(step: str) -> None:
-        written.append(step)
-        if written.count(step) == 1:
-            raise InterruptedError
+    def stop_on_first_sight(event: str) -> None:
+        step, state = event.split()
+        if state == "stored":
+            written.append(step)
+            if written.count(step) == 1:
+                raise InterruptedError
 
     for _ in range(4):
         with pytest.raises(InterruptedError):
-            run_flow(spark, file_with_copies, folders, run_id="night", on_written=stop_on_first_sight)
+            run_flow(spark, file_with_copies, folders, run_id="night", on_progress=stop_on_first_sight)
     for _ in range(2):
-        report = run_flow(spark, file_with_copies, folders, run_id="night", on_written=stop_on_first_sight)
+        report = run_flow(spark, file_with_copies, folders, run_id="night", on_progress=stop_on_first_sight)
         assert (report.bronze_rows, report.gold_rows, report.audit_rows) == (5, 2, 3)
     assert written == [step for step in ("bronze", "gold", "audit", "extracts") for _ in range(2)]
     assert Extracts.read(spark, folders.extracts).corrections.count() == 3
@@ -98,13 +101,13 @@ def test_a_half_stored_append_is_completed(spark, tmp_path):
     records = extract(spark, *[{"gender": "f"}] * 8).repartition(4)
     folders = replace(Destinations.in_folder(str(tmp_path)), extracts=None)
 
-    def lose_a_file(step: str) -> None:
-        if step == "audit":
+    def lose_a_file(event: str) -> None:
+        if event == "audit stored":
             next((tmp_path / "audit").glob("*.parquet")).unlink()
             raise InterruptedError
 
     with pytest.raises(InterruptedError):
-        run_flow(spark, records, folders, run_id="night", on_written=lose_a_file)
+        run_flow(spark, records, folders, run_id="night", on_progress=lose_a_file)
     assert run_flow(spark, records, folders, run_id="night").audit_rows == 8
     assert folders.audit.read(spark).select("transformed_at").distinct().count() == 1
 
@@ -140,6 +143,22 @@ def test_command_line_ingest_and_catalog_run(spark, file_with_copies, tmp_path):
     assert [spark.table(f"nightly.{layer}").count() for layer in ("bronze", "gold", "audit")] == [5, 2, 3]
 
 
+def test_command_line_feed_jobs_agree_and_go_on_where_they_stopped(spark, tmp_path):
+    start, inbox, live, monthly = (str(tmp_path / name) for name in ("start", "inbox", "live", "monthly"))
+    extract(spark, {}, {"policy_id": "POL-2"}).write.parquet(start)
+    for arrival in (change(1, 3, age=48), change(2, 40, "delete", policy_id="POL-2")):
+        feed(spark, arrival).write.mode("append").parquet(inbox)
+        main(["stream", inbox, live, "--job", "gold", "--extract", start])
+        main(["refresh", inbox, monthly, "--extract", start])
+    for folder in (live, monthly):
+        assert tuples(GoldBook(spark, f"{folder}/gold").read(), "age", "last_change_id") == [(48, 1)]
+
+
+def test_command_line_evidence_export(spark, awkward_data, tmp_path, capsys):
+    main(["evidence", f"{awkward_data}/audit_history.parquet", str(tmp_path / "evidence")])
+    assert "2025-02-01" in capsys.readouterr().out
+
+
 def test_command_line_lists_and_runs_queries(spark, small_data, tmp_path, capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == sorted(all_queries())

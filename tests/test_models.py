@@ -68,6 +68,25 @@ def test_held_out_accuracy(spark, large_data, query):
     assert auc([row for row in scored if row.split == "test"]) >= 0.8
 
 
+@pytest.mark.parametrize(
+    ("query", "population"), [(queries.lapse_model_boosted, "eligible"), (queries.lapse_risk_scoring, "active")]
+)
+def test_every_awkward_record_gets_a_score(spark, awkward_data, query, population):
+    scores = dict(tuples(query(spark, awkward_data), "row_key", "lapse_probability"))
+    assert len(scores) == sql_rows(POPULATION_SIZES, awkward_data)[0][population]
+    assert all(0 <= score <= 1 for score in scores.values())
+
+
+def test_no_policy_is_scored_by_a_model_that_saw_it(spark):
+    # Only one policy ever lapsed, so a model that did not see it has never seen a lapse.
+    records = [{"policy_id": f"POL-{number}", "age": 20 + number} for number in range(30)]
+    records += [{"policy_id": "", "policy_status": "Lapsed", "age": None}] * 6
+    scored = prediction.cross_validate(extract(spark, *records), logistic())
+    assert tuples(scored.where("is_lapsed"), "lapse_probability") == [(0.0,)] * 6
+    assert scored.count() == len(records)
+    assert not scored.where("lapse_probability > 0").isEmpty()
+
+
 def test_test_labels_and_arrears_influence_no_score(spark, awkward_data, tmp_path):
     records = read_table(spark, awkward_data, "policyholders")
     first = prediction.train_and_score(records, logistic(), str(tmp_path / "first")).collect()

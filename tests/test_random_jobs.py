@@ -155,9 +155,11 @@ def test_results_depend_on_the_seed_but_not_on_the_partitioning(spark, small_dat
     assert first != tuples(with_faults(to_policy_records(upstream), seed=44))
 
 
-def test_the_gate_catches_every_fault_but_an_age_of_zero(spark, medium_data):
-    groups = {row.fault_group: row for row in queries.gate_fault_recall(spark, medium_data).collect()}
-    total = sql_rows(CORRUPTIBLE_RECORD_COUNT, medium_data)[0]["n"]
+@pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
+def test_the_gate_catches_every_fault_but_an_age_of_zero(spark, request, data):
+    folder = request.getfixturevalue(data)
+    groups = {row.fault_group: row for row in queries.gate_fault_recall(spark, folder).collect()}
+    total = sql_rows(CORRUPTIBLE_RECORD_COUNT, folder)[0]["n"]
     assert [groups[group].records for group in range(1, 6)] == group_sizes(total, 0.04, 5)
     assert groups[0].passed == groups[0].records == total - total * 4 // 100
     assert all(groups[group].blocked == groups[group].records for group in (1, 2))

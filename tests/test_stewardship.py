@@ -1,3 +1,5 @@
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,6 +72,17 @@ def test_planted_oddities_rank_near_the_top(spark, medium_data):
     assert next(row.main_finding for row in scores if row.row_key == -2) == "dependents for the marital status"
 
 
+def test_an_anomaly_score_is_the_rarity_of_its_values(spark):
+    one_oddity, two_oddities = {"smoking_status": "Y"}, {"smoking_status": "Y", "number_of_dependents": 99}
+    scores = score_anomalies(extract(spark, one_oddity, two_oddities, {"age": 130}, *[{}] * 40))
+    first, second, *typical = tuples(scores, "anomaly_rank", "row_key", "main_finding", "anomaly_score")
+    smoking = math.log(40 / 2)
+    both = math.hypot(smoking, math.log(41 / 1))
+    assert first == (1, 2, "dependents for the marital status", pytest.approx(both, abs=2e-3))
+    assert second == (2, 1, "smoking status", pytest.approx(smoking, abs=1e-3))
+    assert [row[2:] for row in typical] == [(None, 0.0)] * 40
+
+
 def test_anomaly_ranks_cover_exactly_the_passing_records(spark, awkward_data):
     scores = queries.record_anomaly_scores(spark, awkward_data).collect()
     passing = queries.dq_gate(spark, awkward_data).where("dq_status = 'PASS'")

@@ -74,14 +74,16 @@ def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
-def test_clustered_gold_keeps_segments_together_and_splits_large_ones(spark, medium_data):
+@pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
+def test_clustered_gold_keeps_segments_together_and_splits_large_ones(spark, request, data):
+    folder = request.getfixturevalue(data)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        layout = gold_clustered_write(spark, medium_data)
+        layout = gold_clustered_write(spark, folder)
     segments = layout.collect()
     assert segments[0].total_files == 8
     assert max(segment.file_count for segment in segments) > 1
     assert sum(segment.file_count for segment in segments) < 8 + len(segments)
-    assert_matches_sql(layout.drop("file_count", "total_files"), GOLD_SEGMENT_TOTALS, medium_data)
+    assert_matches_sql(layout.drop("file_count", "total_files"), GOLD_SEGMENT_TOTALS, folder)
 
 
 def test_a_batch_is_stored_once_and_only_when_complete(spark, tmp_path):
