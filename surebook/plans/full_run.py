@@ -78,7 +78,11 @@ def run_flow(
     "<step> done" when the journal has recorded that.
     """
     journal = Journal(spark, destinations.journal, run_id)
-    flow = _Flow(spark, policy_records(spark, source), destinations, valuation_date, journal)
+    records = policy_records(spark, source)
+    if "row_key" not in records.columns and destinations.bronze.format != "parquet":
+        # Only Parquet can tell a record's place in its file, so in other formats Bronze has to store a key.
+        records = records.withColumn("row_key", F.monotonically_increasing_id())
+    flow = _Flow(spark, records, destinations, valuation_date, journal)
     steps = {"bronze": flow.write_bronze, "gold": flow.write_gold, "audit": flow.append_corrections}
     if destinations.extracts:
         steps["extracts"] = flow.export_extracts

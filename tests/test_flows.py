@@ -77,8 +77,9 @@ def test_the_layers_and_extracts_of_a_run_agree(spark, delivered_files, tmp_path
     assert tuples(extracts.gold) == tuples(folders.gold.read(spark))
 
 
-def test_a_run_stopped_after_every_step_ends_like_an_undisturbed_one(spark, file_with_copies, tmp_path):
-    folders, written = Destinations.in_folder(str(tmp_path / "out")), []
+@pytest.mark.parametrize("layer_format", ["parquet", "orc"])
+def test_a_run_stopped_after_every_step_ends_like_an_undisturbed_one(spark, file_with_copies, tmp_path, layer_format):
+    folders, written = Destinations.in_folder(str(tmp_path / "out"), layer_format), []
 
     def stop_on_first_sight(event: str) -> None:
         step, state = event.split()
