@@ -17,12 +17,18 @@ LOG_SCHEMA = SCHEMAS["audit_history"]
 LOG_COLUMNS = [column.split()[0] for column in LOG_SCHEMA.split(",")]
 
 
+def _now() -> datetime:
+    """The time in whole milliseconds, since a filter on a finer one misses its rows in some storage formats."""
+    now = datetime.now(UTC)
+    return now.replace(microsecond=now.microsecond // 1000 * 1000)
+
+
 @dataclass(frozen=True)
 class Run:
     """A run of a job. Its entries share its time, and their ids derive from its id."""
 
     id: str = field(default_factory=lambda: uuid.uuid4().hex)
-    started_at: datetime = field(default_factory=lambda: datetime.now(UTC))
+    started_at: datetime = field(default_factory=_now)
 
     def identity(self, record_key: str) -> list[Column | str]:
         """What sets this run's entries for one record apart from all others."""

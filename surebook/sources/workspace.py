@@ -28,9 +28,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, where losing an executor loses nothing."""
-    spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    folder, context = shared_folder(rows.sparkSession), rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
     return rows.checkpoint()
 
 
