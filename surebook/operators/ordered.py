@@ -3,7 +3,7 @@
 A plain window sends all rows of a key to one task. Here the order is cut into slices of about equal
 size and the window runs per key and slice. Only a key that lies on a cut can span slices; those keys are
 summarised per slice, and each slice is told what it needs to know about the others. There are at most two
-such summaries per cut, so they are broadcast, and the rows themselves are shuffled once.
+such summaries per cut. They are broadcast if their measured size allows, and the rows are then shuffled once.
 """
 
 import uuid
@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from surebook.functions.quoting import is_in
-from surebook.operators.frames import literal_array
-from surebook.operators.joins import join_on
-from surebook.operators.skew import cut_points, key_hash
+from surebook.operators.joins import fits_broadcast, join_on
+from surebook.operators.skew import Slices, key_hash
+from surebook.sources.workspace import written
 
 
 @dataclass(frozen=True)
@@ -72,7 +72,7 @@ def _over_earlier_rows(
 class Ordering:
     """An ascending order of rows within each key, cut into balanced slices.
 
-    ``order`` lists non-null numeric expressions that leave no ties within a key; negate one to reverse it.
+    ``order`` lists non-null numbers or strings that leave no ties within a key; negate a number to reverse it.
     The cuts are measured on ``rows`` straight away. Results are exact wherever the cuts fall, so they may be
     measured on a cheaper table that is distributed roughly like the one to be processed.
     """
@@ -81,43 +81,34 @@ class Ordering:
         self._key = list(key)
         self._order = list(order)
         self.slice_column = f"_slice_{uuid.uuid4().hex[:8]}"
-        terms = [F.expr(key_hash(self._key)), *order] if key else order
-        named_terms = [term.alias(f"term{number}") for number, term in enumerate(terms)]
-        places = rows.select(*named_terms)
+        self._terms = [F.expr(key_hash(self._key)), *order] if key else self._order
+        named_terms = [term.alias(f"term{number}") for number, term in enumerate(self._terms)]
         self._place = F.struct(*named_terms)
-        self._place_schema = ", ".join(f"{name} {kind}" for name, kind in places.dtypes)
-        self._cuts = cut_points(places)
-        on_a_cut = is_in(key_hash(self._key), sorted({cut[0] for cut in self._cuts})) if key else "true"
+        self._slices = Slices(rows.select(*named_terms))
+        on_a_cut = is_in(key_hash(self._key), sorted({cut[0] for cut in self._slices.cuts})) if key else "true"
         self._may_span_slices = F.expr(on_a_cut)
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """``rows`` with their slice number, which never falls along a key's order."""
         if self.slice_column in rows.columns:
             return rows
-        # Passing the place through transform computes it once, not at every step of the search.
-        searched = F.transform(F.array(self._place), self._cuts_passed)[0]
-        return rows.withColumn(self.slice_column, F.when(self._may_span_slices, searched).otherwise(0))
+        number = F.when(self._may_span_slices, self._slices.number(*self._terms)).otherwise(0)
+        return rows.withColumn(self.slice_column, number)
 
     def annotate(self, rows: DataFrame, **analytics: Analytic) -> DataFrame:
-        """Add one column per analytic. The slice column stays, so a further call needs no new shuffle."""
+        """Add one column per analytic. The slice column stays, so a further call needs no new shuffle.
+
+        The summaries are computed and stored straight away, so the plan that is returned reads ``rows`` once.
+        """
         rows = self.sliced(rows)
         piece = [*self._key, self.slice_column]
         window = Window.partitionBy(*piece).orderBy(*self._order)
         own = rows.withColumns({name: each.over(each.value, window) for name, each in analytics.items()})
-        joined = join_on(own, F.broadcast(self._carried(rows, analytics)), piece, "left", match_nulls=True)
+        carried = written(self._carried(rows, analytics))
+        joined = join_on(own, F.broadcast(carried) if fits_broadcast(carried) else carried, piece, "left", True)
         whole = {name: each.combine(F.col(name), F.col(f"_carried_{name}")) for name, each in analytics.items()}
         return joined.withColumns(whole).drop(*(f"_carried_{name}" for name in analytics))
 
-    def _cuts_passed(self, place: Column) -> Column:
-        """The number of cuts at or before a place, by binary search."""
-        cuts = literal_array((cut.asDict() for cut in self._cuts), self._place_schema)
-        strides = [2**power for power in reversed(range(len(self._cuts).bit_length() or 1))]
-
-        def step(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
-
-        return F.aggregate(F.lit(strides), F.lit(0), step)
-
     def _carried(self, rows: DataFrame, analytics: dict[str, Analytic]) -> DataFrame:
         """What each slice of a key on a cut receives from that key's other slices."""
         pieces = rows.where(self._may_span_slices).groupBy(*self._key, self.slice_column)

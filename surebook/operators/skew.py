@@ -5,8 +5,11 @@ What is sampled here only ever decides where rows are processed, never what a re
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
+from surebook.functions.arrays import bind
 from surebook.functions.quoting import identifier
+from surebook.operators.frames import literal_array
 
 _SLICES_PER_PARTITION = 4
 _MOST_SLICES = 16_384
@@ -19,7 +22,7 @@ def key_hash(key: list[str]) -> str:
 
 
 def cut_points(values: DataFrame) -> list[Row]:
-    """Sorted rows that cut a table of non-null numbers into slices of about equal size.
+    """Sorted rows that cut a table of non-null numbers or strings into slices of about equal size.
 
     There are a few slices per shuffle partition. A value that fills several slices appears several times.
     The sample behind them has a fixed size, whatever the size of the table.
@@ -30,9 +33,33 @@ def cut_points(values: DataFrame) -> list[Row]:
     return sorted(sample)[_SAMPLED_ROWS_PER_SLICE::_SAMPLED_ROWS_PER_SLICE]
 
 
+class Slices:
+    """An order cut into ranges of about equal size, measured on ``places``, which has a column per sort term."""
+
+    def __init__(self, places: DataFrame):
+        self.cuts = cut_points(places)
+        self._names = places.columns
+        self._schema = ", ".join(f"{name} {kind}" for name, kind in places.dtypes)
+
+    def number(self, *terms: Column) -> Column:
+        """The slice of a place: the number of cuts at or before it, found by binary search."""
+        cuts = literal_array((cut.asDict() for cut in self.cuts), self._schema)
+        strides = [2**power for power in reversed(range(len(self.cuts).bit_length() or 1))]
+
+        def search(place: Column) -> Column:
+            def step(passed: Column, stride: Column) -> Column:
+                return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
+
+            return F.aggregate(F.lit(strides), F.lit(0), step)
+
+        return bind(F.struct(*(term.alias(name) for term, name in zip(terms, self._names, strict=True))), search)
+
+
 def row_spread(rows: DataFrame) -> Column:
     """A number that scatters rows, and even identical rows if they lie in different input partitions.
 
     It ignores the order within a partition, so a retried task sends every row where it went before.
+    Nested columns are left out, as they may be large and maps cannot be hashed.
     """
-    return F.xxhash64(F.spark_partition_id(), *map(identifier, rows.columns))
+    plain = [identifier(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    return F.xxhash64(F.spark_partition_id(), *plain)
