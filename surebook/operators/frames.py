@@ -16,6 +16,11 @@ def literal_array(rows: Iterable[Mapping[str, object]], schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")
 
 
+def literal_numbers(values: Iterable[float]) -> Column:
+    """A constant array of doubles, sent to the JVM in a single call."""
+    return F.from_json(F.lit(json.dumps(list(map(float, values)))), "array<double>")
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: str) -> DataFrame:
     """A few constant rows. Unlike ``createDataFrame``, reading them starts no Python workers."""
     return spark.range(1, numPartitions=1).select(F.inline(literal_array(rows, schema)))
