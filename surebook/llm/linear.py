@@ -84,22 +84,28 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    examples: Examples, targets: np.ndarray, importance: np.ndarray, ridge: float, lasso: float = 0.0
+    examples: Examples,
+    targets: np.ndarray,
+    importance: np.ndarray,
+    ridge: float,
+    lasso: float = 0.0,
+    offsets: np.ndarray | None = None,
 ) -> LinearModel:
     """Minimise the weighted cross-entropy with targets between 0 and 1, plus the penalties on the weights.
 
     A row of importance 0 is ignored. The bias also sees half a row of each class, so it stays finite if the rows have
-    only one class, and without rows every probability is one half.
+    only one class, and without rows every probability is one half. ``offsets``, the log-odds that the rows are known
+    to start from, take the place of the bias.
     """
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, bias = point[:-1], point[-1]
-        log_odds, size = examples.times(weights) + bias, np.hypot(weights, _ROUNDING)
-        errors = importance * (sigmoid(log_odds) - targets)
+        log_odds = examples.times(weights) + (bias if offsets is None else offsets)
+        errors, size = importance * (sigmoid(log_odds) - targets), np.hypot(weights, _ROUNDING)
         misfit = (importance * (np.logaddexp(0, log_odds) - targets * log_odds)).sum()
         penalty = (ridge * weights**2 / 2 + lasso * size).sum() + np.logaddexp(0, bias) - bias / 2
         slopes = examples.totals(errors) + ridge * weights + lasso * weights / size
-        return misfit + penalty, np.append(slopes, errors.sum() + sigmoid(bias) - 0.5)
+        return misfit + penalty, np.append(slopes, errors.sum() + sigmoid(bias) - 0.5 if offsets is None else 0)
 
     best = _minimise(loss_and_gradient, np.zeros(examples.width + 1))
     return LinearModel(best[:-1], float(best[-1]))

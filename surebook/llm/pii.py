@@ -9,6 +9,7 @@ the vote patterns and a bounded sample are collected for the two fits.
 """
 
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -19,10 +20,10 @@ from surebook.llm.linear import Examples, LinearModel, fit_logistic, sigmoid
 from surebook.llm.pii_labelers import KINDS, LABELERS, candidates
 from surebook.llm.sampling import bounded_sample
 from surebook.llm.spans import masked
+from surebook.operators.frames import literal_numbers
 from surebook.sources.workspace import written
 
 _TRAIT_BUCKETS = 1 << 14
-_FIRST_VOTE = _TRAIT_BUCKETS + len(KINDS)
 # Before seeing the corpus, a labeler is taken to have been right this often in this many votes.
 _PRIOR_RELIABILITY, _PRIOR_VOTES = 0.85, 10
 # Labelers beat chance, and a candidate without votes is more likely harmless. Without these bounds the two classes
@@ -55,9 +56,13 @@ class LabelModel:
                 break
         return model
 
+    def log_odds(self, kinds: np.ndarray, votes: np.ndarray) -> np.ndarray:
+        """What each candidate's kind and votes say about its being personal."""
+        return _logit(self.shares)[kinds] + votes @ _logit(self.reliabilities)
+
     def beliefs(self, kinds: np.ndarray, votes: np.ndarray, certain: np.ndarray) -> np.ndarray:
         """The probability that each candidate is personal."""
-        return np.where(certain, 1.0, sigmoid(_logit(self.shares)[kinds] + votes @ _logit(self.reliabilities)))
+        return np.where(certain, 1.0, sigmoid(self.log_odds(kinds, votes)))
 
 
 @dataclass(frozen=True)
@@ -81,14 +86,17 @@ class PiiModel:
         return docs.withColumn("text", masked(F.col("text"), self._spans(threshold)))
 
     def _spans(self, threshold: float) -> Column:
-        weights = F.from_json(F.lit(str(self.classifier.weights.round(6).tolist())), "array<double>")
+        of_trait = literal_numbers(self.classifier.weights.round(6))
+        of_kind = literal_numbers(_logit(self.label_model.shares))
+        of_labeler = literal_numbers(_logit(self.label_model.reliabilities))
 
         def scored(each: Column) -> Column:
             terms = F.concat(
-                F.transform(_features(each), lambda feature: weights[feature]),
-                F.transform(each["votes"], lambda vote, labeler: vote * weights[_FIRST_VOTE + labeler]),
+                F.transform(_features(each), lambda feature: of_trait[feature]),
+                F.zip_with(each["votes"], of_labeler, lambda vote, weight: vote * weight),
             )
-            log_odds = F.aggregate(terms, F.lit(self.classifier.bias), lambda total, term: total + term)
+            start = of_kind[F.array_position(F.lit(KINDS), each["kind"]) - 1]
+            log_odds = F.aggregate(terms, start, lambda total, term: total + term)
             score = F.when(each["is_certain"], 1.0).otherwise(1 / (1 + F.exp(-log_odds)))
             return each.withField("score", score).dropFields("votes", "traits")
 
@@ -97,7 +105,7 @@ class PiiModel:
 
 
 def train_pii(docs: DataFrame, rows_per_pattern: int = 200) -> PiiModel:
-    """Learn from the ``text`` of an unlabelled corpus. One without candidates gives a model of certain spans only.
+    """Learn from the ``text`` of an unlabelled corpus. Without any candidate, all labelers are trusted alike.
 
     Reliabilities are estimated from all candidates. The classifier is fitted on up to ``rows_per_pattern`` different
     ones per kind and pattern of votes. There are at most 2,688 such patterns, and a few dozen occur.
@@ -113,14 +121,18 @@ def train_pii(docs: DataFrame, rows_per_pattern: int = 200) -> PiiModel:
 
 
 def _fit_classifier(sample: list[Row], label_model: LabelModel) -> LinearModel:
-    """Each row is shown twice, the second time with its votes hidden, so that its traits must explain it too."""
+    """Weights of the traits, to be added to what the votes say.
+
+    Each row is shown twice, the second time with its votes hidden, so that its traits must explain it on their own.
+    """
     kinds, votes, certain = _patterns(sample)
     features = [row["features"] for row in sample] * 2
-    traits = Examples.of([len(each) for each in features], np.array(features).ravel(), _FIRST_VOTE)
-    examples = traits.beside(Examples.of_matrix(np.vstack([votes, np.zeros_like(votes)])))
-    has_votes = votes.any(axis=1)
+    traits = Examples.of(list(map(len, features)), np.fromiter(chain.from_iterable(features), int), _TRAIT_BUCKETS)
+    offsets = np.concatenate([label_model.log_odds(kinds, shown) for shown in (votes, np.zeros_like(votes))])
+    has_votes, targets = votes.any(axis=1), np.tile(label_model.beliefs(kinds, votes, certain), 2)
     importance = np.concatenate([np.where(has_votes, 1, _UNVOTED_IMPORTANCE), has_votes * _HIDDEN_IMPORTANCE])
-    return fit_logistic(examples, np.tile(label_model.beliefs(kinds, votes, certain), 2), importance, _RIDGE)
+    # Certain spans need no classifier, and would teach it that everything of their shape is personal.
+    return fit_logistic(traits, targets, importance * np.tile(~certain, 2), _RIDGE, offsets=offsets)
 
 
 def _patterns(rows: list[Row]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -132,9 +144,7 @@ def _patterns(rows: list[Row]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _features(candidate: Column) -> Column:
-    hashed = F.transform(candidate["traits"], lambda trait: F.pmod(F.xxhash64(trait), F.lit(_TRAIT_BUCKETS)))
-    kind = _TRAIT_BUCKETS - 1 + F.array_position(F.lit(KINDS), candidate["kind"])
-    return F.concat(hashed, F.array(kind)).cast("array<int>")
+    return F.transform(candidate["traits"], lambda trait: F.pmod(F.hash(trait), F.lit(_TRAIT_BUCKETS)))
 
 
 def _outermost(spans: Column) -> Column:

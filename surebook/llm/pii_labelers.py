@@ -133,10 +133,14 @@ FINDERS = (
 )
 
 
-def _names(candidate: Column, field: str, words: list[str]) -> Column:
+def _mentions(candidate: Column, field: str, words: list[str]) -> Column:
     return F.arrays_overlap(candidate[field], F.split(F.lit(" ".join(words)), " "))
 
 
+def _is_part_of_a_name(candidate: Column, parts: list[str]) -> Column:
+    return _mentions(candidate, "words", parts) & (F.size(F.array_distinct(candidate["words"])) > 1)
+
+
 def _by_kind(candidate: Column, tests: dict[str, Column]) -> Column:
     return F.coalesce(*(F.when(candidate["kind"] == kind, test) for kind, test in tests.items()))
 
@@ -146,28 +150,28 @@ def _listed(candidate: Column) -> Column:
         "email": F.get(candidate["words"], F.size(candidate["words"]) - 1).isin(MAIL_DOMAINS),
         "card": candidate["value"].rlike(CARD_ISSUERS),
         "phone": candidate["value"].rlike(CALLING_CODES),
-        "address": _names(candidate, "words", STREET_TYPES),
-        "name": _names(candidate, "words", GIVEN_NAMES),
+        "address": _mentions(candidate, "words", STREET_TYPES),
+        "name": _is_part_of_a_name(candidate, GIVEN_NAMES),
     }
     return F.when(_by_kind(candidate, tests), 1)
 
 
 def _impersonal(candidate: Column) -> Column:
-    return F.when(_names(candidate, "words", IMPERSONAL_WORDS) | candidate["value"].rlike(RESERVED_ADDRESSES), -1)
+    return F.when(_mentions(candidate, "words", IMPERSONAL_WORDS) | candidate["value"].rlike(RESERVED_ADDRESSES), -1)
 
 
 def _announced(candidate: Column) -> Column:
-    return F.when(_by_kind(candidate, {kind: _names(candidate, "cues", cues) for kind, cues in PERSONAL_CUES.items()}), 1)
+    return F.when(_by_kind(candidate, {kind: _mentions(candidate, "cues", cues) for kind, cues in PERSONAL_CUES.items()}), 1)
 
 
 LABELERS: dict[str, Callable[[Column], Column]] = {
     "regex_format": lambda each: F.when(each["is_valid"], 1).when(~each["is_valid"], -1),
     "regex_monotony": lambda each: F.when(each["value"].rlike(r"(\p{Lu}\p{Ll}++) \1|\A(\d)(?:\D?\2)++\z"), -1),
     "gazetteer_listed": _listed,
-    "gazetteer_surname": lambda each: F.when(_names(each, "words", SURNAMES), 1),
+    "gazetteer_surname": lambda each: F.when(_is_part_of_a_name(each, SURNAMES), 1),
     "gazetteer_impersonal": _impersonal,
     "context_personal": _announced,
-    "context_technical": lambda each: F.when(_names(each, "cues", TECHNICAL_CUES), -1),
+    "context_technical": lambda each: F.when(_mentions(each, "cues", TECHNICAL_CUES), -1),
 }
 
 
@@ -206,11 +210,12 @@ def _voted(each: Column) -> Column:
         "last": F.get(each["words"], F.size(each["words"]) - 1),
         "previous": F.get(each["cues"], 0),
         "second previous": F.get(each["cues"], 1),
-        "next": F.lower(F.regexp_extract(each["after"], r"\p{L}+", 0)),
+        "next": F.get(_words(each["after"]), 0),
     }
+    named = (F.concat(each["kind"], F.lit(f" {name} "), value) for name, value in traits.items())
     return F.struct(
         *(each[name].alias(name) for name in ("start", "end", "kind")),
         (each["is_decisive"] & each["is_valid"]).alias("is_certain"),
         F.array(*(F.coalesce(labeler(each), F.lit(0)) for labeler in LABELERS.values())).alias("votes"),
-        F.array(*(F.concat_ws(" ", each["kind"], F.lit(name), value) for name, value in traits.items())).alias("traits"),
+        F.filter(F.array(*named), lambda trait: trait.isNotNull()).alias("traits"),
     )
