@@ -46,7 +46,9 @@ class Forest:
             }
             for place, node in enumerate(saved)
         ]
-        return cls(nodes, [places[tree, 0] for tree in range(trees)], depth)
+        # With very few rows, a tree's bootstrap sample may be empty. Such a tree has no say.
+        roots = [place for place, node in enumerate(saved) if node.id == 0 and sum(node.impurityStats)]
+        return cls(nodes, roots, depth) if roots else cls.constant(0.5)
 
     def probability(self, features: Column) -> Column:
         """The mean share of true labels in the leaves that an array of features reaches."""
