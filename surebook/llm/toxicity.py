@@ -17,7 +17,9 @@ from surebook.llm.sampling import agreed_labels, bounded_sample, rows_of_sample
 from surebook.llm.texts import alphanumeric_words, per_text, word_hashes
 
 _TELLING_WORDS = 1000
-_RIDGE, _LASSO = 0.01, 0.3
+_RIDGE, _LASSO = 0.01, 0.1
+# The beginning of a long word counts as a word too, so that its inflections and compounds share evidence.
+_STEM_BYTES = 6
 
 
 @dataclass(frozen=True)
@@ -101,7 +103,7 @@ def fit_links(words: Examples, targets: np.ndarray, importance: np.ndarray, fold
 
 
 def _fit_link(words: Examples, earlier: np.ndarray, target: np.ndarray, importance: np.ndarray) -> Link:
-    """Fit on the words that occur in the category the most standard deviations more often than chance would have it."""
+    """Fit on the words that occur in the category the most standard deviations more often than by chance."""
     counted = (importance > 0).astype(float)
     expected = words.totals(counted) * (target * counted).sum() / max(counted.sum(), 1)
     excess = (words.totals(target * counted) - expected) / np.sqrt(expected + 1)
@@ -118,7 +120,9 @@ def _restoring_weights(strata: list[bool], population: dict[bool, int]) -> np.nd
 
 
 def _distinct_words(texts: list[bytes]) -> Iterator[np.ndarray]:
-    return (word_hashes(list(dict.fromkeys(alphanumeric_words(text)))).view(np.int64) for text in texts)
+    for words in (set(alphanumeric_words(text)) for text in texts):
+        stems = {word[:_STEM_BYTES] + b"-" for word in words if len(word) > _STEM_BYTES}
+        yield np.sort(word_hashes([*words, *stems]).view(np.int64))
 
 
 def _numbered(lengths: Sequence[int], hashes: np.ndarray, vocabulary: np.ndarray) -> Examples:
