@@ -1,20 +1,20 @@
 """Two exact statistical fits whose every pass over the data is an ordinary aggregate."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surebook.functions.quoting import literal
-from surebook.operators.frames import literal_rows, stack_columns
-from surebook.operators.joins import Lookup, measured_bytes
-from surebook.sources.workspace import checkpoint, written
+from surebook.operators.frames import literal_numbers
+from surebook.operators.joins import Lookup
+from surebook.operators.ordered import Ordering, rows_before
+from surebook.sources.workspace import written
 
 _NEWTON_STEPS = 200
 _NEWTON_TOLERANCE = 1e-6
 _SWEEPS = 100_000
-_IN_MEMORY_BYTES = 16 * 2**20
 # A level's fitted events may miss its actual events by this many, plus this share of them.
 _EVENTS_OFF, _SHARE_OFF = 0.005, 0.00005
 
@@ -68,50 +68,56 @@ def _logistic_derivatives(
     return sums[0], sums[1 : len(terms) + 1], hessian
 
 
-def multiplicative_rates(
-    cells: DataFrame, factors: Sequence[str], events: str, exposure: str, in_memory_bytes: int = _IN_MEMORY_BYTES
-) -> DataFrame:
+def multiplicative_rates(cells: DataFrame, factors: Sequence[str], events: str, exposure: str) -> DataFrame:
     """Add ``fitted_rate``, a product of one number per factor level that reproduces every level's events.
 
-    This is iterative proportional fitting, which can take hundreds of sweeps. A table of cells measured to be
-    within ``in_memory_bytes`` is swept in memory, and a larger one by Spark.
+    This is iterative proportional fitting. The cells are stored once and never collected. Each step adds up their
+    fitted events by level, so only the model itself, a number per level, passes from one step to the next.
     """
-    cells = checkpoint(cells.withColumn("_cell", F.monotonically_increasing_id()))
-    fit = _sweep_in_memory if measured_bytes(cells) <= in_memory_bytes else _sweep_on_spark
-    return fit(cells, factors, events, exposure).drop("_cell")
+    numbered = _with_level_numbers(written(cells), factors)
 
+    def level_totals(amount: Column) -> np.ndarray:
+        shares = numbered.select(amount.alias("amount"), F.posexplode("_levels").alias("factor", "level"))
+        return np.array(sorted(shares.groupBy("level", "factor").sum("amount").collect()), float).reshape(-1, 3)
 
-def _sweep_in_memory(cells: DataFrame, factors: Sequence[str], events: str, exposure: str) -> DataFrame:
-    rows = cells.collect()
-    actual, exposed = (np.array([row[name] for row in rows], dtype=float) for name in (events, exposure))
-    levels = [_level_numbers([row[factor] for row in rows]) for factor in factors]
-    margins = [(level, np.bincount(level, actual)) for level in levels]
-    rates = np.ones(len(rows))
-    for _ in range(_SWEEPS):
-        for level, wanted in margins:
-            rates *= (wanted / np.where(wanted > 0, np.bincount(level, exposed * rates), 1))[level]
-        fitted = [(np.bincount(level, exposed * rates), wanted) for level, wanted in margins]
-        if all(np.allclose(found, wanted, _SHARE_OFF, _EVENTS_OFF) for found, wanted in fitted):
-            results = [{"_cell": row["_cell"], "fitted_rate": rate} for row, rate in zip(rows, rates)]
-            table = literal_rows(cells.sparkSession, results, "_cell bigint, fitted_rate double")
-            return cells.join(F.broadcast(table), "_cell")
-    raise ArithmeticError("The multiplicative fit did not converge.")
+    _, factor_of, actual = level_totals(F.col(events)).T
+
+    def rate(logs: np.ndarray) -> Column:
+        numbers = literal_numbers(np.exp(logs) * (actual > 0))
+        return F.aggregate("_levels", F.lit(1.0), lambda product, level: product * numbers[level])
 
+    logs = _scale_in_turn(lambda logs: level_totals(F.col(exposure) * rate(logs))[:, 2], actual, factor_of)
+    return numbered.withColumn("fitted_rate", rate(logs)).drop("_levels")
 
-def _level_numbers(values: list) -> np.ndarray:
-    numbers: dict = {}
-    return np.array([numbers.setdefault(value, len(numbers)) for value in values], dtype=int)
 
+def _with_level_numbers(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """The cells, stored with the array ``_levels``. The levels of all factors are numbered together, from 0."""
+    names = [F.to_json(F.struct(F.lit(place), factor)) for place, factor in enumerate(factors)]
+    levels = written(cells.select(F.explode(F.array(*names)).alias("_level")).distinct())
+    numbers = Ordering(levels, [F.col("_level")]).annotate(levels, _number=rows_before())
+    lookup = Lookup(written(numbers.select("_level", "_number")), ["_level"])
+    numbered = cells.withColumn("_levels", F.array().cast("array<bigint>"))
+    for name in names:
+        joined = lookup.join(numbered.withColumn("_level", name), like=cells.withColumn("_level", name))
+        numbered = joined.select(*cells.columns, F.array_append("_levels", F.col("_number")).alias("_levels"))
+    return written(numbered)
 
-def _sweep_on_spark(cells: DataFrame, factors: Sequence[str], events: str, exposure: str) -> DataFrame:
-    margins = [F.expr(f"sum({events}) AS wanted"), F.expr(f"sum({exposure} * fitted_rate) AS found")]
-    cells = cells.withColumn("fitted_rate", F.lit(1.0))
+
+def _scale_in_turn(fitted: Callable[[np.ndarray], np.ndarray], actual: np.ndarray, factor_of: np.ndarray) -> np.ndarray:
+    """The logarithms of the levels' numbers.
+
+    Where few cells have events, plain sweeps creep on for hundreds of passes. So each sweep starts ahead of where the
+    last one ended, in the direction of travel, for as long as that direction holds (Nesterov momentum with restarts).
+    """
+    reached, start, streak = np.zeros(len(actual)), np.zeros(len(actual)), 0
     for _ in range(_SWEEPS):
-        for factor in factors:
-            joined = Lookup(cells.groupBy(factor).agg(*margins), [factor], match_nulls=True).join(cells)
-            scaled = joined.withColumn("fitted_rate", F.expr("if(wanted > 0, fitted_rate * wanted / found, 0)"))
-            cells = written(scaled.select(*cells.columns))
-        levels = stack_columns(cells, factors, keep=[events, exposure, "fitted_rate"]).groupBy("column_name", "value")
-        if levels.agg(*margins).where(f"abs(found - wanted) > {_EVENTS_OFF} + {_SHARE_OFF} * wanted").isEmpty():
-            return cells
+        logs = start.copy()
+        for factor in range(int(factor_of.max(initial=0)) + 1):
+            found = fitted(logs)
+            if np.allclose(found, actual, _SHARE_OFF, _EVENTS_OFF):
+                return logs
+            own = (factor_of == factor) & (actual > 0)
+            logs[own] += np.log(actual[own] / found[own])
+        streak = streak + 1 if reached.any() and (logs - start) @ (logs - reached) > 0 else 0
+        reached, start = logs, logs + streak / (streak + 3) * (logs - reached)
     raise ArithmeticError("The multiplicative fit did not converge.")
