@@ -73,9 +73,8 @@ def standardise_by_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_table_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record graded by the rules in the rule table."""
-    gate = load_rules(read_table(spark, data_dir, "gate_rules")).gate
-    graded = gate.grade(read_table(spark, data_dir, "policyholders"))
-    return graded.select("row_key", "policy_id", gate.fired_count().alias("rules_fired"), "dq_reason", "dq_status")
+    records, rules = read_tables(spark, data_dir, "policyholders", "gate_rules")
+    return load_rules(rules).grade(records).select("row_key", "policy_id", "rules_fired", "dq_reason", "dq_status")
 
 
 def rule_hit_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +86,7 @@ def rule_hit_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What would change status if the rule table replaced the built-in rules."""
     records, rules = read_tables(spark, data_dir, "policyholders", "gate_rules")
-    return change_impact(records, POLICY_GATE, load_rules(rules).gate)
+    return change_impact(records, POLICY_GATE, load_rules(rules))
 
 
 def blocked_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

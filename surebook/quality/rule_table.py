@@ -1,56 +1,73 @@
 """Rule sets kept as data, so that stewards can change rules without changing code.
 
-The table is configuration: it is read once and compiled into the same single projection as the built-in gate.
+The rules stay data in the plan too: one constant array per column and kind, which each record filters. Grading is a
+single projection whose size follows the 16 columns, however many rules there are.
 """
 
 import logging
+from collections import defaultdict
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from surebook.functions.numbers import total
-from surebook.functions.quoting import literal
-from surebook.operators.frames import literal_rows
-from surebook.operators.gate import REASON_SEPARATOR, Gate, Rule, is_missing, is_none_of, is_outside
+from surebook.operators.frames import literal_array
+from surebook.operators.gate import BLOCKED, DEGRADED, PASS, REASON_SEPARATOR, Gate
 from surebook.policy.gold import could_lapse, is_lapsed
 from surebook.policy.schema import NUMERIC_COLUMNS, POLICY_COLUMNS, TEXT_COLUMNS
 from surebook.sources.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
 
-# Far more than anyone keeps by hand. A larger table is refused as a mistake, never applied in part.
-MOST_RULES = 10_000
-
 _COLUMNS_BY_KIND = {"required": POLICY_COLUMNS, "range": NUMERIC_COLUMNS, "domain": TEXT_COLUMNS}
+_IS_BROKEN = {
+    "required": lambda value, _rule: value.isNull(),
+    "range": lambda value, rule: (value < rule["min_value"]) | (value > rule["max_value"]),
+    "domain": lambda value, rule: ~F.array_contains(rule["allowed"], value),
+}
+_RULE = (
+    "rule_id bigint, severity string, message string, "
+    "min_value double, max_value double, allowed array<string>, only_status string"
+)
 
 
 @dataclass(frozen=True)
 class RuleSet:
-    """The rules of a table by rising ``rule_id``, and why some cannot be applied. Those never fire."""
+    """A rule table, its usable rules by column and kind, and why the others cannot be applied. Those never fire."""
 
-    rules: dict[int, Rule]
+    table: DataFrame
+    usable: dict[tuple[str, str], list[dict]]
     unusable: dict[int, str]
 
-    @property
-    def gate(self) -> Gate:
-        """A gate with these rules."""
-        return Gate(list(self.rules.values()))
+    def fired(self) -> Column:
+        """The rules that a record fires, by rising ``rule_id``."""
+        groups = [_fired_among(rules, *group) for group, rules in self.usable.items()]
+        return F.sort_array(F.concat(literal_array([], _RULE), *groups))
+
+    def grade(self, records: DataFrame) -> DataFrame:
+        """Add ``rules_fired``, and ``dq_reason`` and ``dq_status`` as the built-in gate does."""
+        fired = F.col("_fired")
+        status = F.when(F.array_contains(fired["severity"], BLOCKED), BLOCKED).when(F.size(fired) > 0, DEGRADED)
+        grades = {
+            "rules_fired": F.size(fired),
+            "dq_reason": F.array_join(fired["message"], REASON_SEPARATOR),
+            "dq_status": status.otherwise(PASS),
+        }
+        return records.withColumn("_fired", self.fired()).withColumns(grades).drop("_fired")
 
 
 def load_rules(table: DataFrame) -> RuleSet:
-    """Compile a table of required, range and domain rules, warning of each that cannot be applied."""
-    rows = table.orderBy("rule_id").limit(MOST_RULES + 1).collect()
-    if len(rows) > MOST_RULES:
-        raise ValueError(f"A rule table may hold at most {MOST_RULES} rules.")
-    unusable = {row.rule_id: defect for row in rows if (defect := _defect(row))}
-    for rule_id, defect in unusable.items():
-        logger.warning("Rule %d cannot be applied: %s", rule_id, defect)
-    rules = {
-        row.rule_id: Rule(row.severity, "false" if row.rule_id in unusable else _condition(row), row.message)
-        for row in rows
-    }
-    return RuleSet(rules, unusable)
+    """Read a table of required, range and domain rules, warning of each that cannot be applied."""
+    usable, unusable = defaultdict(list), {}
+    for row in table.collect():
+        if defect := _defect(row):
+            unusable[row.rule_id] = defect
+            logger.warning("Rule %d cannot be applied: %s", row.rule_id, defect)
+        else:
+            allowed = [value for value in row.allowed or [] if value is not None]
+            usable[row.column_name, row.kind].append({**row.asDict(), "allowed": allowed})
+    return RuleSet(table, usable, unusable)
 
 
 def _defect(row: Row) -> str | None:
@@ -63,14 +80,12 @@ def _defect(row: Row) -> str | None:
     return None
 
 
-def _condition(row: Row) -> str:
-    if row.kind == "required":
-        test = is_missing(row.column_name)
-    elif row.kind == "range":
-        test = is_outside(row.column_name, row.min_value, row.max_value)
-    else:
-        test = is_none_of(row.column_name, row.allowed or [])
-    return test if row.only_status is None else f"policy_status = {literal(row.only_status)} AND ({test})"
+def _fired_among(rules: list[dict], column: str, kind: str) -> Column:
+    def fires(rule: Column) -> Column:
+        applies = rule["only_status"].isNull() | (rule["only_status"] == F.col("policy_status"))
+        return _IS_BROKEN[kind](F.col(column), rule) & applies
+
+    return F.filter(literal_array(rules, _RULE), fires)
 
 
 def rule_hits(records: DataFrame, rule_set: RuleSet) -> DataFrame:
@@ -78,12 +93,8 @@ def rule_hits(records: DataFrame, rule_set: RuleSet) -> DataFrame:
 
     Records are counted by the set of rules that they fire, so one scan serves any number of rules.
     """
-    by_id = Gate([Rule(rule.severity, rule.condition, str(rule_id)) for rule_id, rule in rule_set.rules.items()])
-    patterns = checkpoint(
-        records.groupBy(by_id.reasons().alias("fired"))
-        .agg(F.count("*").alias("records"), F.min("row_key").alias("first_row_key"))
-        .withColumn("fired", F.array_remove(F.split("fired", REASON_SEPARATOR), "").cast("array<bigint>"))
-    )
+    by_pattern = records.groupBy(rule_set.fired()["rule_id"].alias("fired"))
+    patterns = checkpoint(by_pattern.agg(F.count("*").alias("records"), F.min("row_key").alias("first_row_key")))
     hits = (
         patterns.withColumn("rule_id", F.explode("fired"))
         .groupBy("rule_id")
@@ -93,11 +104,7 @@ def rule_hits(records: DataFrame, rule_set: RuleSet) -> DataFrame:
             F.expr("min(first_row_key) AS first_row_key"),
         )
     )
-    rules = literal_rows(
-        records.sparkSession,
-        [{"rule_id": key, "severity": rule.severity, "message": rule.message} for key, rule in rule_set.rules.items()],
-        "rule_id bigint, severity string, message string",
-    )
+    rules = rule_set.table.select("rule_id", "severity", "message")
     share = F.try_divide("fired_count", patterns.select(F.sum("records")).scalar())
     return (
         rules.join(hits, "rule_id", "left")
@@ -106,12 +113,12 @@ def rule_hits(records: DataFrame, rule_set: RuleSet) -> DataFrame:
     )
 
 
-def change_impact(records: DataFrame, current: Gate, proposed: Gate) -> DataFrame:
+def change_impact(records: DataFrame, current: Gate, proposed: Gate | RuleSet) -> DataFrame:
     """The records, lapses and positive cover behind each pair of a current and a proposed status."""
     graded = current.standardise(records).withColumn("current_status", current.status())
     return (
-        proposed.standardise(graded)
-        .groupBy("current_status", proposed.status().alias("proposed_status"))
+        proposed.grade(graded)
+        .groupBy("current_status", F.col("dq_status").alias("proposed_status"))
         .agg(
             F.count("*").alias("records"),
             F.count_if(could_lapse()).alias("eligible_count"),
