@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from surebook.functions.dates import years_since
 from surebook.operators.frames import literal_array
 from surebook.policy.gold import VALUATION_DATE, in_force
+from surebook.sources.stores import Store
 
 COORDINATES = ("age", "duration", "log_cover")
 CENTRE_COLUMNS = [f"centre_{name}" for name in COORDINATES]
@@ -54,6 +55,13 @@ def _scales(points: DataFrame) -> dict[str, tuple[float, float]] | None:
     return None if summary.age[0] is None else {name: tuple(summary[name]) for name in COORDINATES}
 
 
+def compress_book(records: DataFrame, model_points: Store) -> DataFrame:
+    """Cluster the book, store one representative per cluster and return the clustered records."""
+    assigned = cluster_book(records)
+    model_points.replace(representatives(assigned))
+    return assigned
+
+
 def representatives(assigned: DataFrame) -> DataFrame:
     """Per cluster: its centre, the record nearest to that centre, and the policies and cover it stands for."""
     return assigned.groupBy("cluster_id", *CENTRE_COLUMNS).agg(

@@ -6,12 +6,11 @@ status or the gate's verdict, all of which would give the answer away.
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import Classifier, GBTClassifier, LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import Bucketizer, FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from surebook.policy.schema import CATEGORY_COLUMNS
 from surebook.sources.workspace import checkpoint
@@ -39,24 +38,25 @@ _MEASURES = {
     "premium_burden": "ln(try_divide(monthly_premium_gbp * 1000, annual_income_gbp))",
 }
 
-# Yes-or-no traits. Duration is crossed with channel because commission terms shape when policies are replaced.
-_TRAITS = [
-    *(f"concat_ws('=', '{name}', {name})" for name in CATEGORY_COLUMNS),
-    "concat_ws('=', 'channel and years', distribution_channel, floor(policy_duration_years / 2) * 2)",
-]
+# Categories. Duration is crossed with channel because commission terms shape when policies are replaced.
+_TRAITS = {
+    **{f"{name}_trait": f"concat_ws('=', '', {name})" for name in CATEGORY_COLUMNS},
+    "tenure_trait": "concat_ws('=', '', distribution_channel, floor(policy_duration_years / 2) * 2)",
+}
 
-# A trait must occur in one of this many training rows, which bounds the vocabulary however dirty the data.
-_RAREST_TRAIT = 200
+# Every value is encoded by its hash, however rare it is, so the model's size does not depend on how dirty the data is.
+_LINEAR_FEATURES = 2**14
+_CODES_PER_TRAIT = 127
 
 
 def logistic() -> Classifier:
-    """A lightly penalised logistic regression."""
-    return LogisticRegression(regParam=0.002, tol=1e-3)
+    """A lightly penalised logistic regression. Without standardising, the penalty holds rare categories near zero."""
+    return LogisticRegression(regParam=0.0001, standardization=False, tol=1e-3)
 
 
 def boosted_trees() -> Classifier:
     """Gradient-boosted trees."""
-    return GBTClassifier(maxIter=16, maxDepth=3, stepSize=1.0, minInstancesPerNode=50, seed=1)
+    return GBTClassifier(maxIter=16, maxDepth=3, stepSize=1.0, minInstancesPerNode=50, maxBins=_CODES_PER_TRAIT, seed=1)
 
 
 @dataclass(frozen=True)
@@ -72,13 +72,7 @@ class LapseModel:
         if lapses in (0, count):
             constant = f"SELECT *, {min(lapses, 1)}D AS lapse_probability FROM __THIS__"
             return cls(PipelineModel([SQLTransformer(statement=constant)]))
-        describe = _describer()
-        vocabulary = _common_traits(describe.transform(training), count)
-        preparation = [
-            describe,
-            CountVectorizerModel.from_vocabulary(vocabulary, "traits", "trait_flags"),
-            VectorAssembler(inputCols=[*_MEASURES, "trait_flags"], outputCol="features"),
-        ]
+        preparation = _for_trees() if classifier.hasParam("maxBins") else _for_linear_models()
         prepared = PipelineModel(preparation).transform(training).selectExpr("features", "double(is_lapsed) AS label")
         return cls(PipelineModel([*preparation, classifier.fit(checkpoint(prepared))]))
 
@@ -99,17 +93,26 @@ class LapseModel:
         return scored.select(*rows.columns, "lapse_probability")
 
 
-def _describer() -> SQLTransformer:
-    measures = [
-        f"least(greatest(ifnull(nanvl({measure}, 0), 0), -{_REACH}), {_REACH}) AS {name}"
-        for name, measure in _MEASURES.items()
+def _for_linear_models() -> list[Transformer]:
+    hasher = FeatureHasher(inputCols=[*_MEASURES, *_TRAITS], outputCol="features", numFeatures=_LINEAR_FEATURES)
+    return [_describer(_TRAITS), hasher]
+
+
+def _for_trees() -> list[Transformer]:
+    """One feature per trait. The bucketizer marks them as categorical, so that a split may pick any set of codes."""
+    codes = {f"{name}_code": f"pmod(xxhash64({trait}), {_CODES_PER_TRAIT})" for name, trait in _TRAITS.items()}
+    edges = [list(map(float, range(_CODES_PER_TRAIT + 1)))] * len(codes)
+    return [
+        _describer(codes),
+        Bucketizer(inputCols=list(codes), outputCols=list(_TRAITS), splitsArray=edges),
+        VectorAssembler(inputCols=[*_MEASURES, *_TRAITS], outputCol="features"),
     ]
-    traits = f"array({', '.join(_TRAITS)}) AS traits"
-    return SQLTransformer(statement=f"SELECT *, {', '.join(measures)}, {traits} FROM __THIS__")
 
 
-def _common_traits(rows: DataFrame, row_count: int) -> list[str]:
-    counts = rows.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    common = sorted(row.trait for row in counts.where(F.col("count") * _RAREST_TRAIT >= row_count).collect())
-    # The encoder refuses an empty vocabulary.
-    return common or ["none"]
+def _describer(traits: dict[str, str]) -> SQLTransformer:
+    measures = {
+        name: f"least(greatest(ifnull(nanvl({measure}, 0), 0), -{_REACH}), {_REACH})"
+        for name, measure in _MEASURES.items()
+    }
+    columns = ", ".join(f"{value} AS {name}" for name, value in (measures | traits).items())
+    return SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")

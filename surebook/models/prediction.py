@@ -8,7 +8,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.ml.classification import Classifier
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surebook.functions.dates import rounded_years
@@ -17,11 +17,11 @@ from surebook.functions.numbers import quotient
 from surebook.lapse.experience import exposed_policies
 from surebook.models.lapse_model import INPUT_COLUMNS, LapseModel, logistic
 from surebook.operators.frames import union_all
-from surebook.operators.ordered import Ordering, rows_before
+from surebook.operators.ordered import Ordering, rows_before, sum_before
 from surebook.policy.gold import PRIOR_VALUATION_DATE, VALUATION_DATE, eligible, enrich, in_force
 from surebook.session import side_by_side
 from surebook.sources.stores import Store
-from surebook.sources.workspace import checkpoint
+from surebook.sources.workspace import checkpoint, written
 
 logger = logging.getLogger(__name__)
 
@@ -35,24 +35,24 @@ def _with_fold(rows: DataFrame) -> DataFrame:
 
 
 def _labelled(records: DataFrame, valuation_date: date) -> DataFrame:
-    rows = enrich(eligible(records), valuation_date)
-    return _with_fold(rows.select("row_key", "policy_id", "is_lapsed", "policy_duration_years", *INPUT_COLUMNS))
+    """The model's inputs, stored so that the book itself is read once."""
+    rows = _with_fold(enrich(eligible(records), valuation_date))
+    return written(rows.select("row_key", "policy_id", "fold", "is_lapsed", "policy_duration_years", *INPUT_COLUMNS))
 
 
 def accuracy_by_fold(scored: DataFrame) -> DataFrame:
-    """``records``, ``auc`` and ``log_loss`` per fold; the AUC is null without both outcomes.
-
-    Scores are ranked to five decimals, so the window holds at most 100,001 rows however large the fold.
-    """
+    """``records``, the exact ``auc`` and ``log_loss`` per fold; the AUC is null without both outcomes."""
     chance_of_outcome = F.expr("greatest(if(is_lapsed, lapse_probability, 1 - lapse_probability), 1e-15)")
-    levels = scored.groupBy("fold", F.floor(F.col("lapse_probability") * 100_000).alias("level")).agg(
+    levels = scored.groupBy("fold", "lapse_probability").agg(
         F.expr("double(count_if(is_lapsed)) AS lapses"),
         F.expr("double(count_if(NOT is_lapsed)) AS stays"),
         F.sum(-F.log(chance_of_outcome)).alias("loss"),
     )
-    outranked = F.sum("stays").over(Window.partitionBy("fold").orderBy("level")) - F.col("stays") / 2
+    levels = checkpoint(levels)
     return (
-        levels.withColumn("outranked", outranked)
+        Ordering(levels, [F.col("lapse_probability")], ["fold"])
+        .annotate(levels, lower_stays=sum_before(F.col("stays")))
+        .withColumn("outranked", F.expr("lower_stays + stays / 2"))
         .groupBy("fold")
         .agg(
             F.expr("bigint(sum(lapses + stays)) AS records"),

@@ -47,6 +47,5 @@ def lapse_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_point_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the in-force book, store one representative per cluster and return each record's centre."""
-    assigned = clusters.cluster_book(read_table(spark, data_dir, "policyholders"))
-    Folder(new_folder(spark, "representatives")).replace(clusters.representatives(assigned))
-    return assigned.select("row_key", "cluster_id", *clusters.CENTRE_COLUMNS)
+    records, representatives = read_table(spark, data_dir, "policyholders"), Folder(new_folder(spark, "model-points"))
+    return clusters.compress_book(records, representatives).select("row_key", "cluster_id", *clusters.CENTRE_COLUMNS)

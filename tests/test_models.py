@@ -10,6 +10,7 @@ from surebook.models.lapse_model import LapseModel, boosted_trees, logistic
 from surebook.models.sql import CLUSTERED_POINTS, OUTCOMES_AND_TERMS, POPULATION_SIZES
 from surebook.operators.fitting import multiplicative_rates
 from surebook.policy.gold import enrich
+from surebook.sources.stores import Folder
 from surebook.sources.tables import read_table, read_tables
 from tests.comparing import run_sql, sql_rows
 from tests.support import extract, frame, is_plausible, tuples
@@ -36,11 +37,12 @@ def test_the_factor_table_is_multiplicative_and_reproduces_every_level(spark, re
     assert design[rates > 0] @ np.linalg.lstsq(design[rates > 0], logs)[0] == pytest.approx(logs, abs=1e-8)
 
 
-def test_a_table_too_large_for_memory_is_fitted_on_spark(spark):
+def test_exactly_multiplicative_rates_are_found_again(spark):
     counts = [("a", 1, 10, 100), ("a", 2, 40, 200), (None, 1, 60, 300), (None, 2, 200, 500), ("z", 1, 0, 9)]
     cells = frame(spark, "product string, band int, events int, exposure int", counts)
-    fitted = multiplicative_rates(cells, ["product", "band"], "events", "exposure", in_memory_bytes=0)
+    fitted = multiplicative_rates(cells, ["product", "band"], "events", "exposure")
     assert [row[-1] for row in tuples(fitted)] == pytest.approx([0.2, 0.4, 0.1, 0.2, 0.0], abs=1e-3)
+    assert multiplicative_rates(cells.limit(0), ["product", "band"], "events", "exposure").isEmpty()
 
 
 @pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
@@ -121,6 +123,20 @@ def test_reported_accuracy_and_deciles(spark):
     assert deciles[1].lift == pytest.approx(15 / 4)
 
 
+def test_the_auc_tells_the_closest_scores_apart(spark):
+    rows = [(key % 2, key >= 800, 0.5 + (1 - 2 * (key % 2)) * key * 1e-12) for key in range(1000)]
+    scored = frame(spark, "fold int, is_lapsed boolean, lapse_probability double", rows)
+    assert tuples(prediction.accuracy_by_fold(scored), "fold", "records", "auc") == [(0, 500, 1.0), (1, 500, 0.0)]
+
+
+@pytest.mark.parametrize("classifier", [logistic, boosted_trees])
+def test_a_rare_category_is_learned(spark, classifier):
+    rare, usual = {"policy_type": "Endowment", "policy_status": "Lapsed"}, [{}] * 49 + [{"policy_status": "Lapsed"}]
+    model = LapseModel.fit(enrich(extract(spark, *[rare] * 60, *usual * 300)), classifier())
+    (_, common), (_, risky) = tuples(model.score(enrich(extract(spark, {}, rare))), "row_key", "lapse_probability")
+    assert common < 0.1 < 0.5 < risky
+
+
 def test_the_cross_validated_model_is_calibrated_and_finds_the_risky(spark, medium_data):
     deciles = queries.lapse_model_validation(spark, medium_data).collect()
     records, lapses, _ = matrix(POPULATION_SIZES, medium_data)[0]
@@ -159,7 +175,9 @@ def test_every_record_lies_close_to_its_nearest_centre(spark, request, data):
     assert to_own.mean() <= 0.36
 
 
-def test_clusters_of_identical_or_no_records(spark):
-    same = clusters.representatives(clusters.cluster_book(extract(spark, {}, {}, {"age": None})))
-    assert tuples(same, "centre_age", "policy_count", "total_sum_assured") == [(47.0, 2, 240000)]
-    assert clusters.representatives(clusters.cluster_book(extract(spark))).isEmpty()
+def test_the_stored_representatives_of_identical_or_no_records(spark, tmp_path):
+    stored = Folder(str(tmp_path / "points"))
+    clusters.compress_book(extract(spark, {}, {}, {"age": None}), stored)
+    assert tuples(stored.read(spark), "centre_age", "policy_count", "total_sum_assured") == [(47.0, 2, 240000)]
+    clusters.compress_book(extract(spark), stored)
+    assert stored.read(spark).isEmpty()
