@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from surebook.sources.files import check_replaceable
+from surebook.sources.stores import Folder
 
 # Without the last option the reader takes a NUL character for an escape and drops it.
 _DOUBLED_QUOTES = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -30,10 +30,10 @@ _RECORDS_PER_FILE = 1_000_000
 
 
 def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Export ``rows`` as CSV files with headers, in place of any earlier export to ``folder``."""
-    check_replaceable(rows.sparkSession, folder)
+    """Export ``rows`` as CSV files with headers. Once complete, they replace any earlier export to ``folder``."""
     writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE)
-    writer.save(folder, "csv", "overwrite", list(partition_by), partitionOverwriteMode="static")
+    with Folder(folder).replacement(rows.sparkSession) as draft:
+        writer.save(draft.path, "csv", partitionBy=list(partition_by))
 
 
 def read_exported_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

@@ -12,6 +12,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path in full. A catalog would take a relative one to start from its warehouse."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
@@ -35,6 +41,13 @@ def check_replaceable(spark: SparkSession, folder: str) -> None:
             raise FileExistsError(f"Refusing to replace {folder}: {name} was not written by Spark.")
 
 
+def rename(spark: SparkSession, path: str, unused_path: str) -> None:
+    """Give a file or folder a path that is not taken yet."""
+    (file_system, old), (_, new) = _locate(spark, path), _locate(spark, unused_path)
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Could not rename {path} to {unused_path}.")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and the folders above it, unless it is already there."""
     file_system, location = _locate(spark, path)

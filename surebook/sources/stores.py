@@ -1,7 +1,18 @@
-"""Where a layer is kept: in a folder or in a named catalog table. Jobs take either."""
+"""Where a layer is kept: in a folder or in a named catalog table. Jobs take either.
 
+A replacement is written as a draft beside the table. Once complete it is renamed to "ready", and from then on it
+counts. The old table is then renamed out of the way and the new one takes its name. A failed write therefore leaves
+the table whole, and a stop between the renames is made good by the next write. Nothing is deleted.
+"""
+
+import posixpath
+import uuid
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime
+from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -11,6 +22,10 @@ from surebook.operators.joins import unseen
 from surebook.operators.skew import row_spread
 from surebook.sources import files
 
+_READY = "ready"
+# Table formats whose own overwrite is a transaction.
+_TRANSACTIONAL_FORMATS = ("delta", "hudi", "iceberg")
+
 
 @dataclass(frozen=True, kw_only=True)
 class Store(ABC):
@@ -24,38 +39,62 @@ class Store(ABC):
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
 
-    @abstractmethod
     def exists(self, spark: SparkSession) -> bool:
         """Whether the table has been written."""
+        return self._current(spark)._is_there(spark)
 
-    @abstractmethod
     def read(self, spark: SparkSession, schema: StructType | str | None = None) -> DataFrame:
         """The stored rows. Giving their schema spares a job that would look it up in the files."""
-
-    @abstractmethod
-    def _save(self, writer: DataFrameWriter) -> None:
-        """Run a configured write against this store's location."""
+        return self._current(spark)._load(spark, schema)
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table and return it as stored."""
-        return self._write(rows, "overwrite")
+        """Make ``rows`` the whole table and return it as stored. If the write fails, the table stays as it was."""
+        if self.format in _TRANSACTIONAL_FORMATS:
+            self._write(rows, "overwrite")
+        else:
+            with self.replacement(rows.sparkSession) as draft:
+                draft._write(rows, "errorifexists")
+        return self._load(rows.sparkSession, rows.schema)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows``, leaving earlier ones untouched, and return the whole table as stored."""
-        return self._write(rows, "append")
+        self._publish(rows.sparkSession)
+        self._write(rows, "append")
+        return self._load(rows.sparkSession, rows.schema)
 
     def append_new(self, rows: DataFrame, key: str) -> DataFrame:
         """Add only the distinct rows whose ``key`` is not stored yet, which makes an append safe to repeat."""
         spark = rows.sparkSession
-        fresh = unseen(rows, self.read(spark, rows.schema), key) if self.exists(spark) else rows.distinct()
-        return self.append(fresh)
-
-    def _write(self, rows: DataFrame, mode: str) -> DataFrame:
+        self._publish(spark)
+        return self.append(unseen(rows, self.read(spark, rows.schema), key) if self.exists(spark) else rows.distinct())
+
+    @contextmanager
+    def replacement(self, spark: SparkSession) -> Iterator[Self]:
+        """A new store to write to, which takes this one's place if the block ends well."""
+        self._publish(spark)
+        draft = self._version(f"draft_{uuid.uuid4().hex}")
+        yield draft
+        draft._rename(spark, self._version(_READY))
+        self._publish(spark)
+
+    def superseded(self, spark: SparkSession) -> list[Self]:
+        """Failed drafts and earlier versions, the latter oldest first, to read or for a retention job to clear."""
+        return [self._version(label) for label in sorted(self._version_labels(spark)) if label != _READY]
+
+    def _current(self, spark: SparkSession) -> Self:
+        return ready if (ready := self._version(_READY))._is_there(spark) else self
+
+    def _publish(self, spark: SparkSession) -> None:
+        if (ready := self._current(spark)) is not self:
+            if self._is_there(spark):
+                self._rename(spark, self._version(f"until_{datetime.now(UTC):%Y%m%d_%H%M%S_%f}"))
+            ready._rename(spark, self)
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
         writer = self._clustered(rows).write.format(self.format).mode(mode)
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by).option("partitionOverwriteMode", "static")
-        self._save(writer)
-        return self.read(rows.sparkSession, rows.schema)
+        self._save(rows.sparkSession, writer)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         if not self.cluster_by:
@@ -65,42 +104,94 @@ class Store(ABC):
         ranges = rows.withColumn("_spread", row_spread(rows)).repartitionByRange(*order, "_spread")
         return ranges.drop("_spread").sortWithinPartitions(*order)
 
+    @abstractmethod
+    def _is_there(self, spark: SparkSession) -> bool:
+        """Whether this very location has been written."""
+
+    @abstractmethod
+    def _load(self, spark: SparkSession, schema: StructType | str | None) -> DataFrame:
+        """The rows at this very location."""
+
+    @abstractmethod
+    def _save(self, spark: SparkSession, writer: DataFrameWriter) -> None:
+        """Run a configured write against this location."""
+
+    @abstractmethod
+    def _rename(self, spark: SparkSession, target: Self) -> None:
+        """Move the table to an unused location."""
+
+    @abstractmethod
+    def _version(self, label: str) -> Self:
+        """A store of the same layout at a labelled location beside this one."""
+
+    @abstractmethod
+    def _version_labels(self, spark: SparkSession) -> list[str]:
+        """The labels of the versions that exist."""
+
 
 @dataclass(frozen=True)
 class Folder(Store):
-    """A table addressed by its path."""
+    """A table addressed by its path. Other versions of ``a/gold`` lie in ``a/_gold.versions``."""
 
     path: str
 
-    def exists(self, spark: SparkSession) -> bool:
+    @contextmanager
+    def replacement(self, spark: SparkSession) -> Iterator[Self]:
+        files.check_replaceable(spark, self.path)
+        with super().replacement(spark) as draft:
+            yield draft
+
+    def _is_there(self, spark: SparkSession) -> bool:
         return files.exists(spark, self.path)
 
-    def read(self, spark: SparkSession, schema: StructType | str | None = None) -> DataFrame:
+    def _load(self, spark: SparkSession, schema: StructType | str | None) -> DataFrame:
         return spark.read.load(self.path, format=self.format, schema=schema)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        files.check_replaceable(rows.sparkSession, self.path)
-        return super().replace(rows)
-
-    def _save(self, writer: DataFrameWriter) -> None:
+    def _save(self, spark: SparkSession, writer: DataFrameWriter) -> None:
         writer.save(self.path)
 
+    def _rename(self, spark: SparkSession, target: Self) -> None:
+        files.rename(spark, self.path, target.path)
+        spark.catalog.refreshByPath(target.path)
+
+    def _version(self, label: str) -> Self:
+        parent, name = posixpath.split(self.path.rstrip("/"))
+        return replace(self, path=posixpath.join(parent, f"_{name}.versions", label))
+
+    def _version_labels(self, spark: SparkSession) -> list[str]:
+        return files.names_in(spark, self._version("").path)
+
 
 @dataclass(frozen=True)
 class CatalogTable(Store):
-    """A table addressed by its name, such as ``catalog.schema.table``."""
+    """A table addressed by its name, such as ``catalog.schema.gold``. Other versions are named ``gold__<label>``."""
 
     name: str
 
-    def exists(self, spark: SparkSession) -> bool:
+    def _is_there(self, spark: SparkSession) -> bool:
         return spark.catalog.tableExists(self.name)
 
-    def read(self, spark: SparkSession, schema: StructType | str | None = None) -> DataFrame:
+    def _load(self, spark: SparkSession, schema: StructType | str | None) -> DataFrame:
         return spark.table(self.name)
 
-    def _save(self, writer: DataFrameWriter) -> None:
+    def _save(self, spark: SparkSession, writer: DataFrameWriter) -> None:
+        if self.partition_by and not self._is_there(spark):
+            # Renaming a managed table moves its files, and not every catalog moves the partitions' locations along.
+            schema = spark.catalog.getDatabase(self.name.rpartition(".")[0] or spark.catalog.currentDatabase())
+            writer = writer.option("path", f"{schema.locationUri}/{uuid.uuid4().hex}")
         writer.saveAsTable(self.name)
 
+    def _rename(self, spark: SparkSession, target: Self) -> None:
+        without_catalog = ".".join(target.name.split(".")[-2:])
+        spark.sql(f"ALTER TABLE {self.name} RENAME TO {without_catalog}")
+
+    def _version(self, label: str) -> Self:
+        return replace(self, name=f"{self.name}__{label}")
+
+    def _version_labels(self, spark: SparkSession) -> list[str]:
+        schema, _, prefix = self._version("").name.rpartition(".")
+        return [table.name[len(prefix) :] for table in spark.catalog.listTables(schema or None, f"{prefix}*")]
+
 
 def create_schema(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Make sure that a catalog schema exists. A new one keeps its tables under ``location``, if given."""
