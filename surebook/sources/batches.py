@@ -5,11 +5,16 @@ the table as it was, and a batch that is replayed is recognised and skipped. Fin
 rewritten. There must be one writer at a time.
 """
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from surebook.operators.frames import literal_rows
+from surebook.functions.quoting import is_in, literal
+from surebook.operators.frames import literal_rows, union_all
 from surebook.operators.grouping import latest_per_key
 from surebook.operators.joins import key_set
 from surebook.sources import files
@@ -49,7 +54,7 @@ class BatchedTable:
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store a batch, unless it is already finished. An unfinished attempt at it is written over."""
         if not self.has(batch):
-            rows.selectExpr(*self._typed).write.mode("overwrite").parquet(self.path(batch))
+            self._write(rows.selectExpr(*self._typed), self.path(batch))
             # Some clusters switch Spark's own marker off.
             files.touch(self.spark, f"{self.path(batch)}/_SUCCESS")
 
@@ -72,6 +77,56 @@ class BatchedTable:
             return literal_rows(self.spark, [], schema)
         return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*map(self.path, batches))
 
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.mode("overwrite").parquet(path)
+
+
+class _Snapshots(BatchedTable):
+    """Whole versions of a table, each bucketed and sorted by its key, so that a join on the key does not shuffle it.
+
+    A snapshot has one bucket per shuffle partition of the session that wrote it.
+    """
+
+    _MARKER = "_buckets-"
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, key: list[str]):
+        super().__init__(spark, folder, schema)
+        self._key = key
+
+    def bucketed(self, batch: int | None, keys: DataFrame | None = None) -> DataFrame:
+        """One snapshot or, given ``keys``, only the files of the buckets in which they fall."""
+        if batch is None:
+            return self.read_batches([])
+        markers = (name for name in files.names_in(self.spark, self.path(batch)) if name.startswith(self._MARKER))
+        buckets, key = int(next(markers).removeprefix(self._MARKER)), ", ".join(self._key)
+        with self._catalog_entry() as name:
+            self.spark.sql(
+                f"CREATE TABLE {name} ({self.schema}) USING parquet "
+                f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS "
+                f"LOCATION {literal(files.absolute(self.spark, self.path(batch)))}"
+            )
+            rows = self.spark.table(name)
+        if keys is not None:
+            wanted = keys.selectExpr(f"collect_set(pmod(hash({key}), {buckets}))").first()[0]
+            rows = rows.where(is_in(r"int(regexp_extract(_metadata.file_name, '_([0-9]+)[.]'))", wanted))
+        return rows.withColumn(BATCH, F.lit(batch).cast("bigint"))
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        writer = rows.repartition(buckets, *self._key).write.bucketBy(buckets, *self._key).sortBy(*self._key)
+        with self._catalog_entry() as name:
+            writer.saveAsTable(name, "parquet", "overwrite", path=files.absolute(self.spark, path))
+        files.touch(self.spark, f"{path}/{self._MARKER}{buckets}")
+
+    @contextmanager
+    def _catalog_entry(self) -> Iterator[str]:
+        """Spark learns of buckets only from a catalog. The entry is external, so dropping it touches no file."""
+        name = f"surebook_snapshot_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
 
 class KeyedTable:
     """A table with one row per non-null key, kept as a snapshot and the batches of upserts made since.
@@ -84,7 +139,7 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: list[str], compact_after: int = 16):
         self.key = key
         self.compact_after = compact_after
-        self._snapshots = BatchedTable(spark, f"{folder}/snapshots", f"{schema}, {DELETED} boolean")
+        self._snapshots = _Snapshots(spark, f"{folder}/snapshots", f"{schema}, {DELETED} boolean", key)
         self._upserts = BatchedTable(spark, f"{folder}/upserts", self._snapshots.schema)
 
     def last_batch(self) -> int | None:
@@ -118,8 +173,8 @@ class KeyedTable:
 
     def entries(self) -> DataFrame:
         """The newest entry of every key, deletions included, with the batch that stored it."""
-        snapshots, upserts = self._current_batches()
-        snapshot = self._snapshots.read_batches(snapshots)
+        newest, upserts = self._current_batches()
+        snapshot = self._snapshots.bucketed(newest)
         if not upserts:
             return snapshot
         recent = self._upserts.read_batches(upserts)
@@ -127,11 +182,13 @@ class KeyedTable:
         return untouched.unionByName(latest_per_key(recent, self.key, [BATCH]))
 
     def entries_for(self, keys: DataFrame, columns: list[str]) -> DataFrame:
-        """Some columns of the newest entries of ``keys``. Few keys are found without shuffling the table."""
-        snapshots, upserts = self._current_batches()
-        stored = self._snapshots.read_batches(snapshots).unionByName(self._upserts.read_batches(upserts))
-        wanted = stored.join(key_set(keys, self.key), self.key, "left_semi").select(*self.key, *columns, DELETED, BATCH)
-        return latest_per_key(wanted, self.key, [BATCH]).drop(BATCH)
+        """Some columns of the newest entries of ``keys``. Only their buckets of the snapshot are read, in place."""
+        (newest, upserts), wanted = self._current_batches(), key_set(keys, self.key)
+        found = union_all(
+            stored.select(*self.key, *columns, DELETED, BATCH).join(wanted, self.key, "left_semi")
+            for stored in (self._snapshots.bucketed(newest, keys), self._upserts.read_batches(upserts))
+        )
+        return latest_per_key(found, self.key, [BATCH]).drop(BATCH)
 
     def upserted(self, batch: int) -> DataFrame:
         """The entries that one batch wrote."""
@@ -143,9 +200,9 @@ class KeyedTable:
         parts = (self._snapshots, self._upserts)
         return [part.path(batch) for part in parts for batch in part.batches() if batch < newest]
 
-    def _current_batches(self) -> tuple[list[int], list[int]]:
-        newest = self._snapshots.batches()[-1:]
-        return newest, [batch for batch in self._upserts.batches() if not newest or batch > newest[0]]
+    def _current_batches(self) -> tuple[int | None, list[int]]:
+        newest = max(self._snapshots.batches(), default=None)
+        return newest, [batch for batch in self._upserts.batches() if newest is None or batch > newest]
 
 
 def _as_entries(rows: DataFrame) -> DataFrame:

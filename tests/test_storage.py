@@ -2,6 +2,7 @@ import random
 from datetime import date
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from surebook.policy.queries import gold_clustered_write
 from surebook.policy.sql import GOLD_SEGMENT_TOTALS
 from surebook.sources.batches import BatchedTable, KeyedTable
 from surebook.sources.csv_files import read_csv, read_exported_csv, write_csv
-from surebook.sources.stores import CatalogTable, Folder, create_schema
+from surebook.sources.stores import CatalogTable, Folder, Store, create_schema
 from surebook.sources.text_lines import read_lines
 from surebook.sources.workspace import shared_folder
 from tests.awkward import TRICKY_TEXT
@@ -46,18 +47,43 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
     assert tuples(lines.where("line != string(line_no)"), "line_no", "line") == [(2, "")]
 
 
-@pytest.mark.parametrize("kind", ["folder", "partitioned orc", "table"])
-def test_stores_replace_append_and_skip_known_rows(spark, tmp_path, kind):
+@pytest.fixture(params=["folder", "partitioned orc", "table", "partitioned table"])
+def store(spark, tmp_path, request) -> Store:
     create_schema(spark, tmp_path.name, str(tmp_path / "schema"))
-    store = {
+    return {
         "folder": Folder(str(tmp_path / "layer")),
         "partitioned orc": Folder(str(tmp_path / "layer"), format="orc", partition_by=("half",)),
         "table": CatalogTable(f"spark_catalog.{tmp_path.name}.layer"),
-    }[kind]
+        "partitioned table": CatalogTable(f"{tmp_path.name}.layer", partition_by=("half",)),
+    }[request.param]
 
-    def numbers(start: int, end: int):
-        return spark.range(start, end, numPartitions=1).selectExpr("id", "id div 2 AS half")
 
+@pytest.fixture
+def numbers(spark):
+    return lambda start, end: spark.range(start, end, numPartitions=1).selectExpr("id", "id div 2 AS half")
+
+
+def test_a_failed_replace_leaves_the_old_table_whole(spark, store, numbers):
+    store.replace(numbers(0, 2))
+    with pytest.raises(SparkRuntimeException):
+        store.replace(numbers(10, 20).withColumn("id", F.expr("if(id = 19, raise_error('stop'), id)")))
+    assert tuples(store.read(spark), "id") == [(0,), (1,)]
+    assert tuples(store.replace(store.read(spark).where("id = 1")), "id") == [(1,)]
+    assert tuples(store.superseded(spark)[-1].read(spark), "id") == [(0,), (1,)]
+
+
+@pytest.mark.parametrize("renames", [1, 2])
+def test_a_replace_stopped_between_its_renames_still_counts(spark, store, numbers, monkeypatch, renames):
+    store.replace(numbers(0, 2))
+    allowed = [type(store)._rename] * renames
+    with monkeypatch.context() as patched, pytest.raises(IndexError):
+        patched.setattr(type(store), "_rename", lambda *arguments: allowed.pop()(*arguments))
+        store.replace(numbers(5, 6))
+    assert tuples(store.read(spark), "id") == [(5,)]
+    assert tuples(store.append_new(numbers(5, 7), "id"), "id") == [(5,), (6,)]
+
+
+def test_stores_replace_append_and_skip_known_rows(spark, store, numbers):
     assert not store.exists(spark)
     store.replace(numbers(10, 14))
     store.replace(numbers(0, 2))
@@ -111,6 +137,17 @@ def test_a_keyed_table_behaves_like_a_dictionary_through_compactions(spark, tmp_
     assert len(table.superseded_folders()) == 6
 
 
+def test_a_few_keys_open_only_their_own_buckets(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value string", ["id"])
+    table.replace(spark.range(100).withColumn("value", F.lit("old")))
+    others = [file for file in tmp_path.rglob("*.parquet") if 42 not in pq.read_table(file)["id"].to_pylist()]
+    # Deliberately corrupted for the test, so that opening any other bucket would fail.
+    for file in others:
+        file.write_text("not Parquet")
+    assert len(others) == 7
+    assert tuples(table.entries_for(spark.range(42, 43), ["value"])) == [(42, "old", False)]
+
+
 def test_a_failed_upsert_leaves_the_table_whole(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint, value string", ["id"])
     table.replace(spark.range(2).withColumn("value", F.lit("old")))
