@@ -18,7 +18,7 @@ _SPELLINGS = {
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
-def split_fields(line: str) -> Column:
+def split_fields(line: Column | str) -> Column:
     """The texts of a line's fields, however many there are.
 
     ``from_csv`` cannot stand in for this. It does not tell how many fields it found, it fails the job on a very

@@ -28,9 +28,14 @@ class Tolerance:
     blocked: float = 0.05
 
 
-def load_bronze(spark: SparkSession, source: str | DataFrame, bronze: Store) -> DataFrame:
-    """Replace Bronze with every record of ``source``, neither cleaned nor filtered, and return it."""
-    stored = bronze.replace(policy_records(spark, source))
+def load_bronze(
+    spark: SparkSession, source: str | DataFrame, bronze: Store, multi_line: bool = False, by_header: bool = False
+) -> DataFrame:
+    """Replace Bronze with every record of ``source``, neither cleaned nor filtered, and return it.
+
+    The source and the two options are those of ``policy_records``.
+    """
+    stored = bronze.replace(policy_records(spark, source, multi_line, by_header))
     logger.info("Bronze holds %d records with schema %s", stored.count(), stored.schema.simpleString())
     return stored
 

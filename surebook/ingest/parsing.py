@@ -1,30 +1,31 @@
 """From delivered CSV to typed policy records.
 
-Deliveries come as CSV files or as a table of their lines (``file_name``, ``line_no``, ``line``). Fields are
-taken by position, whatever a header says. Nothing is trimmed or recased; a field that does not fit its type
-becomes null and the rest of the record stays.
+Deliveries come as CSV files or as a table of their lines (``file_name``, ``line_no``, ``line``), and one parser
+reads both. Fields are taken by position unless the headers are asked for. Nothing is trimmed or recased; a field
+that does not fit its type becomes null and the rest of the record stays.
 """
 
 from collections.abc import Sequence
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surebook.functions.csv_fields import split_fields, strict_cast
-from surebook.policy.schema import COLUMN_TYPES, POLICY_COLUMNS, TEXT_COLUMNS
-from surebook.sources.csv_files import read_csv
+from surebook.functions.quoting import identifier, literal
+from surebook.operators.joins import Lookup
+from surebook.policy.schema import COLUMN_TYPES, GOLD_COLUMNS, POLICY_COLUMNS, TEXT_COLUMNS
+from surebook.sources.text_lines import read_lines
+from surebook.sources.workspace import written
 
 IS_HEADER = "line_no = 1"
 IS_RECORD = "line_no != 1 AND trim(line) != ''"
 
-# Fields are read as text and converted here, because the CSV reader's own conversions are too lenient.
-_TEXT_SCHEMA = ", ".join(f"{name}_text string" for name in POLICY_COLUMNS)
 _TYPED_COLUMNS = [f"{strict_cast(f'{name}_text', kind)} AS {name}" for name, kind in COLUMN_TYPES.items()]
 
-
-def read_policy_files(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """The policy records in CSV files with headers. ``multi_line`` allows line breaks inside quotes."""
-    return read_csv(spark, path, _TEXT_SCHEMA, multi_line).selectExpr(*_TYPED_COLUMNS)
+# An extra column whose name the layers need for themselves is stored behind a prefix.
+_RESERVED_NAMES = {"file_name", "row_key", *GOLD_COLUMNS}
+_CLASH_PREFIX = "extra:"
 
 
 def parse_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -33,9 +34,7 @@ def parse_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     ``problem`` is too_few_fields, too_many_fields or bad_value, and null for a well-formed record.
     ``bad_column`` is the first column with a bad value.
     """
-    # As the output of a generator a line is split once; filters on its fields cannot copy the split.
-    split = lines.where(IS_RECORD).select(*keep, F.explode(F.array(split_fields("line"))).alias("fields"))
-    texts = split.selectExpr(
+    texts = _split_records(lines, keep).selectExpr(
         *keep,
         "size(fields) AS field_count",
         *(f"nullif(get(fields, {position}), '') AS {name}_text" for position, name in enumerate(POLICY_COLUMNS)),
@@ -60,8 +59,50 @@ def parse_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def policy_records(spark: SparkSession, source: str | DataFrame) -> DataFrame:
-    """The records of any kind of source: a path to CSV files, a table of their lines, or a typed extract."""
-    if isinstance(source, str):
-        return read_policy_files(spark, source)
-    return parse_lines(source).select(*POLICY_COLUMNS) if "line" in source.columns else source
+def parse_by_header(lines: DataFrame) -> DataFrame:
+    """One row per record line: ``file_name``, the policy columns and the extra columns of all files, as text.
+
+    Each file's own header, in lower case, says where its fields go. A column that it lacks is null.
+    """
+    header = F.min(split_fields(F.lower("line"))).alias("names")
+    headers = written(lines.where(IS_HEADER).groupBy("file_name").agg(header))
+    found = {row[0] for row in headers.select(F.explode("names")).distinct().collect()}
+    extras = {name: _stored_name(name) for name in sorted(found - {"", *POLICY_COLUMNS})}
+    places = ", ".join(f"int(array_position(names, {literal(name)})) - 1" for name in (*POLICY_COLUMNS, *extras))
+    layouts = Lookup(headers.selectExpr("file_name", f"array({places}) AS places"), ["file_name"])
+    split = _split_records(layouts.join(lines), ["file_name", "places"])
+    fields = (f"nullif(get(fields, places[{number}]), '')" for number in count())
+    texts = split.selectExpr("*", *(f"{field} AS {name}_text" for name, field in zip(POLICY_COLUMNS, fields)))
+    others = (f"{field} AS {identifier(name)}" for name, field in zip(extras.values(), fields))
+    return texts.selectExpr("file_name", *_TYPED_COLUMNS, *others)
+
+
+def extra_fields(records: DataFrame) -> Column:
+    """A record's non-null values in extra columns as name=value, in the order of their names, joined by semicolons."""
+    stored = {name.removeprefix(_CLASH_PREFIX): name for name in records.columns if name not in _RESERVED_NAMES}
+    return F.concat_ws(";", *(F.concat(F.lit(f"{name}="), identifier(stored[name])) for name in sorted(stored)))
+
+
+def policy_records(
+    spark: SparkSession, source: str | DataFrame, multi_line: bool = False, by_header: bool = False
+) -> DataFrame:
+    """The records of any kind of source: a path to CSV files, a table of their lines, or a typed extract.
+
+    ``multi_line`` allows line breaks inside quotes in the files. ``by_header`` takes columns by their names.
+    """
+    rows = read_lines(spark, source, multi_line) if isinstance(source, str) else source
+    if not {"line", "line_no"} <= set(rows.columns):
+        return rows
+    if not by_header:
+        return parse_lines(rows).select(*POLICY_COLUMNS)
+    own_name = "url_decode(replace(substring_index(file_name, '/', -1), '+', '%2B'))"
+    return parse_by_header(rows).withColumn("file_name", F.expr("file_name" if rows is source else own_name))
+
+
+def _split_records(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
+    # As the output of a generator a line is split once; filters on its fields cannot copy the split.
+    return lines.where(IS_RECORD).select(*keep, F.explode(F.array(split_fields("line"))).alias("fields"))
+
+
+def _stored_name(name: str) -> str:
+    return _CLASH_PREFIX + name if name in _RESERVED_NAMES or name.startswith(("_", _CLASH_PREFIX)) else name

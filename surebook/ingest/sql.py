@@ -35,6 +35,18 @@ PARSED_LINES = f"""(
 
 BRONZE_INGEST = f"SELECT {POLICY} FROM {PARSED_LINES}"
 
+_NAMED_VALUES = ", ".join(
+    _typed(f"fields[list_position(names, '{name}')]", kind) + f" AS {name}" for name, kind in COLUMN_TYPES.items()
+)
+
+RECORDS_BY_HEADER = f"""(
+    SELECT file_name, {_NAMED_VALUES},
+        coalesce(array_to_string([name || '=' || fields[list_position(names, name)]
+            FOR name IN list_sort(names) IF name NOT IN {tuple(COLUMN_TYPES)}], ';'), '') AS extra_fields
+    FROM (SELECT * FROM {_SPLIT_LINES} WHERE line_no <> 1)
+    LEFT JOIN (SELECT file_name, [lower(name) FOR name IN fields] AS names FROM {_SPLIT_LINES} WHERE line_no = 1)
+        USING (file_name))"""
+
 CSV_REJECT_QUARANTINE = f"""
 SELECT line_id, file_name, line_no, line, problem, bad_column FROM {PARSED_LINES} WHERE problem IS NOT NULL"""
 

@@ -4,18 +4,26 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surebook.operators.joins import Lookup
+from surebook.operators.ordered import Ordering, following, rows_before
 from surebook.sources.workspace import checkpoint, written
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """A unique ``line_id``, the ``file_name`` with its path, the ``line_no`` from 1 and the ``line``.
 
-    A large file is still read in blocks by many tasks. Lines are numbered within their block, and each block
-    is then told how many lines come before it.
+    Lines end with LF or CRLF. With ``multi_line``, one that ends inside double quotes goes on to where they close, so
+    the quotes must be balanced. Either way, a large file is read in blocks by many tasks.
     """
+    lines = _numbered_lines(spark, path)
+    whole = _joined_within_quotes(lines) if multi_line else lines
+    return whole.withColumn("line", F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"))
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines are numbered within their block, and each block is then told how many lines come before it."""
     # Written once, because the ids would differ if a second scan split the files another way.
     lines = written(
-        spark.read.text(path).selectExpr(
+        spark.read.text(path, lineSep="\n").selectExpr(
             "monotonically_increasing_id() AS line_id",
             "_metadata.file_path AS file_name",
             "_metadata.file_block_start AS block",
@@ -27,3 +35,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     offsets = checkpoint(blocks.select("file_name", "block", (last_line_no - F.col("last_id")).alias("shift")))
     numbered = Lookup(offsets, ["file_name", "block"]).join(lines, "inner")
     return numbered.selectExpr("line_id", "file_name", "line_id + shift AS line_no", "line")
+
+
+def _joined_within_quotes(lines: DataFrame) -> DataFrame:
+    """A file's lines with an odd number of quotes open and close a value in turn. Only those stretches are shuffled."""
+    place, number = ["file_name", "line_no"], F.col("line_no")
+    odd = written(lines.where(F.regexp_count("line", F.lit('"')) % 2 == 1).select(*place))
+    paired = Ordering(odd, [number], ["file_name"]).annotate(odd, earlier=rows_before(), last=following(number))
+    stretches = paired.where("earlier % 2 = 0").selectExpr(
+        "file_name", "line_no AS first", "explode(sequence(line_no, last)) AS line_no"
+    )
+    marked = Lookup(written(stretches), place).join(lines)
+    text = F.array_join(F.sort_array(F.collect_list(F.struct(number, "line")))["line"], "\n")
+    joined = marked.where("first IS NOT NULL").groupBy("file_name", F.col("first").alias("line_no"))
+    single = marked.where("first IS NULL").select(*lines.columns)
+    return single.unionByName(joined.agg(F.min("line_id").alias("line_id"), text.alias("line")))
