@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from surebook.intake.conforming import DRAW_SEED, to_policy_records
 from surebook.intake.fault_drill import FAULT_SHARE, with_faults
 from surebook.operators.grouping import value_counts
+from surebook.operators.keys import with_content_keys
 from surebook.policy.schema import POLICY_COLUMNS
 from surebook.sources.csv_files import read_csv, write_csv
 from surebook.sources.tables import SCHEMAS
@@ -20,13 +21,19 @@ logger = logging.getLogger(__name__)
 def read_upstream_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """An upstream extract from CSV files, its columns found by name and typed. Other columns are ignored.
 
-    Records without a ``row_key`` are numbered as they are read and then stored, so that every pass agrees.
+    Records without a ``row_key`` get one from their content, so the draws do not depend on how the files are ordered
+    or split. A value that does not fit its type becomes null, and a warning says how many did.
     """
-    rows = read_csv(spark, path, multi_line=multi_line, infer_types=False)
-    if "row_key" not in rows.columns:
-        rows = rows.withColumn("row_key", F.monotonically_increasing_id())
+    texts = read_csv(spark, path, multi_line=multi_line, infer_types=False)
     fields = StructType.fromDDL(SCHEMAS["upstream_extract"])
-    return written(rows.select(*(F.col(each.name).try_cast(each.dataType) for each in fields)))
+    if "row_key" not in texts.columns:
+        texts = with_content_keys(texts.select(*fields.names[1:]))
+    typed = {each.name: F.col(each.name).try_cast(each.dataType) for each in fields}
+    misfits = (F.when(F.isnotnull(name) & value.isNull(), name) for name, value in typed.items())
+    rows = written(texts.select(*typed.values(), F.array_compact(F.array(*misfits)).alias("misfits")))
+    if counts := dict(sorted(rows.select(F.explode("misfits")).groupBy("col").count().collect())):
+        logger.warning("Values that do not fit their type were read as null: %s", counts)
+    return rows.drop("misfits")
 
 
 def prepare_source(
@@ -35,6 +42,7 @@ def prepare_source(
     """Conform the extract, draw its missing fields, inject faults with the next seed and write it as CSV.
 
     Returns the published records with their ``row_key`` and ``fault_group``, which the files leave out.
+    Free text may hold line breaks, so load the files with ``multi_line``.
     """
     records = with_faults(to_policy_records(upstream, seed), seed + 1, fault_share)
     write_csv(records.select(*POLICY_COLUMNS), folder)
