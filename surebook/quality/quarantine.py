@@ -113,10 +113,10 @@ def _apply_fixes(blocked: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def _log_entries(fixed: DataFrame) -> DataFrame:
-    """An entry's id derives from the reviews behind it, so a second attempt arrives at the same ids."""
-    fixes = F.array(*(f"{name}_fix.review_id" for name in FIXABLE_FIELDS)).alias("fixes")
-    sides = fixed.select(fixes, "received.*", F.struct(*FIXABLE_FIELDS).alias("mended"))
+    """An entry's id derives from its record and its own review, so any later attempt arrives at the same id."""
+    reviews = F.create_map(*(part for name in FIXABLE_FIELDS for part in (F.lit(name), f"{name}_fix.review_id")))
+    sides = fixed.select("row_key", reviews.alias("reviews"), "received.*", F.struct(*FIXABLE_FIELDS).alias("mended"))
     corrections = [Correction(name, f"mended.{name}", FIX_RULE) for name in FIXABLE_FIELDS]
-    changes = corrected_values(sides, ["fixes", "mended"], corrections, log_nulls=True)
-    entries = stamp(changes, ["fixes"], datetime.now(UTC))
+    changes = corrected_values(sides, ["row_key", "reviews", "mended"], corrections, log_nulls=True)
+    entries = stamp(changes, ["row_key", F.expr("reviews[field_name]")], datetime.now(UTC))
     return entries.withColumn("policy_id", F.col("mended.policy_id")).select(*LOG_COLUMNS)

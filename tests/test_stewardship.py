@@ -1,4 +1,5 @@
 import math
+from bisect import bisect_left
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,16 +46,33 @@ def test_a_release_can_be_interrupted_and_repeated(spark, tmp_path, monkeypatch)
     assert (gold.read(spark).count(), log.read(spark).count()) == (3, 3)
 
 
+def test_a_fix_is_logged_once_although_another_arrives_before_the_retry(spark, tmp_path, monkeypatch):
+    fixes = [(1, 1, "fix", "age", "50", day(1)), (2, 1, "fix", "sum_assured_gbp", "900", day(2))]
+    first, both = (frame(spark, SCHEMAS["steward_reviews"], fixes[:count]) for count in (1, 2))
+    gold, log = Folder(str(tmp_path / "gold")), Folder(str(tmp_path / "log"))
+    quarantine = Quarantine(spark, str(tmp_path / "quarantine"))
+    quarantine.replace(extract(spark, {"age": 150, "sum_assured_gbp": 0}), first)
+    with monkeypatch.context() as patched:
+        patched.setattr(KeyedTable, "upsert", lambda *_: None)
+        quarantine.release(first, gold, log)
+    quarantine.release(both, gold, log)
+    assert tuples(log.read(spark), "old_value", "new_value") == [("0", "900"), ("150", "50")]
+
+
 def test_rules_that_cannot_be_applied_are_reported(spark, awkward_data, caplog):
     rule_set = rule_table.load_rules(read_table(spark, awkward_data, "gate_rules"))
     assert len(rule_set.unusable) == caplog.text.count("cannot be applied") == 6
     assert "unknown kind 'pattern'" in rule_set.unusable.values()
 
 
-def test_an_oversized_rule_table_is_refused_whole(spark, awkward_data, monkeypatch):
-    monkeypatch.setattr(rule_table, "MOST_RULES", 3)
-    with pytest.raises(ValueError, match="at most 3"):
-        rule_table.load_rules(read_table(spark, awkward_data, "gate_rules"))
+def test_thousands_of_rules_grade_a_whole_extract(spark, medium_data):
+    limits = [500.0 * number for number in range(2000)]
+    common = {"severity": "DEGRADED", "kind": "range", "column_name": "sum_assured_gbp", "message": "m"}
+    rules = [{"rule_id": number, "max_value": limit, **common} for number, limit in enumerate(limits)]
+    rule_set = rule_table.load_rules(frame(spark, SCHEMAS["gate_rules"], rules))
+    graded = rule_set.grade(read_table(spark, medium_data, "policyholders"))
+    for cover, fired in tuples(graded, "sum_assured_gbp", "rules_fired"):
+        assert fired == bisect_left(limits, cover or 0)
 
 
 def test_planted_oddities_rank_near_the_top(spark, medium_data):
