@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surebook.feed.books import CHANGE_ORDER, IS_DELETE
+from surebook.functions.dates import utc_date, utc_midnight
 from surebook.operators.joins import Lookup
 from surebook.operators.ordered import Ordering, min_before
 from surebook.policy.rules import POLICY_GATE
-from surebook.sources.batches import DELETED, KeyedTable
+from surebook.sources import files
+from surebook.sources.batches import BATCH, DELETED, KeyedTable
 from surebook.sources.workspace import checkpoint
 from surebook.streaming.base import ChangeLedger, MicroBatchJob
 
@@ -16,7 +18,7 @@ def find_spells(changes: DataFrame) -> DataFrame:
     """The runs of consecutive blocked changes of each policy, from distinct changes with their ``outcome``.
 
     ``outcome`` is null for a blocked change, and otherwise says how that change ends a spell. The changes
-    of one spell are exactly those that share the next change with an outcome.
+    of one spell are exactly those that share the next change with an outcome. A row counts as ``weight`` changes.
     """
     latest_first = [-F.unix_micros("changed_at"), F.bitwise_not("change_id")]
     ending = F.when(F.col("outcome").isNotNull(), F.struct(*CHANGE_ORDER, "outcome"))
@@ -25,7 +27,7 @@ def find_spells(changes: DataFrame) -> DataFrame:
         .annotate(changes, ending=min_before(ending))
         .where("outcome IS NULL")
         .groupBy("policy_id", "ending")
-        .agg(F.min(F.struct(*CHANGE_ORDER)).alias("first"), F.count("*").alias("bad_changes"))
+        .agg(F.min(F.struct(*CHANGE_ORDER)).alias("first"), F.sum("weight").alias("bad_changes"))
         .selectExpr(
             "first.change_id AS first_change_id",
             "policy_id",
@@ -40,7 +42,8 @@ def find_spells(changes: DataFrame) -> DataFrame:
 class BlockedSpells(MicroBatchJob):
     """Keeps a table of blocked spells current. A late change may split, lengthen or end an earlier spell.
 
-    A batch looks again only at the policies it concerns, and only from the first spell it can affect.
+    A batch looks again only at the policies it concerns, and only from their earliest new change on. How far back the
+    ledger is read thus depends on how late the batch's changes are, not on the age of the stream or of a spell.
     """
 
     _CHANGES = "change_id bigint, policy_id string, changed_at timestamp, outcome string"
@@ -53,6 +56,7 @@ class BlockedSpells(MicroBatchJob):
         super().__init__(spark, folder)
         self.changes = ChangeLedger(spark, f"{folder}/changes", self._CHANGES)
         self.spells = KeyedTable(spark, f"{folder}/spells", self._SPELLS, ["first_change_id"])
+        self._index = f"{folder}/changes/_latest_change"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         outcome = F.when(F.expr(IS_DELETE), "deleted").when(POLICY_GATE.admits(), "resolved")
@@ -64,23 +68,42 @@ class BlockedSpells(MicroBatchJob):
             return
         self.changes.add(rows, batch)
         arrived = self.changes.read_batches([batch])
-        outdated = checkpoint(self._spells_affected_by(arrived))
-        starts = arrived.where("outcome IS NULL").select("policy_id", *CHANGE_ORDER)
-        restarts = (
-            starts.union(outdated.select("policy_id", "blocked_at", "first_change_id"))
-            .groupBy("policy_id")
-            .agg(F.min(F.struct(*CHANGE_ORDER)).alias("restart"))
-        )
-        history = Lookup(restarts, ["policy_id"]).join(self.changes.read(), "inner")
-        current = find_spells(checkpoint(history.where(F.struct(*CHANGE_ORDER) >= F.col("restart"))))
+        concerned = arrived.groupBy("policy_id").agg(F.min("changed_at").alias("since"))
+        earliest = Lookup(checkpoint(concerned), ["policy_id"])
+        outdated = checkpoint(earliest.join(self.spells.read(), "inner").where("ended_at IS NULL OR ended_at >= since"))
+        recent = checkpoint(earliest.join(self._ledger_tail(arrived, batch), "inner").where("changed_at >= since"))
+        beginnings = _beginnings(outdated, recent.where(F.col(BATCH) != batch))
+        current = find_spells(checkpoint(recent.withColumn("weight", F.lit(1)).unionByName(beginnings, True)))
         entries = current.join(outdated.select("first_change_id"), "first_change_id", "full")
         self.spells.upsert(entries.withColumn(DELETED, F.col("outcome").isNull()), batch)
 
-    def _spells_affected_by(self, arrived: DataFrame) -> DataFrame:
-        """The stored spells that had not ended before the earliest new change of their policy."""
-        earliest = arrived.groupBy("policy_id").agg(F.min("changed_at").alias("earliest"))
-        spells = Lookup(earliest, ["policy_id"]).join(self.spells.read(), "inner")
-        return spells.where("ended_at IS NULL OR ended_at >= earliest")
+    def _ledger_tail(self, arrived: DataFrame, batch: int) -> DataFrame:
+        """The stored changes that are no older than the oldest in a batch.
+
+        Each batch leaves a marker under the day of its latest change, so those that ended earlier are never opened.
+        """
+        first, last = arrived.select(utc_date(F.min("changed_at")), utc_date(F.max("changed_at"))).first()
+        if first is None:
+            return arrived
+        files.touch(self.spark, f"{self._index}/{last}/{batch}")
+        days = [day for day in files.names_in(self.spark, self._index) if day >= first.isoformat()]
+        batches = [int(name) for day in days for name in files.names_in(self.spark, f"{self._index}/{day}")]
+        return self.changes.read_batches(batches).where(F.col("changed_at") >= utc_midnight(F.lit(first)))
 
     def result(self) -> DataFrame:
         return self.spells.read()
+
+
+def _beginnings(outdated: DataFrame, counted: DataFrame) -> DataFrame:
+    """Of each spell that began before its policy's new changes, the part before them, as one weighted change.
+
+    Its weight is what is left of the policy's outdated spells without the ``counted`` changes that are read again.
+    """
+    spells = outdated.selectExpr(
+        "policy_id",
+        "bad_changes AS weight",
+        "if(blocked_at < since, struct(blocked_at AS changed_at, first_change_id AS change_id), NULL) AS first",
+    )
+    parts = spells.unionByName(counted.where("outcome IS NULL").selectExpr("policy_id", "-1 AS weight"), True)
+    totals = parts.groupBy("policy_id").agg(F.sum("weight").alias("weight"), F.min("first").alias("first"))
+    return totals.where("first IS NOT NULL").select("policy_id", "weight", "first.*")
