@@ -15,11 +15,12 @@ from surebook.operators.grouping import latest_per_key
 from surebook.operators.ordered import Ordering, following, previous, sum_before
 from surebook.policy.gold import one_record_per_policy
 from surebook.policy.schema import ATTRIBUTE_COLUMNS
+from surebook.sources.workspace import written
 
 TRACKED_COLUMNS = ("customer_id", "policy_status", "months_in_arrears", "sum_assured_gbp")
 
 
-def _moment() -> Column:
+def state_time() -> Column:
     """A state's time as a number. The extract's record has no ``changed_at`` and comes before every change."""
     return F.coalesce(F.unix_micros("changed_at"), F.lit(-(2**63)))
 
@@ -29,19 +30,26 @@ def _change_states(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     return identified.selectExpr("policy_id", "changed_at", "change_id", f"{IS_DELETE} AS is_delete", *columns)
 
 
-def version_history(extract: DataFrame, changes: DataFrame, tracked: Sequence[str] = TRACKED_COLUMNS) -> DataFrame:
-    """Dated versions of each policy: a new one when a ``tracked`` column changes or the policy returns.
+def policy_states(extract: DataFrame, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each policy's record in the extract and after each instant at which it changed, stored for repeated reading.
 
-    A version is valid from its change (null for the extract's record) until the next version or delete.
     Of changes made at the same instant only the last counts.
     """
-    changed = _change_states(changes, tracked)
     # Ranking the extract's records by row_key as if it were a change id picks each policy's last one.
     extracted = extract.where("policy_id IS NOT NULL").selectExpr(
-        "policy_id", "NULL AS changed_at", "row_key AS change_id", "false AS is_delete", *tracked
+        "policy_id", "NULL AS changed_at", "row_key AS change_id", "false AS is_delete", *columns
     )
-    states = latest_per_key(extracted.unionByName(changed), ["policy_id", "changed_at"], ["change_id"])
-    ordering = Ordering(changed, [_moment()], ["policy_id"])
+    states = extracted.unionByName(_change_states(changes, columns))
+    return written(latest_per_key(states, ["policy_id", "changed_at"], ["change_id"]).drop("change_id"))
+
+
+def version_history(extract: DataFrame, changes: DataFrame, tracked: Sequence[str] = TRACKED_COLUMNS) -> DataFrame:
+    """Dated versions of each policy: a new one when a ``tracked`` column changes or the policy returns.
+
+    A version is valid from its change (null for the extract's record) until the next version or delete.
+    """
+    states = policy_states(extract, changes, tracked)
+    ordering = Ordering(states, [state_time()], ["policy_id"])
     state = F.struct("is_delete", *tracked)
     turning_points = ordering.annotate(states, before=previous(state)).where(~state.eqNullSafe(F.col("before")))
     spans = ordering.annotate(
@@ -60,7 +68,7 @@ def version_history(extract: DataFrame, changes: DataFrame, tracked: Sequence[st
 
 
 def versions_at(history: DataFrame, moment: datetime) -> DataFrame:
-    """The version of each policy that was valid at ``moment``."""
+    """The version of each policy that was valid at ``moment``. A change made at that very moment applies."""
     return history.where(
         (F.col("valid_from").isNull() | (F.col("valid_from") <= moment))
         & (F.col("valid_to").isNull() | (F.col("valid_to") > moment))
@@ -74,8 +82,8 @@ def field_changes(extract: DataFrame, changes: DataFrame) -> DataFrame:
     """
     changed = _change_states(changes, ATTRIBUTE_COLUMNS)
     starts = one_record_per_policy(extract).join(changed.select("policy_id").distinct(), "policy_id", "left_semi")
-    states = changed.distinct().unionByName(starts.withColumn("is_delete", F.lit(False)), allowMissingColumns=True)
-    ordering = Ordering(changed, [_moment(), F.zeroifnull("change_id")], ["policy_id"])
+    states = written(changed.distinct().unionByName(starts.withColumn("is_delete", F.lit(False)), True))
+    ordering = Ordering(states, [state_time(), F.zeroifnull("change_id")], ["policy_id"])
     record = F.struct(*ATTRIBUTE_COLUMNS)
     steps = (
         ordering.annotate(states, before=previous(F.struct("is_delete", record.alias("record"))))

@@ -13,6 +13,7 @@ from surebook.functions.dates import utc_midnight, utc_month
 from surebook.policy.gold import VALUATION_DATE, one_record_per_policy, to_gold
 from surebook.policy.schema import GOLD_COLUMNS, GOLD_SCHEMA, POLICY_COLUMNS
 from surebook.session import side_by_side
+from surebook.sources import files
 from surebook.sources.batches import DELETED, BatchedTable, KeyedTable
 from surebook.sources.stores import Store
 
@@ -44,8 +45,8 @@ def received_months(changes: DataFrame) -> list[date]:
 class MonthlyGoldRefresh:
     """Keeps Gold current one month of arrivals at a time, and publishes what each month moved.
 
-    The finished batches of the two tables are the record of progress, so a new instance on the same folder
-    carries on where the last one stopped.
+    Before a batch begins, a marker notes its month and a checksum of that month's changes. With the finished batches of
+    the two tables, those let a new instance on the same folder carry on where the last one stopped.
     """
 
     _MOVEMENTS = (
@@ -56,16 +57,32 @@ class MonthlyGoldRefresh:
     def __init__(self, spark: SparkSession, folder: str, valuation_date: date = VALUATION_DATE):
         self.gold = GoldBook(spark, f"{folder}/gold", valuation_date)
         self.movements = BatchedTable(spark, f"{folder}/movements", self._MOVEMENTS)
+        self._spark, self._markers = spark, f"{folder}/begun"
 
     def run(self, extract: DataFrame, changes: DataFrame, months: Sequence[date]) -> None:
-        """Merge the given months in order. Each is merged once, so name only months that are over."""
+        """Merge the given months in order.
+
+        A month that was merged before is skipped unless its changes differ from those seen then. If they do, because
+        a file has landed late, it is merged again in a further batch, which publishes only what the stragglers move.
+        """
         self.gold.start_from(extract)
+        begun = [name.split("_") for name in sorted(files.names_in(self._spark, self._markers))]
+        seen = {date.fromisoformat(month): int(checksum) for _, month, checksum in begun}
+        for batch, month, _ in begun[-1:]:
+            self._merge(changes, date.fromisoformat(month), int(batch))
+        by_month = changes.groupBy(utc_month("received_at"))
+        checksums = dict(by_month.agg(F.sum(F.xxhash64("change_id").cast("decimal(38, 0)"))).collect())
         for month in sorted(months):
-            batch = month.year * 100 + month.month
-            if self.movements.has(batch):
-                continue
-            if self.gold.table.last_batch() > batch:
+            if month not in seen and month < max(seen, default=month):
                 raise ValueError(f"Gold has already moved past {month:%Y-%m}; months must be merged in order.")
+            if month not in seen or checksums.get(month, seen[month]) != seen[month]:
+                batch, seen[month] = self.gold.table.next_batch(), int(checksums.get(month, 0))
+                files.touch(self._spark, f"{self._markers}/{batch:09}_{month}_{seen[month]}")
+                self._merge(changes, month, batch)
+
+    def _merge(self, changes: DataFrame, month: date, batch: int) -> None:
+        """Do whatever is left of a batch."""
+        if not self.movements.has(batch):
             start, end = (utc_midnight(F.add_months(F.lit(month), offset)) for offset in (0, 1))
             self.gold.merge(changes.where((F.col("received_at") >= start) & (F.col("received_at") < end)), batch)
             self.movements.append(self._moved(batch).withColumn("batch_month", F.lit(month)), batch)

@@ -1,10 +1,13 @@
 """Change feed jobs, run on the tables of a data folder."""
 
+from datetime import UTC, date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from surebook.feed.books import PolicyBook
+from surebook.feed.exposure import exposure_study
 from surebook.feed.health import daily_health
-from surebook.feed.history import field_changes, version_history
+from surebook.feed.history import field_changes, version_history, versions_at
 from surebook.feed.merges import ExtractMerge, MonthlyGoldRefresh, merge_changes, received_months, start_book
 from surebook.feed.month_end import month_end_rates
 from surebook.sources.stores import Folder
@@ -50,6 +53,18 @@ def policy_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return Folder(new_folder(spark, "history")).replace(history)
 
 
+def book_as_of(
+    spark: SparkSession, data_dir: str, moment: datetime = datetime(2025, 4, 19, 2, tzinfo=UTC)
+) -> DataFrame:
+    """Store the version history, and look up in it the whole book as it stood at a moment."""
+    return versions_at(policy_version_history(spark, data_dir), moment).drop("is_current")
+
+
+def lapse_exposure_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lapses, claims and maturities against the years at risk, for each month of the first half of 2025."""
+    return exposure_study(*read_tables(spark, data_dir, *_EXTRACT_AND_FEED), date(2025, 1, 1), date(2025, 6, 30))
+
+
 def month_end_lapse_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month-end lapse rate as reported then and as restated since."""
     return month_end_rates(*read_tables(spark, data_dir, *_EXTRACT_AND_FEED))

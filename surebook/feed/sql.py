@@ -55,6 +55,30 @@ SELECT policy_id, row_number() OVER (PARTITION BY policy_id ORDER BY changed_at
     valid_to IS NULL AS is_current
 FROM spans WHERE change_type <> 'delete'"""
 
+BOOK_AS_OF = f"""
+SELECT * EXCLUDE (is_current) FROM ({POLICY_VERSION_HISTORY})
+WHERE coalesce(valid_from <= TIMESTAMPTZ '2025-04-19 02:00:00+00', true)
+    AND coalesce(valid_to > TIMESTAMPTZ '2025-04-19 02:00:00+00', true)"""
+
+LAPSE_EXPOSURE_STUDY = f"""
+WITH states AS (
+    SELECT *, timezone('UTC', changed_at) AS since FROM {_STATES}
+    QUALIFY row_number() OVER (PARTITION BY policy_id, changed_at ORDER BY change_id DESC) = 1),
+spans AS (
+    SELECT *, lead(since) OVER w AS until, lead(if(change_type = 'delete', NULL, policy_status)) OVER w AS successor
+    FROM states WINDOW w AS (PARTITION BY policy_id ORDER BY since NULLS FIRST)),
+months AS (
+    SELECT opens, opens + INTERVAL 1 MONTH AS closes
+    FROM generate_series(TIMESTAMP '2025-01-01', TIMESTAMP '2025-06-01', INTERVAL 1 MONTH) AS series(opens)),
+parts AS (
+    SELECT *, greatest(epoch_us(least(until, closes)) - epoch_us(greatest(since, opens)), 0) AS micros,
+        if(until >= opens AND until < closes, successor, NULL) AS way_out
+    FROM spans, months WHERE change_type <> 'delete' AND policy_status = 'Active' AND {IS_TRUSTED})
+SELECT opens::DATE AS study_month, policy_type, distribution_channel, sum(micros) / 31557600e6 AS exposure_years,
+    count(*) FILTER (way_out = 'Lapsed') AS lapses, count(*) FILTER (way_out = 'Claimed') AS claims,
+    count(*) FILTER (way_out = 'Matured') AS maturities, lapses / nullif(exposure_years, 0) AS lapses_per_year
+FROM parts GROUP BY 1, 2, 3 HAVING exposure_years > 0 OR lapses + claims + maturities > 0"""
+
 MONTH_END_LAPSE_RATES = f"""
 WITH months AS (SELECT DISTINCT last_day(timezone('UTC', changed_at)::DATE) AS month_end FROM policy_changes),
 views AS (SELECT month_end, unnest(['reported', 'restated']) AS basis FROM months),

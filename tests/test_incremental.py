@@ -1,6 +1,6 @@
 """Merges and streams give the same result whatever the order, the batches, the redeliveries and the restarts."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -69,11 +69,35 @@ def test_a_refresh_stopped_between_its_two_writes_resumes(spark, tmp_path, monke
         resumed.run(records, changes, [date(2024, 12, 1)])
 
 
-def test_a_past_state_can_be_looked_up(spark):
+def test_a_file_that_lands_after_its_month_was_merged_is_caught_up(spark, tmp_path):
+    records, months = extract(spark, {}, {"policy_id": "B"}), [date(2025, 1, 1), date(2025, 2, 1)]
+    punctual = [change(1, 3), change(2, 40, policy_id="B")]
+    MonthlyGoldRefresh(spark, str(tmp_path)).run(records, feed(spark, *punctual), months)
+    refresh = MonthlyGoldRefresh(spark, str(tmp_path))
+    for _ in range(2):
+        refresh.run(records, feed(spark, *punctual, change(3, 30, "delete"), change(4, 30, policy_id="B")), months)
+    assert tuples(refresh.gold.read(), "policy_id", "last_change_id") == [("B", 2)]
+    assert tuples(refresh.movements.read(), "change_id", "action") == [(1, "update"), (2, "update"), (3, "delete")]
+    assert refresh.movements.batches() == [1, 2, 3]
+
+
+def test_a_stored_version_holds_from_its_first_instant_until_just_before_the_next(spark, tmp_path):
     changes = feed(spark, change(1, 10, months_in_arrears=1), change(2, 20, "delete"), change(3, 30, "insert"))
-    history = version_history(extract(spark, {}), changes).cache()
-    found = [tuples(versions_at(history, day(number)), "version_no") for number in (5, 10, 25, 99)]
-    assert found == [[(1,)], [(2,)], [], [(3,)]]
+    history = Folder(str(tmp_path / "history")).replace(version_history(extract(spark, {}), changes))
+    moments = [day(number) - timedelta(microseconds=early) for number in (10, 20, 30) for early in (1, 0)]
+    found = [tuples(versions_at(history, moment), "version_no") for moment in moments]
+    assert found == [[(1,)], [(2,)], [(2,)], [], [], [(3,)]]
+
+
+def test_a_long_spell_is_split_and_ended_without_opening_old_batches(spark, tmp_path):
+    job = BlockedSpells(spark, str(tmp_path))
+    job.store(job.prepare(feed(spark, change(1, 1, age=130), change(2, 2, age=130))), 1)
+    job.store(job.prepare(feed(spark, change(3, 100, age=130), change(4, 102, age=130))), 2)
+    # Deliberately corrupted for the test, so that opening the first batch would fail.
+    for file in (tmp_path / "changes" / "batch=1").glob("*.parquet"):
+        file.write_text("not Parquet")
+    job.store(job.prepare(feed(spark, change(5, 101), change(6, 103, "delete"))), 3)
+    assert tuples(job.result(), "first_change_id", "bad_changes", "outcome") == [(1, 3, "resolved"), (4, 1, "deleted")]
 
 
 @pytest.mark.parametrize(
