@@ -21,16 +21,19 @@ def key_hash(key: list[str]) -> str:
     return f"xxhash64({', '.join(map(identifier, key))})"
 
 
+def sampled(rows: DataFrame) -> DataFrame:
+    """A sample that is large enough to find cuts and common keys. Its size does not depend on that of the table."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = _SAMPLED_ROWS_PER_SLICE * min(_SLICES_PER_PARTITION * partitions, _MOST_SLICES)
+    return rows.sample(fraction=wanted / max(rows.count(), wanted), seed=0)
+
+
 def cut_points(values: DataFrame) -> list[Row]:
     """Sorted rows that cut a table of non-null numbers or strings into slices of about equal size.
 
     There are a few slices per shuffle partition. A value that fills several slices appears several times.
-    The sample behind them has a fixed size, whatever the size of the table.
     """
-    partitions = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = _SAMPLED_ROWS_PER_SLICE * min(_SLICES_PER_PARTITION * partitions, _MOST_SLICES)
-    sample = values.sample(fraction=wanted / max(values.count(), wanted), seed=0).collect()
-    return sorted(sample)[_SAMPLED_ROWS_PER_SLICE::_SAMPLED_ROWS_PER_SLICE]
+    return sorted(sampled(values).collect())[_SAMPLED_ROWS_PER_SLICE::_SAMPLED_ROWS_PER_SLICE]
 
 
 class Slices:

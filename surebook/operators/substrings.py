@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surebook.operators.joins import Lookup
+from surebook.operators.skew import sampled
 from surebook.sources.workspace import checkpoint
 
 
@@ -12,21 +13,25 @@ def join_contained(rows: DataFrame, text: str, terms: DataFrame, term: str) -> D
 
     A text is cut into all its pieces of the lengths that terms have, and the pieces are joined to the terms
     by hash. The work grows with the texts and the number of distinct lengths, not the number of terms.
+    ``rows`` are also sampled for common pieces, so store them if they are costly to compute.
     """
     distinct_terms = checkpoint(terms.where(f"{term} != ''").select(term).distinct())
     lengths = distinct_terms.select(F.collect_set(F.length(term))).scalar()
-    pieces = (
-        rows.withColumn("_lengths", lengths)
-        .selectExpr(*rows.columns, "explode(_lengths) AS _length")
-        .where(f"_length <= length({text})")
-        .selectExpr("*", f"explode(sequence(1, length({text}) - _length + 1)) AS _start")
-        .selectExpr("*", f"xxhash64(substring({text}, _start, _length)) AS _piece")
-    )
+
+    def pieces(texts: DataFrame) -> DataFrame:
+        return (
+            texts.withColumn("_lengths", lengths)
+            .selectExpr(*rows.columns, "explode(_lengths) AS _length")
+            .where(f"_length <= length({text})")
+            .selectExpr("*", f"explode(sequence(1, length({text}) - _length + 1)) AS _start")
+            .selectExpr("*", f"xxhash64(substring({text}, _start, _length)) AS _piece")
+        )
+
     hashed_terms = distinct_terms.selectExpr(term, f"xxhash64({term}) AS _piece")
     # Keeping only a term's first occurrence removes both repeats and hash collisions.
     return (
         Lookup(hashed_terms, ["_piece"])
-        .join(pieces, "inner")
+        .join(pieces(rows), "inner", like=pieces(sampled(rows)))
         .where(f"length({term}) = _length AND instr({text}, {term}) = _start")
         .select(*rows.columns, term)
     )

@@ -13,6 +13,7 @@ from surebook.operators.gate import (
     is_outside,
 )
 from surebook.operators.joins import Lookup
+from surebook.operators.skew import sampled
 from surebook.sources.workspace import checkpoint
 
 ORDER_LINE_GATE = Gate(
@@ -34,5 +35,6 @@ def grade_order_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     known_orders = orders.selectExpr("o_orderkey AS l_orderkey", "o_orderdate", "true AS order_found")
     repeated = lines.where("l_linenumber IS NOT NULL").groupBy(*_LINE_KEY).count().where("count > 1")
     repeats = Lookup(checkpoint(repeated.withColumnRenamed("count", "lines_with_number")), _LINE_KEY)
-    in_context = Lookup(known_orders, ["l_orderkey"]).join(repeats.join(lines))
+    typical = checkpoint(sampled(lines.select(*_LINE_KEY)))
+    in_context = Lookup(known_orders, ["l_orderkey"]).join(repeats.join(lines, like=typical), like=typical)
     return ORDER_LINE_GATE.grade(in_context).select(*lines.columns, "dq_reason", "dq_status")

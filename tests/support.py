@@ -47,6 +47,12 @@ def extract(spark: SparkSession, *departures: dict) -> DataFrame:
     return frame(spark, SCHEMAS["policyholders"], rows)
 
 
+def delivery(spark: SparkSession, **files: list[str]) -> DataFrame:
+    """The table of the given files' lines."""
+    lines = [(name, number, line) for name, own in files.items() for number, line in enumerate(own, start=1)]
+    return frame(spark, SCHEMAS["source_lines"], [(key, *line) for key, line in enumerate(lines)])
+
+
 def day(number: float) -> datetime:
     """An instant so many days into 2025."""
     return datetime(2025, 1, 1, tzinfo=UTC) + timedelta(days=number)
@@ -81,6 +87,22 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the plan of every query that ran inside it, as first planned."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def latest_id() -> int:
+        spark.range(0).collect()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    first = latest_id()
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.ui.explainMode": "simple"}):
+        yield plans
+    plans += [store.execution(number).get().physicalPlanDescription() for number in range(first + 1, latest_id())]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

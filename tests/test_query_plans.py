@@ -5,7 +5,8 @@ import re
 import pytest
 
 from surebook.catalogue import all_queries
-from tests.support import plan_of
+from surebook.sources.batches import KeyedTable
+from tests.support import executed_plans, plan_of
 
 QUERIES = all_queries()
 
@@ -36,3 +37,31 @@ def test_many_columns_share_one_scan(spark, small_data, name):
 @pytest.mark.parametrize("name", ["extract_field_diff", "book_movement", "annual_lapse_experience"])
 def test_comparing_extracts_shuffles_each_once(spark, small_data, name):
     assert plan_of(QUERIES[name](spark, small_data)).count("hashpartitioning(policy_id") == 2
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_order_lines_are_read_three_times_and_each_join_runs_once(spark, small_data):
+    with executed_plans(spark) as plans:
+        QUERIES["order_line_gate"](spark, small_data).collect()
+    # Counting the rows reads no column, only the files' footers.
+    assert len(re.findall(r"FileScan parquet \[l_", "".join(plans))) == 3
+    assert "".join(plans).count("SortMergeJoin") == 2
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize(("name", "feed_scans"), [("policy_version_history", 1), ("change_field_audit", 2)])
+def test_histories_do_not_read_their_inputs_over_and_over(spark, small_data, name, feed_scans):
+    with executed_plans(spark) as plans:
+        QUERIES[name](spark, small_data).collect()
+    scans = ["".join(plans).count(f"/{table}.parquet") for table in ("policyholders", "policy_changes")]
+    assert scans == [1, feed_scans]
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_stored_book_is_joined_where_it_lies(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"])
+    table.replace(spark.range(100).selectExpr("id", "id AS value"))
+    table.upsert(spark.range(5).selectExpr("id", "-id AS value"), 1)
+    for rows in (table.read(), table.entries_for(spark.range(50), ["value"])):
+        from_join_to_snapshot = re.search(r"(?s)SortMergeJoin.*?Bucketed: true", plan_of(rows))[0]
+        assert "Exchange" not in from_join_to_snapshot
