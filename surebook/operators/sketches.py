@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surebook.functions.numbers import is_finite
@@ -10,8 +10,14 @@ from surebook.operators.frames import stack_columns
 
 # 2**14 registers: 8 kB per sketch and a standard error of 0.8%.
 _REGISTER_BITS = 14
-# A quantile's position is off by at most one part in this many. A sketch's size grows in proportion.
-_QUANTILE_ACCURACY = 4_000
+# A sketch misplaces a value by at most one part in this many, and passes on as many points, which doubles that error.
+_QUANTILE_ACCURACY = 2_500
+# The map tasks' sketches are merged in this many shards, so no task receives one from every map task.
+_SHARDS = 256
+
+
+def _shard() -> Column:
+    return F.spark_partition_id() % _SHARDS
 
 
 def distinct_sketches(rows: DataFrame, cell: Sequence[str], column: str) -> DataFrame:
@@ -19,7 +25,9 @@ def distinct_sketches(rows: DataFrame, cell: Sequence[str], column: str) -> Data
     # The sketch would pass over an empty string, so it is given each value's hash instead.
     hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
     sketch = F.hll_sketch_agg(hashed, _REGISTER_BITS)
-    return rows.groupBy(*cell).agg(F.count("*").alias("records"), sketch.alias("sketch"))
+    shards = rows.withColumn("_shard", _shard()).groupBy(*cell, "_shard")
+    parts = shards.agg(F.count("*").alias("records"), sketch.alias("sketch"))
+    return parts.groupBy(*cell).agg(F.sum("records").alias("records"), F.hll_union_agg("sketch").alias("sketch"))
 
 
 def distinct_subtotals(sketches: DataFrame, cell: Sequence[str], name: str) -> DataFrame:
@@ -33,25 +41,38 @@ def distinct_subtotals(sketches: DataFrame, cell: Sequence[str], name: str) -> D
 
 
 def quantiles(rows: DataFrame, group: Sequence[str], measures: Sequence[str], percentiles: Sequence[int]) -> DataFrame:
-    """Approximate percentiles of the finite values of several measures per group, from one scan."""
-    fractions = [percentile / 100 for percentile in percentiles]
+    """Approximate percentiles of the finite values of several measures per group, from one scan.
+
+    Each shard is boiled down to evenly spaced values, and those are ranked with their shard's weight.
+    """
+    fractions = " ".join(str(step / _QUANTILE_ACCURACY) for step in range(1, _QUANTILE_ACCURACY + 1))
+    grid = F.split(F.lit(fractions), " ").cast("array<double>")
 
     def summary(measure: str) -> Column:
         number = F.col(measure).cast("double")
         finite = F.when(is_finite(number), number)
         return F.struct(
             F.lit(measure).alias("measure"),
-            F.count(finite).alias("value_count"),
-            F.percentile_approx(finite, fractions, _QUANTILE_ACCURACY).alias("values"),
+            F.count(finite).alias("weight"),
+            F.percentile_approx(finite, grid, _QUANTILE_ACCURACY).alias("points"),
         )
 
-    return (
-        rows.groupBy(*group)
+    points = (
+        rows.withColumn("_shard", _shard())
+        .groupBy(*group, "_shard")
         .agg(F.array(*map(summary, measures)).alias("summaries"))
         .select(*group, F.inline("summaries"))
-        .select("*", F.posexplode("values").alias("position", "approx_value"))
-        .withColumn("percentile", F.get(F.lit(list(percentiles)), "position"))
-        .select(*group, "measure", "percentile", "value_count", "approx_value")
+        .select(*group, "measure", "weight", F.explode("points").alias("value"))
+    )
+    whole = Window.partitionBy(*group, "measure")
+    ranked = points.withColumns(
+        {"reached": F.sum("weight").over(whole.orderBy("value")), "total": F.sum("weight").over(whole)}
+    )
+    return (
+        ranked.withColumn("percentile", F.explode(F.lit(list(percentiles))))
+        .where("reached >= total * (percentile / 100)")
+        .groupBy(*group, "measure", "percentile", F.expr(f"total DIV {_QUANTILE_ACCURACY} AS value_count"))
+        .agg(F.min("value").alias("approx_value"))
     )
 
 
