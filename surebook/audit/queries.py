@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from surebook.audit.evidence import export_evidence
 from surebook.audit.log import Run, correction_entries, gate_entries, search
-from surebook.audit.reports import answer_requests, run_report, trace_to_source
+from surebook.audit.reports import answer_requests, completeness, run_report, trace_to_source
 from surebook.functions.draws import Draws
 from surebook.operators.changes import corrected_values
 from surebook.operators.sampling import stratified_sample
+from surebook.policy.gold import PRIOR_VALUATION_DATE
 from surebook.policy.rules import POLICY_GATE
 from surebook.quality.mappings import CLEAN_UP_CORRECTIONS, with_mapped_values
 from surebook.sources.stores import Folder
@@ -58,6 +59,11 @@ def audit_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_report(read_table(spark, data_dir, "audit_history"))
 
 
+def audit_completeness_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrections that the prior extract called for, against those that its run logged."""
+    return completeness(*read_tables(spark, data_dir, "prior_policyholders", "audit_history"), PRIOR_VALUATION_DATE)
+
+
 def audit_policy_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the source has mended each logged fault."""
     return trace_to_source(*read_tables(spark, data_dir, "audit_history", "policyholders"))

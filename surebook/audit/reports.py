@@ -1,13 +1,17 @@
 """Answers to auditors' questions about the log."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from surebook.functions.dates import utc_date
+from surebook.functions.dates import utc_date, utc_midnight
 from surebook.functions.numbers import total
+from surebook.operators.changes import corrected_values
 from surebook.operators.joins import Lookup
 from surebook.operators.substrings import join_contained
 from surebook.policy.gold import one_record_per_policy
+from surebook.policy.rules import POLICY_GATE
 from surebook.policy.schema import TEXT_COLUMNS
 from surebook.sources.workspace import checkpoint
 
@@ -28,7 +32,7 @@ def answer_requests(requests: DataFrame, log: DataFrame) -> DataFrame:
     A null or empty text asks for the whole log. Each distinct text is answered once.
     """
     asked = requests.selectExpr("request_id", "search_text", "lower(ifnull(search_text, '')) AS term")
-    policies = log.groupBy("policy_id").agg(*_entry_totals()).withColumn("folded_id", F.lower("policy_id"))
+    policies = checkpoint(log.groupBy("policy_id").agg(*_entry_totals())).withColumn("folded_id", F.lower("policy_id"))
     answers = (
         join_contained(policies, "folded_id", asked, "term")
         .unionByName(policies.withColumn("term", F.lit("")))
@@ -79,6 +83,27 @@ def run_report(log: DataFrame) -> DataFrame:
     )
 
 
+def completeness(extract: DataFrame, log: DataFrame, run_day: date) -> DataFrame:
+    """Per correction, the entries that an extract calls for against those logged on its run's UTC day.
+
+    The ``verdict`` is complete, unlogged or unsupported. Both sides are counted in one aggregate, without a join.
+    """
+    corrections, key = POLICY_GATE.corrections(), ["policy_id", "old_value", "new_value"]
+    start, end = (utc_midnight(F.lit(run_day + timedelta(days))) for days in (0, 1))
+    that_day = log.where((F.col("transformed_at") >= start) & (F.col("transformed_at") < end))
+    logged = that_day.where(F.col("field_name").isin([each.field for each in corrections]))
+    due = corrected_values(extract, ["policy_id"], corrections)
+    verdict = """CASE WHEN due_entries = logged_entries THEN 'complete'
+                      WHEN due_entries > logged_entries THEN 'unlogged' ELSE 'unsupported' END"""
+    return (
+        due.selectExpr(*key, "true AS is_due")
+        .unionByName(logged.selectExpr(*key, "false AS is_due"))
+        .groupBy(*key)
+        .agg(F.expr("count_if(is_due) AS due_entries"), F.expr("count_if(NOT is_due) AS logged_entries"))
+        .withColumn("verdict", F.expr(verdict))
+    )
+
+
 def trace_to_source(log: DataFrame, extract: DataFrame) -> DataFrame:
     """Per policy and text field in the log, its last correction and whether the source has mended it since."""
     last = F.max_by(F.struct("old_value", "new_value"), F.struct("transformed_at", "transformation_id"))

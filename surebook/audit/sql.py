@@ -63,6 +63,19 @@ FROM (
     FROM audit_history)
 GROUP BY 1, 2"""
 
+AUDIT_COMPLETENESS_CHECK = f"""
+WITH due AS (
+    SELECT policy_id, old_value, new_value, count(*) AS n FROM {gate_corrections("prior_policyholders")} GROUP BY ALL),
+logged AS (
+    SELECT policy_id, old_value, new_value, count(*) AS n FROM audit_history
+    WHERE field_name = 'gender' AND timezone('UTC', transformed_at)::DATE = DATE '2024-01-01' GROUP BY ALL)
+SELECT coalesce(d.policy_id, l.policy_id) AS policy_id, coalesce(d.old_value, l.old_value) AS old_value,
+    coalesce(d.new_value, l.new_value) AS new_value,
+    coalesce(d.n, 0) AS due_entries, coalesce(l.n, 0) AS logged_entries,
+    ['unsupported', 'complete', 'unlogged'][2 + sign(due_entries - logged_entries)] AS verdict
+FROM due d FULL JOIN logged l ON d.policy_id IS NOT DISTINCT FROM l.policy_id
+    AND d.old_value = l.old_value AND d.new_value = l.new_value"""
+
 _FIELD_VALUES = " ".join(f"WHEN '{name}' THEN r.{name}" for name in TEXT_COLUMNS)
 
 AUDIT_POLICY_TRACE = f"""
