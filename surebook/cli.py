@@ -11,16 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from surebook.audit.evidence import export_evidence
 from surebook.audit.log import search
 from surebook.catalogue import all_queries
+from surebook.feed.history import version_history, versions_at
 from surebook.feed.merges import MonthlyGoldRefresh, received_months
 from surebook.ingest.loading import Tolerance, load_accepted_files, load_bronze
-from surebook.ingest.parsing import read_policy_files
 from surebook.intake.conforming import DRAW_SEED
 from surebook.intake.fault_drill import FAULT_SHARE
-from surebook.plans.dashboard import Extracts
+from surebook.plans.dashboard import Extracts, search_corrections
 from surebook.plans.full_run import Destinations, run_flow
 from surebook.plans.source_preparation import prepare_source, read_upstream_csv
 from surebook.policy.gold import VALUATION_DATE
 from surebook.session import start_session
+from surebook.sources.csv_files import write_csv
 from surebook.sources.stores import Folder, create_schema
 from surebook.sources.tables import SCHEMAS
 from surebook.sources.text_lines import read_lines
@@ -58,13 +59,14 @@ def _run(options: argparse.Namespace) -> None:
         destinations = Destinations.in_catalog(options.schema, f"{options.folder}/runs", options.format)
     else:
         destinations = Destinations.in_folder(options.folder, options.format)
-    run_flow(spark, _records(spark, options), destinations, options.valuation_date, options.run_id)
+    run_flow(spark, _source(spark, options), destinations, options.valuation_date, options.run_id, **_dialect(options))
 
 
 def _ingest(options: argparse.Namespace) -> None:
     """Only replace Bronze."""
     spark = start_session()
-    load_bronze(spark, _records(spark, options), Folder(f"{options.folder}/bronze", format=options.format))
+    bronze = Folder(f"{options.folder}/bronze", format=options.format)
+    load_bronze(spark, _source(spark, options), bronze, **_dialect(options))
 
 
 def _validate(options: argparse.Namespace) -> None:
@@ -81,7 +83,7 @@ def _prepare(options: argparse.Namespace) -> None:
 
 
 def _refresh(options: argparse.Namespace) -> None:
-    """Merge each finished month of a Parquet change feed into Gold, once."""
+    """Merge each finished month of a Parquet change feed into Gold, and catch up on files that landed late."""
     spark = start_session()
     extract, changes = spark.read.parquet(options.extract), spark.read.parquet(options.source)
     this_month = datetime.now(UTC).date().replace(day=1)
@@ -106,10 +108,31 @@ def _evidence(options: argparse.Namespace) -> None:
 
 
 def _dashboard(options: argparse.Namespace) -> None:
-    """Print the dashboard from the extracts of a run."""
+    """Preview the dashboard from the extracts of a run, or write its panels in full."""
     extracts = Extracts.read(start_session(), f"{options.folder}/extracts")
-    for panel in (extracts.figures(), extracts.duration_profile(), search(extracts.corrections, options.search)):
-        _show(panel)
+    corrections = search(extracts.corrections, options.search)
+    panels = {"figures": extracts.figures(), "durations": extracts.duration_profile(), "corrections": corrections}
+    for name, panel in panels.items():
+        if options.output:
+            write_csv(panel, f"{options.output}/{name}")
+        else:
+            _show(panel)
+
+
+def _search(options: argparse.Namespace) -> None:
+    """Write all corrections in a folder of extracts whose policy id matches a pattern, as CSV."""
+    search_corrections(start_session(), options.source, options.text, options.folder)
+
+
+def _history(options: argparse.Namespace) -> None:
+    """Store every policy's dated versions, from a Parquet change feed and the extract that it starts from."""
+    read = start_session().read.parquet
+    Folder(options.folder).replace(version_history(read(options.extract), read(options.source)))
+
+
+def _as_of(options: argparse.Namespace) -> None:
+    """Store the book as it stood at a moment, from a stored version history."""
+    Folder(options.folder).replace(versions_at(Folder(options.source).read(start_session()), options.moment))
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -127,10 +150,17 @@ def _list(_options: argparse.Namespace) -> None:
         print(f"{name:30} {inspect.getdoc(query)}")
 
 
-def _records(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    if options.parquet:
-        return spark.read.parquet(options.source)
-    return read_policy_files(spark, options.source, options.multi_line)
+def _source(spark: SparkSession, options: argparse.Namespace) -> str | DataFrame:
+    return spark.read.parquet(options.source) if options.parquet else options.source
+
+
+def _dialect(options: argparse.Namespace) -> dict[str, bool]:
+    return {"multi_line": options.multi_line, "by_header": options.by_header}
+
+
+def _utc_time(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
 def _show(rows: DataFrame) -> None:
@@ -156,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     for each in (run, ingest, prepare):
         each.add_argument("--multi-line", action="store_true", help="quoted values may hold line breaks")
     for each in (run, ingest):
+        each.add_argument("--by-header", action="store_true", help="take columns by name, and keep extra ones")
         each.add_argument("--parquet", action="store_true", help="the source is a typed Parquet extract, not CSV")
         each.add_argument("--format", default="parquet", help="the data source in which layers are stored")
     run.add_argument("--schema", help="store the layers as tables in this catalog schema, not in the folder")
@@ -169,16 +200,20 @@ def _parser() -> argparse.ArgumentParser:
     validate.add_argument("--most-blocked", type=float, default=Tolerance.blocked, metavar="SHARE")
 
     refresh, stream = job("refresh", _refresh), job("stream", _stream)
-    refresh.add_argument("--extract", required=True, help="the Parquet extract from which the feed starts")
+    for each in (refresh, job("history", _history)):
+        each.add_argument("--extract", required=True, help="the Parquet extract from which the feed starts")
     stream.add_argument("--extract", help="the Parquet extract from which the gold and lapse-rates jobs start")
     stream.add_argument("--job", required=True, choices=_STREAM_JOBS)
     stream.add_argument("--every", help="an interval such as '5 minutes'; without one, stop when caught up")
 
+    job("as-of", _as_of).add_argument("--moment", required=True, type=_utc_time, help="an ISO time; UTC by default")
     job("evidence", _evidence)
+    job("search", _search).add_argument("--text", default="", help="a regular expression; without one, all match")
 
     dashboard = command("dashboard", _dashboard)
     dashboard.add_argument("folder", help="the folder that a run wrote to")
     dashboard.add_argument("--search", default="", help="show only corrections whose policy id matches this pattern")
+    dashboard.add_argument("--output", help="a folder to write each panel to, in full and as CSV")
 
     query = command("query", _query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name")

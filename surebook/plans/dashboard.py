@@ -1,12 +1,13 @@
 """The four CSV extracts that serve the dashboard, and the figures it shows, computed from those files."""
 
+import logging
 from dataclasses import dataclass, fields
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surebook.audit.log import LOG_COLUMNS, LOG_SCHEMA
+from surebook.audit.log import LOG_COLUMNS, LOG_SCHEMA, search
 from surebook.lapse.rates import for_display
 from surebook.operators.frames import union_all
 from surebook.operators.gate import STATUSES
@@ -16,6 +17,8 @@ from surebook.quality.summaries import reason_summary, status_summary
 from surebook.session import side_by_side
 from surebook.sources.csv_files import read_exported_csv, write_csv
 
+logger = logging.getLogger(__name__)
+
 _SCHEMAS = {
     "gold": GOLD_SCHEMA,
     "statuses": "dq_status string, count bigint",
@@ -69,3 +72,16 @@ class Extracts:
         ]
         figures = union_all(panel.toDF("panel", "label", "amount", "base") for panel in panels)
         return figures.withColumn("ratio", F.try_divide("amount", "base"))
+
+
+def search_corrections(spark: SparkSession, extracts: str, text: str, output: str) -> DataFrame:
+    """Write every exported correction whose policy id matches ``text`` to ``output`` as CSV, and return it as stored.
+
+    Only the corrections in the folder of ``extracts`` are read, so no stored layer is needed.
+    """
+    corrections = read_exported_csv(spark, f"{extracts}/corrections", LOG_SCHEMA)
+    write_csv(search(corrections, text), output)
+    answer = read_exported_csv(spark, output, LOG_SCHEMA)
+    matching, entries = side_by_side(spark, [answer.count, corrections.count])
+    logger.info("%d of the extract's %d entries match %r", matching, entries, text)
+    return answer

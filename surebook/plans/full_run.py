@@ -4,21 +4,23 @@ The source is parsed once. Every later step reads only the columns it needs from
 is cached and a restart can begin at any step.
 """
 
+import hashlib
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surebook.audit.log import LOG_SCHEMA, gate_entries
-from surebook.ingest.parsing import policy_records
+from surebook.ingest.loading import load_bronze
 from surebook.plans.dashboard import Extracts
 from surebook.plans.journal import Journal
 from surebook.policy.gold import VALUATION_DATE, to_gold
 from surebook.policy.rules import POLICY_GATE
-from surebook.policy.schema import GOLD_SCHEMA, SEGMENT_COLUMNS
+from surebook.policy.schema import GOLD_SCHEMA, POLICY_SCHEMA, SEGMENT_COLUMNS
 from surebook.session import side_by_side
 from surebook.sources.stores import CatalogTable, Folder, Store
 
@@ -69,31 +71,27 @@ def run_flow(
     valuation_date: date | None = VALUATION_DATE,
     run_id: str | None = None,
     on_progress: Callable[[str], None] = logger.info,
+    *,
+    multi_line: bool = False,
+    by_header: bool = False,
 ) -> RunReport:
     """Replace Bronze and Gold, append the gate's corrections to the log and export the extracts.
 
-    ``source`` is a path to CSV files, a table of their lines or a typed extract. Calling again with the same
-    ``run_id`` resumes that run: finished steps are skipped and no log entry is added twice. ``on_progress``
+    ``source`` is a path to CSV files, a table of their lines or a typed extract. ``multi_line`` allows line breaks
+    inside quotes, and ``by_header`` takes columns by their names and keeps extra ones.
+
+    Calling again with the same ``run_id`` and source resumes that run: finished steps are skipped and no log entry is
+    added twice. If something else has replaced Bronze before the run finished, it starts over. ``on_progress``
     is told "<step> stored" when the data of a step (bronze, gold, audit, extracts) has been written, and
     "<step> done" when the journal has recorded that.
     """
     journal = Journal(spark, destinations.journal, run_id)
-    records = policy_records(spark, source)
-    if "row_key" not in records.columns and destinations.bronze.format != "parquet":
-        # Only Parquet can tell a record's place in its file, so in other formats Bronze has to store a key.
-        records = records.withColumn("row_key", F.monotonically_increasing_id())
-    flow = _Flow(spark, records, destinations, valuation_date, journal)
-    steps = {"bronze": flow.write_bronze, "gold": flow.write_gold, "audit": flow.append_corrections}
-    if destinations.extracts:
-        steps["extracts"] = flow.export_extracts
-    for step, perform in steps.items():
-        if journal.is_done(step):
-            continue
-        perform()
-        on_progress(f"{step} stored")
-        journal.mark_done(step)
-        on_progress(f"{step} done")
-    report = RunReport(journal.run.id, *side_by_side(spark, [flow.bronze.count, flow.gold.count, flow.log.count]))
+    flow = _Flow(spark, destinations, valuation_date, journal, on_progress)
+    if not journal.is_done("run"):
+        flow.finish(partial(load_bronze, spark, source, destinations.bronze, multi_line, by_header))
+        journal.mark_done("run")
+    layers = (destinations.bronze.read(spark, POLICY_SCHEMA), flow.gold, flow.log)
+    report = RunReport(journal.run.id, *side_by_side(spark, [layer.count for layer in layers]))
     logger.info("Finished %s", report)
     return report
 
@@ -103,14 +101,10 @@ class _Flow:
     """The steps of one run, and the stored layers through which they pass their data."""
 
     spark: SparkSession
-    records: DataFrame
     to: Destinations
     valuation_date: date | None
     journal: Journal
-
-    @property
-    def bronze(self) -> DataFrame:
-        return self.to.bronze.read(self.spark, self.records.schema)
+    on_progress: Callable[[str], None]
 
     @property
     def gold(self) -> DataFrame:
@@ -120,26 +114,48 @@ class _Flow:
     def log(self) -> DataFrame:
         return self.to.audit.read(self.spark, LOG_SCHEMA)
 
-    def write_bronze(self) -> None:
-        self.to.bronze.replace(self.records)
+    def finish(self, write_bronze: Callable[[], DataFrame]) -> None:
+        """Do what is left. A step counts as done only for the very Bronze that it was done with."""
+        bronze = self._own_bronze(write_bronze)
+        version, steps = _version_of(bronze), {"gold": self._write_gold, "audit": self._append_corrections}
+        if self.to.extracts:
+            steps["extracts"] = self._export_extracts
+        for step, perform in steps.items():
+            if not self.journal.is_done(f"{step}-{version}"):
+                perform(bronze)
+                self._record(step, version)
+
+    def _own_bronze(self, write_bronze: Callable[[], DataFrame]) -> DataFrame:
+        if self.journal.is_retry and self.to.bronze.exists(self.spark):
+            stored = self.to.bronze.read(self.spark)
+            if self.journal.is_done(f"bronze-{_version_of(stored)}"):
+                return stored
+        bronze = write_bronze()
+        self._record("bronze", _version_of(bronze))
+        return bronze
+
+    def _record(self, step: str, version: str) -> None:
+        self.on_progress(f"{step} stored")
+        self.journal.mark_done(f"{step}-{version}")
+        self.on_progress(f"{step} done")
 
-    def write_gold(self) -> None:
-        self.to.gold.replace(to_gold(self.bronze, self.valuation_date))
+    def _write_gold(self, bronze: DataFrame) -> None:
+        self.to.gold.replace(to_gold(bronze, self.valuation_date))
 
-    def append_corrections(self) -> None:
-        entries = gate_entries(_with_row_key(self.bronze), self.journal.run)
+    def _append_corrections(self, bronze: DataFrame) -> None:
+        entries = gate_entries(bronze, self.journal.run)
         if self.journal.is_retry:
             self.to.audit.append_new(entries, "transformation_id")
         else:
             self.to.audit.append(entries)
 
-    def export_extracts(self) -> None:
+    def _export_extracts(self, bronze: DataFrame) -> None:
+        # Each run appends files of its own, so their statistics let this filter skip the rows of all other runs.
         corrections = self.log.where(F.col("transformed_at") == self.journal.run.started_at)
-        Extracts.of(POLICY_GATE.grade(self.bronze), self.gold, corrections).export(self.to.extracts)
+        Extracts.of(POLICY_GATE.grade(bronze), self.gold, corrections).export(self.to.extracts)
 
 
-def _with_row_key(bronze: DataFrame) -> DataFrame:
-    """Records that came without a key are told apart by their place in Bronze's Parquet files."""
-    if "row_key" in bronze.columns:
-        return bronze
-    return bronze.withColumn("row_key", F.struct("_metadata.file_path", "_metadata.row_index"))
+def _version_of(layer: DataFrame) -> str:
+    """A name that changes whenever a layer is written, as Spark gives the files of every write new names."""
+    names = sorted(path.rpartition("/")[2] for path in layer.inputFiles())
+    return hashlib.sha256(" ".join(names).encode()).hexdigest()[:16]

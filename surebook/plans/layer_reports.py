@@ -31,6 +31,19 @@ def layer_totals(spark: SparkSession, stored: Destinations) -> DataFrame:
     )
 
 
+def snapshot_totals(spark: SparkSession, stored: Destinations) -> DataFrame:
+    """The rows, policies and cover that a new reader finds in Bronze and in Gold."""
+    return union_all(
+        store.read(spark, POLICY_SCHEMA).select(
+            F.lit(layer).alias("layer"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("policy_id").alias("policy_count"),
+            total("sum_assured_gbp").alias("total_sum_assured"),
+        )
+        for layer, store in (("bronze", stored.bronze), ("gold", stored.gold))
+    )
+
+
 def layer_breakdown(spark: SparkSession, stored: Destinations) -> DataFrame:
     """Rows, policies and cover in Bronze by policy status, in Gold by quality status and in the log by field."""
     bronze, gold, log = _layers(spark, stored)

@@ -1,22 +1,24 @@
 """Whole flows, run on the tables of a data folder into fresh destinations."""
 
 import uuid
+from collections.abc import Sequence
 from contextlib import suppress
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surebook.audit.log import Run, gate_entries
+from surebook.ingest.parsing import extra_fields
 from surebook.operators.frames import union_all
-from surebook.plans.dashboard import Extracts
+from surebook.plans.dashboard import Extracts, search_corrections
 from surebook.plans.full_run import Destinations, run_flow
 from surebook.plans.layer_reports import layer_breakdown, layer_totals, record_trail
 from surebook.plans.source_preparation import prepare_source
 from surebook.policy.gold import VALUATION_DATE, to_gold
 from surebook.policy.rules import POLICY_GATE
-from surebook.policy.schema import GOLD_SCHEMA
+from surebook.policy.schema import GOLD_COLUMNS, GOLD_SCHEMA, POLICY_SCHEMA
+from surebook.sources.csv_files import write_csv
 from surebook.sources.stores import create_schema
 from surebook.sources.tables import read_table, read_tables
 from surebook.sources.workspace import checkpoint, new_folder
@@ -24,11 +26,28 @@ from surebook.sources.workspace import checkpoint, new_folder
 
 def full_run_to_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole flow from the delivered CSV files into folders, and return stored Gold."""
-    folders = Destinations.in_folder(new_folder(spark, "run"))
+    folders = _new_destinations(spark)
     run_flow(spark, read_table(spark, data_dir, "source_lines"), folders, VALUATION_DATE)
     return folders.gold.read(spark, GOLD_SCHEMA)
 
 
+def full_run_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole flow with columns taken by each file's header, and return stored Gold with its extra fields."""
+    folders = _new_destinations(spark)
+    run_flow(spark, read_table(spark, data_dir, "source_lines"), folders, by_header=True)
+    gold = folders.gold.read(spark)
+    return gold.select("file_name", *GOLD_COLUMNS, extra_fields(gold).alias("extra_fields"))
+
+
+def full_run_from_upstream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the upstream extract as CSV, run the whole flow on those files and return Gold and blocked records."""
+    source, folders = new_folder(spark, "source"), _new_destinations(spark)
+    prepare_source(read_table(spark, data_dir, "upstream_extract"), source)
+    run_flow(spark, source, folders, multi_line=True)
+    blocked = POLICY_GATE.grade(folders.bronze.read(spark, POLICY_SCHEMA).where(~POLICY_GATE.admits()))
+    return folders.gold.read(spark, GOLD_SCHEMA).unionByName(blocked, allowMissingColumns=True)
+
+
 def full_run_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole flow into named tables, on top of the log so far, and break down each stored layer."""
     root, schema = new_folder(spark, "run"), f"surebook_{uuid.uuid4().hex}"
@@ -41,7 +60,7 @@ def full_run_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_run_successive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the flow on the prior extract and twice on the current one, measuring the layers after each run."""
-    layers = _layers_only(spark)
+    layers = _new_destinations(spark)
     extracts = read_tables(spark, data_dir, "prior_policyholders", "policyholders", "policyholders")
     measured = []
     for number, extract in enumerate(extracts, start=1):
@@ -52,7 +71,7 @@ def full_run_successive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: break one run off twice, finish it, repeat it, then trace each record through the layers."""
-    layers, run = _layers_only(spark), Run()
+    layers, run = _new_destinations(spark), Run()
     extract = read_table(spark, data_dir, "policyholders")
     for last_event in ("bronze done", "audit stored", None, None):
         with suppress(_BreakOff):
@@ -62,7 +81,7 @@ def full_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the flow on the current extract and count what each stored layer holds."""
-    layers = _layers_only(spark)
+    layers = _new_destinations(spark)
     run_flow(spark, read_table(spark, data_dir, "policyholders"), layers)
     return layer_totals(spark, layers)
 
@@ -77,6 +96,16 @@ def csv_extract_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return _exported_extracts(spark, data_dir).gold
 
 
+def audit_extract_search(spark: SparkSession, data_dir: str, texts: Sequence[str] = ("pol-[0-9]", "")) -> DataFrame:
+    """Export a run's corrections, search the files for each text and return the stored answers."""
+    root = new_folder(spark, "search")
+    write_csv(gate_entries(read_table(spark, data_dir, "policyholders"), Run()), f"{root}/corrections")
+    return union_all(
+        search_corrections(spark, root, text, f"{root}/answer-{number}").select(F.lit(text).alias("search_text"), "*")
+        for number, text in enumerate(texts)
+    )
+
+
 def prepare_source_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the upstream extract as a policy source with injected faults, and return its records."""
     return prepare_source(read_table(spark, data_dir, "upstream_extract"), new_folder(spark, "source"))
@@ -88,8 +117,8 @@ def _exported_extracts(spark: SparkSession, data_dir: str) -> Extracts:
     return Extracts.read(spark, folder)
 
 
-def _layers_only(spark: SparkSession) -> Destinations:
-    return replace(Destinations.in_folder(new_folder(spark, "run")), extracts=None)
+def _new_destinations(spark: SparkSession) -> Destinations:
+    return Destinations.in_folder(new_folder(spark, "run"))
 
 
 class _BreakOff(Exception):

@@ -1,7 +1,7 @@
 """What each flow must leave behind, in DuckDB SQL, for the tests to compare with."""
 
 from surebook.audit.sql import gate_corrections
-from surebook.ingest.sql import BRONZE_INGEST
+from surebook.ingest.sql import BRONZE_INGEST, RECORDS_BY_HEADER
 from surebook.policy.sql import ELIGIBLE, GOLD, GRADED, IS_TRUSTED, LAPSE_COUNTS, gold
 from surebook.quality.sql import DQ_REASON_SUMMARY, DQ_SCORECARD
 
@@ -9,6 +9,13 @@ _CORRECTIONS = gate_corrections("policyholders")
 
 FULL_RUN_TO_FOLDERS = f"SELECT * FROM {gold(f'({BRONZE_INGEST})')}"
 
+FULL_RUN_BY_HEADER = f"SELECT * EXCLUDE (extra_fields), extra_fields FROM {gold(RECORDS_BY_HEADER)}"
+
+SEARCHED_CORRECTIONS = f"""
+SELECT search_text, policy_id, field_name, old_value, new_value, rule_applied
+FROM (VALUES ('pol-[0-9]'), ('')) AS texts(search_text)
+JOIN {_CORRECTIONS} ON search_text = '' OR regexp_matches(policy_id, search_text, 'i')"""
+
 FULL_RUN_TO_CATALOG = f"""
 SELECT layer, category, count(*) AS row_count, count(DISTINCT policy_id) AS policy_count,
     sum(cover)::BIGINT AS total_sum_assured

@@ -1,8 +1,9 @@
 """Whole runs, from the library and from the command line."""
 
 import csv
+import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import replace
 
 import pytest
@@ -10,26 +11,36 @@ import pytest
 from surebook.catalogue import all_queries
 from surebook.cli import main
 from surebook.feed.books import GoldBook
-from surebook.ingest.parsing import parse_lines, read_policy_files
+from surebook.ingest.loading import load_bronze, load_with_rejects
+from surebook.ingest.parsing import extra_fields, parse_lines, policy_records
 from surebook.ingest.sql import BRONZE_INGEST, DELIVERY_VALIDATION
+from surebook.plans import queries
 from surebook.plans.dashboard import Extracts
 from surebook.plans.full_run import Destinations, run_flow
 from surebook.plans.journal import Journal
+from surebook.plans.source_preparation import prepare_source, read_upstream_csv
+from surebook.plans.sql import SEARCHED_CORRECTIONS
+from surebook.policy.schema import POLICY_COLUMNS
+from surebook.sources.stores import Folder, create_schema
 from surebook.sources.tables import SCHEMAS, read_table
 from tests.awkward import csv_line
 from tests.comparing import assert_matches_sql
-from tests.support import SOUND_RECORD, change, extract, feed, frame, tuples
+from tests.support import SOUND_RECORD, change, delivery, extract, feed, frame, settings, tuples
+
+
+def as_files(lines, folder, line_break: str = "\n") -> str:
+    files = defaultdict(list)
+    for row in lines.orderBy("line_no").collect():
+        files[row.file_name] += [""] * (row.line_no - 1 - len(files[row.file_name])) + [row.line]
+    folder.mkdir()
+    for name, own in files.items():
+        (folder / name).write_bytes(line_break.join(own).encode())
+    return str(folder)
 
 
 @pytest.fixture
 def delivered_files(spark, small_data, tmp_path) -> str:
-    files = defaultdict(list)
-    for row in read_table(spark, small_data, "source_lines").orderBy("line_no").collect():
-        files[row.file_name].append(row.line)
-    (tmp_path / "delivered").mkdir()
-    for name, lines in files.items():
-        (tmp_path / "delivered" / name).write_text("\n".join(lines), encoding="utf-8")
-    return str(tmp_path / "delivered")
+    return as_files(read_table(spark, small_data, "source_lines"), tmp_path / "delivered")
 
 
 @pytest.fixture
@@ -43,7 +54,72 @@ def file_with_copies(tmp_path) -> str:
 
 
 def test_files_give_the_same_records_as_their_lines(spark, small_data, delivered_files):
-    assert_matches_sql(read_policy_files(spark, delivered_files), BRONZE_INGEST, small_data)
+    assert_matches_sql(policy_records(spark, delivered_files), BRONZE_INGEST, small_data)
+
+
+@pytest.mark.parametrize(("line_break", "by_header"), [("\n", False), ("\r\n", False), ("\n", True)])
+def test_awkward_files_give_the_same_bronze_as_their_lines(spark, awkward_data, tmp_path, line_break, by_header):
+    more = delivery(spark, **{"blank+first é%.csv": ["", "POL-1,a,40", "\t"], "wide": ["age", "POL-2" + ",x" * 30_000]})
+    lines, bronze = read_table(spark, awkward_data, "source_lines").union(more), Folder(str(tmp_path / "bronze"))
+    from_files = load_bronze(spark, as_files(lines, tmp_path / "files", line_break), bronze, by_header=by_header)
+    assert tuples(from_files) == tuples(policy_records(spark, lines, by_header=by_header))
+
+
+def test_quoted_line_breaks_survive_however_a_file_is_split(spark, tmp_path):
+    notes = ["plain", 'a\n\n"b",\r\n', "\n", '""\n'] * 50
+    with open(tmp_path / "notes.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("id", "note"), *enumerate(notes)])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        records = policy_records(spark, str(tmp_path), multi_line=True)
+    assert tuples(records.selectExpr("int(policy_id)", "customer_id")) == list(enumerate(notes))
+
+
+@pytest.mark.parametrize("data", ["large_data", "awkward_data"])
+def test_a_published_source_is_loaded_without_losing_or_altering_a_record(spark, request, data):
+    def as_loaded(value):
+        return None if value == "" or (isinstance(value, float) and not math.isfinite(value)) else value
+
+    folder = request.getfixturevalue(data)
+    published = queries.prepare_source_extract(spark, folder).select(*POLICY_COLUMNS).collect()
+    loaded = queries.full_run_from_upstream(spark, folder).select(*POLICY_COLUMNS).collect()
+    assert Counter(map(tuple, loaded)) == Counter(tuple(map(as_loaded, row)) for row in published)
+
+
+def test_columns_are_found_by_header_and_extra_ones_reach_gold(spark, tmp_path):
+    reordered = ["AGE,Policy_Id,a.b `c`,dq_status", "40,A,x,own,surplus"]
+    lines = delivery(spark, a=reordered, b=["policy_id,zone", "B,", "C,z"])
+    folders = Destinations.in_folder(str(tmp_path))
+    run_flow(spark, lines, folders, by_header=True)
+    gold = folders.gold.read(spark)
+    assert tuples(gold, "file_name", "policy_id", "age", "zone", "dq_status", extra_fields(gold)) == [
+        ("a", "A", 40, None, "PASS", "a.b `c`=x;dq_status=own"),
+        ("b", "B", None, None, "PASS", ""),
+        ("b", "C", None, "z", "PASS", "zone=z"),
+    ]
+
+
+def test_well_formed_records_and_rejects_are_both_stored(spark, tmp_path):
+    sound, misfit = (csv_line({**SOUND_RECORD, "age": age}.values()) for age in (47, "old"))
+    records, rejects = Folder(str(tmp_path / "records")), Folder(str(tmp_path / "rejects"))
+    load_with_rejects(delivery(spark, a=["header", sound, misfit, "short"]), records, rejects)
+    assert tuples(records.read(spark), "line_no", *POLICY_COLUMNS) == [(2, *SOUND_RECORD.values())]
+    assert tuples(rejects.read(spark), "line_no", "problem") == [(3, "bad_value"), (4, "too_few_fields")]
+
+
+def test_a_keyless_upstream_file_gives_the_same_source_in_any_order_and_split(spark, tmp_path, caplog, monkeypatch):
+    monkeypatch.setattr("surebook.operators.keys._COPIES_PER_BLOCK", 16)
+    header = ",".join(column.split()[0] for column in SCHEMAS["upstream_extract"].split(",")[1:])
+    lines = [f"customer-{max(number, 99)},{number or 'old' if number < 2 else 40},Male" for number in range(300)]
+    sources = []
+    for size in ("500", "100000"):
+        (tmp_path / f"{size}.csv").write_text("\n".join([header, *lines]))
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": size}):
+            upstream = read_upstream_csv(spark, str(tmp_path / f"{size}.csv"))
+        sources.append(tuples(prepare_source(upstream, str(tmp_path / size), fault_share=0)))
+        random.Random(0).shuffle(lines)
+    assert sources[0] == sources[1]
+    assert len({row[1] for row in sources[0]}) == len(lines)
+    assert "{'age': 1}" in caplog.text
 
 
 def test_lines_split_as_pythons_csv_module_joined_them(spark):
@@ -113,6 +189,58 @@ def test_a_half_stored_append_is_completed(spark, tmp_path):
     assert folders.audit.read(spark).select("transformed_at").distinct().count() == 1
 
 
+@pytest.mark.parametrize("last_event", ["bronze done", "audit stored"])
+def test_a_retry_after_another_run_logs_its_own_corrections_once(spark, tmp_path, last_event):
+    first, second = (extract(spark, *[{"policy_id": name, "gender": "f"}] * 2).drop("row_key") for name in "AB")
+    folders = replace(Destinations.in_folder(str(tmp_path)), extracts=None)
+
+    def stop(event: str) -> None:
+        if event == last_event:
+            raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        run_flow(spark, first, folders, run_id="first", on_progress=stop)
+    for source, run_id in ((second, "second"), (first, "first"), (second, "second")):
+        run_flow(spark, source, folders, run_id=run_id)
+    assert tuples(folders.audit.read(spark), "policy_id") == [("A",), ("A",), ("B",), ("B",)]
+    for layer in (folders.bronze, folders.gold):
+        assert tuples(layer.read(spark), "policy_id") == [("A",), ("A",)]
+
+
+def test_gold_in_the_catalog_is_clustered(spark, tmp_path):
+    create_schema(spark, tmp_path.name, str(tmp_path / "tables"))
+    tables = Destinations.in_catalog(tmp_path.name, str(tmp_path / "runs"))
+    run_flow(spark, extract(spark, *({"policy_type": name} for name in "CABCABCAB")).repartition(3), tables)
+    assert "".join(row.policy_type for row in tables.gold.read(spark).collect()) == "AAABBBCCC"
+
+
+@pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
+def test_a_search_of_the_extract_returns_every_match_in_full(spark, request, data):
+    folder, stamps = request.getfixturevalue(data), ["transformation_id", "transformed_at"]
+    answers = queries.audit_extract_search(spark, folder)
+    assert_matches_sql(answers.drop(*stamps), SEARCHED_CORRECTIONS, folder)
+    assert answers.select(*stamps).dropna().distinct().count() == answers.where("search_text = ''").count()
+
+
+def test_command_line_search_and_dashboard_write_whole_answers(spark, tmp_path):
+    long_id = "POL-" + "7" * 100
+    records = extract(spark, *[{"policy_id": long_id, "gender": "m"}] * 70, {"gender": "m"})
+    run_flow(spark, records, Destinations.in_folder(str(tmp_path / "out")))
+    main(["search", str(tmp_path / "out" / "extracts"), str(tmp_path / "answer"), "--text", "pol-7"])
+    main(["dashboard", str(tmp_path / "out"), "--search", "pol-7", "--output", str(tmp_path / "panels")])
+    for folder in ("answer", "panels/corrections"):
+        assert tuples(spark.read.csv(str(tmp_path / folder), header=True), "policy_id") == [(long_id,)] * 70
+
+
+def test_command_line_looks_up_a_past_book(spark, tmp_path):
+    start, changes, history, book = (str(tmp_path / name) for name in ("start", "changes", "history", "book"))
+    extract(spark, {}).write.parquet(start)
+    feed(spark, change(1, 10, policy_status="Lapsed"), change(2, 20)).write.parquet(changes)
+    main(["history", changes, history, "--extract", start])
+    main(["as-of", history, book, "--moment", "2025-01-11"])
+    assert tuples(spark.read.parquet(book), "version_no", "policy_status") == [(2, "Lapsed")]
+
+
 def test_a_run_id_cannot_leave_the_journal_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="run id"):
         Journal(spark, str(tmp_path), "../elsewhere")
