@@ -110,4 +110,5 @@ def _targets(sized: DataFrame, recipe: Recipe) -> tuple[DataFrame, float]:
     ranked = drying.annotate(wanted, supplied=sum_before(supply), retired=sum_before(weight))
     levels = (budget - F.col("supplied")) / F.greatest(all_weights - F.col("retired"), weight)
     level = ranked.select(F.max(levels)).first()[0] or 0.0
-    return sources.select("source", "source_size", F.least(supply, level * F.zeroifnull(weight)).alias("target")), budget
+    target = F.least(supply, level * F.zeroifnull(weight))
+    return sources.select("source", "source_size", target.alias("target")), budget

@@ -48,6 +48,7 @@ KINDS = list(PERSONAL_CUES)
 
 _CUE_WORDS = 3
 _CAPITALISED = r"\p{Lu}\p{Ll}{1,24}+"
+_TITLE = f"(?iu:{'|'.join(PERSONAL_CUES['name'])})"
 _BYTE = r"0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
@@ -126,10 +127,7 @@ FINDERS = (
         valid=_fits(r"\A((?!000|666|9)[0-9]{3}-(?!00)..-(?!0000)|[A-CEGHJ-PR-TW-Z][A-CEGHJ-NPR-TW-Z])"),
     ),
     Finder("address", rf"[0-9](?<![\w.-].)[0-9]{{0,3}}(?: {_CAPITALISED}){{2,3}}"),
-    Finder(
-        "name",
-        rf"(?=\p{{Lu}})(?<!\p{{L}})(?!(?iu:{'|'.join(PERSONAL_CUES['name'])}) ){_CAPITALISED}(?: {_CAPITALISED}){{1,2}}",
-    ),
+    Finder("name", rf"(?=\p{{Lu}})(?<!\p{{L}})(?!{_TITLE} ){_CAPITALISED}(?: {_CAPITALISED}){{1,2}}"),
 )
 
 
@@ -161,7 +159,8 @@ def _impersonal(candidate: Column) -> Column:
 
 
 def _announced(candidate: Column) -> Column:
-    return F.when(_by_kind(candidate, {kind: _mentions(candidate, "cues", cues) for kind, cues in PERSONAL_CUES.items()}), 1)
+    tests = {kind: _mentions(candidate, "cues", cues) for kind, cues in PERSONAL_CUES.items()}
+    return F.when(_by_kind(candidate, tests), 1)
 
 
 LABELERS: dict[str, Callable[[Column], Column]] = {

@@ -193,6 +193,8 @@ def _layout(text: bytes) -> np.ndarray:
         b"compressed": 100 * len(zlib.compress(text, 1)) / size,
     }
     bins = [
-        b"%b %d %d" % (name, steps, steps * math.log2(1 + value)) for name, value in measures.items() for steps in (1, 4)
+        b"%b %d %d" % (name, steps, steps * math.log2(1 + value))
+        for name, value in measures.items()
+        for steps in (1, 4)
     ]
     return word_hashes(bins).view(np.int64)

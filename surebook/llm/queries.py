@@ -81,7 +81,8 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The probability that each document is of good quality, by its content, by its metadata and by both."""
     scored = score_quality(*read_tables(spark, sf_dir, "documents", "labels"), metadata=["source", "lang"])
-    return scored.selectExpr("doc_id", "quality_score", "quality_score >= 0.5 AS keep", "content_score", "metadata_score")
+    views = "content_score", "metadata_score"
+    return scored.selectExpr("doc_id", "quality_score", "quality_score >= 0.5 AS keep", *views)
 
 
 def _listed(spans: Column) -> Column:
