@@ -6,7 +6,8 @@ A group of copies may hold a third of the corpus, so the pairs within a group ar
 2. Nodes whose signatures agree on a band share a bucket. Each is checked against its buckets' first nodes only,
    which unites nearly all true copies at a few checks per node.
 3. Where a bucket still holds several groups, it is cut into tiles of bounded size. Tasks screen the nodes of
-   different groups with a bound that cannot miss a link, and only the pairs that survive are checked.
+   different groups with a bound that cannot miss a link, and propose just enough pairs to connect the survivors.
+4. Where one of those proposals fails its check, the groups that are still apart are screened again in full.
 
 Every check compares the two full sets of shingles. No bucket is capped.
 """
@@ -15,7 +16,7 @@ from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations, islice, pairwise, product
+from itertools import combinations, islice, product
 from operator import eq
 from typing import NamedTuple
 
@@ -28,7 +29,8 @@ from pyspark.sql import functions as F
 from surebook.llm.rows import may_be_among, packed, row_key
 from surebook.llm.superminhash import band_keys, signatures
 from surebook.llm.texts import each_text, gram_hashes, per_text, word_hashes
-from surebook.llm.union_find import components
+from surebook.llm.union_find import DisjointSets, components
+from surebook.operators.frames import union_all
 from surebook.operators.joins import Lookup
 from surebook.sources.workspace import written
 
@@ -37,6 +39,7 @@ BLOCK_NODES = 256
 _PROMISING_MEETINGS = 3
 _PARITY_BITS_PER_SHINGLE = 4
 _PAIRS_PER_BATCH = 10_000
+_PROPOSAL = "a bigint, b bigint, bucket bigint"
 
 
 @dataclass(frozen=True)
@@ -134,12 +137,23 @@ def _links(docs: DataFrame, nodes: DataFrame, similarity: Similarity, block_node
     details = written(_details(docs, involved, similarity))
     texts = Lookup(details.select("node", "text"), ["node"])
 
+    def screened(nodes_by_bucket: DataFrame, known: list[DataFrame], sparing: bool) -> DataFrame:
+        rooted = written(_with_roots(nodes_by_bucket.drop("leader"), components(_confirmed(known))))
+        tiles = _tiles(rooted, details.drop("text"), block_nodes)
+        proposed = tiles.mapInArrow(partial(_screen, similarity=similarity, sparing=sparing), _PROPOSAL)
+        return _checked(proposed, texts, similarity)
+
     meetings = members.where("node != leader").groupBy(F.col("node").alias("a"), F.col("leader").alias("b")).count()
-    plain_links = _verified(meetings.where(F.col("count") >= _PROMISING_MEETINGS), texts, similarity)
-    members = written(_with_roots(members.drop("leader"), components(plain_links)))
-    tiles = _tiles(members, details.drop("text"), block_nodes)
-    remaining = tiles.mapInArrow(partial(_screen, similarity=similarity), "a bigint, b bigint")
-    return plain_links.unionByName(_verified(remaining, texts, similarity))
+    checks = [_checked(meetings.where(F.col("count") >= _PROMISING_MEETINGS), texts, similarity)]
+    checks.append(screened(members, checks, sparing=True))
+    doubtful = Lookup(written(checks[-1].where("NOT is_link").select("bucket").distinct()), ["bucket"])
+    if not doubtful.is_empty:
+        checks.append(screened(doubtful.join(members, "left_semi"), checks, sparing=False))
+    return _confirmed(checks)
+
+
+def _confirmed(checks: list[DataFrame]) -> DataFrame:
+    return union_all(checked.where("is_link").select("a", "b") for checked in checks)
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -154,15 +168,17 @@ def _details(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataF
     return texts.dropDuplicates(["row_key"]).join(wanted, "row_key").drop("row_key").withColumn("parity", parity)
 
 
-def _verified(pairs: DataFrame, texts: Lookup, similarity: Similarity) -> DataFrame:
+def _checked(pairs: DataFrame, texts: Lookup, similarity: Similarity) -> DataFrame:
+    """Pairs of nodes ``a`` and ``b``, stored with ``is_link``."""
+
     def confirm(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
         return pa.array(map(similarity.links, each_text(firsts), each_text(seconds)), pa.bool_())
 
-    pairs = written(pairs.select("a", "b"))
-    halves = texts.join(pairs.selectExpr("a AS node", "b"), "inner")
-    both = texts.join(halves.selectExpr("node AS a", "text AS other", "b AS node"), "inner", pairs.toDF("a", "node"))
-    similar = F.arrow_udf(confirm, "boolean")(F.col("text").cast("binary"), F.col("other").cast("binary"))
-    return written(both.where(similar).selectExpr("a", "node AS b"))
+    rows = pairs = written(pairs)
+    for end in ("a", "b"):
+        joined = texts.join(rows.withColumn("node", F.col(end)), "inner", like=pairs.selectExpr(f"{end} AS node"))
+        rows = joined.selectExpr(*rows.columns, f"binary(text) AS text_{end}")
+    return written(rows.select(*pairs.columns, F.arrow_udf(confirm, "boolean")("text_a", "text_b").alias("is_link")))
 
 
 def _parity(hashes: np.ndarray) -> bytes:
@@ -196,7 +212,8 @@ def _tiles(members: DataFrame, details: DataFrame, block_nodes: int) -> DataFram
     tiles = placed.where("block != partner OR outside > 1").groupBy(
         "bucket", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
     )
-    return tiles.agg(F.collect_list(member).alias("members")).selectExpr("low = high AS is_diagonal", "members")
+    gathered = tiles.agg(F.collect_list(member).alias("members"))
+    return gathered.selectExpr("bucket", "low = high AS is_diagonal", "members")
 
 
 class _Member(NamedTuple):
@@ -209,36 +226,51 @@ class _Member(NamedTuple):
     earlier_bands: bytes
 
 
-def _screen(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    survivors = (
-        {"a": a.node, "b": b.node}
+_Pair = tuple[_Member, _Member]
+
+
+def _screen(batches: Iterable[pa.RecordBatch], similarity: Similarity, sparing: bool) -> Iterator[pa.RecordBatch]:
+    proposals = (
+        {"a": a.node, "b": b.node, "bucket": bucket}
         for batch in batches
-        for a, b in _meetings(batch)
-        if a.root != b.root and _may_link(a, b, similarity) and not _met_earlier(a, b)
+        for bucket, meetings in _meetings_by_tile(batch)
+        for a, b in _proposals(meetings, similarity, sparing)
     )
-    while found := list(islice(survivors, _PAIRS_PER_BATCH)):
+    while found := list(islice(proposals, _PAIRS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(found)
 
 
-def _meetings(tiles: pa.RecordBatch) -> Iterator[tuple[_Member, _Member]]:
+def _meetings_by_tile(tiles: pa.RecordBatch) -> Iterator[tuple[int, Iterable[_Pair]]]:
     fields = zip(*(field.to_numpy(zero_copy_only=False).tolist() for field in tiles["members"].flatten().flatten()))
     members = (
         _Member(*head, 8 * len(parity), int.from_bytes(parity, "little"), earlier) for *head, parity, earlier in fields
     )
-    for is_diagonal, (start, end) in zip(tiles["is_diagonal"].tolist(), pairwise(tiles["members"].offsets.tolist())):
-        tile = list(islice(members, end - start))
-        if is_diagonal:
-            yield from combinations(tile, 2)
-        else:
-            yield from product([m for m in tile if not m.is_across], [m for m in tile if m.is_across])
-
-
-def _may_link(a: _Member, b: _Member, similarity: Similarity) -> bool:
+    columns = (tiles["bucket"], tiles["is_diagonal"], tiles["members"].value_lengths())
+    for bucket, is_diagonal, size in zip(*(column.tolist() for column in columns)):
+        tile = list(islice(members, size))
+        sides = ([member for member in tile if member.is_across == side] for side in (False, True))
+        yield bucket, combinations(tile, 2) if is_diagonal else product(*sides)
+
+
+def _proposals(meetings: Iterable[_Pair], similarity: Similarity, sparing: bool) -> list[_Pair]:
+    """The pairs that may link two groups or, if ``sparing``, the closest of them that connect the same groups."""
+    survivors = [
+        (unshared / (a.size + b.size), a, b)
+        for a, b in meetings
+        if a.root != b.root
+        and similarity.allows(a.size + b.size, unshared := _least_unshared(a, b))
+        and not _met_earlier(a, b)
+    ]
+    groups = DisjointSets()
+    return [(a, b) for _, a, b in sorted(survivors) if groups.unite(a.root, b.root) or not sparing]
+
+
+def _least_unshared(a: _Member, b: _Member) -> int:
     """Shared shingles cancel in the two bitmaps, so each bit that differs stands for at least one unshared shingle."""
     width, differing = min(a.width, b.width), a.parity ^ b.parity
     while beyond := differing >> width:
         differing = beyond ^ (differing & (1 << width) - 1)
-    return similarity.allows(a.size + b.size, max(differing.bit_count(), abs(a.size - b.size)))
+    return max(differing.bit_count(), abs(a.size - b.size))
 
 
 def _met_earlier(a: _Member, b: _Member) -> bool:

@@ -21,6 +21,26 @@ from surebook.sources.workspace import written
 LINKS_PER_TASK = 250_000
 
 
+class DisjointSets:
+    """Union-find with path halving. A set is named after its lowest member."""
+
+    def __init__(self):
+        self._parent: dict[int, int] = {}
+
+    def find(self, node: int) -> int:
+        """The name of a node's set."""
+        while (parent := self._parent.get(node, node)) != node:
+            self._parent[node] = self._parent.get(parent, parent)
+            node = self._parent[node]
+        return node
+
+    def unite(self, a: int, b: int) -> bool:
+        """Join two nodes' sets, and say whether they were apart."""
+        low, high = sorted((self.find(a), self.find(b)))
+        self._parent[high] = low
+        return low != high
+
+
 def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each ``node`` that occurs in a stored table of links ``a``, ``b``, with a ``root`` that its component shares."""
     levels = []
@@ -53,22 +73,8 @@ def _local_roots(batches: Iterable[pa.RecordBatch], limit: int, seed: int) -> It
         nodes = np.array(share, np.int64).ravel()
         drawn = scramble(scramble(nodes.view(np.uint64)) + seed).view(np.int64)
         tickets, first_seen, numbers = np.unique(drawn, return_index=True, return_inverse=True)
-        roots = _unite(len(tickets), numbers.reshape(-1, 2).tolist())
-        nodes = nodes[first_seen]
+        sets = DisjointSets()
+        for a, b in numbers.reshape(-1, 2).tolist():
+            sets.unite(a, b)
+        nodes, roots = nodes[first_seen], [sets.find(number) for number in range(len(tickets))]
         yield pa.record_batch({"node": nodes, "root": nodes[roots], "ticket": tickets[roots]})
-
-
-def _unite(size: int, links: list[list[int]]) -> list[int]:
-    """The lowest member of each node's set, by union-find with path halving."""
-    parent = list(range(size))
-
-    def find(node: int) -> int:
-        while parent[node] != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for a, b in links:
-        low, high = sorted((find(a), find(b)))
-        parent[high] = low
-    return [find(node) for node in range(size)]
