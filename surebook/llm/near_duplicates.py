@@ -3,11 +3,11 @@
 A group of copies may hold a third of the corpus, so the pairs within a group are never listed:
 
 1. Documents with the same set of shingles become one node.
-2. Nodes whose signatures agree on a band share a bucket. Each is checked against its buckets' first nodes only,
-   which unites nearly all true copies at a few checks per node.
+2. Nodes whose signatures agree on a band share a bucket. Each is checked only against its buckets' most central
+   nodes, which unites nearly all true copies at a few checks per node.
 3. Where a bucket still holds several groups, it is cut into tiles of bounded size. Tasks screen the nodes of
    different groups with a bound that cannot miss a link, and propose just enough pairs to connect the survivors.
-4. Where one of those proposals fails its check, the groups that are still apart are screened again in full.
+4. Groups that a failed proposal leaves apart are screened again, and all of their surviving pairs are checked.
 
 Every check compares the two full sets of shingles. No bucket is capped.
 """
@@ -37,7 +37,7 @@ from surebook.sources.workspace import written
 BLOCK_NODES = 256
 # Unrelated texts that meet in a bucket seldom meet again. Pairs with fewer meetings wait for the cheaper screening.
 _PROMISING_MEETINGS = 3
-_PARITY_BITS_PER_SHINGLE = 4
+_PARITY_BITS_PER_SHINGLE, _LEAST_PARITY_BITS = 4, 512
 _PAIRS_PER_BATCH = 10_000
 _PROPOSAL = "a bigint, b bigint, bucket bigint"
 
@@ -127,31 +127,50 @@ def _signed(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _links(docs: DataFrame, nodes: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
     """Verified links that connect any two similar nodes that share a bucket."""
-    banded = nodes.selectExpr("node", "bands", f"explode(sequence(0, {similarity.bands - 1})) AS band").selectExpr(
-        "node", "band", "xxhash64(band, substring(bands, 8 * band + 1, 8)) AS bucket"
-    )
-    buckets = banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
-    shared = Lookup(written(buckets.where("size > 1").drop("size")), ["bucket"])
-    members = written(shared.join(banded, "inner"))
-    involved = written(nodes.join(members.select("node").distinct(), "node"))
+    members = written(_bucket_members(nodes, similarity.bands))
+    involved = written(nodes.join(members.groupBy("node").agg(F.sum("size").alias("company")), "node"))
     details = written(_details(docs, involved, similarity))
     texts = Lookup(details.select("node", "text"), ["node"])
 
-    def screened(nodes_by_bucket: DataFrame, known: list[DataFrame], sparing: bool) -> DataFrame:
-        rooted = written(_with_roots(nodes_by_bucket.drop("leader"), components(_confirmed(known))))
-        tiles = _tiles(rooted, details.drop("text"), block_nodes)
+    def screened(rooted: DataFrame, sparing: bool) -> DataFrame:
+        tiles = _tiles(written(rooted), details.drop("text"), block_nodes)
         proposed = tiles.mapInArrow(partial(_screen, similarity=similarity, sparing=sparing), _PROPOSAL)
         return _checked(proposed, texts, similarity)
 
-    meetings = members.where("node != leader").groupBy(F.col("node").alias("a"), F.col("leader").alias("b")).count()
-    checks = [_checked(meetings.where(F.col("count") >= _PROMISING_MEETINGS), texts, similarity)]
-    checks.append(screened(members, checks, sparing=True))
-    doubtful = Lookup(written(checks[-1].where("NOT is_link").select("bucket").distinct()), ["bucket"])
-    if not doubtful.is_empty:
-        checks.append(screened(doubtful.join(members, "left_semi"), checks, sparing=False))
+    checks = [_checked(_pairs_with_leaders(members, involved), texts, similarity)]
+    checks.append(screened(_with_roots(members, components(_confirmed(checks))), sparing=True))
+    failed = checks[-1].where("NOT is_link")
+    if not failed.isEmpty():
+        roots = components(_confirmed(checks))
+        apart = Lookup(written(_groups_left_apart(failed, roots)), ["bucket", "root"])
+        checks.append(screened(apart.join(written(_with_roots(members, roots)), "left_semi"), sparing=False))
     return _confirmed(checks)
 
 
+def _bucket_members(nodes: DataFrame, bands: int) -> DataFrame:
+    """One row per node and bucket that it shares with another, with the bucket's ``band`` and ``size``."""
+    banded = nodes.selectExpr("node", "bands", f"explode(sequence(0, {bands - 1})) AS band").selectExpr(
+        "node", "band", "xxhash64(band, substring(bands, 8 * band + 1, 8)) AS bucket"
+    )
+    shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    return Lookup(written(shared), ["bucket"]).join(banded, "inner")
+
+
+def _pairs_with_leaders(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """A bucket is led by the node with the most company in all its buckets, which tends to be the least edited copy."""
+    ranked = members.join(nodes.select("node", "company"), "node").groupBy("bucket")
+    leaders = written(ranked.agg(F.max(F.struct("company", "node"))["node"].alias("b")))
+    pairs = Lookup(leaders, ["bucket"]).join(members.selectExpr("bucket", "node AS a")).where("a != b")
+    return pairs.groupBy("a", "b").count().where(F.col("count") >= _PROMISING_MEETINGS)
+
+
+def _groups_left_apart(failed: DataFrame, roots: DataFrame) -> DataFrame:
+    """A link that was not proposed had a path of proposals in its place, so both its groups border on a failed one."""
+    ends = _with_roots(failed.select("*", F.explode(F.array("a", "b")).alias("node")), roots)
+    pairs = ends.groupBy("bucket", "a", "b").agg(F.collect_set("root").alias("roots")).where("size(roots) > 1")
+    return pairs.select("bucket", F.explode("roots").alias("root")).distinct()
+
+
 def _confirmed(checks: list[DataFrame]) -> DataFrame:
     return union_all(checked.where("is_link").select("a", "b") for checked in checks)
 
@@ -183,7 +202,7 @@ def _checked(pairs: DataFrame, texts: Lookup, similarity: Similarity) -> DataFra
 
 def _parity(hashes: np.ndarray) -> bytes:
     """A bitmap in which each shingle flips one bit. Its width is a power of two, so a wider one can be folded to it."""
-    width = 1 << max(_PARITY_BITS_PER_SHINGLE * len(hashes), 512).bit_length()
+    width = 1 << max(_PARITY_BITS_PER_SHINGLE * len(hashes), _LEAST_PARITY_BITS).bit_length()
     return np.packbits(np.bincount((hashes % width).astype(np.int64), minlength=width) & 1).tobytes()
 
 
