@@ -51,7 +51,7 @@ def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """
     keys, known = rows.select(key), stored.select(key)
     if fits_broadcast(keys):
-        known = F.broadcast(known.join(F.broadcast(keys), key, "left_semi"))
+        known = F.broadcast(known.join(F.broadcast(keys), key, "left_semi").distinct())
     return rows.distinct().join(known, key, "left_anti").select(*rows.columns)
 
 
