@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from surebook.functions.text import name_based_uuid
 from surebook.operators.changes import Correction, corrected_values
-from surebook.operators.keys import with_content_keys
+from surebook.operators.keys import with_copy_numbers
 from surebook.policy.rules import POLICY_GATE
 from surebook.sources.tables import SCHEMAS
 
@@ -52,13 +52,13 @@ def correction_entries(
     """One entry, with its ``record_key``, per value that ``corrections`` change.
 
     Policy ids may be null or repeated, so entries are told apart by ``record_key``, which must be unique.
-    Where records have no such column, the entries are numbered by their content, which a retry repeats.
+    Where records have no such column, an entry's key is its content and its number among its copies.
     """
     if record_key in records.columns:
         changes = corrected_values(records, [record_key, "policy_id"], corrections)
     else:
-        numbered = with_content_keys(corrected_values(records, ["policy_id"], corrections))
-        changes = numbered.withColumnRenamed("row_key", record_key)
+        numbered = with_copy_numbers(corrected_values(records, ["policy_id"], corrections))
+        changes = numbered.withColumn(record_key, F.struct(*numbered.columns)).drop("copy")
     return stamp(changes, run.identity(record_key), run.started_at)
 
 

@@ -1,4 +1,7 @@
-"""Keys for rows that came without one."""
+"""Keys for rows that came without one. The same rows get the same keys, however they are ordered or split.
+
+Identical rows are counted and then dealt out again, so no task has to hold or sort a large group of copies.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,16 +12,26 @@ from surebook.sources.workspace import written
 _COPIES_PER_BLOCK = 100_000
 
 
-def with_content_keys(rows: DataFrame) -> DataFrame:
-    """Put a unique ``row_key`` first: each row's number in an order that depends on nothing but the rows' values.
+def with_copy_numbers(rows: DataFrame) -> DataFrame:
+    """Put ``copy`` first, which counts from 0 among identical rows. With their values, it tells all rows apart."""
+    return _dealt_out(_counted(rows).withColumn("first", F.lit(0)), "copy")
 
-    The same rows get the same keys however they are ordered or split. Identical rows are counted, not compared, and a
-    very common one is dealt out again in blocks.
-    """
-    counted = written(rows.select(F.struct("*").alias("record")).groupBy("record").count())
+
+def with_content_keys(rows: DataFrame) -> DataFrame:
+    """Put a unique ``row_key`` first: each row's number in an order that depends on nothing but the rows' values."""
+    counted = written(_counted(rows))
     ordering = Ordering(counted, [F.md5(F.to_json("record", {"timeZone": "UTC"}))])
-    ranked = ordering.annotate(counted, earlier=sum_before(F.col("count"))).withColumn("end", F.expr("earlier + count"))
-    blocks = ranked.selectExpr("record", "end", f"explode(sequence(earlier, end - 1, {_COPIES_PER_BLOCK})) AS start")
-    keys = F.expr(f"explode(sequence(start, least(start + {_COPIES_PER_BLOCK}, end) - 1)) AS row_key")
-    dealt = blocks.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "start")
-    return dealt.select(keys, "record").select("row_key", "record.*")
+    return _dealt_out(ordering.annotate(counted, first=sum_before(F.col("count"))), "row_key")
+
+
+def _counted(rows: DataFrame) -> DataFrame:
+    return rows.select(F.struct("*").alias("record")).groupBy("record").count()
+
+
+def _dealt_out(counted: DataFrame, name: str) -> DataFrame:
+    """Each record ``count`` times, numbered from ``first``. A very common one is spread over many tasks in blocks."""
+    starts = f"explode(sequence(first, first + count - 1, {_COPIES_PER_BLOCK})) AS start"
+    partitions = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = counted.selectExpr("record", "first + count AS end", starts).repartition(partitions, "record", "start")
+    numbers = F.expr(f"explode(sequence(start, least(start + {_COPIES_PER_BLOCK}, end) - 1))")
+    return blocks.select(numbers.alias(name), "record").select(name, "record.*")
