@@ -95,10 +95,12 @@ class _Snapshots(BatchedTable):
 
     def bucketed(self, batch: int | None, keys: DataFrame | None = None) -> DataFrame:
         """One snapshot or, given ``keys``, only the files of the buckets in which they fall."""
-        if batch is None:
-            return self.read_batches([])
-        markers = (name for name in files.names_in(self.spark, self.path(batch)) if name.startswith(self._MARKER))
-        buckets, key = int(next(markers).removeprefix(self._MARKER)), ", ".join(self._key)
+        batches = [] if batch is None else [batch]
+        names = (name for each in batches for name in files.names_in(self.spark, self.path(each)))
+        markers = [name.removeprefix(self._MARKER) for name in names if name.startswith(self._MARKER)]
+        if not markers:
+            return self.read_batches(batches)
+        buckets, key = int(markers[0]), ", ".join(self._key)
         with self._catalog_entry() as name:
             self.spark.sql(
                 f"CREATE TABLE {name} ({self.schema}) USING parquet "

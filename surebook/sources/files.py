@@ -48,6 +48,12 @@ def rename(spark: SparkSession, path: str, unused_path: str) -> None:
         raise OSError(f"Could not rename {path} to {unused_path}.")
 
 
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a scratch folder that this application made removed when the application ends."""
+    file_system, location = _locate(spark, own_folder)
+    file_system.deleteOnExit(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and the folders above it, unless it is already there."""
     file_system, location = _locate(spark, path)

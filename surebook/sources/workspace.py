@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from surebook.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -35,11 +37,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def written(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to a scratch table and read them back: the way to cut lineage inside a loop.
+    """Write ``rows`` to a scratch table and read them back. The table lasts until the application ends.
 
-    A checkpoint keeps its plan's size estimate. Joins multiply estimates, so after a dozen iterations the
-    number has millions of digits and planning stalls. A table's estimate is simply the size of its files.
+    This is the way to cut lineage inside a loop. A checkpoint keeps its plan's size estimate, and joins multiply
+    estimates until planning stalls. A table's estimate is simply the size of its files.
     """
-    folder = new_folder(rows.sparkSession, "iteration")
+    folder = new_folder(rows.sparkSession, "scratch")
     rows.write.parquet(folder)
+    files.remove_at_exit(rows.sparkSession, folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
