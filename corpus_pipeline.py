@@ -3,8 +3,12 @@
 Each stage takes the session, the documents that the stage before it kept and the data folder. Its result is stored as
 Parquet in the shared folder, so a lost executor repeats only part of one stage. All stages but the last return the
 columns that they were given. An empty table passes through all of them.
+
+Run it as ``spark-submit corpus_pipeline.py <data folder> <new output folder>``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from surebook.llm.mixing import Recipe, cycled_weights, mix
 from surebook.llm.near_duplicates import drop_near_duplicates
 from surebook.llm.pii import train_pii
 from surebook.llm.queries import SOURCE_WEIGHTS
+from surebook.session import start_session
 from surebook.sources.tables import read_table
 from surebook.sources.workspace import written
 
@@ -61,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Write the training mix of a data folder as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the mix")
+    options = parser.parse_args()
+    run(start_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
