@@ -3,12 +3,11 @@
 import re
 from collections import Counter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from surebook.functions.quoting import identifier
-from surebook.operators.frames import literal_rows
+from surebook.functions.quoting import identifier, is_in
 from surebook.operators.skew import cut_points, key_hash, row_spread
 
 _VARIABLE_WIDTH = StringType | BinaryType | ArrayType | MapType | StructType
@@ -80,26 +79,22 @@ class Lookup:
         """
         if self.is_broadcast:
             return join_on(rows, F.broadcast(self._table), self._key, how, self._match_nulls)
-        salts = self._salts_of_common_keys(rows if like is None else like)
-        hashed = F.expr(key_hash(self._key))
-        salt_count = F.coalesce("_salts", F.lit(1))
-        salted_rows = (
-            rows.withColumns({"_hash": hashed, "_spread": row_spread(rows)})
-            .join(salts, "_hash", "left")
-            .select(*rows.columns, F.pmod("_spread", salt_count).cast("int").alias("_salt"))
-        )
-        copied_entries = (
-            self._table.withColumn("_hash", hashed)
-            .join(salts, "_hash", "left")
-            .select(*self._table.columns, F.explode(F.sequence(F.lit(0), salt_count - 1)).alias("_salt"))
-        )
+        salts = self._salts(rows if like is None else like)
+        salt = F.when(salts > 1, F.pmod(row_spread(rows), salts)).otherwise(0)
+        salted_rows = rows.withColumn("_salt", salt.cast("int"))
+        copied_entries = self._table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return join_on(salted_rows, copied_entries, [*self._key, "_salt"], how, self._match_nulls).drop("_salt")
 
-    def _salts_of_common_keys(self, rows: DataFrame) -> DataFrame:
-        """How many slices each common key fills. There are fewer such keys than slices, a fixed bound."""
-        slices = Counter(cut[0] for cut in cut_points(rows.selectExpr(key_hash(self._key))))
-        common = [{"_hash": hashed, "_salts": count + 1} for hashed, count in slices.items() if count > 1]
-        return F.broadcast(literal_rows(rows.sparkSession, common, "_hash bigint, _salts int"))
+    def _salts(self, rows: DataFrame) -> Column:
+        """The number of slices that a row's key fills. There are fewer common keys than slices, a fixed bound."""
+        hashed = key_hash(self._key)
+        cuts = Counter(cut[0] for cut in cut_points(rows.selectExpr(hashed)))
+        common = {value: count + 1 for value, count in cuts.most_common() if count > 1}
+        if not common:
+            return F.lit(1)
+        # A map is searched from its start, so it lists the commonest keys first and a set keeps all others away.
+        salts = ", ".join(f"{value}L, {count}" for value, count in common.items())
+        return F.expr(f"if({is_in(hashed, common)}, map({salts})[{hashed}], 1)")
 
 
 def join_on(left: DataFrame, right: DataFrame, key: list[str], how: str, match_nulls: bool) -> DataFrame:
