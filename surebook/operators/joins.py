@@ -83,7 +83,9 @@ class Lookup:
         salt = F.when(salts > 1, F.pmod(row_spread(rows), salts)).otherwise(0)
         salted_rows = rows.withColumn("_salt", salt.cast("int"))
         copied_entries = self._table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return join_on(salted_rows, copied_entries, [*self._key, "_salt"], how, self._match_nulls).drop("_salt")
+        # Without the hint, Spark would judge the table by its compressed size and might broadcast it after all.
+        entries = copied_entries.hint("merge")
+        return join_on(salted_rows, entries, [*self._key, "_salt"], how, self._match_nulls).drop("_salt")
 
     def _salts(self, rows: DataFrame) -> Column:
         """The number of slices that a row's key fills. There are fewer common keys than slices, a fixed bound."""
