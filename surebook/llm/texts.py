@@ -9,13 +9,15 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 CHUNK_BYTES = 2 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # The increment and the multipliers of the SplitMix64 generator.
 STEP = 0x9E3779B97F4A7C15
 _MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
@@ -70,7 +72,13 @@ def in_chunks(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
 
 
 def per_text(text: Column, result_type: str, compute: Callable[[list[bytes]], Iterable]) -> Column:
-    """A column of the DDL type ``result_type``. ``compute`` takes a chunk of texts and gives a value for each."""
+    """A column of the DDL type ``result_type``. ``compute`` takes a chunk of texts and gives a value for each.
+
+    Spark sends Python up to 64 MB at a time, and both sides hold several copies of that outside the executor's heap.
+    So unless the session has chosen a size for those batches, it is set to one chunk.
+    """
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, str(CHUNK_BYTES)))
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
