@@ -16,7 +16,7 @@ from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations, islice, product
+from itertools import chain, combinations, islice, product
 from operator import eq
 from typing import NamedTuple
 
@@ -209,7 +209,8 @@ def _parity(hashes: np.ndarray) -> bytes:
 def _tiles(members: DataFrame, details: DataFrame, block_nodes: int) -> DataFrame:
     """One row per pair of blocks of a bucket that may hold nodes of different groups.
 
-    A bucket's largest group gets blocks of its own, and those are never paired with each other.
+    A bucket's largest group gets blocks of its own, and those are never paired with each other. Any other block
+    meets itself in the tile in which it meets the first of those, so a small bucket is a single tile.
     """
     buckets = members.groupBy("bucket", "root").count().groupBy("bucket")
     buckets = buckets.agg(
@@ -222,17 +223,15 @@ def _tiles(members: DataFrame, details: DataFrame, block_nodes: int) -> DataFram
     is_inside, spread = F.col("root") == F.col("largest"), F.xxhash64("node")
     block = F.when(is_inside, outside + F.pmod(spread, inside)).otherwise(F.pmod(spread, outside))
     partners = F.sequence(F.lit(0), F.when(is_inside, outside).otherwise(outside + inside) - 1)
-    placed = rows.select("*", block.alias("block"), F.explode(partners).alias("partner"))
+    placed = rows.select("*", block.alias("block"), F.explode(F.array_remove(partners, block)).alias("partner"))
     member = F.struct(
         F.expr("block > partner AS is_across"),
         *("node", "root", "n_shingles", "parity"),
         F.expr("substring(bands, 1, 8 * band) AS earlier_bands"),
     )
-    tiles = placed.where("block != partner OR outside > 1").groupBy(
-        "bucket", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
-    )
-    gathered = tiles.agg(F.collect_list(member).alias("members"))
-    return gathered.selectExpr("bucket", "low = high AS is_diagonal", "members")
+    low, high = F.least("block", "partner"), F.greatest("block", "partner")
+    tiles = placed.groupBy("bucket", low, high, (high == outside).alias("meets_itself"))
+    return tiles.agg(F.collect_list(member).alias("members")).select("bucket", "meets_itself", "members")
 
 
 class _Member(NamedTuple):
@@ -264,11 +263,11 @@ def _meetings_by_tile(tiles: pa.RecordBatch) -> Iterator[tuple[int, Iterable[_Pa
     members = (
         _Member(*head, 8 * len(parity), int.from_bytes(parity, "little"), earlier) for *head, parity, earlier in fields
     )
-    columns = (tiles["bucket"], tiles["is_diagonal"], tiles["members"].value_lengths())
-    for bucket, is_diagonal, size in zip(*(column.tolist() for column in columns)):
+    columns = (tiles["bucket"], tiles["meets_itself"], tiles["members"].value_lengths())
+    for bucket, meets_itself, size in zip(*(column.tolist() for column in columns)):
         tile = list(islice(members, size))
-        sides = ([member for member in tile if member.is_across == side] for side in (False, True))
-        yield bucket, combinations(tile, 2) if is_diagonal else product(*sides)
+        near, across = ([member for member in tile if member.is_across == side] for side in (False, True))
+        yield bucket, chain(product(near, across), combinations(near, 2) if meets_itself else ())
 
 
 def _proposals(meetings: Iterable[_Pair], similarity: Similarity, sparing: bool) -> list[_Pair]:
