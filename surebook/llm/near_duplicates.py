@@ -12,13 +12,8 @@ A group of copies may hold a third of the corpus, so the pairs within a group ar
 Every check compares the two full sets of shingles. No bucket is capped.
 """
 
-from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import chain, combinations, islice, product
-from operator import eq
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surebook.llm.rows import may_be_among, packed, row_key
+from surebook.llm.screening import parity_bitmap, proposed_pairs
 from surebook.llm.superminhash import band_keys, signatures
 from surebook.llm.texts import each_text, gram_hashes, per_text, word_hashes
-from surebook.llm.union_find import DisjointSets, components
+from surebook.llm.union_find import components
 from surebook.operators.frames import union_all
 from surebook.operators.joins import Lookup
 from surebook.sources.workspace import written
@@ -37,9 +33,6 @@ from surebook.sources.workspace import written
 BLOCK_NODES = 256
 # Unrelated texts that meet in a bucket seldom meet again. Pairs with fewer meetings wait for the cheaper screening.
 _PROMISING_MEETINGS = 3
-_PARITY_BITS_PER_SHINGLE, _LEAST_PARITY_BITS = 4, 512
-_PAIRS_PER_BATCH = 10_000
-_PROPOSAL = "a bigint, b bigint, bucket bigint"
 
 
 @dataclass(frozen=True)
@@ -133,8 +126,7 @@ def _links(docs: DataFrame, nodes: DataFrame, similarity: Similarity, block_node
     texts = Lookup(details.select("node", "text"), ["node"])
 
     def screened(rooted: DataFrame, sparing: bool) -> DataFrame:
-        tiles = _tiles(written(rooted), details.drop("text"), block_nodes)
-        proposed = tiles.mapInArrow(partial(_screen, similarity=similarity, sparing=sparing), _PROPOSAL)
+        proposed = proposed_pairs(written(rooted), details.drop("text"), similarity.allows, block_nodes, sparing)
         return _checked(proposed, texts, similarity)
 
     checks = [_checked(_pairs_with_leaders(members, involved), texts, similarity)]
@@ -183,7 +175,7 @@ def _details(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataF
     """The given nodes with the text of their first row and its parity bitmap."""
     wanted = nodes.select("first.row_key", "node", "n_shingles", "bands")
     texts = docs.select(row_key().alias("row_key"), "text").where(may_be_among(wanted))
-    parity = per_text(F.col("text"), "binary", lambda chunk: map(_parity, map(similarity.shingle_hashes, chunk)))
+    parity = per_text(F.col("text"), "binary", lambda chunk: map(parity_bitmap, map(similarity.shingle_hashes, chunk)))
     return texts.dropDuplicates(["row_key"]).join(wanted, "row_key").drop("row_key").withColumn("parity", parity)
 
 
@@ -198,99 +190,3 @@ def _checked(pairs: DataFrame, texts: Lookup, similarity: Similarity) -> DataFra
         joined = texts.join(rows.withColumn("node", F.col(end)), "inner", like=pairs.selectExpr(f"{end} AS node"))
         rows = joined.selectExpr(*rows.columns, f"binary(text) AS text_{end}")
     return written(rows.select(*pairs.columns, F.arrow_udf(confirm, "boolean")("text_a", "text_b").alias("is_link")))
-
-
-def _parity(hashes: np.ndarray) -> bytes:
-    """A bitmap in which each shingle flips one bit. Its width is a power of two, so a wider one can be folded to it."""
-    width = 1 << max(_PARITY_BITS_PER_SHINGLE * len(hashes), _LEAST_PARITY_BITS).bit_length()
-    return np.packbits(np.bincount((hashes % width).astype(np.int64), minlength=width) & 1).tobytes()
-
-
-def _tiles(members: DataFrame, details: DataFrame, block_nodes: int) -> DataFrame:
-    """One row per pair of blocks of a bucket that may hold nodes of different groups.
-
-    A bucket's largest group gets blocks of its own, and those are never paired with each other. Any other block
-    meets itself in the tile in which it meets the first of those, so a small bucket is a single tile.
-    """
-    buckets = members.groupBy("bucket", "root").count().groupBy("bucket")
-    buckets = buckets.agg(
-        F.max_by("root", "count").alias("largest"),
-        F.max("count").alias("inside"),
-        (F.sum("count") - F.max("count")).alias("outside"),
-    )
-    rows = Lookup(written(buckets.where("outside > 0")), ["bucket"]).join(members, "inner").join(details, "node")
-    inside, outside = (F.ceil(F.col(name) / block_nodes) for name in ("inside", "outside"))
-    is_inside, spread = F.col("root") == F.col("largest"), F.xxhash64("node")
-    block = F.when(is_inside, outside + F.pmod(spread, inside)).otherwise(F.pmod(spread, outside))
-    partners = F.sequence(F.lit(0), F.when(is_inside, outside).otherwise(outside + inside) - 1)
-    placed = rows.select("*", block.alias("block"), F.explode(F.array_remove(partners, block)).alias("partner"))
-    member = F.struct(
-        F.expr("block > partner AS is_across"),
-        *("node", "root", "n_shingles", "parity"),
-        F.expr("substring(bands, 1, 8 * band) AS earlier_bands"),
-    )
-    low, high = F.least("block", "partner"), F.greatest("block", "partner")
-    tiles = placed.groupBy("bucket", low, high, (high == outside).alias("meets_itself"))
-    return tiles.agg(F.collect_list(member).alias("members")).select("bucket", "meets_itself", "members")
-
-
-class _Member(NamedTuple):
-    is_across: bool
-    node: int
-    root: int
-    size: int
-    width: int
-    parity: int
-    earlier_bands: bytes
-
-
-_Pair = tuple[_Member, _Member]
-
-
-def _screen(batches: Iterable[pa.RecordBatch], similarity: Similarity, sparing: bool) -> Iterator[pa.RecordBatch]:
-    proposals = (
-        {"a": a.node, "b": b.node, "bucket": bucket}
-        for batch in batches
-        for bucket, meetings in _meetings_by_tile(batch)
-        for a, b in _proposals(meetings, similarity, sparing)
-    )
-    while found := list(islice(proposals, _PAIRS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(found)
-
-
-def _meetings_by_tile(tiles: pa.RecordBatch) -> Iterator[tuple[int, Iterable[_Pair]]]:
-    fields = zip(*(field.to_numpy(zero_copy_only=False).tolist() for field in tiles["members"].flatten().flatten()))
-    members = (
-        _Member(*head, 8 * len(parity), int.from_bytes(parity, "little"), earlier) for *head, parity, earlier in fields
-    )
-    columns = (tiles["bucket"], tiles["meets_itself"], tiles["members"].value_lengths())
-    for bucket, meets_itself, size in zip(*(column.tolist() for column in columns)):
-        tile = list(islice(members, size))
-        near, across = ([member for member in tile if member.is_across == side] for side in (False, True))
-        yield bucket, chain(product(near, across), combinations(near, 2) if meets_itself else ())
-
-
-def _proposals(meetings: Iterable[_Pair], similarity: Similarity, sparing: bool) -> list[_Pair]:
-    """The pairs that may link two groups or, if ``sparing``, the closest of them that connect the same groups."""
-    survivors = [
-        (unshared / (a.size + b.size), a, b)
-        for a, b in meetings
-        if a.root != b.root
-        and similarity.allows(a.size + b.size, unshared := _least_unshared(a, b))
-        and not _met_earlier(a, b)
-    ]
-    groups = DisjointSets()
-    return [(a, b) for _, a, b in sorted(survivors) if groups.unite(a.root, b.root) or not sparing]
-
-
-def _least_unshared(a: _Member, b: _Member) -> int:
-    """Shared shingles cancel in the two bitmaps, so each bit that differs stands for at least one unshared shingle."""
-    width, differing = min(a.width, b.width), a.parity ^ b.parity
-    while beyond := differing >> width:
-        differing = beyond ^ (differing & (1 << width) - 1)
-    return max(differing.bit_count(), abs(a.size - b.size))
-
-
-def _met_earlier(a: _Member, b: _Member) -> bool:
-    """A pair is reported only in the first band that it shares."""
-    return any(map(eq, array("Q", a.earlier_bands), array("Q", b.earlier_bands)))

@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from surebook.llm import near_duplicates
+from surebook.llm import near_duplicates, screening
 from surebook.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from surebook.llm.superminhash import EMPTY, signatures
 from surebook.llm.texts import STEP, scramble
@@ -100,8 +100,8 @@ def test_small_tiles_alone_find_every_link(spark, borderline_texts, monkeypatch)
 
 def test_no_link_is_lost_when_the_proposed_pairs_fail_their_check(spark, borderline_texts, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_PROMISING_MEETINGS", PAIRS.bands + 1)
-    monkeypatch.setattr(near_duplicates, "_PARITY_BITS_PER_SHINGLE", 0)
-    monkeypatch.setattr(near_duplicates, "_LEAST_PARITY_BITS", 8)
+    monkeypatch.setattr(screening, "_BITS_PER_SHINGLE", 0)
+    monkeypatch.setattr(screening, "_LEAST_BITS", 64)
     found = near_duplicate_groups(corpus(spark, list(enumerate(borderline_texts))), PAIRS)
     assert tuples(found) == brute_force(borderline_texts)
 
