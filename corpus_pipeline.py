@@ -42,8 +42,10 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind and count ``n_chars`` anew. Every row stays."""
-    return train_pii(docs).redact(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Replace personal data by its kind, and move ``n_chars`` by as much as the text's length. Every row stays."""
+    length = F.zeroifnull(F.length("text"))
+    redacted = train_pii(docs).redact(docs.withColumn("n_chars", F.col("n_chars") - length))
+    return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
