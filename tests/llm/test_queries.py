@@ -1,6 +1,7 @@
 """The corpus queries on the sample tables: against SQL, plain Python or held-out labels."""
 
 import hashlib
+import re
 import zlib
 from collections import Counter
 
@@ -13,6 +14,7 @@ from surebook.llm.toxicity import train_chain
 from surebook.sources.tables import read_table, read_tables
 from tests.comparing import assert_matches_sql
 from tests.llm.test_pii import certain_spans
+from tests.support import executed_plans
 
 
 @pytest.mark.parametrize(
@@ -28,6 +30,14 @@ def test_fixed_results_match_their_sql(spark, medium_data, query, statement):
     assert_matches_sql(query(spark, medium_data), statement, medium_data)
 
 
+@pytest.mark.parametrize("query", [queries.url_verdicts, queries.source_mix, queries.personal_data_spans])
+def test_no_job_of_a_built_in_operator_runs_python_or_pairs_all_rows(spark, small_data, query):
+    with executed_plans(spark) as plans:
+        query(spark, small_data).collect()
+    assert len(plans) > 1
+    assert not re.search("Python|Pandas|Arrow|CartesianProduct|NestedLoopJoin", "".join(plans))
+
+
 def test_personal_data_is_counted_and_listed(spark, medium_data):
     found = queries.personal_data_spans(spark, medium_data).join(read_table(spark, medium_data, "documents"), "doc_id")
     for row in found.collect():
