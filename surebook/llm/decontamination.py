@@ -40,7 +40,10 @@ class Winnowing:
     def fingerprints(
         self, words: list[bytes], windows: Sequence[int], wanted: Callable[[np.ndarray], np.ndarray] | None = None
     ) -> Iterator[tuple]:
-        """The fingerprints for each length of window, or those whose hash is ``wanted``. ``before`` runs backwards."""
+        """The fingerprints for each length of window, or those whose hash is ``wanted``. ``before`` runs backwards.
+
+        Of equal hashes in a window, the first is chosen.
+        """
         hashes = word_hashes(words)
         for window in (window for window in windows if 0 < window <= len(words)):
             gram = min(self.gram_words, window)
@@ -61,6 +64,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, winnowing: Winnowi
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of ASCII letters, digits and non-ASCII characters, with
     A-Z lower-cased. An item shorter than a window counts where all of it occurs. A null text has no words and matches
     nothing. Items that share an id are listed once, and one with a null id gives spans but is not listed.
+    Repeated rows each get their answer, and other columns are ignored. An empty benchmark contaminates nothing.
     """
     scanned, found = _search(docs.select("doc_id", "text"), benchmark, winnowing)
     rows = scanned.select("row", "doc_id", "n_words").join(found, "row", "left")

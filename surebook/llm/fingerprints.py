@@ -44,7 +44,10 @@ class BottomK:
         return self._least(bind(F.transform(words, lambda word: F.xxhash64(word)), shingles))
 
     def fingerprint(self, docs: DataFrame) -> DataFrame:
-        """Add each row's ``sketch`` and its estimated number of ``distinct_shingles``."""
+        """Add each row's ``sketch`` and its estimated number of ``distinct_shingles``.
+
+        They replace any columns of those names. Every row stays, and equal texts get equal sketches.
+        """
         sketched = docs.withColumn("sketch", self.sketch(F.col("text")))
         return sketched.withColumn("distinct_shingles", self.distinct_count(F.col("sketch")))
 

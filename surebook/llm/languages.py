@@ -36,7 +36,8 @@ class LanguageModel:
         """Add ``lang_pred``, its probability ``score`` among the known languages, and its ``bits_per_byte``.
 
         Only the text is looked at. A text that is null or has no letter is ``und`` with a score of 0 and null bits,
-        and so is every text if no language was learned. A tie goes to the first name.
+        and so is every text if no language was learned. A tie goes to the first name. A long text is coded whole, in
+        pieces. Every row stays, repeats too, and columns of the three names are replaced.
         """
         return docs.withColumns(self._verdict())
 

@@ -52,7 +52,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """For each row: ``doc_id``, ``source``, its ``size`` in words, ``source_size``, ``target`` and ``copies``.
 
     Documents are taken whole. One without words is never taken. Repeats of a row queue separately. The result does
-    not depend on how the input is ordered or split.
+    not depend on how the input is ordered or split: equal finish times are decided by the shuffle's hash. Other columns
+    are ignored, and an empty table gives no rows.
     """
     rows, stream = _schedule(docs.select("doc_id", "text", "source"), recipe)
     counted = rows.join(stream.groupBy("row").count(), "row", "left")
@@ -60,7 +61,10 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """The stream that ``plan_mix`` describes, in order: one row per copy, with its ``epoch`` and ``position``."""
+    """The stream that ``plan_mix`` describes, in order: one row per copy, with its ``epoch`` and ``position``.
+
+    Those two replace any columns of their names. All others pass through.
+    """
     _, stream = _schedule(docs, recipe)
     turns = written(stream.select("row_key", "epoch", "position"))
     copies = turns.join(packed(docs).dropDuplicates(["row_key"]), "row_key").orderBy("position")

@@ -76,6 +76,7 @@ def near_duplicate_groups(
 
     ``kept`` says that the two ids are the same, so repeats of a row all get the same answer. A null or wordless text
     has no shingles and is a group of its own. Null ids rank last: ``component_id`` is null only if all are.
+    A pair exactly at the threshold is linked. Other columns are ignored, and an empty table gives no rows.
     """
     return _grouped(docs.select("doc_id", "text"), similarity, block_nodes).selectExpr(
         "doc_id", "n_shingles", "first.doc_id AS component_id", "doc_id <=> first.doc_id AS kept"
@@ -83,7 +84,10 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The one row with the least id of each group, with all its columns. Of identical rows, one stays."""
+    """The one row with the least id of each group, with all its columns. Of identical rows, one stays.
+
+    Rows that tie on the id are ranked by a hash of their content. Null and wordless texts stay.
+    """
     verdicts = _grouped(docs, similarity, BLOCK_NODES).groupBy("row_key", F.expr("row_key = first.row_key AS stays"))
     contested = written(verdicts.count().where("count > 1 OR NOT stays"))
     rows, suspect = packed(docs), may_be_among(contested)

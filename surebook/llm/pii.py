@@ -77,7 +77,8 @@ class PiiModel:
 
         Positions are code points. Certain spans are well-formed email and IP addresses, card numbers and international
         phone numbers; they always stay and may overlap. Others need a score above the threshold and must not lie inside
-        another span. A null or empty text has no spans.
+        another span. A null or empty text has no spans. Every row stays, repeats too, and a column of that name is
+        replaced.
         """
         return docs.withColumn("pii_spans", self._spans(threshold))
 

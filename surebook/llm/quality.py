@@ -83,6 +83,8 @@ def score_quality(
     """Co-train on a corpus and score all of it. ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad.
 
     Null labels are ignored and contradicting ones averaged. Without any label, every score is one half.
+    Each row gets a score, whether its id is null or repeated, and a null text scores like an empty one. Of the other
+    columns only ``metadata`` is looked at. An empty table gives no rows.
     """
     described = written(describe(docs, metadata))
     return co_train(described, labels, training).score(described)

@@ -46,7 +46,8 @@ class SecretScanner:
         """One row per candidate: ``doc_id``, ``start`` and ``end`` in code points, ``score`` and ``is_secret``.
 
         The values themselves are left out, so the result is safe to store. A null or empty text has no candidates,
-        and a null path is an empty one. A repeated row is reported as often as it occurs.
+        and a null path is an empty one. A repeated row is reported as often as it occurs. A score exactly at the
+        threshold counts as a secret. Other columns are ignored, and an empty table gives no rows.
         """
         found = docs.select("doc_id", F.inline(self._findings(path_column)))
         return found.select("doc_id", "start", "end", "score", (F.col("score") >= threshold).alias("is_secret"))

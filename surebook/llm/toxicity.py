@@ -42,7 +42,11 @@ class Chain:
     links: dict[str, Link]
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add each category's probability as ``<category>_score``. A null text scores like one without known words."""
+        """Add each category's probability as ``<category>_score``. A null text scores like one without known words.
+
+        A word counts once, wherever it stands in however long a text. Every row stays, repeats too, and columns of
+        the scores' names are replaced.
+        """
         scores = per_text(F.lower("text"), "array<double>", self._predict)
         return docs.withColumns({f"{name}_score": scores[place] for place, name in enumerate(self.links)})
 

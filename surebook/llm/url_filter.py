@@ -35,6 +35,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, bare_ho
 
     The host is what follows the first ``://``, with A-Z lower-cased. ``bare_hosts`` also strips a user name, a port
     and a final dot from it. Host and path are empty if the URL is null or has no ``://``.
+    Every row stays, repeats too, and columns of the four names are replaced. Either table may be empty.
     """
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
     host = F.regexp_replace(host, _USER_PORT_AND_FINAL_DOT, "") if bare_hosts else host
