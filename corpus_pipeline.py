@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept and the data folder. Its result is stored as
 Parquet in the shared folder, so a lost executor repeats only part of one stage. All stages but the last return the
-columns that they were given. An empty table passes through all of them.
+columns that they were given, whatever their names. Texts of any length are processed whole, ids may be null or
+repeated, and an empty table passes through all stages.
 
 Run it as ``spark-submit corpus_pipeline.py <data folder> <new output folder>``.
 """
@@ -32,12 +33,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the one row with the least id of each group that is linked by sharing 80% of five-word shingles."""
+    """Keep the one row with the least id of each group that is linked by sharing 80% of five-word shingles.
+
+    Null ids rank last, and of identical rows one stays. Null and empty texts are linked with nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that share ten consecutive words with a benchmark item, or contain all of a shorter one."""
+    """Drop documents that share ten consecutive words with a benchmark item, or contain all of a shorter one.
+
+    Null and empty texts stay, and so do the repeats of a clean row.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -49,7 +56,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training stream, as long as its input: one row per copy, with its ``epoch`` and ``position``."""
+    """The training stream, as long as its input: one row per copy, with its ``epoch`` and ``position``.
+
+    A null source is a source of its own. Repeated rows queue separately, and texts without words are left out.
+    """
     return mix(docs, Recipe(cycled_weights(docs, SOURCE_WEIGHTS)))
 
 
