@@ -53,4 +53,5 @@ def stream_blocked_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay_feed(job: StreamJob, data_dir: str) -> DataFrame:
-    return replay(job, read_table(job.spark, data_dir, "policy_changes"), arrival_order="received_at")
+    """Replay the feed in its stored order, in which a redelivery may come batches after its original."""
+    return replay(job, read_table(job.spark, data_dir, "policy_changes"), arrival_order="_metadata.row_index")
