@@ -119,9 +119,9 @@ def _minimise(function: Callable[[np.ndarray], tuple[float, np.ndarray]], point:
         if np.abs(gradient).max() < 1e-3:
             break
         step = -_scaled_by_curvature(gradient, history)
-        while (reached := function(point + step))[0] > value + 1e-4 * (gradient @ step) + 1e-9:
+        while (reached := function(point + step))[0] > value + 1e-4 * _dot(gradient, step) + 1e-9:
             step = step / 2
-        if step @ (reached[1] - gradient) <= 0:
+        if _dot(step, reached[1] - gradient) <= 0:
             break
         history.append((step, reached[1] - gradient))
         point, (value, gradient) = point + step, reached
@@ -130,13 +130,18 @@ def _minimise(function: Callable[[np.ndarray], tuple[float, np.ndarray]], point:
 
 def _scaled_by_curvature(gradient: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     if not history:
-        return gradient / np.linalg.norm(gradient)
+        return gradient / np.sqrt(_dot(gradient, gradient))
     shares = []
     for step, change in reversed(history):
-        shares.append(step @ gradient / (step @ change))
+        shares.append(_dot(step, gradient) / _dot(step, change))
         gradient = gradient - shares[-1] * change
     step, change = history[-1]
-    gradient = gradient * (step @ change) / (change @ change)
+    gradient = gradient * _dot(step, change) / _dot(change, change)
     for step, change in history:
-        gradient = gradient + (shares.pop() - change @ gradient / (step @ change)) * step
+        gradient = gradient + (shares.pop() - _dot(change, gradient) / _dot(step, change)) * step
     return gradient
+
+
+def _dot(a: np.ndarray, b: np.ndarray) -> float:
+    """Unlike ``@``, this wakes no BLAS threads, which on a busy machine take longer than the product itself."""
+    return np.einsum("i,i", a, b)
