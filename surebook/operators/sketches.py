@@ -14,6 +14,8 @@ _REGISTER_BITS = 14
 _QUANTILE_ACCURACY = 2_500
 # The map tasks' sketches are merged in this many shards, so no task receives one from every map task.
 _SHARDS = 256
+# More buckets let fewer rare values share one with a frequent value, but each map task passes on a count per bucket.
+_BUCKETS_PER_FREQUENT_VALUE = 32
 
 
 def _shard() -> Column:
@@ -79,18 +81,21 @@ def quantiles(rows: DataFrame, group: Sequence[str], measures: Sequence[str], pe
 def frequent_values(rows: DataFrame, columns: Sequence[str], one_in: int) -> DataFrame:
     """The non-null values of text ``columns`` that fill more than one in ``one_in`` rows, with their counts.
 
-    A Misra-Gries pass names at most ``2 * one_in`` candidates per column and misses no frequent value. A
-    second pass counts only those, so the many values that occur once are never shuffled.
+    A first pass counts rows per hash bucket. A frequent value makes its bucket frequent, and a column has fewer than
+    ``one_in`` such buckets. A second pass counts only the values in those, so most rare ones are never shuffled.
     """
-    lists = rows.freqItems(list(columns), support=1 / (2 * one_in)).toDF(*columns)
-    candidates = stack_columns(lists, columns, as_type="array<string>").selectExpr(
-        "column_name", "explode(value) AS value", "true AS is_candidate"
+    bucket = F.pmod(F.xxhash64("value"), F.lit(_BUCKETS_PER_FREQUENT_VALUE * one_in))
+    values = stack_columns(rows, columns).withColumn("bucket", bucket)
+    frequent_buckets = (
+        values.groupBy("column_name", "bucket")
+        .count()
+        .selectExpr("*", "sum(count) OVER (PARTITION BY column_name) AS table_rows")
+        .where(f"count * {one_in} > table_rows")
     )
     return (
-        stack_columns(rows, columns)
-        .join(F.broadcast(candidates), ["column_name", "value"], "left")
-        .groupBy("column_name", F.expr("if(is_candidate, value, NULL) AS value"))
-        .agg(F.count("*").alias("approx_count"))
-        .selectExpr("*", "sum(approx_count) OVER (PARTITION BY column_name) AS table_rows")
-        .where(f"value IS NOT NULL AND approx_count * {one_in} > table_rows")
+        values.where("value IS NOT NULL")
+        .join(F.broadcast(frequent_buckets), ["column_name", "bucket"])
+        .groupBy("column_name", "value")
+        .agg(F.count("*").alias("approx_count"), F.max("table_rows").alias("table_rows"))
+        .where(f"approx_count * {one_in} > table_rows")
     )
