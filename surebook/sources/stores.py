@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from surebook.functions.quoting import literal
 from surebook.operators.joins import unseen
-from surebook.operators.skew import row_spread
+from surebook.operators.layout import clustered
 from surebook.sources import files
 
 _READY = "ready"
@@ -91,19 +91,12 @@ class Store(ABC):
             ready._rename(spark, self)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        writer = self._clustered(rows).write.format(self.format).mode(mode)
+        laid_out = clustered(rows, [*self.partition_by, *self.cluster_by]) if self.cluster_by else rows
+        writer = laid_out.write.format(self.format).mode(mode)
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by).option("partitionOverwriteMode", "static")
         self._save(rows.sparkSession, writer)
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        if not self.cluster_by:
-            return rows
-        # The last range key lets a very common value fill several neighbouring files, not one huge file.
-        order = [*self.partition_by, *self.cluster_by]
-        ranges = rows.withColumn("_spread", row_spread(rows)).repartitionByRange(*order, "_spread")
-        return ranges.drop("_spread").sortWithinPartitions(*order)
-
     @abstractmethod
     def _is_there(self, spark: SparkSession) -> bool:
         """Whether this very location has been written."""

@@ -57,6 +57,16 @@ def test_histories_do_not_read_their_inputs_over_and_over(spark, small_data, nam
     assert scans == [1, feed_scans]
 
 
+def test_clustering_gold_reads_whole_records_only_once(spark, small_data):
+    with executed_plans(spark) as plans:
+        QUERIES["gold_clustered_write"](spark, small_data)
+    assert len(re.findall(r"FileScan parquet \[[^\]]*health_status", "".join(plans))) == 1
+
+
+def test_frequent_keys_are_not_merged_in_a_single_task(spark, small_data):
+    assert "SinglePartition" not in plan_of(QUERIES["approx_frequent_keys"](spark, small_data))
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 def test_a_stored_book_is_joined_where_it_lies(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"])
