@@ -81,6 +81,55 @@ class BatchedTable:
         rows.write.mode("overwrite").parquet(path)
 
 
+class CompactedTable(BatchedTable):
+    """An append-only table for many small batches. Each span of ``compact_after`` numbers is folded into few files.
+
+    Rows keep their batch numbers, so readers notice no difference. The folders that were folded are not read again.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, sort_by: str, compact_after: int):
+        super().__init__(spark, folder, schema)
+        self.sort_by = sort_by
+        self.compact_after = compact_after
+        self._spans = BatchedTable(spark, f"{folder}/_compacted", f"{schema}, source_batch bigint")
+
+    def has(self, batch: int) -> bool:
+        return super().has(batch) or self._is_folded(batch)
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        self._fold(batch // self.compact_after - 1)
+        super().append(rows, batch)
+
+    def read(self) -> DataFrame:
+        return self._read_loose(self.batches()).unionByName(self._read_spans(self._spans.batches())).drop(BATCH)
+
+    def read_batches(self, batches: list[int]) -> DataFrame:
+        folded = list(filter(self._is_folded, batches))
+        if not folded:
+            return self._read_loose(batches)
+        spans = self._read_spans(sorted({batch // self.compact_after for batch in folded}))
+        return self._read_loose(batches).unionByName(spans.where(is_in(BATCH, folded)))
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that have been folded, for a retention job to clear."""
+        return [self.path(batch) for batch in self.batches() if self._is_folded(batch)]
+
+    def _is_folded(self, batch: int) -> bool:
+        return self._spans.has(batch // self.compact_after)
+
+    def _fold(self, span: int) -> None:
+        if span >= 0 and not self._spans.has(span):
+            batches = filter(self.has, range(span * self.compact_after, (span + 1) * self.compact_after))
+            rows = self._read_loose(list(batches)).withColumnRenamed(BATCH, "source_batch")
+            self._spans.append(rows.hint("rebalance", self.sort_by).sortWithinPartitions(self.sort_by), span)
+
+    def _read_loose(self, batches: list[int]) -> DataFrame:
+        return super().read_batches([batch for batch in batches if not self._is_folded(batch)])
+
+    def _read_spans(self, spans: list[int]) -> DataFrame:
+        return self._spans.read_batches(spans).drop(BATCH).withColumnRenamed("source_batch", BATCH)
+
+
 class _Snapshots(BatchedTable):
     """Whole versions of a table, each bucketed and sorted by its key, so that a join on the key does not shuffle it.
 

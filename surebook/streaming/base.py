@@ -14,7 +14,7 @@ from surebook.functions.dates import utc_date
 from surebook.functions.quoting import is_in
 from surebook.operators.joins import unseen
 from surebook.sources import files
-from surebook.sources.batches import BatchedTable
+from surebook.sources.batches import CompactedTable
 
 
 class StreamJob(ABC):
@@ -59,11 +59,11 @@ class MicroBatchJob(StreamJob):
         return self.prepare(stream).writeStream.foreachBatch(lambda rows, epoch: self.store(rows, epoch + 1))
 
 
-class ChangeLedger(BatchedTable):
+class ChangeLedger(CompactedTable):
     """A table with at most one row per ``change_id``, however late or often a change is delivered."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
-        super().__init__(spark, folder, f"{schema}, received_on date")
+    def __init__(self, spark: SparkSession, folder: str, schema: str, compact_after: int = 64):
+        super().__init__(spark, folder, f"{schema}, received_on date", "received_on", compact_after)
 
     def add(self, changes: DataFrame, batch: int) -> None:
         """Store the changes not seen before. They need ``received_at`` besides the table's own columns.

@@ -152,3 +152,11 @@ def test_streamed_log_entries_have_ids_of_their_own(spark, medium_data):
     stamps = ["transformation_id", "transformed_at"]
     assert log.dropna(subset=stamps).select("transformation_id").distinct().count() == log.count()
     assert_matches_sql(log.drop(*stamps), sql.LOGGED_CHANGES, medium_data)
+
+
+def test_a_redelivery_is_recognised_after_its_batch_was_compacted(spark, tmp_path):
+    ledger = ChangeLedger(spark, str(tmp_path), "change_id bigint", compact_after=2)
+    for batch in (1, 2, 3, 4):
+        ledger.add(feed(spark, change(1, 1), change(batch, batch)), batch)
+    assert len(ledger.superseded_folders()) == 3
+    assert tuples(ledger.read(), "change_id") == [(1,), (2,), (3,), (4,)]

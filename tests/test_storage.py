@@ -1,5 +1,6 @@
 import random
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -7,9 +8,10 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from surebook.operators.layout import clustered
 from surebook.policy.queries import gold_clustered_write
 from surebook.policy.sql import GOLD_SEGMENT_TOTALS
-from surebook.sources.batches import BatchedTable, KeyedTable
+from surebook.sources.batches import BatchedTable, CompactedTable, KeyedTable
 from surebook.sources.csv_files import read_csv, read_exported_csv, write_csv
 from surebook.sources.stores import CatalogTable, Folder, Store, create_schema
 from surebook.sources.text_lines import read_lines
@@ -112,6 +114,32 @@ def test_clustered_gold_keeps_segments_together_and_splits_large_ones(spark, req
     assert_matches_sql(layout.drop("file_count", "total_files"), GOLD_SEGMENT_TOTALS, folder)
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_clustering_sorts_any_keys_into_even_partitions(spark, threshold):
+    rows = spark.range(6000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 500 WHEN 1 THEN id END AS key")
+    fixed = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": threshold}
+    with settings(spark, fixed):
+        dealt = clustered(rows, ["key"]).withColumn("file", F.spark_partition_id()).collect()
+    assert sorted(row.id for row in dealt) == list(range(6000))
+    assert [(row.key,) for row in dealt] == tuples(rows, "key")
+    assert [sum(row.file == file for row in dealt) for file in range(8)] == pytest.approx([750] * 8, rel=0.15)
+
+
+def test_compacted_batches_read_the_same_without_their_old_folders(spark, tmp_path):
+    def opened() -> CompactedTable:
+        return CompactedTable(spark, str(tmp_path), "id bigint", "id", compact_after=3)
+
+    for batch in range(1, 8):
+        opened().append(spark.range(10 * batch, 10 * batch + 2), batch)
+    assert len(opened().superseded_folders()) == 5
+    # Deliberately corrupted for the test, so that opening a folded batch would fail.
+    for file in (file for folder in opened().superseded_folders() for file in Path(folder).glob("*.parquet")):
+        file.write_text("not Parquet")
+    opened().append(spark.range(99, 100), 2)
+    assert tuples(opened().read()) == [(10 * batch + step,) for batch in range(1, 8) for step in (0, 1)]
+    assert tuples(opened().read_batches([2, 7])) == [(20, 2), (21, 2), (70, 7), (71, 7)]
+
+
 def test_a_batch_is_stored_once_and_only_when_complete(spark, tmp_path):
     table = BatchedTable(spark, str(tmp_path), "id bigint")
     table.append(spark.range(2), 1)
