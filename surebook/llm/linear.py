@@ -6,15 +6,13 @@ per iteration. Drawing the sample and scoring the corpus are Spark's work.
 
 from collections import deque
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 
 _MOST_STEPS = 80
 _REMEMBERED_STEPS = 8
-# The lasso penalty is rounded off within this distance of zero, so that it has a gradient there.
-_ROUNDING = 0.01
 
 
 @dataclass(frozen=True)
@@ -60,6 +58,10 @@ class Examples:
         kept = np.flatnonzero(numbers[self.features] >= 0)
         return Examples(self.size, len(features), self.rows[kept], numbers[self.features[kept]], self.values[kept])
 
+    def scaled(self, factors: np.ndarray) -> "Examples":
+        """The same rows with each feature multiplied by its factor."""
+        return replace(self, values=(self.values * factors[self.features]).astype(np.float32))
+
     def beside(self, other: "Examples") -> "Examples":
         """The same rows with another matrix's features after their own."""
         entries = zip((self.rows, self.features, self.values), (other.rows, other.features + self.width, other.values))
@@ -84,14 +86,9 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    examples: Examples,
-    targets: np.ndarray,
-    importance: np.ndarray,
-    ridge: float,
-    lasso: float = 0.0,
-    offsets: np.ndarray | None = None,
+    examples: Examples, targets: np.ndarray, importance: np.ndarray, ridge: float, offsets: np.ndarray | None = None
 ) -> LinearModel:
-    """Minimise the weighted cross-entropy with targets between 0 and 1, plus the penalties on the weights.
+    """Minimise the weighted cross-entropy with targets between 0 and 1, plus a ridge penalty on the weights.
 
     A row of importance 0 is ignored. The bias also sees half a row of each class, so it stays finite if the rows have
     only one class, and without rows every probability is one half. ``offsets``, the log-odds that the rows are known
@@ -101,10 +98,10 @@ def fit_logistic(
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, bias = point[:-1], point[-1]
         log_odds = examples.times(weights) + (bias if offsets is None else offsets)
-        errors, size = importance * (sigmoid(log_odds) - targets), np.hypot(weights, _ROUNDING)
+        errors = importance * (sigmoid(log_odds) - targets)
         misfit = (importance * (np.logaddexp(0, log_odds) - targets * log_odds)).sum()
-        penalty = (ridge * weights**2 / 2 + lasso * size).sum() + np.logaddexp(0, bias) - bias / 2
-        slopes = examples.totals(errors) + ridge * weights + lasso * weights / size
+        penalty = ridge * _dot(weights, weights) / 2 + np.logaddexp(0, bias) - bias / 2
+        slopes = examples.totals(errors) + ridge * weights
         return misfit + penalty, np.append(slopes, errors.sum() + sigmoid(bias) - 0.5 if offsets is None else 0)
 
     best = _minimise(loss_and_gradient, np.zeros(examples.width + 1))

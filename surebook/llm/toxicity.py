@@ -17,7 +17,11 @@ from surebook.llm.sampling import agreed_labels, bounded_sample, rows_of_sample
 from surebook.llm.texts import alphanumeric_words, per_text, word_hashes
 
 _TELLING_WORDS = 1000
-_RIDGE, _LASSO = 0.01, 0.1
+_RIDGE = 0.01
+# Every word is taken to have occurred in this many more texts by chance, so a few occurrences prove little.
+_PRIOR_TEXTS = 8
+# A word with this log-count ratio, 20 to 1, is penalised like an earlier category.
+_CLEAR_RATIO = 3
 # The beginning of a long word counts as a word too, so that its inflections and compounds share evidence.
 _STEM_BYTES = 6
 
@@ -107,13 +111,22 @@ def fit_links(words: Examples, targets: np.ndarray, importance: np.ndarray, fold
 
 
 def _fit_link(words: Examples, earlier: np.ndarray, target: np.ndarray, importance: np.ndarray) -> Link:
-    """Fit on the words that occur in the category the most standard deviations more often than by chance."""
+    """Fit on the words that occur in the category the most standard deviations more often than by chance.
+
+    A word's weight is penalised less the higher its log-count ratio is (Wang and Manning, 2012). The fit thus
+    prefers words that mark the category by themselves to ordinary ones that happen to stand in the same texts.
+    """
     counted = (importance > 0).astype(float)
-    expected = words.totals(counted) * (target * counted).sum() / max(counted.sum(), 1)
-    excess = (words.totals(target * counted) - expected) / np.sqrt(expected + 1)
+    inside, overall = words.totals(target * counted), words.totals(counted)
+    # Chance is the category's share of words, not of texts, or long texts would make all rare words look telling.
+    chance = (inside.sum() + 1) / (overall.sum() + 2)
+    excess = (inside - chance * overall) / np.sqrt(chance * overall + 1)
     telling = np.argsort(-excess, kind="stable")[:_TELLING_WORDS]
+    ratio = np.log((inside / chance + _PRIOR_TEXTS) / ((overall - inside) / (1 - chance) + _PRIOR_TEXTS))
+    scales = np.append(np.maximum(ratio[telling], 0) / _CLEAR_RATIO, np.ones(earlier.shape[1]))
     examples = words.only(telling).beside(Examples.of_matrix(earlier))
-    return Link(telling, fit_logistic(examples, target, importance, _RIDGE, _LASSO))
+    fitted = fit_logistic(examples.scaled(scales), target, importance, _RIDGE)
+    return Link(telling, LinearModel(fitted.weights * scales, fitted.bias))
 
 
 def _restoring_weights(strata: list[bool], population: dict[bool, int]) -> np.ndarray:

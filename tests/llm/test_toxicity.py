@@ -54,6 +54,16 @@ def test_a_link_trusts_an_earlier_one_only_if_that_generalises():
     assert trust(rng.integers(0, 20, size) + 20 * target) > 5
 
 
+def test_a_rare_word_of_abuse_outweighs_its_usual_company():
+    # Word 0 stands only in six toxic rows. Words 1 to 20 stand in those too, and here and there in clean rows.
+    rng = np.random.default_rng(3)
+    matrix = np.vstack([np.ones((6, 21)), np.column_stack([np.zeros(300), rng.random((300, 20)) < 0.3])])
+    target = (np.arange(306) < 6).astype(float)
+    (link,) = fit_links(Examples.of_matrix(matrix), target[:, None], np.ones(306), np.arange(306) % 4)
+    weights = link.model.weights[np.argsort(link.words)]
+    assert weights[0] > 3 * weights[1:].max()
+
+
 def test_odd_rows(spark, chain):
     long = f"{'kano ' * 300_000}ZAPZAP!"
     docs = with_clashing_columns(corpus(spark, [(1, None), (2, ""), *[(None, "grobnik, snerdle")] * 2, (3, long)]))
