@@ -145,13 +145,14 @@ class _Flow:
     def _append_corrections(self, bronze: DataFrame) -> None:
         entries = gate_entries(bronze, self.journal.run)
         if self.journal.is_retry:
-            self.to.audit.append_new(entries, "transformation_id")
+            of_this_run = F.col("transformed_at") == self.journal.run.started_at
+            self.to.audit.append_new(entries, "transformation_id", among=of_this_run)
         else:
             self.to.audit.append(entries)
 
     def _export_extracts(self, bronze: DataFrame) -> None:
-        # Each run appends files of its own, so their statistics let this filter skip the rows of all other runs.
-        corrections = self.log.where(F.col("transformed_at") == self.journal.run.started_at)
+        # The run and its Bronze determine the entries, ids included, so the ever-growing log need not be searched.
+        corrections = gate_entries(bronze, self.journal.run)
         Extracts.of(POLICY_GATE.grade(bronze), self.gold, corrections).export(self.to.extracts)
 
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from typing import Self
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from surebook.functions.quoting import literal
@@ -62,11 +62,16 @@ class Store(ABC):
         self._write(rows, "append")
         return self._load(rows.sparkSession, rows.schema)
 
-    def append_new(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add only the distinct rows whose ``key`` is not stored yet, which makes an append safe to repeat."""
+    def append_new(self, rows: DataFrame, key: str, among: Column | str = "true") -> DataFrame:
+        """Add only the distinct rows whose ``key`` is not stored yet, which makes an append safe to repeat.
+
+        ``among`` is a filter that earlier copies of ``rows`` would pass, so that the rest of the table can be skipped.
+        """
         spark = rows.sparkSession
         self._publish(spark)
-        return self.append(unseen(rows, self.read(spark, rows.schema), key) if self.exists(spark) else rows.distinct())
+        if not self.exists(spark):
+            return self.append(rows.distinct())
+        return self.append(unseen(rows, self.read(spark, rows.schema).where(among), key))
 
     @contextmanager
     def replacement(self, spark: SparkSession) -> Iterator[Self]:

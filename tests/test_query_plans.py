@@ -5,8 +5,9 @@ import re
 import pytest
 
 from surebook.catalogue import all_queries
+from surebook.plans.full_run import Destinations, run_flow
 from surebook.sources.batches import KeyedTable
-from tests.support import executed_plans, plan_of
+from tests.support import executed_plans, extract, plan_of
 
 QUERIES = all_queries()
 
@@ -63,6 +64,12 @@ def test_clustering_gold_reads_whole_records_only_once(spark, small_data):
     assert len(re.findall(r"FileScan parquet \[[^\]]*health_status", "".join(plans))) == 1
 
 
+def test_a_run_only_counts_the_log_and_never_searches_it(spark, tmp_path):
+    with executed_plans(spark) as plans:
+        assert run_flow(spark, extract(spark, {"gender": "m"}), Destinations.in_folder(str(tmp_path))).audit_rows == 1
+    assert not re.search(r"FileScan parquet \[[^\]]*transform", "".join(plans))
+
+
 def test_frequent_keys_are_not_merged_in_a_single_task(spark, small_data):
     assert "SinglePartition" not in plan_of(QUERIES["approx_frequent_keys"](spark, small_data))
 

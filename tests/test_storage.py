@@ -117,8 +117,8 @@ def test_clustered_gold_keeps_segments_together_and_splits_large_ones(spark, req
 @pytest.mark.parametrize("threshold", ["10m", "-1"])
 def test_clustering_sorts_any_keys_into_even_partitions(spark, threshold):
     rows = spark.range(6000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 500 WHEN 1 THEN id END AS key")
-    fixed = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": threshold}
-    with settings(spark, fixed):
+    broadcasts = {"spark.sql.autoBroadcastJoinThreshold": threshold}
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", **broadcasts}):
         dealt = clustered(rows, ["key"]).withColumn("file", F.spark_partition_id()).collect()
     assert sorted(row.id for row in dealt) == list(range(6000))
     assert [(row.key,) for row in dealt] == tuples(rows, "key")
