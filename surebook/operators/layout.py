@@ -4,37 +4,37 @@ Spark's range partitioner finds its bounds by computing every column of every ro
 follow from a count per key, which reads only the columns that the key and the filters need.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from surebook.operators.joins import Lookup
-from surebook.operators.ordered import Ordering, sum_before
+from surebook.operators.joins import fits_broadcast, join_on
 from surebook.operators.skew import row_spread
 from surebook.sources.workspace import written
 
-_LEAST_ROWS_PER_FILE = 20_000
+_LEAST_ROWS_PER_FILE = 10_000
 
 
 def clustered(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``rows`` sorted by ``key``, in partitions of about equal size. A common key fills several neighbouring ones."""
-    counted = rows.groupBy(*key).agg(F.count("*").alias("_rows")).orderBy(*key)
-    counted = written(counted.withColumn("_place", F.monotonically_increasing_id()))
-    total = counted.select(F.sum("_rows")).first()[0]
-    if not total:
-        return rows
-    stretches = Ordering(counted, [F.col("_place")]).annotate(counted, _first=sum_before(F.col("_rows")))
-    by_key = Lookup(stretches.select(*key, "_first", "_rows"), list(key), match_nulls=True)
-    files = _file_count(rows.sparkSession, total)
-    position = F.col("_first") + F.pmod(row_spread(rows), F.col("_rows"))
-    dealt = by_key.join(rows).withColumn("_file", (position / total * files).cast("int"))
-    return dealt.repartitionById(files, "_file").drop("_first", "_rows", "_file").sortWithinPartitions(*key)
-
-
-def _file_count(spark: SparkSession, rows: int) -> int:
-    """One per shuffle partition, or fewer for a small table if the session lets small partitions be joined."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    may_join = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled").lower() == "true"
-    return min(partitions, math.ceil(rows / _LEAST_ROWS_PER_FILE)) if may_join else partitions
+    """``rows`` sorted by ``key``, in partitions of about equal size. A common key fills several neighbouring ones.
+
+    If the counts are too many to broadcast, joining them would shuffle the rows twice, so Spark finds the bounds.
+    """
+    counts = written(rows.groupBy(*key).agg(F.count("*").alias("_rows")))
+    spread = rows.withColumn("_spread", row_spread(rows))
+    dealt = _by_counts(spread, counts, key) if fits_broadcast(counts) else spread.repartitionByRange(*key, "_spread")
+    return dealt.drop("_spread").sortWithinPartitions(*key)
+
+
+def _by_counts(rows: DataFrame, counts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Fill every shuffle partition, or fewer for a small table if the session lets small partitions be joined."""
+    settings, by_key = rows.sparkSession.conf, Window.orderBy(*key)
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    may_join = settings.get("spark.sql.adaptive.coalescePartitions.enabled").lower() == "true"
+    total = F.sum("_rows").over(by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    file_rows = F.greatest(total / partitions, F.lit(_LEAST_ROWS_PER_FILE if may_join else 1))
+    stretches = counts.withColumns({"_first": F.sum("_rows").over(by_key) - F.col("_rows"), "_file_rows": file_rows})
+    placed = join_on(rows, F.broadcast(stretches), list(key), "left", match_nulls=True)
+    numbered = placed.withColumn("_file", F.expr("int((_first + pmod(_spread, _rows)) / _file_rows)"))
+    return numbered.repartitionById(partitions, "_file").drop("_first", "_rows", "_file_rows", "_file")
