@@ -6,17 +6,21 @@ model learns how far to trust an earlier one on new texts, not on the texts that
 """
 
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surebook.llm.linear import Examples, LinearModel, fit_logistic, sigmoid
+from surebook.functions.quoting import identifier
+from surebook.llm.linear import Examples, LinearModel, sigmoid
 from surebook.llm.sampling import agreed_labels, bounded_sample, rows_of_sample
 from surebook.llm.texts import alphanumeric_words, per_text, word_hashes
+from surebook.llm.wide_linear import Occurrences, fit_wide
+from surebook.sources.workspace import written
 
-_TELLING_WORDS = 1000
 _RIDGE = 0.01
 # Every word is taken to have occurred in this many more texts by chance, so a few occurrences prove little.
 _PRIOR_TEXTS = 8
@@ -24,18 +28,21 @@ _PRIOR_TEXTS = 8
 _CLEAR_RATIO = 3
 # The beginning of a long word counts as a word too, so that its inflections and compounds share evidence.
 _STEM_BYTES = 6
+_THREADS = 6
 
 
 @dataclass(frozen=True)
 class Link:
-    """One category's model, over its most telling ``words`` and then the earlier categories."""
+    """One category's model, over all ``words`` of its labelled texts and then the earlier categories."""
 
     words: np.ndarray
     model: LinearModel
 
     def predict(self, words: Examples, earlier: np.ndarray) -> np.ndarray:
         """The category's probability for each row."""
-        return sigmoid(self.model.log_odds(words.only(self.words).beside(Examples.of_matrix(earlier))))
+        of_word = np.zeros(words.width)
+        of_word[self.words], of_earlier = np.split(self.model.weights, [len(self.words)])
+        return sigmoid(words.times(of_word) + Examples.of_matrix(earlier).times(of_earlier) + self.model.bias)
 
 
 @dataclass(frozen=True)
@@ -68,65 +75,74 @@ def train_chain(
 ) -> Chain:
     """Learn from ``labels``, which has ``doc_id`` and a 0/1 column per category; put the broadest category first.
 
-    The fit uses up to ``sample_rows`` documents that have some category and as many that have none, weighted back to
-    their true shares. A null label is unknown, and contradicting labels are averaged. A category without labels
-    scores one half everywhere.
+    The fit uses every word of up to ``sample_rows`` different texts that have some category and as many that have
+    none, weighted back to their true shares. Copies of a text count once. A null label is unknown, and contradicting
+    labels, also those of copies, are averaged. A category without labels scores one half everywhere.
     """
-    known = agreed_labels(labels, docs, categories).withColumn("is_flagged", F.array_max("targets") > 0)
+    texts, labels = _keyed_by_text(docs, labels, categories)
+    known = agreed_labels(labels, labels, categories).withColumn("is_flagged", F.array_max("targets") > 0)
     population = dict(known.groupBy("is_flagged").count().collect())
     drawn = bounded_sample(known, F.col("doc_id"), sample_rows, ["is_flagged"])
-    sample = rows_of_sample(docs.select("doc_id", "text"), drawn).select(
+    sample = rows_of_sample(texts, drawn).select(
         *("doc_id", "targets", "is_flagged"),
-        # Copies of a text share a fold, or each would give away the other's label.
-        F.pmod(F.xxhash64("text"), F.lit(folds)).alias("fold"),
+        F.pmod("doc_id", F.lit(folds)).alias("fold"),
         per_text(F.lower("text"), "array<bigint>", _distinct_words).alias("words"),
     )
     sample = sample.toArrow().sort_by("doc_id")
 
     listed = sample["words"].combine_chunks()
-    hashes, counts = np.unique(listed.flatten().to_numpy(), return_counts=True)
-    vocabulary = hashes[counts > 1]
+    vocabulary = np.unique(listed.flatten().to_numpy())
     words = _numbered(listed.value_lengths().to_numpy(), listed.flatten().to_numpy(), vocabulary)
     targets = np.array(sample["targets"].to_pylist(), float).reshape(-1, len(categories))
     importance = _restoring_weights(sample["is_flagged"].to_pylist(), population)
-    links = fit_links(words, targets, importance, sample["fold"].to_numpy())
-
-    used = np.unique(np.concatenate([link.words for link in links]))
-    renumbered = (Link(np.searchsorted(used, link.words), link.model) for link in links)
-    return Chain(vocabulary[used], dict(zip(categories, renumbered)))
+    fold = np.array(sample["fold"].to_pylist())
+    # The words are numbered now, and the fit needs the room that their hashes take.
+    del sample, listed
+    pa.default_memory_pool().release_unused()
+    return Chain(vocabulary, dict(zip(categories, fit_links(words, targets, importance, fold))))
 
 
 def fit_links(words: Examples, targets: np.ndarray, importance: np.ndarray, fold: np.ndarray) -> list[Link]:
     """A link per column of ``targets``, each fitted on the out-of-fold probabilities of the columns before it."""
     links, earlier = [], np.empty((words.size, 0))
-    for column in targets.T:
-        target, weight = np.nan_to_num(column), importance * ~np.isnan(column)
-        links.append(_fit_link(words, earlier, target, weight))
-        if len(links) < targets.shape[1]:
-            unseen = np.zeros(words.size)
-            for held in (fold == number for number in np.unique(fold)):
-                unseen[held] = _fit_link(words, earlier, target, weight * ~held).predict(words, earlier)[held]
-            earlier = np.column_stack([earlier, unseen])
+    with ThreadPoolExecutor(_THREADS) as pool:
+        listed = Occurrences(words, pool.map)
+        for column in targets.T:
+            target, weight = np.nan_to_num(column), importance * ~np.isnan(column)
+            links.append(_fit_link(listed, earlier, target, weight))
+            if len(links) < targets.shape[1]:
+                unseen = np.zeros(words.size)
+                for held in (fold == number for number in np.unique(fold)):
+                    unseen[held] = _fit_link(listed, earlier, target, weight * ~held).predict(words, earlier)[held]
+                earlier = np.column_stack([earlier, unseen])
     return links
 
 
-def _fit_link(words: Examples, earlier: np.ndarray, target: np.ndarray, importance: np.ndarray) -> Link:
-    """Fit on the words that occur in the category the most standard deviations more often than by chance.
+def _fit_link(words: Occurrences, earlier: np.ndarray, target: np.ndarray, importance: np.ndarray) -> Link:
+    """Fit a weight for every word of the rows that count.
 
     A word's weight is penalised less the higher its log-count ratio is (Wang and Manning, 2012). The fit thus
-    prefers words that mark the category by themselves to ordinary ones that happen to stand in the same texts.
+    prefers words that mark the category by themselves to ordinary ones that happen to stand in the same texts. The
+    penalty is always finite, so a word can also speak against the category.
     """
     counted = (importance > 0).astype(float)
     inside, overall = words.totals(target * counted), words.totals(counted)
     # Chance is the category's share of words, not of texts, or long texts would make all rare words look telling.
     chance = (inside.sum() + 1) / (overall.sum() + 2)
-    excess = (inside - chance * overall) / np.sqrt(chance * overall + 1)
-    telling = np.argsort(-excess, kind="stable")[:_TELLING_WORDS]
     ratio = np.log((inside / chance + _PRIOR_TEXTS) / ((overall - inside) / (1 - chance) + _PRIOR_TEXTS))
-    scales = np.append(np.maximum(ratio[telling], 0) / _CLEAR_RATIO, np.ones(earlier.shape[1]))
-    examples = words.only(telling).beside(Examples.of_matrix(earlier))
-    fitted = fit_logistic(examples.scaled(scales), target, importance, _RIDGE)
-    return Link(telling, LinearModel(fitted.weights * scales, fitted.bias))
+    scales = np.append(np.logaddexp(0, ratio - _CLEAR_RATIO) / np.log(2), np.ones(earlier.shape[1]))
+    fitted = fit_wide(words, earlier, target, importance, _RIDGE / scales**2)
+    seen = np.flatnonzero(overall)
+    return Link(seen, LinearModel(np.append(fitted.weights[seen], fitted.weights[words.width :]), fitted.bias))
+
+
+def _keyed_by_text(docs: DataFrame, labels: DataFrame, categories: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The texts and their labels with a hash of the text as ``doc_id``, so that copies are one document."""
+    key = F.xxhash64("text")
+    keys = docs.select("doc_id", key.alias("key")).distinct()
+    given = labels.select("doc_id", F.struct(*(F.col(identifier(name)) for name in categories)).alias("given"))
+    rekeyed = given.join(keys, "doc_id").select(F.col("key").alias("doc_id"), "given.*")
+    return docs.select(key.alias("doc_id"), "text"), written(rekeyed)
 
 
 def _restoring_weights(strata: list[bool], population: dict[bool, int]) -> np.ndarray:

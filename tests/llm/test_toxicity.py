@@ -5,8 +5,9 @@ import random
 import numpy as np
 import pytest
 
-from surebook.llm.linear import Examples
+from surebook.llm.linear import Examples, fit_logistic
 from surebook.llm.toxicity import Chain, fit_links, train_chain
+from surebook.llm.wide_linear import Occurrences, fit_wide
 from tests.llm.corpora import corpus, prose, with_clashing_columns
 from tests.support import frame, tuples
 
@@ -64,6 +65,50 @@ def test_a_rare_word_of_abuse_outweighs_its_usual_company():
     assert weights[0] > 3 * weights[1:].max()
 
 
+def test_every_word_gets_a_weight():
+    # Each of 1,500 words marks three toxic rows, and each of 1,500 others three clean ones.
+    words = np.arange(9000) % 3000
+    examples, target = Examples.of([1] * 9000, words, 3000), (words < 1500).astype(float)
+    (link,) = fit_links(examples, target[:, None], np.ones(9000), np.arange(9000) % 4)
+    assert np.sign(link.model.weights).tolist() == [1] * 1500 + [-1] * 1500
+    assert ((link.predict(examples, np.empty((9000, 0))) > 0.5) == target).all()
+
+
+def test_a_word_of_a_single_text_counts(spark):
+    docs = corpus(spark, [(1, "grobnik"), (2, "kano"), (3, "")])
+    scored = train_chain(docs, frame(spark, "doc_id bigint, toxic int", [(1, 1), (2, 0)]), ["toxic"]).score(docs)
+    toxic, clean, empty = (score for _, score in tuples(scored, "doc_id", "toxic_score"))
+    assert toxic > empty > clean
+
+
+def test_labelled_copies_of_a_long_toxic_text_count_once(spark):
+    rng = random.Random(4)
+    docs, labels = labelled_texts(rng, 800)
+    long = f"{prose(rng, 4000, 'ul')} grobnik snerdle"
+    held_out, truth = labelled_texts(rng, 300)
+
+    def scores(copies: int) -> np.ndarray:
+        keys = range(1000, 1000 + copies)
+        copied = corpus(spark, docs + [(key, long) for key in keys])
+        labelled = frame(spark, LABELS, labels + [(key, 1, 1, 0) for key in keys])
+        scored = train_chain(copied, labelled, CATEGORIES, 3, 400).score(corpus(spark, held_out))
+        return np.array(tuples(scored, "doc_id", *SCORES))[:, 1:]
+
+    with_copies = scores(300)
+    assert ((with_copies > 0.5) == np.array(truth)[:, 1:]).mean(axis=0).min() >= 0.99
+    assert with_copies == pytest.approx(scores(1))
+
+
+def test_a_wide_fit_reaches_the_optimum():
+    rng = np.random.default_rng(5)
+    matrix, shares = (rng.random((200, 8)) < 0.2).astype(float), rng.random((200, 2))
+    matrix[:, 3] = 0
+    target, importance = (matrix[:, 0] + shares[:, 0] > 2 * rng.random(200)).astype(float), rng.random(200)
+    fitted = fit_wide(Occurrences(Examples.of_matrix(matrix)), shares, target, importance, np.full(10, 0.5))
+    best = fit_logistic(Examples.of_matrix(np.hstack([matrix, shares])), target, importance, 0.5)
+    assert [*fitted.weights, fitted.bias] == pytest.approx([*best.weights, best.bias], abs=0.02)
+
+
 def test_odd_rows(spark, chain):
     long = f"{'kano ' * 300_000}ZAPZAP!"
     docs = with_clashing_columns(corpus(spark, [(1, None), (2, ""), *[(None, "grobnik, snerdle")] * 2, (3, long)]))
