@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from surebook.functions.quoting import identifier
 from surebook.llm.forest import Forest
 from surebook.llm.sampling import bounded_sample
-from surebook.llm.spans import CONTEXT_CHARACTERS, masked, matches
+from surebook.llm.spans import CONTEXT_CHARACTERS, masked, matches_in_context
 from surebook.sources.workspace import written
 
 _ASSIGNED_VALUE = r"""(?<=[=:] ?["']?)[^\s"'=:/][^\s"']{7,}+"""
@@ -65,7 +65,7 @@ class SecretScanner:
             bounds = (match[name].alias(name) for name in ("start", "end"))
             return F.struct(*bounds, F.lit("secret").alias("kind"), score.alias("score"))
 
-        return F.transform(matches(F.col("text"), CANDIDATE), scored)
+        return F.transform(matches_in_context(F.col("text"), CANDIDATE), scored)
 
 
 def train_scanner(

@@ -41,6 +41,26 @@ def matches(text: Column, pattern: str) -> Column:
     return bind(F.regexp_extract_all(text, F.lit(pattern), 0), if_any)
 
 
+def matches_in_context(text: Column, pattern: str) -> Column:
+    """Like ``matches``, but ``before`` and ``after`` run on through neighbouring matches to their full length."""
+
+    def ending(first: Column, second: Column) -> Column:
+        return F.right(F.concat_ws("", first, second), F.lit(CONTEXT_CHARACTERS))
+
+    def beginning(first: Column, second: Column) -> Column:
+        return F.left(F.concat_ws("", first, second), F.lit(CONTEXT_CHARACTERS))
+
+    def widened(spans: Column) -> Column:
+        leads = F.transform(spans, lambda span, place: ending(F.get(spans, place - 1)["value"], span["before"]))
+        trails = F.transform(spans, lambda span, place: beginning(span["after"], F.get(spans, place + 1)["value"]))
+        afters = F.reverse(running(F.reverse(trails), lambda later, own: beginning(own, later)))
+        led = F.zip_with(spans, running(leads, ending), lambda span, before: span.withField("before", before))
+        whole = F.zip_with(led, afters, lambda span, after: span.withField("after", after))
+        return F.when(F.size(spans) > 1, whole).otherwise(spans)
+
+    return bind(matches(text, pattern), widened)
+
+
 def merged(spans: Column) -> Column:
     """The spans in order, with overlapping ones joined into the first of them. ``start`` must be their first field."""
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from surebook.llm.linear import Examples, fit_logistic, sigmoid
 from surebook.llm.rows import hash_filter
 from surebook.llm.sampling import bounded_sample
-from surebook.llm.spans import masked, matches, merged
+from surebook.llm.spans import masked, matches, matches_in_context, merged
 from tests.support import frame, tuples
 
 
@@ -21,6 +21,14 @@ def test_matches_are_located_in_code_points(spark):
     assert found.where("text LIKE 'a%'").first()[1][1][3:] == (" 😀😀 ", "é")
 
 
+def test_context_runs_through_neighbouring_matches(spark):
+    texts = [None, "", "12", "a1 😀😀 22é333", "x" * 100, f"1 {'2' * 90} 3{'é' * 50}4\n5", "7 " * 2000]
+    rows = frame(spark, "text string", [(text,) for text in texts])
+    for text, spans in rows.select("text", matches_in_context(F.col("text"), "[0-9]+|x")).collect():
+        places = [each.span() for each in re.finditer("[0-9]+|x", text or "")]
+        assert spans == [(start, end, text[start:end], text[:start][-40:], text[end:][:40]) for start, end in places]
+
+
 def test_overlapping_spans_are_joined_and_masked_once(spark):
     spans = [(6, 8, "b"), (1, 5, "a"), (2, 3, "c"), (4, 6, "d"), (1, 5, "a")]
     schema = "text string, spans array<struct<start int, end int, kind string>>"

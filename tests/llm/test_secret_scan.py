@@ -54,6 +54,15 @@ def test_held_out_findings_are_told_apart(spark, scanner):
     assert sum(row[3] == case[4] for row, case in zip(rows, cases)) >= 0.98 * len(cases)
 
 
+def test_a_long_key_name_tells_a_secret_from_a_checksum(spark, scanner):
+    # The value is made up for the test. Each name is long enough to be a candidate itself.
+    value = "".join(random.Random(4).choices("0123456789abcdef", k=40))
+    names = ["AWS_SECRET_ACCESS_KEY=", "DATABASE_PASSWORD=", "github_access_token = ", "PACKAGE_SHA1_CHECKSUM="]
+    docs = corpus(spark, [(key, name + value, None, "app/main.py") for key, name in enumerate(names)])
+    found = scanner.scan(docs, path_column="source").where("start > 0")
+    assert tuples(found, "doc_id", "is_secret") == [(0, True), (1, True), (2, True), (3, False)]
+
+
 def test_the_forest_in_sql_agrees_with_the_trained_model(spark):
     rng = random.Random(2)
     points = [[rng.random(), float(rng.randrange(3))] for _ in range(300)]
