@@ -59,6 +59,11 @@ def boosted_trees() -> Classifier:
     return GBTClassifier(maxIter=16, maxDepth=3, stepSize=1.0, minInstancesPerNode=50, maxBins=_CODES_PER_TRAIT, seed=1)
 
 
+def encode(rows: DataFrame, classifier: Classifier) -> DataFrame:
+    """Add the ``features`` that ``classifier`` takes. They depend on the record alone, so any fits may share them."""
+    return PipelineModel(_preparation(classifier)).transform(rows)
+
+
 @dataclass(frozen=True)
 class LapseModel:
     """Fitted stages that go from a record's own columns to a score."""
@@ -66,15 +71,18 @@ class LapseModel:
     stages: PipelineModel
 
     @classmethod
-    def fit(cls, training: DataFrame, classifier: Classifier) -> "LapseModel":
-        """Learn ``is_lapsed`` from ``training`` alone. Without both outcomes the score is a constant."""
-        count, lapses = training.selectExpr("count(*)", "count_if(is_lapsed)").collect()[0]
-        if lapses in (0, count):
-            constant = f"SELECT *, {min(lapses, 1)}D AS lapse_probability FROM __THIS__"
+    def fit(cls, training: DataFrame, classifier: Classifier, encoded: bool = False) -> "LapseModel":
+        """Learn ``is_lapsed`` from ``training`` alone. Without both outcomes the score is a constant.
+
+        With ``encoded``, the rows are a stored result of ``encode``, and the model scores only rows of that kind.
+        """
+        has_lapses = not training.where("is_lapsed").isEmpty()
+        if not has_lapses or training.where("is_lapsed IS NOT TRUE").isEmpty():
+            constant = f"SELECT *, {int(has_lapses)}D AS lapse_probability FROM __THIS__"
             return cls(PipelineModel([SQLTransformer(statement=constant)]))
-        preparation = _for_trees() if classifier.hasParam("maxBins") else _for_linear_models()
+        preparation = [] if encoded else _preparation(classifier)
         prepared = PipelineModel(preparation).transform(training).selectExpr("features", "double(is_lapsed) AS label")
-        return cls(PipelineModel([*preparation, classifier.fit(checkpoint(prepared))]))
+        return cls(PipelineModel([*preparation, classifier.fit(prepared if encoded else checkpoint(prepared))]))
 
     @classmethod
     def load(cls, path: str) -> "LapseModel":
@@ -93,6 +101,10 @@ class LapseModel:
         return scored.select(*rows.columns, "lapse_probability")
 
 
+def _preparation(classifier: Classifier) -> list[Transformer]:
+    return _for_trees() if classifier.hasParam("maxBins") else _for_linear_models()
+
+
 def _for_linear_models() -> list[Transformer]:
     hasher = FeatureHasher(inputCols=[*_MEASURES, *_TRAITS], outputCol="features", numFeatures=_LINEAR_FEATURES)
     return [_describer(_TRAITS), hasher]

@@ -4,6 +4,7 @@ Records are held out by policy id, so the repeats of one policy are never on bot
 """
 
 import logging
+import math
 from datetime import date
 from functools import partial
 
@@ -15,7 +16,7 @@ from surebook.functions.dates import rounded_years
 from surebook.functions.draws import Draws
 from surebook.functions.numbers import quotient
 from surebook.lapse.experience import exposed_policies
-from surebook.models.lapse_model import INPUT_COLUMNS, LapseModel, logistic
+from surebook.models.lapse_model import INPUT_COLUMNS, LapseModel, encode, logistic
 from surebook.operators.frames import union_all
 from surebook.operators.ordered import Ordering, rows_before, sum_before
 from surebook.policy.gold import PRIOR_VALUATION_DATE, VALUATION_DATE, eligible, enrich, in_force
@@ -29,6 +30,11 @@ FOLDS = 5
 FOLD_SEED = 42
 _IS_TEST = "fold = 0"
 
+_FEWEST_ROWS_PER_TASK = 20_000
+_MOST_ROWS_PER_TASK = 1_000_000
+# A logistic fit caches about 175 bytes per training row, so this is about 500 MB.
+_CACHED_ROWS_PER_CORE = 3_000_000
+
 
 def _with_fold(rows: DataFrame) -> DataFrame:
     return rows.withColumn("fold", Draws("policy_id", FOLD_SEED).index("fold", FOLDS))
@@ -40,6 +46,19 @@ def _labelled(records: DataFrame, valuation_date: date) -> DataFrame:
     return written(rows.select("row_key", "policy_id", "fold", "is_lapsed", "policy_duration_years", *INPUT_COLUMNS))
 
 
+def _balanced(rows: DataFrame, count: int, cores: int) -> DataFrame:
+    """Give every core an equal share of a large table, as each step of a fit waits for its slowest task."""
+    if count < cores * _FEWEST_ROWS_PER_TASK:
+        return rows
+    return rows.repartition(cores * math.ceil(count / (cores * _MOST_ROWS_PER_TASK)), "row_key")
+
+
+def _fits_at_once(count: int, cores: int) -> int:
+    """How many folds can keep their training rows in memory together. Every step of a fit reads them all."""
+    training_rows = max(count - count // FOLDS, 1)
+    return min(max(cores * _CACHED_ROWS_PER_CORE // training_rows, 1), FOLDS)
+
+
 def accuracy_by_fold(scored: DataFrame) -> DataFrame:
     """``records``, the exact ``auc`` and ``log_loss`` per fold; the AUC is null without both outcomes."""
     chance_of_outcome = F.expr("greatest(if(is_lapsed, lapse_probability, 1 - lapse_probability), 1e-15)")
@@ -86,14 +105,20 @@ def train_and_score(
 
 
 def cross_validate(records: DataFrame, classifier: Classifier, valuation_date: date = VALUATION_DATE) -> DataFrame:
-    """Score each eligible record with a model trained on the other folds, and report each fold's accuracy."""
-    labelled = _labelled(records, valuation_date)
+    """Score each eligible record with a model trained on the other folds, and report each fold's accuracy.
+
+    Records are encoded once for all folds. The larger the book, the fewer folds are fitted at a time.
+    """
+    spark, labelled = records.sparkSession, _labelled(records, valuation_date)
+    count, cores = labelled.count(), spark.sparkContext.defaultParallelism
+    encoded = encode(_balanced(labelled, count, cores), classifier)
+    encoded = checkpoint(encoded.select("row_key", "fold", "is_lapsed", "features"))
 
     def score_fold(fold: int) -> DataFrame:
-        model = LapseModel.fit(labelled.where(f"fold != {fold}"), classifier.copy())
-        return model.score(labelled.where(f"fold = {fold}")).select("row_key", "fold", "is_lapsed", "lapse_probability")
+        model = LapseModel.fit(encoded.where(f"fold != {fold}"), classifier.copy(), encoded=True)
+        return model.score(encoded.where(f"fold = {fold}")).drop("features")
 
-    folds = side_by_side(records.sparkSession, [partial(score_fold, fold) for fold in range(FOLDS)])
+    folds = side_by_side(spark, [partial(score_fold, fold) for fold in range(FOLDS)], _fits_at_once(count, cores))
     scored = checkpoint(union_all(folds))
     _report_accuracy(scored)
     return scored

@@ -27,8 +27,11 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
-    """Run independent Spark actions at once, so that one's last tasks do not leave the cluster idle."""
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], T]], at_once: int | None = None) -> list[T]:
+    """Run independent Spark actions at once, so that one's last tasks do not leave the cluster idle.
+
+    With ``at_once``, only that many run at a time and the others wait their turn.
+    """
+    with ThreadPoolExecutor(max_workers=at_once or len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

@@ -13,7 +13,7 @@ from surebook.policy.gold import enrich
 from surebook.sources.stores import Folder
 from surebook.sources.tables import read_table, read_tables
 from tests.comparing import run_sql, sql_rows
-from tests.support import extract, frame, is_plausible, tuples
+from tests.support import executed_plans, extract, frame, is_plausible, tuples
 
 
 def matrix(sql: str, data_dir: str) -> np.ndarray:
@@ -89,6 +89,42 @@ def test_no_policy_is_scored_by_a_model_that_saw_it(spark):
     assert not scored.where("lapse_probability > 0").isEmpty()
 
 
+def varied_book(spark):
+    """Sixty policies made up for the tests, a third of them lapsed."""
+    statuses = enumerate(["Lapsed", "Active", "Active"] * 20, start=20)
+    return extract(spark, *({"policy_id": f"POL-{age}", "age": age, "policy_status": each} for age, each in statuses))
+
+
+def test_cross_validation_encodes_the_records_once(spark):
+    with executed_plans(spark) as plans:
+        prediction.cross_validate(varied_book(spark), logistic().setMaxIter(2))
+    assert sum("age_term" in plan for plan in plans) == 1
+
+
+def test_folds_too_large_to_cache_together_are_fitted_in_turn_with_the_same_scores(spark, monkeypatch):
+    records, classifier = varied_book(spark), logistic().setMaxIter(2)
+    fit, events = LapseModel.fit, []
+
+    def watched_fit(*arguments, **options):
+        events.append("start")
+        model = fit(*arguments, **options)
+        events.append("end")
+        return model
+
+    monkeypatch.setattr(LapseModel, "fit", watched_fit)
+    monkeypatch.setattr(prediction, "_FEWEST_ROWS_PER_TASK", 0)
+    monkeypatch.setattr(prediction, "_CACHED_ROWS_PER_CORE", 0)
+    scored = prediction.cross_validate(records, classifier)
+    assert events == ["start", "end"] * prediction.FOLDS
+    assert tuples(scored, "row_key") == tuples(records, "row_key")
+
+    scores = dict(tuples(scored.where("fold = 1"), "row_key", "lapse_probability"))
+    held_out = F.col("row_key").isin(list(scores))
+    alone = fit(enrich(records).where(~held_out), classifier).score(enrich(records).where(held_out))
+    assert len(set(scores.values())) > 1
+    assert scores == pytest.approx(dict(tuples(alone, "row_key", "lapse_probability")), abs=1e-9)
+
+
 def test_test_labels_and_arrears_influence_no_score(spark, awkward_data, tmp_path):
     records = read_table(spark, awkward_data, "policyholders")
     first = prediction.train_and_score(records, logistic(), str(tmp_path / "first")).collect()
