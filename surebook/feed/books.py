gold_incremental_refresh: scan Gold once per run, not once per month

Symptom: A refresh of several months scanned all of stored Gold for every month, and read each month's changes four times.
Evidence: On the large input (1.3 million input rows) it read 16,194,627 rows: 6.2 million in eight scans of Gold, and 4.3 million just to size, locate and list each month's policy ids.
Fix: The policies of all due months are looked up once and kept in a narrow, bucketed scratch table. Months are still merged one at a time, each from one scan of its changes against that table and the upserts made since.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 930 -> 905 s, shuffle 1.82 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 2.37 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2421 -> 2284 s, shuffle 10.91 -> 10.75 GB, spill 0.00 -> 0.00 GB, read 18.45 -> 12.13 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 889 -> 875 s, shuffle 1.69 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 2.26 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -13,7 +13,7 @@ from surebook.operators.grouping import latest_per_key
 from surebook.policy.gold import VALUATION_DATE, enrich, one_record_per_policy
 from surebook.policy.rules import POLICY_GATE
 from surebook.policy.schema import ATTRIBUTE_COLUMNS, GOLD_COLUMNS, schema_of
-from surebook.sources.batches import DELETED, KeyedTable
+from surebook.sources.batches import DELETED, Excerpt, KeyedTable
 
 IS_DELETE = "change_type = 'delete'"
 CHANGE_ORDER = ["changed_at", "change_id"]
@@ -34,6 +34,7 @@ class PolicyBook:
             f"last_changed_at timestamp, replaced struct<{schema_of(self.remembered_columns)}>"
         )
         self.table = KeyedTable(spark, folder, schema, ["policy_id"])
+        self._looked_up = ["last_changed_at", "last_change_id", *self.remembered_columns]
 
     def holds(self) -> Column:
         """Whether a policy with this record belongs in the book; never null."""
@@ -54,11 +55,18 @@ class PolicyBook:
             unchanged = dict.fromkeys(["last_change_id", "last_changed_at", "replaced"], F.lit(None))
             self.table.replace(records.withColumns(unchanged))
 
-    def merge(self, changes: DataFrame, batch: int) -> None:
-        """Insert, update and delete the policies that ``changes`` decide. A batch number is used only once."""
+    def excerpt_for(self, changes: DataFrame) -> Excerpt:
+        """What merging any part of ``changes`` needs to know of the book."""
+        return Excerpt(self.table, changes, self._looked_up)
+
+    def merge(self, changes: DataFrame, batch: int, excerpt: Excerpt | None = None) -> None:
+        """Insert, update and delete the policies that ``changes`` decide. A batch number is used only once.
+
+        Batches that share an ``excerpt``, made for all of their changes, scan the book once between them.
+        """
         if self.table.has_batch(batch):
             return
-        deciding = self.derive(self._deciding(changes)).withColumn(DELETED, F.expr(IS_DELETE) | ~self.holds())
+        deciding = self.derive(self._deciding(changes, excerpt)).withColumn(DELETED, F.expr(IS_DELETE) | ~self.holds())
         entries = deciding.selectExpr(
             "policy_id",
             *(f"if({DELETED}, NULL, {name}) AS {name}" for name in self.stored_columns),
@@ -69,11 +77,11 @@ class PolicyBook:
         )
         self.table.upsert(entries, batch)
 
-    def _deciding(self, changes: DataFrame) -> DataFrame:
+    def _deciding(self, changes: DataFrame, excerpt: Excerpt | None) -> DataFrame:
         """Each policy's last change, if it is later than the one that the book already reflects."""
         needed = changes.select("policy_id", "change_type", *CHANGE_ORDER, *self.read_columns)
         latest = latest_per_key(needed.where("policy_id IS NOT NULL"), ["policy_id"], CHANGE_ORDER)
-        stored = self.table.entries_for(needed, ["last_changed_at", "last_change_id", *self.remembered_columns])
+        stored = excerpt.entries() if excerpt else self.table.entries_for(needed, self._looked_up)
         replaced = F.when(~F.col(DELETED), F.struct(*self.remembered_columns)).alias("replaced")
         return latest.join(
             stored.select("policy_id", "last_changed_at", "last_change_id", replaced), "policy_id", "left"

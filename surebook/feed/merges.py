@@ -14,7 +14,7 @@ from surebook.policy.gold import VALUATION_DATE, one_record_per_policy, to_gold
 from surebook.policy.schema import GOLD_COLUMNS, GOLD_SCHEMA, POLICY_COLUMNS
 from surebook.session import side_by_side
 from surebook.sources import files
-from surebook.sources.batches import DELETED, BatchedTable, KeyedTable
+from surebook.sources.batches import DELETED, BatchedTable, Excerpt, KeyedTable
 from surebook.sources.stores import Store
 
 logger = logging.getLogger(__name__)
@@ -42,6 +42,13 @@ def received_months(changes: DataFrame) -> list[date]:
     return sorted(row[0] for row in changes.select(utc_month("received_at")).distinct().collect())
 
 
+def _received_in(changes: DataFrame, months: list[date]) -> DataFrame:
+    """The changes that arrived in some UTC months. The bounds are what lets a scan skip the rest of the feed."""
+    start, end = utc_midnight(F.lit(min(months))), utc_midnight(F.add_months(F.lit(max(months)), 1))
+    received = F.col("received_at")
+    return changes.where((received >= start) & (received < end) & utc_month(received).isin(months))
+
+
 class MonthlyGoldRefresh:
     """Keeps Gold current one month of arrivals at a time, and publishes what each month moved.
 
@@ -60,7 +67,7 @@ class MonthlyGoldRefresh:
         self._spark, self._markers = spark, f"{folder}/begun"
 
     def run(self, extract: DataFrame, changes: DataFrame, months: Sequence[date]) -> None:
-        """Merge the given months in order.
+        """Merge the given months in order. ``changes`` must give the same rows throughout a run, as files do.
 
         A month that was merged before is skipped unless its changes differ from those seen then. If they do, because
         a file has landed late, it is merged again in a further batch, which publishes only what the stragglers move.
@@ -72,19 +79,19 @@ class MonthlyGoldRefresh:
             self._merge(changes, date.fromisoformat(month), int(batch))
         by_month = changes.groupBy(utc_month("received_at"))
         checksums = dict(by_month.agg(F.sum(F.xxhash64("change_id").cast("decimal(38, 0)"))).collect())
-        for month in sorted(months):
+        due = [month for month in set(months) if month not in seen or checksums.get(month, seen[month]) != seen[month]]
+        excerpt = self.gold.excerpt_for(_received_in(changes, due)) if len(due) > 1 else None
+        for month in sorted(due):
             if month not in seen and month < max(seen, default=month):
                 raise ValueError(f"Gold has already moved past {month:%Y-%m}; months must be merged in order.")
-            if month not in seen or checksums.get(month, seen[month]) != seen[month]:
-                batch, seen[month] = self.gold.table.next_batch(), int(checksums.get(month, 0))
-                files.touch(self._spark, f"{self._markers}/{batch:09}_{month}_{seen[month]}")
-                self._merge(changes, month, batch)
+            batch, seen[month] = self.gold.table.next_batch(), int(checksums.get(month, 0))
+            files.touch(self._spark, f"{self._markers}/{batch:09}_{month}_{seen[month]}")
+            self._merge(changes, month, batch, excerpt)
 
-    def _merge(self, changes: DataFrame, month: date, batch: int) -> None:
+    def _merge(self, changes: DataFrame, month: date, batch: int, excerpt: Excerpt | None = None) -> None:
         """Do whatever is left of a batch."""
         if not self.movements.has(batch):
-            start, end = (utc_midnight(F.add_months(F.lit(month), offset)) for offset in (0, 1))
-            self.gold.merge(changes.where((F.col("received_at") >= start) & (F.col("received_at") < end)), batch)
+            self.gold.merge(_received_in(changes, [month]), batch, excerpt)
             self.movements.append(self._moved(batch).withColumn("batch_month", F.lit(month)), batch)
 
     def _moved(self, batch: int) -> DataFrame:

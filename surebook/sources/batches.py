@@ -18,6 +18,7 @@ from surebook.operators.frames import literal_rows, union_all
 from surebook.operators.grouping import latest_per_key
 from surebook.operators.joins import key_set
 from surebook.sources import files
+from surebook.sources.workspace import new_folder
 
 BATCH = "batch"
 DELETED = "is_deleted"
@@ -163,7 +164,7 @@ class _Snapshots(BatchedTable):
         return rows.withColumn(BATCH, F.lit(batch).cast("bigint"))
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = _bucket_count(self.spark)
         writer = rows.repartition(buckets, *self._key).write.bucketBy(buckets, *self._key).sortBy(*self._key)
         with self._catalog_entry() as name:
             writer.saveAsTable(name, "parquet", "overwrite", path=files.absolute(self.spark, path))
@@ -197,6 +198,10 @@ class KeyedTable:
         """The number of the last batch written, or None for a new table."""
         return max(self._snapshots.batches() + self._upserts.batches(), default=None)
 
+    def last_snapshot(self) -> int | None:
+        """The number of the batch that wrote the newest snapshot, or None if there is none."""
+        return max(self._snapshots.batches(), default=None)
+
     def next_batch(self) -> int:
         """The first batch number that is still free."""
         last = self.last_batch()
@@ -245,6 +250,10 @@ class KeyedTable:
         """The entries that one batch wrote."""
         return self._upserts.read_batches([batch]).drop(BATCH)
 
+    def upserted_from(self, first: int) -> DataFrame:
+        """The entries that a batch and all later ones wrote, each with its batch number."""
+        return self._upserts.read_batches([batch for batch in self._upserts.batches() if batch >= first])
+
     def superseded_folders(self) -> list[str]:
         """The folders older than the newest snapshot, for a retention job to clear."""
         newest = max(self._snapshots.batches(), default=0)
@@ -252,9 +261,50 @@ class KeyedTable:
         return [part.path(batch) for part in parts for batch in part.batches() if batch < newest]
 
     def _current_batches(self) -> tuple[int | None, list[int]]:
-        newest = max(self._snapshots.batches(), default=None)
+        newest = self.last_snapshot()
         return newest, [batch for batch in self._upserts.batches() if newest is None or batch > newest]
 
 
+class Excerpt:
+    """Some columns of some keys of a keyed table, looked up once for a whole series of batches.
+
+    On first use the entries are copied to a bucketed scratch table. After that only the copy and the upserts made
+    since are read. A new snapshot supersedes those upserts, so it leads to a new copy.
+    """
+
+    def __init__(self, table: KeyedTable, keys: DataFrame, columns: list[str]):
+        self._table = table
+        self._keys = keys
+        self._columns = columns
+        self._copy: DataFrame | None = None
+        self._snapshot: int | None = None
+        self._first_uncopied = 0
+
+    def entries(self) -> DataFrame:
+        """The newest entries of the keys, as the table now stands."""
+        if self._copy is None or self._snapshot != self._table.last_snapshot():
+            self._take_copy()
+        entries, key = self._copy, self._table.key
+        if self._table.has_batch(self._first_uncopied):
+            recent = self._table.upserted_from(self._first_uncopied).select(*entries.columns)
+            # With the upserts dealt like the copy and put first, the union keeps the buckets and is not shuffled.
+            dealt = recent.repartition(_bucket_count(recent.sparkSession), *key)
+            entries = latest_per_key(dealt.union(entries), key, [BATCH])
+        # Without the hint, Spark would judge the entries by their compressed size and might broadcast too many.
+        return entries.drop(BATCH).hint("merge")
+
+    def _take_copy(self) -> None:
+        spark, entries = self._keys.sparkSession, self._table.entries_for(self._keys, self._columns)
+        scratch = _Snapshots(spark, new_folder(spark, "scratch"), entries.schema.toDDL(), self._table.key)
+        scratch.append(entries, 0)
+        files.remove_at_exit(spark, scratch.folder)
+        self._copy = scratch.bucketed(0)
+        self._snapshot, self._first_uncopied = self._table.last_snapshot(), self._table.next_batch()
+
+
+def _bucket_count(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _as_entries(rows: DataFrame) -> DataFrame:
     return rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))

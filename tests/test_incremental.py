@@ -1,6 +1,7 @@
 """Merges and streams give the same result whatever the order, the batches, the redeliveries and the restarts."""
 
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -20,7 +21,7 @@ from surebook.streaming.monitors import LiveLapseRates, QualityWindows
 from surebook.streaming.queries import stream_audit_append
 from surebook.streaming.spells import BlockedSpells
 from tests.comparing import assert_matches_sql
-from tests.support import change, day, extract, feed, tuples
+from tests.support import change, day, extract, feed, settings, tuples
 
 
 @pytest.mark.parametrize("last", [change(2, 5, "delete"), change(2, 5, age=130)])
@@ -81,6 +82,45 @@ def test_a_file_that_lands_after_its_month_was_merged_is_caught_up(spark, tmp_pa
     assert refresh.movements.batches() == [1, 2, 3]
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_months_merged_in_one_run_each_see_what_the_earlier_ones_did(spark, tmp_path, threshold):
+    records = extract(spark, *({"policy_id": name} for name in ("A", "B", "", None)), {"policy_id": "B", "age": 130})
+    changes = feed(
+        spark,
+        *[change(1, 10, "delete", policy_id="A")] * 2,
+        change(2, 10, policy_id="B", policy_status=None),
+        change(3, 10, policy_id=None),
+        change(4, 5, policy_id="A", received_at=day(70)),
+        change(5, 70, policy_id="B"),
+        change(6, 70, "delete", policy_id="unknown"),
+        change(7, 100, policy_id="A"),
+        change(8, 100, policy_id=""),
+        change(9, 40, policy_id="B", received_at=day(100)),
+    )
+    refresh = MonthlyGoldRefresh(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        refresh.run(records, changes, [date(2024, 12, 1), *(date(2025, month, 1) for month in (4, 1, 2, 3, 1))])
+    assert refresh.movements.batches() == [1, 2, 3, 4, 5]
+    moved = tuples(refresh.movements.read(), "change_id", "action")
+    assert moved == [(1, "delete"), (2, "insert"), (5, "update"), (7, "insert"), (8, "update")]
+    assert tuples(refresh.gold.read(), "policy_id", "last_change_id") == [("", 8), ("A", 7), ("B", 5)]
+
+
+def test_an_excerpt_does_not_need_the_batches_that_a_compaction_superseded(spark, tmp_path):
+    gold = GoldBook(spark, str(tmp_path))
+    gold.table.compact_after = 2
+    gold.start_from(extract(spark))
+    changes = [change(1, 5, "delete"), change(2, 5, policy_id="B"), change(3, 4)]
+    excerpt = gold.excerpt_for(feed(spark, *changes))
+    for batch, each in enumerate(changes, start=1):
+        gold.merge(feed(spark, each), batch, excerpt)
+        # Deliberately corrupted for the test, so that opening a superseded batch would fail.
+        for file in (file for folder in gold.table.superseded_folders() for file in Path(folder).glob("*.parquet")):
+            file.write_text("not Parquet")
+    assert len(gold.table.superseded_folders()) == 2
+    assert tuples(gold.read(), "policy_id", "last_change_id") == [("B", 2)]
+
+
 def test_a_stored_version_holds_from_its_first_instant_until_just_before_the_next(spark, tmp_path):
     changes = feed(spark, change(1, 10, months_in_arrears=1), change(2, 20, "delete"), change(3, 30, "insert"))
     history = Folder(str(tmp_path / "history")).replace(version_history(extract(spark, {}), changes))

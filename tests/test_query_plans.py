@@ -1,13 +1,16 @@
 """Properties of the physical plans on which running at scale depends."""
 
 import re
+from datetime import date
 
 import pytest
 
 from surebook.catalogue import all_queries
+from surebook.feed.merges import MonthlyGoldRefresh
 from surebook.plans.full_run import Destinations, run_flow
-from surebook.sources.batches import KeyedTable
-from tests.support import executed_plans, extract, plan_of
+from surebook.sources.batches import Excerpt, KeyedTable
+from surebook.sources.tables import read_tables
+from tests.support import executed_plans, extract, plan_of, settings, tuples
 
 QUERIES = all_queries()
 
@@ -82,3 +85,27 @@ def test_a_stored_book_is_joined_where_it_lies(spark, tmp_path):
     for rows in (table.read(), table.entries_for(spark.range(50), ["value"])):
         from_join_to_snapshot = re.search(r"(?s)SortMergeJoin.*?Bucketed: true", plan_of(rows))[0]
         assert "Exchange" not in from_join_to_snapshot
+
+
+def test_an_excerpt_shuffles_only_the_upserts_made_since_it_was_taken(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"])
+    table.replace(spark.range(100).selectExpr("id", "id AS value"))
+    excerpt = Excerpt(table, spark.range(50, 150), ["value"])
+    assert "Exchange" not in plan_of(excerpt.entries())
+    table.upsert(spark.range(90, 110).selectExpr("id", "-id AS value"), 1)
+    assert plan_of(excerpt.entries()).count("Exchange") == 1
+    assert tuples(excerpt.entries()) == tuples(table.entries_for(spark.range(50, 150), ["value"]))
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_refresh_scans_gold_once_and_each_further_month_once(spark, small_data, tmp_path):
+    records, changes = read_tables(spark, small_data, "policyholders", "policy_changes")
+    feed_scans = []
+    for count in (2, 3):
+        refresh = MonthlyGoldRefresh(spark, str(tmp_path / str(count)))
+        with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}), executed_plans(spark) as plans:
+            refresh.run(records, changes, [date(2025, month + 1, 1) for month in range(count)])
+        assert len(re.findall(r"FileScan.*/gold/snapshots/", "".join(plans))) == 1
+        assert len(re.findall(r"FileScan.*Bucketed: true.*/scratch-", "".join(plans))) == count
+        feed_scans.append("".join(plans).count("/policy_changes.parquet"))
+    assert feed_scans[1] == feed_scans[0] + 1
