@@ -20,7 +20,10 @@ CHANGE_ORDER = ["changed_at", "change_id"]
 
 
 class PolicyBook:
-    """The source's records as they are. Subclasses choose which policies and columns to hold."""
+    """The source's records as they are. Subclasses choose which policies and columns to hold.
+
+    Without ``remember_replaced``, an entry's ``replaced`` stays null, and merges need not read the starting records.
+    """
 
     # Besides policy_id: the columns taken from a record, those stored, and those that an entry keeps of
     # the record it replaced.
@@ -28,12 +31,13 @@ class PolicyBook:
     stored_columns = ATTRIBUTE_COLUMNS
     remembered_columns = ["policy_status"]
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, *, remember_replaced: bool = True):
         schema = (
             f"{schema_of(['policy_id', *self.stored_columns])}, last_change_id bigint, "
             f"last_changed_at timestamp, replaced struct<{schema_of(self.remembered_columns)}>"
         )
         self.table = KeyedTable(spark, folder, schema, ["policy_id"])
+        self.remember_replaced = remember_replaced
         self._looked_up = ["last_changed_at", "last_change_id", *self.remembered_columns]
 
     def holds(self) -> Column:
@@ -81,8 +85,11 @@ class PolicyBook:
         """Each policy's last change, if it is later than the one that the book already reflects."""
         needed = changes.select("policy_id", "change_type", *CHANGE_ORDER, *self.read_columns)
         latest = latest_per_key(needed.where("policy_id IS NOT NULL"), ["policy_id"], CHANGE_ORDER)
-        stored = excerpt.entries() if excerpt else self.table.entries_for(needed, self._looked_up)
-        replaced = F.when(~F.col(DELETED), F.struct(*self.remembered_columns)).alias("replaced")
+        # A starting record yields to any change, so it is looked up only if it is to be remembered.
+        among = "true" if self.remember_replaced else "last_change_id IS NOT NULL"
+        stored = excerpt.entries() if excerpt else self.table.entries_for(needed, self._looked_up, among)
+        is_remembered = F.lit(self.remember_replaced) & ~F.col(DELETED)
+        replaced = F.when(is_remembered, F.struct(*self.remembered_columns)).alias("replaced")
         return latest.join(
             stored.select("policy_id", "last_changed_at", "last_change_id", replaced), "policy_id", "left"
         ).where("last_change_id IS NULL OR (changed_at, change_id) > (last_changed_at, last_change_id)")
@@ -93,8 +100,10 @@ class GoldBook(PolicyBook):
 
     stored_columns = [name for name in GOLD_COLUMNS if name != "policy_id"]
 
-    def __init__(self, spark: SparkSession, folder: str, valuation_date: date = VALUATION_DATE):
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, valuation_date: date = VALUATION_DATE, *, remember_replaced: bool = True
+    ):
+        super().__init__(spark, folder, remember_replaced=remember_replaced)
         self.valuation_date = valuation_date
 
     def holds(self) -> Column:

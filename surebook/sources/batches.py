@@ -237,14 +237,17 @@ class KeyedTable:
         untouched = snapshot.join(key_set(recent, self.key), self.key, "left_anti")
         return untouched.unionByName(latest_per_key(recent, self.key, [BATCH]))
 
-    def entries_for(self, keys: DataFrame, columns: list[str]) -> DataFrame:
-        """Some columns of the newest entries of ``keys``. Only their buckets of the snapshot are read, in place."""
+    def entries_for(self, keys: DataFrame, columns: list[str], among: str = "true") -> DataFrame:
+        """Some columns of the newest entries of ``keys``. Only their buckets of the snapshot are read, in place.
+
+        ``among`` is a filter on those columns of the newest entries. It lets the scan skip parts of the snapshot.
+        """
         (newest, upserts), wanted = self._current_batches(), key_set(keys, self.key)
         found = union_all(
             stored.select(*self.key, *columns, DELETED, BATCH).join(wanted, self.key, "left_semi")
-            for stored in (self._snapshots.bucketed(newest, keys), self._upserts.read_batches(upserts))
+            for stored in (self._snapshots.bucketed(newest, keys).where(among), self._upserts.read_batches(upserts))
         )
-        return latest_per_key(found, self.key, [BATCH]).drop(BATCH)
+        return latest_per_key(found, self.key, [BATCH]).drop(BATCH).where(among)
 
     def upserted(self, batch: int) -> DataFrame:
         """The entries that one batch wrote."""

@@ -14,7 +14,7 @@ class GoldStream(MicroBatchJob):
 
     def __init__(self, spark: SparkSession, folder: str, valuation_date: date = VALUATION_DATE):
         super().__init__(spark, folder)
-        self.gold = GoldBook(spark, f"{folder}/gold", valuation_date)
+        self.gold = GoldBook(spark, f"{folder}/gold", valuation_date, remember_replaced=False)
 
     def start_from(self, extract: DataFrame) -> None:
         """Store the starting Gold, unless that has been done."""

@@ -121,6 +121,18 @@ def test_an_excerpt_does_not_need_the_batches_that_a_compaction_superseded(spark
     assert tuples(gold.read(), "policy_id", "last_change_id") == [("B", 2)]
 
 
+@pytest.mark.parametrize("compact_after", [1, 16])
+def test_the_gold_stream_refuses_older_changes_before_and_after_a_compaction(spark, tmp_path, compact_after):
+    job = GoldStream(spark, str(tmp_path))
+    job.gold.table.compact_after = compact_after
+    job.start_from(extract(spark, *({"policy_id": name} for name in ("A", "B", "C", "C", "", None))))
+    first = [change(1, 5, "delete", policy_id="A"), change(2, 5, policy_id="B", age=130), change(3, 5, policy_id=None)]
+    older = [change(number, 4, policy_id=name) for number, name in enumerate(("A", "B", "", "new"), start=4)]
+    for batch, changes in enumerate([first * 2, [], first + older], start=1):
+        job.store(feed(spark, *changes), batch)
+    assert tuples(job.result(), "policy_id", "last_change_id") == [("", 6), ("C", None), ("new", 7)]
+
+
 def test_a_stored_version_holds_from_its_first_instant_until_just_before_the_next(spark, tmp_path):
     changes = feed(spark, change(1, 10, months_in_arrears=1), change(2, 20, "delete"), change(3, 30, "insert"))
     history = Folder(str(tmp_path / "history")).replace(version_history(extract(spark, {}), changes))

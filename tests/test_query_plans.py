@@ -10,7 +10,8 @@ from surebook.feed.merges import MonthlyGoldRefresh
 from surebook.plans.full_run import Destinations, run_flow
 from surebook.sources.batches import Excerpt, KeyedTable
 from surebook.sources.tables import read_tables
-from tests.support import executed_plans, extract, plan_of, settings, tuples
+from surebook.streaming.gold import GoldStream
+from tests.support import change, executed_plans, extract, feed, plan_of, settings, tuples
 
 QUERIES = all_queries()
 
@@ -109,3 +110,12 @@ def test_a_refresh_scans_gold_once_and_each_further_month_once(spark, small_data
         assert len(re.findall(r"FileScan.*Bucketed: true.*/scratch-", "".join(plans))) == count
         feed_scans.append("".join(plans).count("/policy_changes.parquet"))
     assert feed_scans[1] == feed_scans[0] + 1
+
+
+def test_the_gold_stream_lets_its_scan_skip_the_policies_that_never_changed(spark, tmp_path):
+    job = GoldStream(spark, str(tmp_path))
+    job.start_from(extract(spark, {}))
+    with executed_plans(spark) as plans:
+        job.store(feed(spark, change(1, 1)), 1)
+    [scan] = re.findall(r"FileScan parquet \S*surebook_snapshot.*", "".join(plans))
+    assert "IsNotNull(last_change_id)" in scan

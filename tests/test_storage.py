@@ -176,6 +176,15 @@ def test_a_few_keys_open_only_their_own_buckets(spark, tmp_path):
     assert tuples(table.entries_for(spark.range(42, 43), ["value"])) == [(42, "old", False)]
 
 
+def test_filtering_a_lookup_never_uncovers_an_older_entry(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value string", ["id"])
+    table.replace(frame(spark, ENTRIES, [(1, "old", False), (2, None, False), (3, "old", False)]))
+    table.upsert(frame(spark, ENTRIES, [(2, "new", False), (4, "new", False)]), 1)
+    table.upsert(frame(spark, ENTRIES, [(3, None, False), (4, None, True)]), 2)
+    found = table.entries_for(spark.range(6), ["value"], among="value IS NOT NULL")
+    assert tuples(found, "id", "value") == [(1, "old"), (2, "new")]
+
+
 def test_a_failed_upsert_leaves_the_table_whole(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint, value string", ["id"])
     table.replace(spark.range(2).withColumn("value", F.lit("old")))
