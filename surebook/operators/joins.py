@@ -11,6 +11,8 @@ from surebook.functions.quoting import identifier, is_in
 from surebook.operators.skew import cut_points, key_hash, row_spread
 
 _VARIABLE_WIDTH = StringType | BinaryType | ArrayType | MapType | StructType
+# What measured_bytes counts for the narrowest row, one with a single column of fixed width.
+_LEAST_ROW_BYTES = 16
 
 
 def measured_bytes(table: DataFrame) -> int:
@@ -36,10 +38,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     return measured_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
-def key_set(rows: DataFrame, key: list[str]) -> DataFrame:
-    """The keys of ``rows`` as the right side of a semi- or anti-join: broadcast if few, else without repeats."""
+def key_set(rows: DataFrame, key: list[str], row_count: int | None = None) -> DataFrame:
+    """The keys of ``rows`` as the right side of a semi- or anti-join: broadcast if few, else without repeats.
+
+    A known ``row_count`` that rules a broadcast out spares the scan that would measure them.
+    """
     keys = rows.select(*key)
-    return F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
+    may_fit = row_count is None or row_count * _LEAST_ROW_BYTES <= broadcast_limit(rows.sparkSession)
+    return F.broadcast(keys) if may_fit and fits_broadcast(keys) else keys.distinct()
 
 
 def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:

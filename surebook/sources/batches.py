@@ -143,14 +143,18 @@ class _Snapshots(BatchedTable):
         super().__init__(spark, folder, schema)
         self._key = key
 
-    def bucketed(self, batch: int | None, keys: DataFrame | None = None) -> DataFrame:
-        """One snapshot or, given ``keys``, only the files of the buckets in which they fall."""
-        batches = [] if batch is None else [batch]
-        names = (name for each in batches for name in files.names_in(self.spark, self.path(each)))
-        markers = [name.removeprefix(self._MARKER) for name in names if name.startswith(self._MARKER)]
-        if not markers:
-            return self.read_batches(batches)
-        buckets, key = int(markers[0]), ", ".join(self._key)
+    def locate(self, batch: int | None, keys: DataFrame) -> tuple[list[int] | None, int | None]:
+        """The buckets in which ``keys`` fall and, from the same scan, their row count. Without buckets, neither."""
+        buckets, key = self._buckets_of(batch), ", ".join(self._key)
+        if buckets is None:
+            return None, None
+        return tuple(keys.selectExpr(f"collect_set(pmod(hash({key}), {buckets}))", "count(*)").first())
+
+    def bucketed(self, batch: int | None, wanted: list[int] | None = None) -> DataFrame:
+        """One snapshot, or only the files of its ``wanted`` buckets."""
+        buckets, key = self._buckets_of(batch), ", ".join(self._key)
+        if buckets is None:
+            return self.read_batches([] if batch is None else [batch])
         with self._catalog_entry() as name:
             self.spark.sql(
                 f"CREATE TABLE {name} ({self.schema}) USING parquet "
@@ -158,11 +162,14 @@ class _Snapshots(BatchedTable):
                 f"LOCATION {literal(files.absolute(self.spark, self.path(batch)))}"
             )
             rows = self.spark.table(name)
-        if keys is not None:
-            wanted = keys.selectExpr(f"collect_set(pmod(hash({key}), {buckets}))").first()[0]
+        if wanted is not None:
             rows = rows.where(is_in(r"int(regexp_extract(_metadata.file_name, '_([0-9]+)[.]'))", wanted))
         return rows.withColumn(BATCH, F.lit(batch).cast("bigint"))
 
+    def _buckets_of(self, batch: int | None) -> int | None:
+        names = [] if batch is None else files.names_in(self.spark, self.path(batch))
+        return next((int(name.removeprefix(self._MARKER)) for name in names if name.startswith(self._MARKER)), None)
+
     def _write(self, rows: DataFrame, path: str) -> None:
         buckets = _bucket_count(self.spark)
         writer = rows.repartition(buckets, *self._key).write.bucketBy(buckets, *self._key).sortBy(*self._key)
@@ -242,10 +249,12 @@ class KeyedTable:
 
         ``among`` is a filter on those columns of the newest entries. It lets the scan skip parts of the snapshot.
         """
-        (newest, upserts), wanted = self._current_batches(), key_set(keys, self.key)
+        newest, upserts = self._current_batches()
+        buckets, row_count = self._snapshots.locate(newest, keys)
+        wanted = key_set(keys, self.key, row_count)
         found = union_all(
             stored.select(*self.key, *columns, DELETED, BATCH).join(wanted, self.key, "left_semi")
-            for stored in (self._snapshots.bucketed(newest, keys).where(among), self._upserts.read_batches(upserts))
+            for stored in (self._snapshots.bucketed(newest, buckets).where(among), self._upserts.read_batches(upserts))
         )
         return latest_per_key(found, self.key, [BATCH]).drop(BATCH).where(among)
 

@@ -119,3 +119,16 @@ def test_the_gold_stream_lets_its_scan_skip_the_policies_that_never_changed(spar
         job.store(feed(spark, change(1, 1)), 1)
     [scan] = re.findall(r"FileScan parquet \S*surebook_snapshot.*", "".join(plans))
     assert "IsNotNull(last_change_id)" in scan
+
+
+@pytest.mark.parametrize(("count", "scans", "is_broadcast"), [(64, 2, True), (65, 1, False)])
+def test_keys_too_many_to_broadcast_are_not_measured(spark, tmp_path, count, scans, is_broadcast):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"])
+    table.replace(spark.range(100).selectExpr("id", "id AS value"))
+    keys = spark.range(count).selectExpr("nullif(id % 3, 0) AS id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}), executed_plans(spark) as plans:
+        found = table.entries_for(keys, ["value"])
+    assert "".join(plans).count("Range (") == scans
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert ("BroadcastHashJoin" in plan_of(found)) == is_broadcast
+    assert tuples(found, "id", "value") == [(1, 1), (2, 2)]
