gold_incremental_refresh: collect a run's distinct policy ids once

Symptom: The lookup that the months of a run share scanned their changes up to three times, and could broadcast the ids with all their repeats.
Evidence: With a fifth of the rows on one policy and a 10 MB broadcast limit, its tasks peaked at 76 MB in Spark's event log.
Fix: The distinct ids are written to a scratch table in one scan of the feed, and the lookup reads that.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 930 -> 905 s, shuffle 1.82 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 2.37 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2421 -> 2284 s, shuffle 10.91 -> 10.75 GB, spill 0.00 -> 0.00 GB, read 18.45 -> 12.13 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 889 -> 875 s, shuffle 1.69 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 2.26 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -18,7 +18,7 @@ from surebook.operators.frames import literal_rows, union_all
 from surebook.operators.grouping import latest_per_key
 from surebook.operators.joins import key_set
 from surebook.sources import files
-from surebook.sources.workspace import new_folder
+from surebook.sources.workspace import new_folder, written
 
 BATCH = "batch"
 DELETED = "is_deleted"
@@ -306,7 +306,9 @@ class Excerpt:
         return entries.drop(BATCH).hint("merge")
 
     def _take_copy(self) -> None:
-        spark, entries = self._keys.sparkSession, self._table.entries_for(self._keys, self._columns)
+        # Keys recur from batch to batch, and the lookup reads them several times and may broadcast them as they are.
+        keys = written(self._keys.select(*self._table.key).distinct())
+        spark, entries = keys.sparkSession, self._table.entries_for(keys, self._columns)
         scratch = _Snapshots(spark, new_folder(spark, "scratch"), entries.schema.toDDL(), self._table.key)
         scratch.append(entries, 0)
         files.remove_at_exit(spark, scratch.folder)

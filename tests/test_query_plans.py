@@ -109,7 +109,8 @@ def test_a_refresh_scans_gold_once_and_each_further_month_once(spark, small_data
         assert len(re.findall(r"FileScan.*/gold/snapshots/", "".join(plans))) == 1
         assert len(re.findall(r"FileScan.*Bucketed: true.*/scratch-", "".join(plans))) == count
         feed_scans.append("".join(plans).count("/policy_changes.parquet"))
-    assert feed_scans[1] == feed_scans[0] + 1
+    # Besides one scan per month, there is one for the checksums and one for the policy ids.
+    assert feed_scans == [4, 5]
 
 
 def test_the_gold_stream_lets_its_scan_skip_the_policies_that_never_changed(spark, tmp_path):
